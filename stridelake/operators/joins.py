@@ -32,7 +32,7 @@ def _hot_keys(key: str, rows_per_share: int, **sides: DataFrame) -> DataFrame:
 
     The list is stored, because both sides of a join must see the same one even if tasks are repeated.
     """
-    keys = union_labelled("side", {name: rows.select(key).dropna() for name, rows in sides.items()})
+    keys = union_labelled("side", {name: rows.select(key) for name, rows in sides.items()})
     tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def shares(side: str) -> Column:
@@ -76,13 +76,14 @@ def _require_same_type(left: DataFrame, right: DataFrame, key: str) -> None:
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join many rows per key to a table with few. `how` is 'inner', 'left_semi' or 'left_anti'.
+    """Join many rows per key to a table with few. `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
 
-    Rows without a key are left out. A stream can't be sampled, so beyond the broadcast limit its
-    tasks are bounded by the size of its micro-batches instead.
+    A stream can't be sampled, so beyond the broadcast limit its tasks are bounded by the size of
+    its micro-batches instead.
     """
     _require_same_type(rows, lookup, key)
-    keyed = rows.where(F.col(key).isNotNull())
+    keyed = rows.where(F.col(key).isNotNull()) if how in ("inner", "left_semi") else rows
+    lookup = lookup.where(F.col(key).isNotNull())
     if fits_broadcast(lookup):
         joined = keyed.join(F.broadcast(lookup), key, how)
     elif rows.isStreaming:
@@ -91,7 +92,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
         hot = _hot_keys(key, LOOKUP_ROWS_PER_SHARE, _share=keyed)
         dealt = _deal(_with_shares(keyed, key, hot), "_share")
         joined = dealt.join(_repeat(_with_shares(lookup, key, hot), "_share"), [key, "_share"], how)
-    added = [name for name in lookup.columns if name != key] if how == "inner" else []
+    added = [name for name in lookup.columns if name != key] if how in ("inner", "left") else []
     return joined.select([quoted(name) for name in rows.columns + added])
 
 
@@ -110,7 +111,7 @@ def drop_strangers(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     if fits_broadcast(known):
         return keep_matching(rows, known, key)
     strangers = materialise(rows.select(key).distinct().join(known, key, "left_anti"), "strangers")
-    return lookup_join(rows, strangers, key, "left_anti")
+    return lookup_join(rows.where(F.col(key).isNotNull()), strangers, key, "left_anti")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stridelake.feeds import CUSTOMER, FEEDS, Feed
 from stridelake.operators.columns import canonical_columns, union_labelled
@@ -61,3 +63,12 @@ class LandingTables:
     def all_lines(self) -> DataFrame:
         """The archived lines of all feeds, told apart by the column `feed`."""
         return union_labelled("feed", {feed.name: self.lines(feed) for feed in FEEDS})
+
+
+def landed_between(arrivals: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The rows that landed from `start` on and before `end`, both in UTC. None leaves that side open."""
+    if start:
+        arrivals = arrivals.where(F.col("landed_at") >= F.lit(str(start)).cast("timestamp_ntz"))
+    if end:
+        arrivals = arrivals.where(F.col("landed_at") < F.lit(str(end)).cast("timestamp_ntz"))
+    return arrivals
