@@ -35,10 +35,15 @@ def plausible_day(ms: Column) -> Column:
     return F.when(plausible_time(ms), utc_day(ms))
 
 
-def epoch_ms(utc_time: Column) -> Column:
+def utc_time(ms: Column) -> Column:
+    """Epoch milliseconds as a timestamp_ntz that holds UTC."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.expr("INTERVAL '0.001' SECOND") * ms
+
+
+def epoch_ms(time: Column) -> Column:
     """A timestamp_ntz that holds UTC as epoch milliseconds, rounded down."""
-    day = utc_time.cast("date")
-    second_of_day = (utc_time - day.cast("timestamp_ntz")).cast("decimal(11,6)")
+    day = time.cast("date")
+    second_of_day = (time - day.cast("timestamp_ntz")).cast("decimal(11,6)")
     return F.unix_date(day).cast("bigint") * DAY_MS + (second_of_day * 1000).cast("bigint")
 
 

@@ -31,8 +31,9 @@ def prefix_columns(rows: DataFrame, prefix: str, keep: Collection[str] = ()) ->
 
 
 def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """All rows of frames with the same columns; the new first column `label` names each row's frame."""
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items()))
+    """All rows of the frames, matched by column name; the new first column `label` names each row's frame."""
+    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
 
 
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -75,30 +75,29 @@ def _require_same_type(left: DataFrame, right: DataFrame, key: str) -> None:
         raise TypeError(f"The key {key} is {types[0]} on one side and {types[1]} on the other")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", history: DataFrame | None = None
+) -> DataFrame:
     """Join many rows per key to a table with few. `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
 
-    A stream can't be sampled, so beyond the broadcast limit its tasks are bounded by the size of
-    its micro-batches instead.
+    A stream can't be sampled, so its hot keys are taken from `history`, earlier rows of the same kind.
     """
     _require_same_type(rows, lookup, key)
     keyed = rows.where(F.col(key).isNotNull()) if how in ("inner", "left_semi") else rows
     lookup = lookup.where(F.col(key).isNotNull())
     if fits_broadcast(lookup):
         joined = keyed.join(F.broadcast(lookup), key, how)
-    elif rows.isStreaming:
-        joined = keyed.join(lookup, key, how)
     else:
-        hot = _hot_keys(key, LOOKUP_ROWS_PER_SHARE, _share=keyed)
+        hot = _hot_keys(key, LOOKUP_ROWS_PER_SHARE, _share=keyed if history is None else history)
         dealt = _deal(_with_shares(keyed, key, hot), "_share")
         joined = dealt.join(_repeat(_with_shares(lookup, key, hot), "_share"), [key, "_share"], how)
     added = [name for name in lookup.columns if name != key] if how in ("inner", "left") else []
     return joined.select([quoted(name) for name in rows.columns + added])
 
 
-def keep_matching(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def keep_matching(rows: DataFrame, keys: DataFrame, key: str, history: DataFrame | None = None) -> DataFrame:
     """The rows whose key occurs in `keys`. Repeated rows stay, and repeated keys don't multiply them."""
-    return lookup_join(rows, keys.select(key), key, "left_semi")
+    return lookup_join(rows, keys.select(key), key, "left_semi", history)
 
 
 def drop_strangers(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

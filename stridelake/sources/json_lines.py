@@ -9,13 +9,18 @@ from pyspark.sql.types import StructType
 
 from stridelake.functions.json_values import is_one_value, object_members, typed_value
 from stridelake.functions.text import canonical_field
+from stridelake.functions.times import utc_time
 from stridelake.operators.columns import canonical_columns, with_computed_once
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The `file_name` and `raw_line` of every line below a folder; pass `spark.read` or `spark.readStream`."""
+    """Every line below a folder, as file_name, raw_line and landed_at; pass `spark.read` or `spark.readStream`."""
     text = reader.option("recursiveFileLookup", "true").text(folder, lineSep="\n")
-    return text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("raw_line"))
+    return text.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("raw_line"),
+        utc_time(F.unix_millis("_metadata.file_modification_time")).alias("landed_at"),
+    )
 
 
 def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
