@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from stridelake.operators.columns import literal_rows
 from stridelake.sources.lake import Lake
 from stridelake.sources.tables import Table
 
@@ -17,5 +17,4 @@ def model_table(lake: Lake, name: str) -> Table:
 
 def store_model(lake: Lake, name: str, rows: Sequence[tuple], schema: str, **notes) -> DataFrame:
     """Store a model's few rows of parameters as one file, and return them as stored."""
-    records = F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(f"array<struct<{schema}>>")
-    return model_table(lake, name).replace(lake.spark.range(0, 1, numPartitions=1).select(F.inline(records)), **notes)
+    return model_table(lake, name).replace(literal_rows(lake.spark, rows, schema), **notes)

@@ -1,4 +1,4 @@
-"""Making the landing feeds and the zones available to SQL."""
+"""Making the landing feeds and the zones available as JSON folders and to SQL."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.feeds import FEEDS, Feed
+from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER, Feed
 from stridelake.operators.columns import quoted, union_labelled
 from stridelake.plans.refresh import ZONES, refresh
 from stridelake.sources.catalog import Database
+from stridelake.sources.json_lines import read_declared, read_inferred
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingTables
 from stridelake.sources.scratch import scratch_path
@@ -36,6 +37,39 @@ def define_landing_table(database: Database, feed: Feed, folder: str) -> None:
     database.define(feed.landing_table, feed.schema, folder, properties=feed.table_properties)
 
 
+def scan_json_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accelerometer feed as a consumer of its JSON export sees it who declares the schema."""
+    return read_declared(spark, export_json(LandingTables(spark, data_dir), ACCELEROMETER), ACCELEROMETER.schema)
+
+
+def scan_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer feed as a consumer of its JSON export sees it who lets Spark infer the schema."""
+    return read_inferred(spark, export_json(LandingTables(spark, data_dir), CUSTOMER))
+
+
+def _through_external_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    database = scratch_database(spark)
+    define_landing_table(database, feed, export_json(LandingTables(spark, data_dir), feed))
+    return database.sql(f"SELECT * FROM {feed.landing_table}")
+
+
+def scan_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer feed, read in SQL by the plain name of its external table."""
+    return _through_external_table(spark, data_dir, CUSTOMER)
+
+
+def external_table_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define the step trainer feed's external table, with its table properties, and read it."""
+    return _through_external_table(spark, data_dir, STEP_TRAINER)
+
+
+def scan_catalog_three_part(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Store and register the trusted customers, and read them in SQL as "catalog"."database"."table"."""
+    database = scratch_database(spark)
+    refresh(LandingTables(spark, data_dir), Lake.at(spark, lake_dir), only=["customer_trusted"], database=database)
+    return database.scan("customer_trusted")
+
+
 def _filled_counts(rows: DataFrame) -> DataFrame:
     columns = [
         F.struct(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.functions.consent import consents
-from stridelake.operators.columns import union_labelled
+from stridelake.operators.columns import literal_rows, union_labelled
 from stridelake.operators.counts import Counts
 from stridelake.plans import zones
 from stridelake.plans.ingest import JsonLanding, unpack_archive
@@ -148,6 +148,22 @@ def refresh_zones_from_json(spark: SparkSession, data_dir: str, lake_dir: str |
     return lake.zone("machine_learning_curated").read()
 
 
+def row_counts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Store all five zones and return the counts that the jobs took while writing them."""
+    reports = refresh(LandingTables(spark, data_dir), Lake.at(spark, lake_dir))
+    rows = [(zone, name, amount) for zone, report in reports.items() for name, amount in report.items()]
+    return literal_rows(spark, rows, "zone_name string, metric string, amount bigint")
+
+
+def zone_write_overwrite(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Store the trusted customers, then replace them with those that include the newer records."""
+    landing, lake = LandingTables(spark, data_dir), Lake.at(spark, lake_dir)
+    refresh(landing, lake, only=["customer_trusted"])
+    zone = lake.zone("customer_trusted")
+    zone.replace(zones.trust_customers(landing.customer_history()), run=zone.notes()["run"])
+    return zone.read()
+
+
 def zone_status(lake: Lake) -> DataFrame:
     """For every zone, the run that finished it and the number of rows it holds."""
 

@@ -23,6 +23,11 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
+def read_declared(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """A folder of well-formed JSON records whose names are spelled exactly as in the schema."""
+    return spark.read.json(folder, schema, mode="FAILFAST")
+
+
 def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of uniform JSON records, with the schema that Spark infers from all of them."""
     return canonical_columns(spark.read.json(folder))
@@ -65,3 +70,8 @@ def typed_records(parsed: DataFrame, schema: StructType, *carried: str) -> DataF
 def rejected_lines(parsed: DataFrame, *carried: str) -> DataFrame:
     """The parsed lines that `typed_records` leaves out, with their reason."""
     return parsed.where(F.col("reason").isNotNull()).select(*carried, "reason", "raw_line")
+
+
+def read_records(reader: DataFrameReader | DataStreamReader, folder: str, schema: StructType) -> DataFrame:
+    """The typed records, with `landed_at`, of a folder of raw JSON files in any spelling and condition."""
+    return typed_records(parse_lines(read_lines(reader, folder)), schema, "landed_at").select(*schema.names, "landed_at")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from stridelake.feeds import Feed
 from stridelake.operators.joins import lookup_join
 from stridelake.plans.zones import devices_of, users_of, with_normalised
-from stridelake.sources.json_lines import parse_lines, read_lines, typed_records
+from stridelake.sources.json_lines import read_records
 
 # A backlog is worked off in micro-batches of at most this many bytes per core.
 BYTES_PER_CORE = 512 * 2**20
@@ -42,5 +42,4 @@ def paced_reader(spark: SparkSession) -> DataStreamReader:
 
 def watch_json(spark: SparkSession, folder: str, feed: Feed) -> FeedStream:
     """The records of the JSON files that are in a folder or land there later."""
-    lines = (read_lines(reader, folder) for reader in (paced_reader(spark), spark.read))
-    return FeedStream(*(typed_records(parse_lines(rows), feed.schema, "landed_at") for rows in lines))
+    return FeedStream(*(read_records(reader, folder, feed.schema) for reader in (paced_reader(spark), spark.read)))
