@@ -11,7 +11,7 @@ case-sensitively, and can't tell 17 from "17" in a text column. Two preparations
 
 from __future__ import annotations
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,13 +21,14 @@ _MARK = "'"
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _INTEGER = r"-?(?:0|[1-9][0-9]*+)"
 _NUMBER = _INTEGER + r"(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": "100000"}
 
 
 def _enclosed(line: Column, closing: str, element_type: str) -> Column:
     marked = F.regexp_replace(line, _STRING, f'"{_MARK}$1')
     document = F.concat(F.lit('{"items":['), marked, F.lit(f",{closing}]}}"))
-    return F.from_json(document, f"items array<{element_type}>, broken string", _STRICT)
+    options = STRICT_OPTIONS | {"columnNameOfCorruptRecord": "broken"}
+    return F.from_json(document, f"items array<{element_type}>, broken string", options)
 
 
 def _intact_pair(parsed: Column) -> Column:
@@ -35,13 +36,12 @@ def _intact_pair(parsed: Column) -> Column:
 
 
 def object_members(line: Column) -> Column:
-    """The `names` and marked `values` of a line that is exactly one JSON object, else null."""
+    """The marked `names` and `values` of a line that is exactly one JSON object, else null."""
 
     def members(parsed: Column) -> Column:
         found, closing = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
-        names = F.transform(F.map_keys(found), _unmarked)
         whole = _intact_pair(parsed) & found.isNotNull() & closing["end"].isNotNull()
-        return F.when(whole, F.struct(names.alias("names"), F.map_values(found).alias("values")))
+        return F.when(whole, F.struct(F.map_keys(found).alias("names"), F.map_values(found).alias("values")))
 
     # Binding the document to a lambda variable parses it once, however often `members` looks at it.
     return F.transform(F.array(_enclosed(line, '{"end":0}', "map<string,string>")), members)[0]
@@ -53,33 +53,27 @@ def is_one_value(line: Column) -> Column:
     return _intact_pair(parsed) & F.get(parsed["items"], 1).eqNullSafe("end")
 
 
-def _unmarked(text: Column) -> Column:
+def unmarked(text: Column) -> Column:
     return F.substr(text, F.lit(2))
 
 
-def _content(value: Column) -> Column:
-    return F.when(value.startswith(_MARK), F.trim(_unmarked(value))).otherwise(value)
-
-
-def _holds(value: Column, pattern: str) -> Column:
-    return value.rlike(rf"\A(?:{_MARK} *+)?{pattern} *+\z")
-
-
-def _is_integer(value: Column) -> Column:
-    return value.rlike(rf"\A{_INTEGER}\z")
+def _number_text(value: Column, pattern: str) -> Column:
+    """The number in a string if it has the given form. Other values are left for a cast to judge."""
+    in_string = F.when(value.rlike(rf"\A{_MARK} *+{pattern} *+\z"), F.trim(unmarked(value)))
+    return F.when(value.startswith(_MARK), in_string).otherwise(value)
 
 
 def _as_string(value: Column) -> Column:
-    return F.when(value.startswith(_MARK), _unmarked(value)).when(_is_integer(value), value)
+    return F.when(value.startswith(_MARK), unmarked(value)).when(value.rlike(rf"\A{_INTEGER}\z"), value)
 
 
 def _as_bigint(value: Column) -> Column:
-    return F.when(_holds(value, _INTEGER), _content(value).try_cast("bigint"))
+    return _number_text(value, _INTEGER).try_cast("bigint")
 
 
 def _as_double(value: Column) -> Column:
-    number = F.when(_holds(value, _NUMBER), _content(value).try_cast("double"))
-    return F.when(F.abs(number) <= sys.float_info.max, number)
+    number = _number_text(value, _NUMBER).try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def typed_value(value: Column, data_type: DataType) -> Column:

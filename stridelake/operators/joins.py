@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.columns import quoted, union_labelled
+from stridelake.operators.sizes import fits_broadcast
 from stridelake.sources.scratch import materialise
 
 SAMPLE_FRACTION = 0.01
@@ -21,12 +22,6 @@ LOOKUP_ROWS_PER_SHARE = 20_000
 PAIRED_ROWS_PER_SHARE = 1_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark derives from the input files is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def _hot_keys(key: str, rows_per_share: int, **sides: DataFrame) -> DataFrame:
     """For the hottest keys, by hash, into how many shares to split each side's rows.
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from stridelake.functions.json_values import is_one_value, object_members, typed_value
+from stridelake.functions.json_values import is_one_value, object_members, typed_value, unmarked
 from stridelake.functions.text import canonical_field
 from stridelake.functions.times import utc_time
 from stridelake.operators.columns import canonical_columns, with_computed_once
+from stridelake.operators.sizes import use_all_cores
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -41,15 +42,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     for an object in which two names have the same canonical form.
     """
     line, names = F.col("raw_line"), F.col("names")
-    parsed = with_computed_once(lines, members=object_members(line))
-    named = with_computed_once(parsed, names=F.transform("members.names", canonical_field))
+    parsed = with_computed_once(use_all_cores(lines), members=object_members(line))
+    named = with_computed_once(parsed, names=F.transform("members.names", lambda n: canonical_field(unmarked(n))))
     reason = (
         F.when(names.isNotNull(), F.when(F.size(F.array_distinct(names)) < F.size(names), "name_clash"))
         .when(line.rlike(r"\A[ \t\r\n]*+\z"), "blank")
         .when(is_one_value(line), "not_object")
         .otherwise("malformed")
     )
-    fields = F.col("members.names").alias("raw_names"), names, F.col("members.values").alias("values")
+    fields = F.transform("members.names", unmarked).alias("raw_names"), names, "members.values"
     return named.select(*lines.columns, *fields, reason.alias("reason"))
 
 
