@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stridelake.feeds import ACCELEROMETER
 from stridelake.functions.sensors import AXES, magnitude, squared_magnitude
-from stridelake.functions.times import MINUTE_MS, round_down, slice_of, utc_day
-from stridelake.operators.neighbours import with_previous
+from stridelake.functions.times import MINUTE_MS, slice_of, utc_day
+from stridelake.operators.neighbours import sliding_aggregate, with_previous
 from stridelake.operators.runs import sessions
 from stridelake.plans.cleaning import valid_motion
 from stridelake.plans.derived import DerivedZones
+from stridelake.plans.zones import of_trusted_users, with_normalised
 
 SESSION_GAP_MS = MINUTE_MS
+WINDOW_MS = 10_000
 WINDOW_SLIDE_MS = 5_000
 # A step is a rise of the squared acceleration, in g², past this level within this time.
 STEP_LEVEL = 1.35
@@ -45,18 +48,14 @@ def activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarise_motion(motion: DataFrame) -> DataFrame:
-    """Statistics per user and window. A window is two slides long, so it holds at most 10,000 readings."""
-    latest_start = round_down(F.col("timestamp"), WINDOW_SLIDE_MS)
-    windows = (
-        motion.withColumn("window_start_ms", F.explode(F.array(latest_start - WINDOW_SLIDE_MS, latest_start)))
-        .groupBy("user", "window_start_ms")
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg(magnitude()).alias("mean_magnitude"),
-            F.sort_array(F.collect_list(magnitude())).alias("ordered"),
-            *(F.sqrt(F.avg(F.col(axis) * F.col(axis))).alias(f"rms_{axis}") for axis in AXES),
-        )
-    )
+    """Statistics per user and window. With one reading per millisecond, a window holds at most 10,000."""
+    measures = [
+        F.count("*").alias("readings"),
+        F.avg(magnitude()).alias("mean_magnitude"),
+        F.sort_array(F.collect_list(magnitude())).alias("ordered"),
+        *(F.sqrt(F.avg(F.col(axis) * F.col(axis))).alias(f"rms_{axis}") for axis in AXES),
+    ]
+    windows = sliding_aggregate(motion, "user", "timestamp", WINDOW_MS, WINDOW_SLIDE_MS, measures)
 
     def ranked(index: Column) -> Column:
         return F.get("ordered", index.cast("int"))
@@ -96,9 +95,13 @@ def daily_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_steps(DerivedZones(spark, data_dir).accelerometer_clean)
 
 
-def weekly_retention(motion: DataFrame) -> DataFrame:
-    """Per week of first activity and weeks since then, the share of users who are active. Repeats don't matter."""
-    active = motion.select("user", F.trunc(utc_day("timestamp"), "week").alias("week")).distinct()
+def active_weeks(motion: DataFrame) -> DataFrame:
+    """Every `user` with the Monday (`week`) of each week in which they have readings. Repeats don't matter."""
+    return motion.select("user", F.trunc(utc_day("timestamp"), "week").alias("week")).distinct()
+
+
+def weekly_retention(active: DataFrame) -> DataFrame:
+    """Per first of the `active_weeks` and weeks since then, the share of users who are active."""
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int")
     return (
         active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user")))
@@ -111,4 +114,6 @@ def weekly_retention(motion: DataFrame) -> DataFrame:
 
 def participant_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many participants still send valid readings in each week after their first."""
-    return weekly_retention(valid_motion(DerivedZones(spark, data_dir).accelerometer_trusted))
+    derived = DerivedZones(spark, data_dir)
+    active = active_weeks(valid_motion(with_normalised(derived.landing.records(ACCELEROMETER), "user")))
+    return weekly_retention(of_trusted_users(active, derived.customer_trusted))

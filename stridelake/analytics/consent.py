@@ -9,12 +9,13 @@ from stridelake.feeds import ACCELEROMETER, CUSTOMER
 from stridelake.functions.consent import PUBLIC, RESEARCH, consents
 from stridelake.functions.text import filled, normalised
 from stridelake.functions.times import plausible_day, slice_of
-from stridelake.operators.joins import lookup_join
+from stridelake.operators.joins import keep_matching, lookup_join
 from stridelake.operators.runs import SLICE_MS, value_runs
 from stridelake.plans.derived import DerivedZones
-from stridelake.plans.zones import with_normalised
+from stridelake.plans.zones import of_trusted_users, with_normalised
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingTables
+from stridelake.sources.scratch import materialise
 
 
 def sharing_rates(customers: DataFrame) -> DataFrame:
@@ -77,14 +78,35 @@ def consent_periods(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     return Lake.at(spark, lake_dir).table("consent_periods").replace(history)
 
 
+def _undivided_groups(readings: DataFrame, starts: DataFrame) -> DataFrame:
+    """Count each user's `readings` in groups that no period start divides; `timestamp` is a group's first.
+
+    Such a group is a whole time slice, except in the rare slices in which consent changed between two
+    readings. Only there do single instants have to be told apart.
+    """
+    place = F.struct("user", slice_of("timestamp", SLICE_MS).alias("slice")).alias("place")
+    placed, count = readings.select(place, "timestamp"), F.count("*").alias("readings")
+    slices = placed.groupBy("place").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), count)
+    changes = starts.groupBy(place).agg(F.min("timestamp").alias("earliest"), F.max("timestamp").alias("latest"))
+    overlap = (F.col("first") < F.col("latest")) & (F.col("earliest") <= F.col("last"))
+    judged = materialise(slices.join(changes, "place", "left").withColumn("divided", overlap.eqNullSafe(True)), "slices")
+    whole = judged.where(~F.col("divided")).select("place", F.col("first").alias("timestamp"), "readings")
+    instants = keep_matching(placed, judged.where("divided"), "place").groupBy("place", "timestamp").agg(count)
+    return whole.unionByName(instants).select("place.user", "timestamp", "readings")
+
+
 def _place_within_slices(readings: DataFrame, periods: DataFrame) -> DataFrame:
     """Sort the period starts into the readings and count, per user and time slice, those in each state.
 
     The readings ahead of a slice's first start are `pending`; `leaves` is the state that it ends in.
     """
-    instants = readings.groupBy("user", "timestamp").agg(F.count("*").alias("readings"))
-    starts = periods.select(periods.email.alias("user"), periods.valid_from.alias("timestamp"), "consenting")
-    timeline = instants.unionByName(starts, allowMissingColumns=True).withColumn("slice", slice_of("timestamp", SLICE_MS))
+    renamed = periods.select(F.col("email").alias("user"), F.col("valid_from").alias("timestamp"), "consenting")
+    starts = materialise(renamed, "period-starts")
+    timeline = (
+        _undivided_groups(readings, starts)
+        .unionByName(starts, allowMissingColumns=True)
+        .withColumn("slice", slice_of("timestamp", SLICE_MS))
+    )
     is_reading, state = F.col("readings").isNotNull(), F.col("state")
     order = Window.partitionBy("user", "slice").orderBy("timestamp", is_reading)
     in_force = F.last("consenting", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
@@ -135,7 +157,9 @@ def audit_consent(readings: DataFrame, periods: DataFrame) -> DataFrame:
 def readings_outside_consent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the trusted readings against the consent that was in force when each was taken."""
     derived = DerivedZones(spark, data_dir)
-    return audit_consent(derived.accelerometer_trusted, consent_history(derived.landing.customer_history()))
+    readings = with_normalised(derived.landing.records(ACCELEROMETER), "user")
+    audited = audit_consent(readings, consent_history(derived.landing.customer_history()))
+    return of_trusted_users(audited, derived.customer_trusted)
 
 
 def after_consent(readings: DataFrame, trusted: DataFrame) -> DataFrame:

@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stridelake.feeds import CUSTOMER, STEP_TRAINER
+from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.functions.text import filled
-from stridelake.functions.times import exact_ms
+from stridelake.functions.times import exact_ms, utc_day
 from stridelake.operators.clipping import sigma_clip
-from stridelake.operators.joins import lookup_join, many_to_many_join
+from stridelake.operators.joins import keep_matching, lookup_join, many_to_many_join
+from stridelake.operators.neighbours import with_previous
 from stridelake.operators.runs import value_runs
 from stridelake.plans.derived import DerivedZones
-from stridelake.plans.zones import devices_of, with_normalised
+from stridelake.plans.zones import devices_of, trust_accelerometer, with_normalised
 from stridelake.sources.scratch import materialise
 
 STUCK_READINGS = 10
 MIN_SHARED_INSTANTS = 5
+# A trainer in use reports at this pace. A silence longer than a dropout is a break in the exercise.
+USUAL_PAUSE_MS = 400
+LONGEST_DROPOUT_MS = 10_000
 
 
 def find_stuck_runs(clean_steps: DataFrame, min_readings: int = STUCK_READINGS) -> DataFrame:
@@ -31,6 +35,27 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_stuck_runs(DerivedZones(spark, data_dir).step_trainer_clean)
 
 
+def count_dropouts(clean_steps: DataFrame) -> DataFrame:
+    """Per device and day, the silences of one or more missed readings, and the share of readings lost to them."""
+    paced = with_previous(clean_steps, "serialnumber", "reading_ms", ["reading_ms"], LONGEST_DROPOUT_MS)
+    beats = F.round((F.col("reading_ms") - F.col("previous.reading_ms")) / USUAL_PAUSE_MS).cast("bigint")
+    missed, lost = F.greatest(beats - 1, F.lit(0)), F.col("lost_readings")
+    return (
+        paced.groupBy("serialnumber", utc_day("reading_ms").alias("reading_date"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(missed > 0).alias("dropouts"),
+            F.sum(missed).alias("lost_readings"),
+        )
+        .withColumn("loss_rate", lost / (F.col("readings") + lost))
+    )
+
+
+def device_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many readings each trainer loses or spoils in mid-exercise, a sign of a failing device."""
+    return count_dropouts(DerivedZones(spark, data_dir).step_trainer_clean)
+
+
 def distance_baselines(clean_steps: DataFrame) -> DataFrame:
     """Each device's mean and range once no distance lies beyond three standard deviations any more."""
     clipped = sigma_clip(clean_steps, "serialnumber", "distancefromobject", sigmas=3, slack=0.001)
@@ -63,16 +88,19 @@ def _shared_instants(devices: DataFrame, users: DataFrame, min_shared: int) -> D
 
 
 def infer_owners(
-    steps: DataFrame, customers: DataFrame, motion: DataFrame, min_shared: int = MIN_SHARED_INSTANTS
+    steps: DataFrame, motion: DataFrame, customers: DataFrame, trusted: DataFrame, min_shared: int = MIN_SHARED_INSTANTS
 ) -> DataFrame:
-    """For every device of `steps` that no customer names, the user of `motion` who shares the most instants."""
+    """For every device that no customer names, the trusted user who shares the most instants with it.
+
+    `steps` and `motion` are the raw feeds: only the few readings at such instants are checked for trust.
+    """
     named = with_normalised(steps, "serialnumber").where(filled("serialnumber"))
-    unregistered = lookup_join(named, devices_of(customers).distinct(), "serialnumber", "left_anti")
+    unregistered = lookup_join(named, devices_of(customers), "serialnumber", "left_anti")
     times = unregistered.select("serialnumber", F.trim("sensorreadingtime").alias("time")).distinct()
     times = materialise(times.withColumn("instant", exact_ms("time")), "device-times")
     devices = times.select("serialnumber", "instant").dropna()
-    recorded = motion.select("user", F.col("timestamp").alias("instant")).where(filled("user"))
-    users = lookup_join(recorded, devices.select("instant").distinct(), "instant", "left_semi").distinct()
+    recorded = with_normalised(motion, "user").select("user", F.col("timestamp").alias("instant")).where(filled("user"))
+    users = trust_accelerometer(materialise(keep_matching(recorded, devices, "instant").distinct(), "present"), trusted)
     likeliest = F.min(F.struct(-F.col("shared"), "user", "shared"))
     choices = (
         _shared_instants(devices, materialise(users, "user-times"), min_shared)
@@ -90,5 +118,5 @@ def infer_owners(
 def device_owner_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest an owner for each trainer that nobody registered, from whose phone recorded at the same instants."""
     derived = DerivedZones(spark, data_dir)
-    landing = derived.landing
-    return infer_owners(landing.records(STEP_TRAINER), landing.records(CUSTOMER), derived.accelerometer_trusted)
+    steps, motion, customers = map(derived.landing.records, (STEP_TRAINER, ACCELEROMETER, CUSTOMER))
+    return infer_owners(steps, motion, customers, derived.customer_trusted)

@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.functions.sensors import FUSED_AXES
+from stridelake.operators.joins import lookup_join
 from stridelake.operators.neighbours import count_time_differences, nearest_join
 from stridelake.plans.derived import DerivedZones
 from stridelake.plans.zones import motion_by_instant
+from stridelake.sources.scratch import materialise
 
 # Half the usual pause between readings: further off, the next reading would be the nearer one.
 CLOCK_TOLERANCE_MS = 200
+# Fewer pairs than this can agree on an offset by chance.
+MIN_SUPPORTING_PAIRS = 5
 
 
 def _by_owner(motion: DataFrame) -> DataFrame:
@@ -69,3 +73,24 @@ def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how far each trainer's clock is from its owner's phone, which explains readings that never fuse."""
     derived = DerivedZones(spark, data_dir)
     return clock_offsets(derived.step_trainer_by_owner, derived.accelerometer_clean, derived.owners)
+
+
+def fuse_corrected(steps: DataFrame, motion: DataFrame, offsets: DataFrame) -> DataFrame:
+    """`fuse_by_owner` with each trainer's times moved back by `offset_ms`, 0 if it has no well-supported one.
+
+    `reading_ms` stays the time by the trainer's clock, which is what the hand labels go by.
+    """
+    reliable = offsets.where(F.col("supporting_pairs") >= MIN_SUPPORTING_PAIRS)
+    shifts = reliable.select(F.col("email").alias("join_email"), "offset_ms")
+    shifted = lookup_join(steps, shifts, "join_email", "left").fillna(0, ["offset_ms"])
+    reading_ms, offset_ms = F.col("reading_ms"), F.col("offset_ms")
+    by_phone_clock = fuse_by_owner(shifted.withColumn("reading_ms", reading_ms - offset_ms), motion)
+    return by_phone_clock.withColumn("reading_ms", reading_ms + offset_ms)
+
+
+def fusion_clock_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate every trainer's clock offset, then fuse exactly, which recovers the trainers that never match."""
+    derived = DerivedZones(spark, data_dir)
+    steps = materialise(derived.step_trainer_by_owner, "clean-steps")
+    motion = materialise(derived.accelerometer_clean, "clean-motion")
+    return fuse_corrected(steps, motion, clock_offsets(steps, motion, derived.owners))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.feeds import STEP_TRAINER
 from stridelake.functions.times import exact_ms
 from stridelake.operators.joins import lookup_join, many_to_many_join
 from stridelake.plans.derived import DerivedZones
@@ -43,10 +44,12 @@ def fusion_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return fanout(derived.step_trainer_trusted, derived.accelerometer_trusted)
 
 
-def coverage(steps: DataFrame, motion: DataFrame) -> DataFrame:
+def coverage(steps: DataFrame, motion: DataFrame, steps_sample: DataFrame | None = None) -> DataFrame:
     """Per device, the readings that are `matched`, that have `no_partner`, and that have a `bad_time`."""
     partners = motion_by_instant(motion).select("instant").distinct().withColumn("partner", F.lit(True))
-    readings = lookup_join(steps_by_instant(steps).select("serialnumber", "instant"), partners, "instant", "left")
+    times = steps_by_instant(steps).select("serialnumber", "instant")
+    sample = None if steps_sample is None else steps_by_instant(steps_sample)
+    readings = lookup_join(times, partners, "instant", "left", sample)
     matched, well_formed = F.col("partner").isNotNull(), F.col("instant").between(1, 10**18 - 1).eqNullSafe(True)
     return readings.groupBy("serialnumber").agg(
         F.count("*").alias("readings"),
@@ -59,7 +62,7 @@ def coverage(steps: DataFrame, motion: DataFrame) -> DataFrame:
 def fusion_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each trusted device's readings reach the table for machine learning, and why not all."""
     derived = DerivedZones(spark, data_dir)
-    return coverage(derived.step_trainer_trusted, derived.accelerometer_trusted)
+    return coverage(derived.step_trainer_trusted, derived.accelerometer_trusted, derived.sample(STEP_TRAINER))
 
 
 def foreign_pairs(steps: DataFrame, motion: DataFrame, owners: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridelake.feeds import FEEDS
-from stridelake.functions.json_values import value_type
+from stridelake.functions.json_values import spelled_names, value_type
 from stridelake.operators.columns import quoted
 from stridelake.operators.joins import lookup_join
 from stridelake.sources.json_lines import parse_lines
@@ -22,7 +24,7 @@ _LINES_PER_BLOCK = 100_000
 
 def _field_counts(parsed: DataFrame) -> DataFrame:
     """How many `records` have each feed, spelling of a name, and `type` of value."""
-    fields = parsed.select("feed", F.inline(F.arrays_zip("names", "raw_names", "values")))
+    fields = parsed.select("feed", F.inline(F.arrays_zip("names", spelled_names(F.col("raw_line")), "values")))
     typed = fields.toDF("feed", "field_name", "spelling", "value").withColumn("type", value_type(F.col("value")))
     return typed.groupBy("feed", "field_name", "spelling", "type").agg(F.count("*").alias("records"))
 
@@ -59,6 +61,16 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_schemas(LandingTables(spark, data_dir).all_lines())
 
 
+def _as_read(line: Column, fields: list[str]) -> Column:
+    """A record as JSON text after reading it with these fields; the line itself if they can't hold its values."""
+    unreadable = f"unreadable_{uuid.uuid4().hex}"
+    schema = f"struct<{', '.join(fields)}, {unreadable}: string>"
+    parsed = F.from_json(line, schema, {"columnNameOfCorruptRecord": unreadable})
+    record = F.to_json(parsed, {"ignoreNullFields": "true"})
+    beyond_decimals = line.rlike("[0-9]{39}")
+    return F.when(record.contains(unreadable) | beyond_decimals, line).otherwise(record)
+
+
 def preview(lines: DataFrame, records: int = PREVIEW_RECORDS) -> DataFrame:
     """Each feed's first JSON objects, read with the types that their fields have in the whole feed.
 
@@ -66,17 +78,17 @@ def preview(lines: DataFrame, records: int = PREVIEW_RECORDS) -> DataFrame:
     """
     objects = parse_lines(lines).where(F.col("names").isNotNull())
     rank = F.row_number().over(Window.partitionBy("feed").orderBy("file_name", "line_no"))
-    ranked = objects.select("feed", "file_name", "line_no", "raw_line", "raw_names", rank.alias("rank"))
+    ranked = objects.select("feed", "file_name", "line_no", "raw_line", rank.alias("rank"))
     first = materialise(ranked.where(F.col("rank") <= records), "first-records")
     types = _field_counts(objects).groupBy("feed", "spelling").agg(_common_type().alias("type"))
-    shown = types.join(first.select("feed", F.explode("raw_names").alias("spelling")), ["feed", "spelling"], "semi")
+    spellings = first.select("feed", F.explode(spelled_names(F.col("raw_line"))).alias("spelling"))
+    shown = types.join(spellings, ["feed", "spelling"], "left_semi")
     schemas: dict[str, list[str]] = {}
     for feed, name, kind in sorted(shown.collect()):
         schemas.setdefault(feed, []).append(f"{quoted(name)}: {kind if kind in ('bigint', 'boolean') else 'variant'}")
     record = F.lit("{}")
     for feed, fields in schemas.items():
-        typed = F.to_json(F.from_json("raw_line", f"struct<{', '.join(fields)}>"))
-        record = F.when(F.col("feed") == feed, typed).otherwise(record)
+        record = F.when(F.col("feed") == feed, _as_read(F.col("raw_line"), fields)).otherwise(record)
     return first.select("feed", "file_name", "line_no", record.alias("record"))
 
 

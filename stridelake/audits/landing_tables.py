@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.feeds import ACCELEROMETER, FEEDS, STEP_TRAINER
+from stridelake.functions.sensors import AXES
+from stridelake.functions.text import filled, normalised
 from stridelake.functions.times import DAY_MS, MINUTE_MS, digits_ms, epoch_ms, plausible_time
 from stridelake.operators.columns import quoted, union_labelled
 from stridelake.plans.zones import with_normalised
@@ -102,6 +106,35 @@ def accelerometer_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_deliveries(with_normalised(LandingTables(spark, data_dir).arrivals(ACCELEROMETER), "user"))
 
 
+def conflicts_per_key(readings: DataFrame, key: str, time: Column, measures: Sequence[str]) -> DataFrame:
+    """The normalised keys with different measurements for one time, and how many of their times are so."""
+    timed = readings.select(normalised(key).alias("key_value"), time.alias("time"), *measures)
+    deliveries = F.count("*")
+    differs = ((F.min(name) < F.max(name)) | F.count(name).between(1, deliveries - 1) for name in measures)
+    return (
+        timed.where(filled("key_value") & F.col("time").isNotNull())
+        .groupBy("key_value", "time")
+        .agg((deliveries > 1).alias("repeated"), reduce(or_, differs).alias("conflicting"))
+        .groupBy("key_value")
+        .agg(
+            F.count("*").alias("instants"),
+            F.count_if("repeated").alias("repeated_instants"),
+            F.count_if("conflicting").alias("conflicting_instants"),
+        )
+        .where(F.col("conflicting_instants") > 0)
+    )
+
+
+def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users and devices whose repeats disagree, so that cleaning has to choose between measurements."""
+    landing = LandingTables(spark, data_dir)
+    layouts = {
+        ACCELEROMETER: ("user", F.col("timestamp"), AXES),
+        STEP_TRAINER: ("serialnumber", F.trim("sensorreadingtime"), ["distancefromobject"]),
+    }
+    return union_labelled("feed", {f.name: conflicts_per_key(landing.records(f), *how) for f, how in layouts.items()})
+
+
 def delays_per_day(arrivals: DataFrame, reading_ms: Column) -> DataFrame:
     """Per day of arrival, how many rows landed how long after they were measured."""
     delay = F.col("delay")

@@ -6,9 +6,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridelake.audits.stored_zones import broken_rules
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER
 from stridelake.plans import customer_updates
 from stridelake.plans.ingest import JsonLanding
@@ -16,7 +18,7 @@ from stridelake.plans.refresh import ZONES, refresh
 from stridelake.queries import all_queries
 from stridelake.session import build_session
 from stridelake.sources.catalog import Database
-from stridelake.sources.json_lines import read_lines, read_records
+from stridelake.sources.json_lines import read_lines, records_among
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingTables
 from stridelake.streaming import activity, detection, ingest, zones
@@ -53,13 +55,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the customer updates to the stored zones."""
-    lake, landing = Lake(spark, args.lake, args.format), LandingTables(spark, args.tables)
-    trusted, updates = lake.zone("customer_trusted"), landing.customer_updates()
+    lake, landing = Lake(spark, args.lake), LandingTables(spark, args.tables)
+    trusted, updates = lake.stored("customer_trusted"), landing.customer_updates()
     if args.step == "merge":
         customer_updates.upsert_customers(trusted, updates)
     elif args.step == "backfill":
         readings = landing.records(ACCELEROMETER)
-        customer_updates.backfill_readings(lake.zone("accelerometer_trusted"), readings, trusted.read())
+        customer_updates.backfill_readings(lake.stored("accelerometer_trusted"), readings, trusted.read())
     else:
         withdrawn = customer_updates.withdrawn_emails(landing.records(CUSTOMER), updates)
         customer_updates.purge(lake, withdrawn).show(truncate=False)
@@ -87,10 +89,12 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     for name in ZONES:
         if lake.zone(name).exists():
             database.point_at(name, lake.zone(name))
-    for feed in FEEDS if args.json else ():
-        records = read_records(spark.read, f"{args.json}/{feed.name}", feed.schema)
-        records.drop("landed_at").createOrReplaceTempView(feed.landing_table)
-    _deliver(database.sql(args.statement), args)
+    with ExitStack() as views:
+        for feed in FEEDS if args.json else ():
+            records = records_among(read_lines(spark.read, f"{args.json}/{feed.name}"), feed.schema)
+            records.drop("landed_at").createTempView(feed.landing_table)
+            views.callback(spark.catalog.dropTempView, feed.landing_table)
+        _deliver(database.sql(args.statement), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,6 +105,20 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(query(spark, args.tables, **({"lake_dir": args.lake} if args.lake else {})), args)
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Test the stored zones against their rules, and fail if any row breaks one."""
+    broken = broken_rules(Lake(spark, args.lake)).where("broken_rows > 0").collect()
+    if broken:
+        raise SystemExit("\n".join(f"{zone}: {rows} rows break {rule}" for zone, rule, rows in broken))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite tables that have grown by many small loads. Stop the jobs that write them first."""
+    lake = Lake(spark, args.lake)
+    for name in args.names:
+        lake.stored(name).compact()
+
+
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders that tables no longer need. Don't delete them while a job is writing there."""
     lake = Lake(spark, args.lake)
@@ -134,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--resume", action="store_true", help="keep the zones that the last refresh finished")
     options.add_argument("--database", help="register the zones in this database")
 
-    options = command(_update, writes_zones=True)
+    options = command(_update)
     options.add_argument("step", choices=["merge", "backfill", "purge"])
     options.add_argument("--tables", required=True, help=tables_help)
 
@@ -152,6 +170,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'list'")
     options.add_argument("--tables", required=True, help=tables_help)
 
+    command(_check)
+    command(_compact).add_argument("names", nargs="+", help="tables, such as live/accelerometer_records")
     command(_unused).add_argument("names", nargs="*", help="tables; the five zones if none is given")
     commands.add_parser("list", help="Print the named queries.")
     return parser

@@ -1,33 +1,49 @@
-"""Strict, type-preserving reading of JSON lines with `from_json`.
+"""Strict, type-preserving reading of JSON lines.
 
 Left to itself, Spark's reader ignores what follows the first value of a line, matches names
-case-sensitively, and can't tell 17 from "17" in a text column. Two preparations close these gaps:
+case-sensitively, and can't tell 17 from "17" in a text column. So a line is first taken apart into
+names and *marked* values: texts that show their JSON type by how they begin, strings with a mark.
 
-* Every string of the line gets a mark as its first character. Read as a map of texts, a value
-  then shows its JSON type by how it begins, and repeated names all stay visible.
-* The line is put into an array, ahead of an unmarked closing element that no line can imitate.
-  It is exactly one value if the array has two elements and ends with that one.
+Nearly all lines are flat objects without escapes, which a pattern recognises and splits at a fraction
+of the cost of parsing. Every other line goes to `from_json`, inside an array and ahead of an unmarked
+closing element that no line can imitate: it is exactly one value if the array holds just these two.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from stridelake.functions.text import canonical_field
+
 _MARK = "'"
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _INTEGER = r"-?(?:0|[1-9][0-9]*+)"
 _NUMBER = _INTEGER + r"(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": "100000"}
+_STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": "100000"}
+
+# Values that mean exactly what they spell. The integer -0 doesn't: its decimal text is 0.
+_PLAIN_VALUE = "|".join([rf'"[^"{_MARK}\\\x00-\x1f]*+"', r"(?!-0[,}])" + _NUMBER, "true", "false", "null"])
+_FLAT_OBJECT = rf'\A\{{(?:" *+\w++ *+": ?(?:{_PLAIN_VALUE})(?:, ?(?=")|\}}\r?\z))++\z'
+
+
+def _flat_names(line: Column, name: str) -> Column:
+    return F.regexp_extract_all(line, F.lit(f'"{name}": ?(?:"[^"]*+"|[^"]*+)'))
+
+
+def _flat_values(line: Column) -> Column:
+    marked = F.replace(line, F.lit('"'), F.lit(_MARK))
+    return F.regexp_extract_all(marked, F.lit(f"[^:]++: ?({_MARK}[^{_MARK}]*+|[^,}}]++)"))
 
 
 def _enclosed(line: Column, closing: str, element_type: str) -> Column:
     marked = F.regexp_replace(line, _STRING, f'"{_MARK}$1')
     document = F.concat(F.lit('{"items":['), marked, F.lit(f",{closing}]}}"))
-    options = STRICT_OPTIONS | {"columnNameOfCorruptRecord": "broken"}
+    options = _STRICT_OPTIONS | {"columnNameOfCorruptRecord": "broken"}
     return F.from_json(document, f"items array<{element_type}>, broken string", options)
 
 
@@ -35,16 +51,37 @@ def _intact_pair(parsed: Column) -> Column:
     return parsed["broken"].isNull() & (F.size(parsed["items"]) == 2)
 
 
-def object_members(line: Column) -> Column:
-    """The marked `names` and `values` of a line that is exactly one JSON object, else null."""
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(2))
+
+
+def _from_any_object(line: Column, result: Callable[[Column, Column], Column]) -> Column:
+    """`result` of the names and marked values of a line that is exactly one JSON object, else null."""
 
-    def members(parsed: Column) -> Column:
+    def if_whole(parsed: Column) -> Column:
         found, closing = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
         whole = _intact_pair(parsed) & found.isNotNull() & closing["end"].isNotNull()
-        return F.when(whole, F.struct(F.map_keys(found).alias("names"), F.map_values(found).alias("values")))
+        return F.when(whole, result(F.transform(F.map_keys(found), _unmarked), F.map_values(found)))
 
-    # Binding the document to a lambda variable parses it once, however often `members` looks at it.
-    return F.transform(F.array(_enclosed(line, '{"end":0}', "map<string,string>")), members)[0]
+    # Binding the document to a lambda variable parses it once, however often `if_whole` looks at it.
+    return F.transform(F.array(_enclosed(line, '{"end":0}', "map<string,string>")), if_whole)[0]
+
+
+def object_fields(line: Column) -> Column:
+    """The canonical `names` and marked `values` of a line that is exactly one JSON object, else null."""
+
+    def fields(names: Column, values: Column) -> Column:
+        return F.struct(names.alias("names"), values.alias("values"))
+
+    flat = fields(_flat_names(F.lower(line), r" *+(\w++) *+"), _flat_values(line))
+    parsed = _from_any_object(line, lambda names, values: fields(F.transform(names, canonical_field), values))
+    return F.when(line.rlike(_FLAT_OBJECT), flat).otherwise(parsed)
+
+
+def spelled_names(line: Column) -> Column:
+    """The names of `object_fields` in the case and padding that the line gives them."""
+    parsed = _from_any_object(line, lambda names, _: names)
+    return F.when(line.rlike(_FLAT_OBJECT), _flat_names(line, r"([ \w]++)")).otherwise(parsed)
 
 
 def is_one_value(line: Column) -> Column:
@@ -53,26 +90,28 @@ def is_one_value(line: Column) -> Column:
     return _intact_pair(parsed) & F.get(parsed["items"], 1).eqNullSafe("end")
 
 
-def unmarked(text: Column) -> Column:
-    return F.substr(text, F.lit(2))
+def _is_number(value: Column) -> Column:
+    return F.ascii(value).between(ord("-"), ord("9"))
+
+
+def _is_integer(value: Column) -> Column:
+    return value.rlike(rf"\A{_INTEGER}\z")
 
 
-def _number_text(value: Column, pattern: str) -> Column:
-    """The number in a string if it has the given form. Other values are left for a cast to judge."""
-    in_string = F.when(value.rlike(rf"\A{_MARK} *+{pattern} *+\z"), F.trim(unmarked(value)))
-    return F.when(value.startswith(_MARK), in_string).otherwise(value)
+def _in_string(value: Column, number: str) -> Column:
+    return F.when(value.rlike(rf"\A{_MARK} *+{number} *+\z"), F.trim(_unmarked(value)))
 
 
 def _as_string(value: Column) -> Column:
-    return F.when(value.startswith(_MARK), unmarked(value)).when(value.rlike(rf"\A{_INTEGER}\z"), value)
+    return F.when(value.startswith(_MARK), _unmarked(value)).when(_is_integer(value), value)
 
 
 def _as_bigint(value: Column) -> Column:
-    return _number_text(value, _INTEGER).try_cast("bigint")
+    return F.when(_is_integer(value), value).otherwise(_in_string(value, _INTEGER)).try_cast("bigint")
 
 
 def _as_double(value: Column) -> Column:
-    number = _number_text(value, _NUMBER).try_cast("double")
+    number = F.when(_is_number(value), value).otherwise(_in_string(value, _NUMBER)).try_cast("double")
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
@@ -91,6 +130,6 @@ def value_type(value: Column) -> Column:
         .when(value.startswith("{"), "struct")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
-        .when(_as_bigint(value).isNotNull(), "bigint")
-        .when(value.isNotNull(), "double")
+        .when(F.when(_is_integer(value), value).try_cast("bigint").isNotNull(), "bigint")
+        .when(value != "null", "double")
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from stridelake.functions.text import canonical_name
 
@@ -36,9 +38,10 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A handful of rows as one partition. Unlike `createDataFrame`, this needs no Python on the executors."""
-    records = F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(f"array<struct<{schema}>>")
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A short list of rows as one partition. Unlike `createDataFrame`, this needs no Python on the executors."""
+    fields = StructType.fromDDL(schema)
+    records = F.from_json(F.lit(json.dumps([dict(zip(fields.names, row)) for row in rows])), ArrayType(fields))
     return spark.range(0, 1, numPartitions=1).select(F.inline(records))
 
 

@@ -25,9 +25,9 @@ def best_per_key(rows: DataFrame, keys: Sequence[str], preferences: Sequence[Col
 
     Ties go to the smallest values in column order, so neither row order nor a repeated task changes
     the survivor. Being an aggregate, this shuffles one row per key and task, however hot a key is.
+    It sorts by the keys, which is fastest when the first of them tells most rows apart.
     """
     others = [quoted(name) for name in rows.columns if name not in keys]
-    ranks = [preference.alias(f"rank_{place}") for place, preference in enumerate(preferences)]
-    best = F.min(F.struct(*ranks, F.struct(*others).alias("row")))["row"]
-    survivors = rows.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.*")
-    return survivors.select([quoted(name) for name in rows.columns])
+    ranks = [preference.alias(f"_rank_{place}") for place, preference in enumerate(preferences)]
+    survivors = rows.groupBy(*keys).agg(F.min(F.struct(*ranks, *others)).alias("_best"))
+    return survivors.select([name if name in keys else f"_best.{quoted(name)}" for name in rows.columns])

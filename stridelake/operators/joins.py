@@ -4,14 +4,19 @@ Each join first checks whether a side is small enough to broadcast; then nothing
 key can be hot. Otherwise both sides are shuffled, with the rows of hot keys dealt out over many
 tasks. A sample only decides which keys get that treatment: all rows are joined either way.
 Null keys never match.
+
+Drawing the sample reads the rows once more. Where that is costly or, for a stream, impossible, pass
+the `sample_of` similar rows that are cheaper to come by, such as the feed that they were taken from.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.operators.columns import quoted, union_labelled
+from stridelake.operators.columns import literal_rows, quoted, union_labelled
 from stridelake.operators.sizes import fits_broadcast
 from stridelake.sources.scratch import materialise
 
@@ -21,33 +26,38 @@ MAX_HOT_KEYS = 10_000
 LOOKUP_ROWS_PER_SHARE = 20_000
 PAIRED_ROWS_PER_SHARE = 1_000
 
+# For each hot key its hash, then into how many shares to split its rows on each side.
+HotKeys = Sequence[Sequence[int]]
 
-def _hot_keys(key: str, rows_per_share: int, **sides: DataFrame) -> DataFrame:
-    """For the hottest keys, by hash, into how many shares to split each side's rows.
 
-    The list is stored, because both sides of a join must see the same one even if tasks are repeated.
-    """
-    keys = union_labelled("side", {name: rows.select(key) for name, rows in sides.items()})
+def sample_of(rows: DataFrame) -> DataFrame:
+    """The part of the rows in which the joins look for hot keys."""
+    return rows.sample(SAMPLE_FRACTION, seed=0)
+
+
+def _hot_keys(key: str, rows_per_share: int, **samples: DataFrame) -> HotKeys:
+    keys = union_labelled("_side", {name: rows.select(key) for name, rows in samples.items()})
     tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def shares(side: str) -> Column:
-        needed = F.ceil(F.count_if(F.col("side") == side) / (SAMPLE_FRACTION * rows_per_share))
+        needed = F.ceil(F.count_if(F.col("_side") == side) / (SAMPLE_FRACTION * rows_per_share))
         return F.greatest(F.least(needed, F.lit(4 * tasks)), F.lit(1)).alias(side)
 
     hottest = (
-        keys.sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(key).alias("_hash"))
-        .agg(F.count("*").alias("sampled"), *map(shares, sides))
-        .where(F.greatest(F.lit(1), *sides) > 1)
+        keys.groupBy(F.xxhash64(key).alias("_hash"))
+        .agg(F.count("*").alias("sampled"), *map(shares, samples))
+        .where(F.greatest(F.lit(1), *samples) > 1)
         .orderBy(F.desc("sampled"))
         .limit(MAX_HOT_KEYS)
     )
-    return materialise(hottest.drop("sampled"), "hot-keys")
+    return [tuple(row) for row in hottest.drop("sampled").collect()]
 
 
-def _with_shares(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    marked = rows.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(hot), "_hash", "left")
-    return marked.drop("_hash").fillna(1, hot.columns[1:])
+def _with_shares(rows: DataFrame, key: str, hot: HotKeys, *sides: str) -> DataFrame:
+    """Add, as the columns `sides`, the numbers of shares of each row's key."""
+    listed = literal_rows(rows.sparkSession, hot, ", ".join(f"{name} bigint" for name in ("_hash", *sides)))
+    marked = rows.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(listed), "_hash", "left")
+    return marked.drop("_hash").fillna(1, sides)
 
 
 def _deal(rows: DataFrame, shares: str, *by: str) -> DataFrame:
@@ -64,6 +74,10 @@ def _repeat(rows: DataFrame, shares: str) -> DataFrame:
     return rows.withColumn(shares, F.explode(F.sequence(F.lit(0), F.col(shares) - 1)))
 
 
+def _keyed(rows: DataFrame, key: str) -> DataFrame:
+    return rows.where(F.col(key).isNotNull())
+
+
 def _require_same_type(left: DataFrame, right: DataFrame, key: str) -> None:
     types = [rows.schema[key].dataType.simpleString() for rows in (left, right)]
     if types[0] != types[1]:
@@ -71,28 +85,30 @@ def _require_same_type(left: DataFrame, right: DataFrame, key: str) -> None:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", history: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", sample: DataFrame | None = None
 ) -> DataFrame:
-    """Join many rows per key to a table with few. `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
-
-    A stream can't be sampled, so its hot keys are taken from `history`, earlier rows of the same kind.
-    """
+    """Join many rows per key to a table with few. `how` is 'inner', 'left', 'left_semi' or 'left_anti'."""
     _require_same_type(rows, lookup, key)
-    keyed = rows.where(F.col(key).isNotNull()) if how in ("inner", "left_semi") else rows
-    lookup = lookup.where(F.col(key).isNotNull())
+    only_filters = how in ("left_semi", "left_anti")
+    lookup = _keyed(lookup.select(key) if only_filters else lookup, key)
+    if how in ("inner", "left_semi"):
+        rows = _keyed(rows, key)
+    if not fits_broadcast(lookup):
+        # An estimate ignores filters. Storing the small side shows its real size before the large one is shuffled.
+        lookup = materialise(lookup.distinct() if only_filters else lookup, "lookup")
     if fits_broadcast(lookup):
-        joined = keyed.join(F.broadcast(lookup), key, how)
+        joined = rows.join(F.broadcast(lookup), key, how)
+    elif hot := _hot_keys(key, LOOKUP_ROWS_PER_SHARE, rows=sample_of(rows) if sample is None else sample):
+        dealt = _deal(_with_shares(rows, key, hot, "_share"), "_share")
+        joined = dealt.join(_repeat(_with_shares(lookup, key, hot, "_share"), "_share"), [key, "_share"], how)
     else:
-        hot = _hot_keys(key, LOOKUP_ROWS_PER_SHARE, _share=keyed if history is None else history)
-        dealt = _deal(_with_shares(keyed, key, hot), "_share")
-        joined = dealt.join(_repeat(_with_shares(lookup, key, hot), "_share"), [key, "_share"], how)
-    added = [name for name in lookup.columns if name != key] if how in ("inner", "left") else []
-    return joined.select([quoted(name) for name in rows.columns + added])
+        joined = rows.join(lookup, key, how)
+    return joined.select([quoted(name) for name in rows.columns + lookup.drop(key).columns])
 
 
-def keep_matching(rows: DataFrame, keys: DataFrame, key: str, history: DataFrame | None = None) -> DataFrame:
+def keep_matching(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in `keys`. Repeated rows stay, and repeated keys don't multiply them."""
-    return lookup_join(rows, keys.select(key), key, "left_semi", history)
+    return lookup_join(rows, keys, key, "left_semi")
 
 
 def drop_strangers(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -104,21 +120,34 @@ def drop_strangers(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     known = keys.select(key)
     if fits_broadcast(known):
         return keep_matching(rows, known, key)
-    strangers = materialise(rows.select(key).distinct().join(known, key, "left_anti"), "strangers")
-    return lookup_join(rows.where(F.col(key).isNotNull()), strangers, key, "left_anti")
+    strangers = materialise(rows.select(key).distinct().join(known.distinct(), key, "left_anti"), "strangers")
+    return lookup_join(_keyed(rows, key), strangers, key, "left_anti")
+
 
+def crowded_keys(left_sample: DataFrame, right_sample: DataFrame, key: str) -> HotKeys:
+    """The keys with so many rows on either side that `tiled_join` should split their pairs."""
+    return _hot_keys(key, PAIRED_ROWS_PER_SHARE, left=_keyed(left_sample, key), right=_keyed(right_sample, key))
 
-def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join in which m and n rows of a key give m times n.
 
-    Both sides of a hot key are split, and each task gets one share of either, so that no task has to
-    hold a whole side of the key or write its whole product.
+def tiled_join(left: DataFrame, right: DataFrame, key: str, crowded: HotKeys) -> DataFrame:
+    """An inner join that splits both sides of the crowded keys, and gives each task one share of either.
+
+    No task then has to hold a whole side of such a key or write its whole product.
     """
     _require_same_type(left, right, key)
-    left, right = (rows.where(F.col(key).isNotNull()) for rows in (left, right))
-    if fits_broadcast(left) or fits_broadcast(right):
+    if not crowded:
         return left.join(right, key)
-    hot = _hot_keys(key, PAIRED_ROWS_PER_SHARE, _left=left, _right=right)
-    left_tiles = _repeat(_deal(_with_shares(left, key, hot), "_left", *left.columns), "_right")
-    right_tiles = _repeat(_deal(_with_shares(right, key, hot), "_right", *right.columns), "_left")
+    left_shares, right_shares = (_with_shares(_keyed(r, key), key, crowded, "_left", "_right") for r in (left, right))
+    left_tiles = _repeat(_deal(left_shares, "_left", *left.columns), "_right")
+    right_tiles = _repeat(_deal(right_shares, "_right", *right.columns), "_left")
     return left_tiles.join(right_tiles, [key, "_left", "_right"]).drop("_left", "_right")
+
+
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, key: str, samples: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
+    """An inner join in which m and n rows of a key give m times n."""
+    if fits_broadcast(left) or fits_broadcast(right):
+        return tiled_join(left, right, key, crowded=[])
+    left_sample, right_sample = samples or (sample_of(left), sample_of(right))
+    return tiled_join(left, right, key, crowded_keys(left_sample, right_sample, key))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridelake.functions.times import MINUTE_MS, slice_of
+from stridelake.functions.times import MINUTE_MS, round_down, slice_of
 
 SLICE_MS = 2 * MINUTE_MS
 
@@ -23,12 +23,32 @@ def _each_slice(start: Column, end: Column, width_ms: int) -> Column:
 def with_previous(rows: DataFrame, key: str, time: str, columns: Sequence[str], within_ms: int) -> DataFrame:
     """Add the struct `previous`: `columns` of the key's latest earlier row, if that is at most `within_ms` back."""
     now = F.col(time)
-    order = Window.partitionBy(key, "_slice").orderBy(time)
+    order = Window.partitionBy("_slice", key).orderBy(time)
     previous = F.when(now - F.lag(time).over(order) <= within_ms, F.lag(F.struct(*columns)).over(order))
     lent = rows.withColumn("_slice", _each_slice(now, now + within_ms, SLICE_MS))
     return lent.withColumn("previous", previous).where(F.col("_slice") == slice_of(now, SLICE_MS)).drop("_slice")
 
 
+def sliding_aggregate(
+    rows: DataFrame, key: str, time: str, length_ms: int, slide_ms: int, measures: Sequence[Column]
+) -> DataFrame:
+    """The `measures` per key and `window_start_ms`, for windows whose length is a multiple of their slide.
+
+    Rows are copied into their windows after the shuffle, so the overlap doesn't multiply what is sent.
+    """
+    latest = round_down(F.col(time), slide_ms)
+    earliest = latest - (length_ms - slide_ms)
+    return (
+        rows.withColumn("_slice", _each_slice(earliest, latest, SLICE_MS))
+        .repartition("_slice", key)
+        .withColumn("window_start_ms", F.explode(F.sequence(earliest, latest, F.lit(slide_ms))))
+        .where(slice_of("window_start_ms", SLICE_MS) == F.col("_slice"))
+        .groupBy("window_start_ms", "_slice", key)
+        .agg(F.struct(*measures).alias("_measures"))
+        .select(key, "window_start_ms", "_measures.*")
+    )
+
+
 def nearest_join(left: DataFrame, right: DataFrame, key: str, time: str, tolerance_ms: int) -> DataFrame:
     """Add the struct `nearest` to every left row: the right row of its key that is closest in time.
 
@@ -42,7 +62,7 @@ def nearest_join(left: DataFrame, right: DataFrame, key: str, time: str, toleran
     )
     timeline = left.withColumn("_slice", slice_of(now, SLICE_MS)).unionByName(candidates, allowMissingColumns=True)
     is_left = F.col("_right").isNull()
-    order = Window.partitionBy(key, "_slice").orderBy(time, is_left)
+    order = Window.partitionBy("_slice", key).orderBy(time, is_left)
     flanked = timeline.withColumns(
         {
             "_before": F.expr("lag(_right) IGNORE NULLS").over(order),

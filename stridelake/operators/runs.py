@@ -110,6 +110,6 @@ def value_runs(
     )
     inside_slice = (F.col("_piece") > 1) & F.col("next_start_ms").isNotNull()
     long_enough = F.col("readings") >= min_readings
-    sliced = merge(single_rows, [key, "_slice"]).where(long_enough | ~inside_slice)
+    sliced = merge(single_rows, ["_slice", key]).where(long_enough | ~inside_slice)
     runs = merge(sliced.withColumn("_alone", F.when(inside_slice, F.col("start_ms"))), [key, "_alone"])
     return runs.where(long_enough).select(key, "start_ms", "end_ms", "readings", value, "next_start_ms")

@@ -10,7 +10,7 @@ from stridelake.functions.text import filled
 from stridelake.functions.times import calendar_ms, digits_ms, plausible_time
 from stridelake.operators.columns import with_computed_once
 from stridelake.operators.dedup import best_per_key
-from stridelake.operators.joins import lookup_join
+from stridelake.operators.joins import lookup_join, sample_of
 from stridelake.operators.validation import failing, passing
 from stridelake.plans.zones import with_normalised
 
@@ -55,7 +55,7 @@ def invalid_steps(steps: DataFrame) -> DataFrame:
 
 def clean_motion(motion: DataFrame) -> DataFrame:
     """Per user and timestamp, the valid reading with the smallest x, then y, then z."""
-    return best_per_key(valid_motion(motion).select("user", "timestamp", "x", "y", "z"), ["user", "timestamp"])
+    return best_per_key(valid_motion(motion).select("user", "timestamp", "x", "y", "z"), ["timestamp", "user"])
 
 
 def clean_steps(steps: DataFrame) -> DataFrame:
@@ -70,6 +70,7 @@ def clean_steps_by_owner(steps: DataFrame, owners: DataFrame) -> DataFrame:
     Looking the owner up first keeps only trusted readings, so `steps` may be the raw feed, and leaves
     the result partitioned by person and time like the clean motion that it gets joined with.
     """
-    owned = lookup_join(valid_steps(with_normalised(steps, "serialnumber")), owners, "serialnumber")
+    readings = with_normalised(steps, "serialnumber")
+    owned = lookup_join(valid_steps(readings), owners, "serialnumber", sample=sample_of(readings))
     columns = owned.select("join_email", "reading_ms", "serialnumber", "distancefromobject")
-    return best_per_key(columns, ["join_email", "reading_ms"])
+    return best_per_key(columns, ["reading_ms", "join_email"])

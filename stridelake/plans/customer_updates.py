@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,20 +101,37 @@ def withdrawn_emails(customers: DataFrame, updates: DataFrame) -> DataFrame:
     return latest.where("last.withdraws").select("email")
 
 
-def _without(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """The rows whose normalised `column` is not among the one-column `keys`."""
-    return lookup_join(rows.withColumn("_key", normalised(column)), keys.toDF("_key"), "_key", "left_anti").drop("_key")
+def _erase(zone: Table, unwanted: Mapping[str, DataFrame]) -> int:
+    """Rewrite a zone without the rows in which a column, normalised, has one of its `unwanted` values.
+
+    Returns the number of rows before. Rows are marked first and dropped last, so that they are counted
+    by the tasks that write, which Spark counts once even if they have to run again.
+    """
+    marked, sample = zone.read().withColumn("_erased", F.lit(False)), zone.read_sample()
+    for column, values in unwanted.items():
+        key, listed = normalised(column).alias("_key"), values.toDF("_key").withColumn("_listed", F.lit(True))
+        matched = lookup_join(marked.select("*", key), listed, "_key", "left", sample.select(key))
+        marked = matched.withColumn("_erased", F.coalesce("_listed", "_erased")).drop("_key", "_listed")
+    counts, stays = Counts(), ~F.col("_erased")
+    counted = counts.matching(marked, rows_before=F.lit(True), zone_rows=stays)
+    load = zone.write_load(counted.where(stays).drop("_erased"))
+    report = counts.result()
+    zone.publish(load, **(zone.notes() | {"report": report}))
+    zone.discard_own_unused()
+    if older := zone.unused_folders():
+        log.warning("To complete the erasure, delete these folders that earlier runs left: %s", older)
+    return report["rows_before"]
 
 
 def purge(lake: Lake, emails: DataFrame) -> DataFrame:
     """Rewrite all five zones without these people and their devices, and count each zone's rows.
 
-    Afterwards no file of a zone holds a deleted row. Replaced files are removed if this run wrote
-    them. Older ones are named in a warning, and the erasure is complete once they are deleted.
+    Afterwards no current file of a zone holds a deleted row. Replaced files are removed if this run
+    wrote them. Older ones are named in a warning, and the erasure is complete once they are deleted.
     """
-    emails = materialise(emails.select("email"), "withdrawn-emails")
+    emails = materialise(emails.select("email").distinct(), "withdrawn-emails")
     leaving = keep_matching(lake.zone("customer_curated").read(), emails, "email")
-    devices = materialise(zones.devices_of(leaving), "withdrawn-devices")
+    devices = materialise(zones.devices_of(leaving).distinct(), "withdrawn-devices")
     # The curated customers go last: should the purge be interrupted, a rerun still finds the devices.
     deletions = {
         "machine_learning_curated": {"join_email": emails, "serialnumber": devices},
@@ -123,18 +141,9 @@ def purge(lake: Lake, emails: DataFrame) -> DataFrame:
         "customer_curated": {"email": emails},
     }
     outcomes = {}
-    for name, keys in deletions.items():
-        zone, counts = lake.zone(name), Counts()
-        remaining = counts.rows(zone.read(), "rows_before")
-        for column, values in keys.items():
-            remaining = _without(remaining, column, values)
-        load = zone.write_load(counts.rows(remaining, "zone_rows"))
-        report = counts.result()
-        zone.publish(load, **(zone.notes() | {"report": report}))
-        zone.discard_own_unused()
-        if older := zone.unused_folders():
-            log.warning("To complete the erasure, delete these folders that earlier runs left: %s", older)
-        before, after = F.lit(report["rows_before"]).cast("bigint"), F.count("*")
+    for name, unwanted in deletions.items():
+        zone = lake.stored(name)
+        before, after = F.lit(_erase(zone, unwanted)).cast("bigint"), F.count("*")
         outcomes[name] = zone.read().agg(
             before.alias("rows_before"), (before - after).alias("rows_deleted"), after.alias("rows_after")
         )

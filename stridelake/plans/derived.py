@@ -6,11 +6,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
+from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER, Feed
 from stridelake.functions.consent import RESEARCH
+from stridelake.operators.joins import sample_of
 from stridelake.plans import cleaning, zones
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingTables
+from stridelake.sources.scratch import materialise
 
 DECIDING_COLUMNS = ("email", "serialnumber", "lastupdatedate", RESEARCH)
 
@@ -21,6 +23,10 @@ class DerivedZones:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.landing = LandingTables(spark, data_dir)
 
+    def sample(self, feed: Feed) -> DataFrame:
+        """Where joins can look for the hot keys of a feed's zone without computing that zone twice."""
+        return sample_of(self.landing.records(feed))
+
     @cached_property
     def customer_trusted(self) -> DataFrame:
         return zones.trust_customers(self.landing.records(CUSTOMER).select(*DECIDING_COLUMNS))
@@ -32,7 +38,9 @@ class DerivedZones:
     @cached_property
     def customer_curated(self) -> DataFrame:
         # All readings of a trusted customer are trusted, so the raw feed tells who has any without a join.
-        return zones.curate_customers(self.customer_trusted, self.landing.records(ACCELEROMETER))
+        # That is still a scan of the largest table, hence the result is stored for all who need it.
+        curated = zones.curate_customers(self.customer_trusted, self.landing.records(ACCELEROMETER))
+        return materialise(curated, "curated")
 
     @cached_property
     def step_trainer_trusted(self) -> DataFrame:

@@ -50,7 +50,7 @@ def scan_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 def _through_external_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     database = scratch_database(spark)
     define_landing_table(database, feed, export_json(LandingTables(spark, data_dir), feed))
-    return database.sql(f"SELECT * FROM {feed.landing_table}")
+    return database.scan_by_plain_name(feed.landing_table)
 
 
 def scan_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def landing_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, database = LandingTables(spark, data_dir), scratch_database(spark)
     for feed in FEEDS:
         define_landing_table(database, feed, export_json(landing, feed))
-    scans = {feed.landing_table: database.sql(f"SELECT * FROM {feed.landing_table}") for feed in FEEDS}
+    scans = {feed.landing_table: database.scan_by_plain_name(feed.landing_table) for feed in FEEDS}
     return union_labelled("table_name", {name: _filled_counts(rows) for name, rows in scans.items()})
 
 

@@ -53,8 +53,9 @@ def _build_step_trainer_trusted(landing: Landing, lake: Lake, counts: Counts) ->
 
 
 def _build_machine_learning_curated(landing: Landing, lake: Lake, counts: Counts) -> DataFrame:
-    inputs = ("customer_curated", "step_trainer_trusted", "accelerometer_trusted")
-    return zones.fuse_readings(*(lake.zone(name).read() for name in inputs))
+    steps, motion = lake.zone("step_trainer_trusted"), lake.zone("accelerometer_trusted")
+    samples = steps.read_sample(), motion.read_sample()
+    return zones.fuse_readings(lake.zone("customer_curated").read(), steps.read(), motion.read(), samples)
 
 
 _JOBS = {

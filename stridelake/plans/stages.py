@@ -9,7 +9,7 @@ from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.functions.consent import consents
 from stridelake.functions.times import exact_ms
 from stridelake.operators import columns
-from stridelake.operators.joins import drop_strangers, keep_matching
+from stridelake.operators.joins import keep_matching
 from stridelake.plans import zones
 from stridelake.plans.derived import DerivedZones
 from stridelake.sources.landing import LandingTables
@@ -99,14 +99,15 @@ def prefix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_using_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accelerometer side of the fusion: the readings of curated customers, keyed by `join_email`."""
     derived = DerivedZones(spark, data_dir)
-    readings = drop_strangers(derived.accelerometer_trusted, zones.users_of(derived.customer_curated), "user")
+    readings = zones.trust_accelerometer(derived.landing.records(ACCELEROMETER), derived.customer_curated)
     return readings.withColumnRenamed("user", "join_email")
 
 
 def time_equi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fused rows in a single plan from the landing tables, with no zone stored on the way."""
     derived = DerivedZones(spark, data_dir)
-    return zones.pair_by_time(derived.step_trainer_trusted, derived.accelerometer_trusted)
+    samples = derived.sample(STEP_TRAINER), derived.sample(ACCELEROMETER)
+    return zones.pair_by_time(derived.step_trainer_trusted, derived.accelerometer_trusted, samples)
 
 
 def ordered_projection(spark: SparkSession, data_dir: str) -> DataFrame:

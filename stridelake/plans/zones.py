@@ -65,6 +65,14 @@ def trust_accelerometer(readings: DataFrame, trusted: DataFrame) -> DataFrame:
     return keep_matching(with_normalised(readings, "user"), users_of(trusted), "user")
 
 
+def of_trusted_users(summaries: DataFrame, trusted: DataFrame) -> DataFrame:
+    """`trust_accelerometer` for summaries with a few rows per normalised `user`.
+
+    Trust is per user, so it can be checked after summarising, and then no reading is shuffled for it.
+    """
+    return summaries.join(users_of(trusted).distinct(), "user", "left_semi")
+
+
 def curate_customers(trusted: DataFrame, readings: DataFrame) -> DataFrame:
     """The consenting customers who have accelerometer readings, one per normalised email."""
     active = canonical_columns(readings).select(normalised("user").alias("email")).distinct()
@@ -103,15 +111,20 @@ def fused_layout(pairs: DataFrame, steps: DataFrame, motion: DataFrame) -> DataF
     )
 
 
-def pair_by_time(steps: DataFrame, motion: DataFrame) -> DataFrame:
+def pair_by_time(steps: DataFrame, motion: DataFrame, samples: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Every pair of a step trainer and an accelerometer reading whose times are equal as text.
 
     Time alone links the two, so one person's acceleration also pairs with another's trainer.
+    `samples` of both kinds of readings spare the join its own search for crowded instants.
     """
     steps, motion = steps_by_instant(steps), motion_by_instant(motion)
-    return fused_layout(many_to_many_join(steps, motion, "instant"), steps, motion)
+    if samples:
+        samples = steps_by_instant(samples[0]), motion_by_instant(samples[1])
+    return fused_layout(many_to_many_join(steps, motion, "instant", samples), steps, motion)
 
 
-def fuse_readings(curated: DataFrame, steps: DataFrame, motion: DataFrame) -> DataFrame:
+def fuse_readings(
+    curated: DataFrame, steps: DataFrame, motion: DataFrame, samples: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """The table for machine learning: curated customers' motion, paired with the trusted trainer readings."""
-    return pair_by_time(steps, drop_strangers(with_normalised(motion, "user"), users_of(curated), "user"))
+    return pair_by_time(steps, drop_strangers(with_normalised(motion, "user"), users_of(curated), "user"), samples)

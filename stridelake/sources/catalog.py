@@ -12,6 +12,8 @@ from stridelake.session import configured
 from stridelake.sources.tables import Table
 
 _STANDARD_QUOTING = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+# The property by which a catalog table that follows a lake table records that one's format and columns.
+_LAYOUT = "stridelake.layout"
 
 
 def _literal(text: str) -> str:
@@ -53,14 +55,22 @@ class Database:
         self.spark.sql(statement)
 
     def point_at(self, table: str, source: Table) -> None:
-        """Let a catalog table show the rows that a lake table holds now, defining it if need be."""
-        manifest = source.manifest()
+        """Let a catalog table show the rows that a lake table holds now, defining it if need be.
+
+        A table of that name with another format or other columns, or somebody else's, is left alone.
+        """
+        manifest, name = source.manifest(), self._qualified(table)
         if manifest["partition_by"]:
             raise ValueError(f"{source.path} is partitioned; only undivided tables can be registered")
-        loads = manifest["folders"]
+        loads, schema = manifest["folders"], StructType.fromJson(manifest["schema"])
         location = f"{source.path}/" + (loads[0] if len(loads) == 1 else "{" + ",".join(loads) + "}")
-        self.define(table, StructType.fromJson(manifest["schema"]), location, manifest["format"])
-        self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET LOCATION {_literal(location)}")
+        layout = f"{manifest['format']} {schema.simpleString()}"
+        if not self.spark.catalog.tableExists(name):
+            self.define(table, schema, location, manifest["format"], {_LAYOUT: layout})
+        elif self.spark.sql(f"SHOW TBLPROPERTIES {name} ({_literal(_LAYOUT)})").first().value == layout:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+        else:
+            raise ValueError(f"{name} exists and is not laid out like {source.path}")
 
     def refresh(self, table: str) -> None:
         """Notice the files that have landed in a table's folder since it was last read."""
@@ -79,6 +89,12 @@ class Database:
         finally:
             self.spark.catalog.setCurrentDatabase(before)
 
+    def scan_by_plain_name(self, table: str) -> DataFrame:
+        """A whole table, read by its one-part name unless a temporary view of the session has taken that."""
+        name, catalog = quoted(table), self.spark.catalog
+        is_taken = catalog.tableExists(name) and catalog.getTable(name).isTemporary
+        return self.scan(table) if is_taken else self.sql(f"SELECT * FROM {name}")
+
     def scan(self, table: str) -> DataFrame:
         """A whole table, read by its quoted three-part name."""
         parts = (part.replace('"', '""') for part in (self.catalog, self.name, table))

@@ -20,6 +20,9 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def names(self, inside: str = "") -> list[str]:
         """The sorted names in this folder, or in its subfolder `inside`."""
         folder = self._child(inside)
@@ -57,17 +60,28 @@ class Folder:
 
 
 class Journal:
-    """Numbered JSON entries in a folder, of which the latest counts."""
+    """JSON entries in a folder, numbered from 1 without gaps, of which the latest counts."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._seen = 0
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"
 
     def latest(self) -> tuple[int, dict]:
         """The number and content of the latest entry; 0 and nothing before the first."""
-        names = [name for name in self._folder.names() if name.endswith(".json")]
-        if not names:
+        # A stream adds an entry per batch. Probing in growing strides stays fast where a listing wouldn't.
+        stride = 1
+        while stride:
+            if self._folder.has(self._name(self._seen + stride)):
+                self._seen, stride = self._seen + stride, stride * 2
+            else:
+                stride //= 2
+        if not self._seen:
             return 0, {}
-        return int(names[-1].removesuffix(".json")), json.loads(self._folder.read_text(names[-1]))
+        return self._seen, json.loads(self._folder.read_text(self._name(self._seen)))
 
     def add(self, number: int, entry: dict) -> None:
-        self._folder.create_text(f"{number:010d}.json", json.dumps(entry))
+        self._folder.create_text(self._name(number), json.dumps(entry))

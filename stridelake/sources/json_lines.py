@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from stridelake.functions.json_values import is_one_value, object_members, typed_value, unmarked
-from stridelake.functions.text import canonical_field
+from stridelake.functions.json_values import is_one_value, object_fields, typed_value
 from stridelake.functions.times import utc_time
 from stridelake.operators.columns import canonical_columns, with_computed_once
 from stridelake.operators.sizes import use_all_cores
@@ -37,21 +36,19 @@ def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's top-level fields, and the `reason` why it is no record, null if it is one.
 
-    The fields are the parallel arrays `raw_names`, `names` (canonical) and `values`, all null unless
-    the line is one JSON object. The reasons are 'blank', 'malformed', 'not_object', and 'name_clash'
-    for an object in which two names have the same canonical form.
+    The fields are the parallel arrays `names` (canonical) and `values`, both null unless the line is
+    one JSON object. The reasons are 'blank', 'malformed', 'not_object', and 'name_clash' for an object
+    in which two names have the same canonical form.
     """
-    line, names = F.col("raw_line"), F.col("names")
-    parsed = with_computed_once(use_all_cores(lines), members=object_members(line))
-    named = with_computed_once(parsed, names=F.transform("members.names", lambda n: canonical_field(unmarked(n))))
+    line, names = F.col("raw_line"), F.col("fields.names")
+    parsed = with_computed_once(use_all_cores(lines), fields=object_fields(line))
     reason = (
         F.when(names.isNotNull(), F.when(F.size(F.array_distinct(names)) < F.size(names), "name_clash"))
         .when(line.rlike(r"\A[ \t\r\n]*+\z"), "blank")
         .when(is_one_value(line), "not_object")
         .otherwise("malformed")
     )
-    fields = F.transform("members.names", unmarked).alias("raw_names"), names, "members.values"
-    return named.select(*lines.columns, *fields, reason.alias("reason"))
+    return parsed.select(*lines.columns, "fields.*", reason.alias("reason"))
 
 
 def typed_records(parsed: DataFrame, schema: StructType, *carried: str) -> DataFrame:
@@ -73,6 +70,6 @@ def rejected_lines(parsed: DataFrame, *carried: str) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*carried, "reason", "raw_line")
 
 
-def read_records(reader: DataFrameReader | DataStreamReader, folder: str, schema: StructType) -> DataFrame:
-    """The typed records, with `landed_at`, of a folder of raw JSON files in any spelling and condition."""
-    return typed_records(parse_lines(read_lines(reader, folder)), schema, "landed_at").select(*schema.names, "landed_at")
+def records_among(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The typed records, with `landed_at`, among raw lines in any spelling and condition."""
+    return typed_records(parse_lines(lines), schema, "landed_at").select(*schema.names, "landed_at")

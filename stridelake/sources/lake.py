@@ -31,6 +31,11 @@ class Lake:
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return self._open(name, "parquet", partition_by)
 
+    def stored(self, name: str) -> Table:
+        """An existing zone or table, in the format and division that it has."""
+        manifest = self.table(name).manifest()
+        return self._open(name, manifest["format"], manifest["partition_by"])
+
     def _open(self, name: str, file_format: str, partition_by: str | None) -> Table:
         # A table remembers the loads it wrote, so all steps of a run must get the same object.
         layout = self.path(name), file_format, partition_by

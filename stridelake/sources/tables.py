@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridelake.operators.columns import quoted
+from stridelake.operators.joins import sample_of
 from stridelake.sources.files import Folder, Journal
 
 # The letter keeps Spark's partition discovery from reading a name as a number.
@@ -65,6 +66,14 @@ class Table:
         manifest = self.manifest()
         return self._scan(Load(manifest["folders"], StructType.fromJson(manifest["schema"])), manifest["format"])
 
+    def read_sample(self) -> DataFrame:
+        """The `sample_of` the rows. Of a JSON table, only the sampled lines are parsed."""
+        manifest = self.manifest()
+        if manifest["format"] != "json" or manifest["partition_by"]:
+            return sample_of(self.read())
+        lines = sample_of(self.spark.read.text([f"{self.path}/{folder}" for folder in manifest["folders"]]))
+        return lines.select(F.from_json("value", StructType.fromJson(manifest["schema"])).alias("row")).select("row.*")
+
     def read_load(self, load: Load) -> DataFrame:
         return self._scan(load, self.file_format)
 
@@ -105,6 +114,11 @@ class Table:
         replaced = {f"{self.partition_by}={value}" for value in values}
         self._amend(rows, lambda folder: folder.split("/")[-1] not in replaced, notes)
 
+    def compact(self) -> None:
+        """Rewrite the many small loads of a table that grows by appending as one, with well-sized files."""
+        divided_by = [self.partition_by] if self.partition_by else []
+        self.replace(self.read().hint("rebalance", *divided_by), **self.notes())
+
     def _amend(self, rows: DataFrame, stays: Callable[[str], bool], notes: dict) -> Load:
         version, current = self._manifests.latest()
         if version:

@@ -15,7 +15,6 @@ from stridelake.plans.cleaning import valid_motion, valid_steps
 from stridelake.plans.derived import DerivedZones
 from stridelake.plans.zones import owners_of
 from stridelake.sources.lake import Lake
-from stridelake.sources.scratch import materialise
 from stridelake.streaming.replay import replay
 from stridelake.streaming.runner import Output, StreamRunner, append_batch
 from stridelake.streaming.sources import FeedStream
@@ -73,4 +72,4 @@ def stream_step_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     fused = fuse_by_owner(derived.step_trainer_by_owner, derived.accelerometer_clean)
     train_step_model(fused, derived.landing.table("step_labels"), lake)
     feeds = [derived.landing.arrivals(STEP_TRAINER), derived.landing.arrivals(ACCELEROMETER)]
-    return replay(lake, detect_steps, feeds, materialise(derived.customer_curated, "curated"))
+    return replay(lake, detect_steps, feeds, derived.customer_curated)

@@ -10,6 +10,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.operators.joins import sample_of
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import landed_between
 from stridelake.sources.scratch import scratch_path
@@ -42,6 +43,6 @@ def replay(
             landed_between(rows, start, end).write.mode("append").parquet(inbox)
         if output is None:
             streams = [spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in zip(feeds, inboxes)]
-            output = job(runner, *map(FeedStream, streams, feeds), *known)
+            output = job(runner, *map(FeedStream, streams, map(sample_of, feeds)), *known)
         runner.run()
     return output()

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from stridelake.session import configured
 from stridelake.sources.lake import Lake
@@ -20,6 +21,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -70,10 +72,10 @@ class StreamRunner:
         self._settings = dict(_STATE_SETTINGS)
         if state_partitions:
             self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        self._writers: list[DataStreamWriter] = []
+        self._writers: dict[str, DataStreamWriter] = {}
 
     def _add(self, writer: DataStreamWriter, name: str) -> None:
-        self._writers.append(writer.option("checkpointLocation", self.lake.path(f"{name}/_checkpoint")))
+        self._writers[name] = writer.option("checkpointLocation", self.lake.path(f"{name}/_checkpoint"))
 
     def append(self, rows: DataFrame, name: str, file_format: str = "parquet") -> Output:
         """Send a stream to a folder through Spark's file sink. The function returned reads what it holds."""
@@ -87,21 +89,22 @@ class StreamRunner:
         """Hand every micro-batch to `store`, which must tolerate getting the last one twice."""
         self._add(rows.writeStream.outputMode(mode).foreachBatch(store), name)
 
-    def run(self, every: str | None = None) -> None:
-        """Resume all streams from their checkpoints.
+    def run(self, every: str | None = None) -> dict[str, StreamingQueryProgress | None]:
+        """Resume all streams from their checkpoints, and return the metrics of each one's last batch.
 
         They stop once they have processed what has landed, or, given an interval such as '1 minute',
         go on until one fails.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        queries = []
+        queries = {}
         try:
             with configured(self.lake.spark, self._settings):
-                for writer in self._writers:
-                    queries.append(writer.trigger(**trigger).start())
-            running = queries
+                for name, writer in self._writers.items():
+                    queries[name] = writer.trigger(**trigger).start()
+            running = list(queries.values())
             while running:
                 running = [query for query in running if not query.awaitTermination(timeout=1)]
+            return {name: query.lastProgress for name, query in queries.items()}
         finally:
-            for query in queries:
+            for query in queries.values():
                 query.stop()

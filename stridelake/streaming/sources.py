@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from stridelake.feeds import Feed
-from stridelake.operators.joins import lookup_join
+from stridelake.operators.joins import lookup_join, sample_of
 from stridelake.plans.zones import devices_of, users_of, with_normalised
-from stridelake.sources.json_lines import read_records
+from stridelake.sources.json_lines import read_lines, records_among
 
 # A backlog is worked off in micro-batches of at most this many bytes per core.
 BYTES_PER_CORE = 512 * 2**20
@@ -18,14 +18,15 @@ BYTES_PER_CORE = 512 * 2**20
 
 @dataclass(frozen=True)
 class FeedStream:
-    """A feed's records with their `landed_at`: the stream `rows`, and a batch `history` that shows its hot keys."""
+    """A feed's records with their `landed_at`: the stream `rows`, and a `sample` that shows its hot keys."""
 
     rows: DataFrame
-    history: DataFrame
+    sample: DataFrame
 
     def joined(self, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """The stream, with `key` normalised, joined to a table that doesn't change."""
-        return lookup_join(with_normalised(self.rows, key), lookup, key, how, with_normalised(self.history, key))
+        sample = with_normalised(self.sample, key)
+        return lookup_join(with_normalised(self.rows, key), lookup, key, how, sample)
 
     def of_users(self, customers: DataFrame) -> DataFrame:
         """The accelerometer readings of these customers."""
@@ -42,4 +43,5 @@ def paced_reader(spark: SparkSession) -> DataStreamReader:
 
 def watch_json(spark: SparkSession, folder: str, feed: Feed) -> FeedStream:
     """The records of the JSON files that are in a folder or land there later."""
-    return FeedStream(*(read_records(reader, folder, feed.schema) for reader in (paced_reader(spark), spark.read)))
+    arriving, present = read_lines(paced_reader(spark), folder), read_lines(spark.read, folder)
+    return FeedStream(records_among(arriving, feed.schema), records_among(sample_of(present), feed.schema))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,15 @@ from stridelake.functions.consent import RESEARCH, consents
 from stridelake.functions.text import normalised
 from stridelake.functions.times import DAY_MS, digits_ms, epoch_ms
 from stridelake.operators.columns import union_labelled
+from stridelake.operators.joins import crowded_keys, tiled_join
 from stridelake.plans import zones
 from stridelake.plans.derived import DerivedZones
+from stridelake.sources.files import Journal
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingTables
 from stridelake.sources.scratch import materialise
 from stridelake.streaming.replay import replay
-from stridelake.streaming.runner import Output, StreamRunner, merge_batch
+from stridelake.streaming.runner import Output, StreamRunner, append_batch, merge_batch
 from stridelake.streaming.sources import FeedStream
 
 # Customer tables are divided by a hash of their key, and a batch rewrites only the buckets it touches.
@@ -97,18 +101,29 @@ def stream_customer_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 def pass_new_steps(runner: StreamRunner, steps: FeedStream, curated: DataFrame) -> Output:
     """Append each distinct reading of a curated device once.
 
-    A repeat may come any time later, so the state remembers every reading. It is spread by the whole
-    row, evenly even for a device that sends a large share of them.
+    A repeat may come any time later, so the state remembers every reading, spread by the whole row.
+    `dropDuplicates` would send all copies of one reading to a single task; an aggregate combines them
+    before the shuffle. A reading is new as long as only one batch, known by its start time, has seen it.
     """
-    unseen = steps.of_devices(curated).drop("landed_at").dropDuplicates()
-    return runner.append(unseen, "live/step_trainer_trusted", runner.lake.zone_format)
+    name = "live/step_trainer_trusted"
+    zone = runner.lake.zone(name)
+    readings = steps.of_devices(curated).drop("landed_at")
+    unseen = (
+        readings.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*readings.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+    runner.for_each_batch(unseen, name, partial(append_batch, zone), mode="update")
+    return zone.read
 
 
 def stream_step_trainer_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct trusted step trainer readings after the whole feed has been streamed."""
     derived = DerivedZones(spark, data_dir)
-    curated = materialise(derived.customer_curated, "curated")
-    return replay(Lake.at(spark, None), pass_new_steps, [derived.landing.arrivals(STEP_TRAINER)], curated)
+    readings = derived.landing.arrivals(STEP_TRAINER)
+    return replay(Lake.at(spark, None), pass_new_steps, [readings], derived.customer_curated)
 
 
 def landed_within(reading_ms: Column, earliest_ms: int, latest_ms: int) -> Column:
@@ -125,7 +140,11 @@ def pair_streams(
     Other trusted readings go to `live/not_on_time` and never touch the watermark. As long as each feed
     is read in the order in which it landed, the watermark therefore drops no reading that is on time,
     and frees the state of those that can't find a partner any more.
+
+    Instants that are crowded in the backlog at the first start are split over many tasks. Their list
+    is stored, because waiting readings must stay where their partners will look for them.
     """
+    name = "live/machine_learning_curated"
     trusted_steps, trusted_motion = steps.of_devices(curated), motion.of_users(curated)
     step_on_time = landed_within(digits_ms("sensorreadingtime"), 0, patience_ms)
     motion_on_time = landed_within(F.col("timestamp"), 0, patience_ms)
@@ -139,15 +158,23 @@ def pair_streams(
         timed = rows.dropna(subset="instant").withColumn("instant", F.timestamp_millis("instant"))
         return timed.withWatermark("instant", f"{patience_ms + 1} milliseconds")
 
-    left = zones.steps_by_instant(trusted_steps.where(step_on_time).drop("landed_at"))
-    right = zones.motion_by_instant(trusted_motion.where(motion_on_time).drop("landed_at"))
-    pairs = watermarked(left).join(watermarked(right), "instant").withColumn("instant", F.unix_millis("instant"))
-    fused = zones.fused_layout(pairs, left, right)
-    return runner.append(fused, "live/machine_learning_curated", runner.lake.zone_format)
+    def sides(step_rows: DataFrame, motion_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (
+            watermarked(zones.steps_by_instant(step_rows.where(step_on_time).drop("landed_at"))),
+            watermarked(zones.motion_by_instant(motion_rows.where(motion_on_time).drop("landed_at"))),
+        )
+
+    layout = Journal(runner.lake.spark, runner.lake.path(f"{name}/_layout"))
+    if not layout.latest()[0]:
+        layout.add(1, {"crowded": crowded_keys(*sides(steps.sample, motion.sample), "instant")})
+    left, right = sides(trusted_steps, trusted_motion)
+    pairs = tiled_join(left, right, "instant", layout.latest()[1]["crowded"])
+    fused = zones.fused_layout(pairs.withColumn("instant", F.unix_millis("instant")), left, right)
+    return runner.append(fused, name, runner.lake.zone_format)
 
 
 def stream_machine_learning_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that form when both sensor feeds are streamed and a reading waits up to a day for partners."""
     derived = DerivedZones(spark, data_dir)
     feeds = [derived.landing.arrivals(STEP_TRAINER), derived.landing.arrivals(ACCELEROMETER)]
-    return replay(Lake.at(spark, None), pair_streams, feeds, materialise(derived.customer_curated, "curated"))
+    return replay(Lake.at(spark, None), pair_streams, feeds, derived.customer_curated)
