@@ -7,16 +7,20 @@ import pytest
 from stridelake.operators import joins
 from stridelake.session import build_session, configured
 from stridelake.sources.lake import Lake
-from tests import tables
+from tests import small_study, tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "2g",
+        # Thousands of tiny jobs gain nothing from the optimising compiler or from large memory pages.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -Xmn300m",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
         # No result may depend on the zone, so the tests use one far from UTC that changes its clocks mid-study.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
@@ -39,6 +43,16 @@ def empty_dir(tmp_path_factory) -> str:
     return tables.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def study_dir(tmp_path_factory) -> str:
+    return tables.write_tables(tmp_path_factory.mktemp("study"), **small_study.TABLES)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

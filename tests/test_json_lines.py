@@ -12,7 +12,7 @@ from stridelake.definitions import definition_sql
 from stridelake.feeds import ACCELEROMETER, FEEDS
 from stridelake.plans import ingest
 from stridelake.plans.refresh import refresh_zones_from_json
-from stridelake.sources.json_lines import parse_lines, read_records, typed_records
+from stridelake.sources.json_lines import parse_lines, read_lines, records_among, typed_records
 from stridelake.sources.lake import Lake
 from tests import plain_json
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -36,6 +36,8 @@ LINES += VALUES + [
     *(' \t{ "x" : 1 ,\n"y":2 }\r', '{"\\u0078":1}', '{"\\tX\u00a0":1}', '{"":1}', '{"":1," ":2}', '{"end":0}'),
     *('{"x":1,"x":1}', '{"x":1," X":null}', '{"a":1,"\\u0041":2}', '{"É":1,"é":2}', '{"app":{"x":5},"y":2}'),
     *('{},{"end":0}]}', '{}],"items":[{}', '1,"end"]}', '{"broken":"no"}', '{"x":1}\x00', '{"z":3,"y":2,"x":1}'),
+    *('{"user":"a: b, c}","x":1}', '{"user":":","x":":"}', '{"user":"x",": 5":1}', '{"a":"x","user":": 1,"}'),
+    *('{" User ": "İÅ", " X ": -0.0}\r', '{"user":"null","x":null}', '{"x":1, }', '{"x":1}"y":2}', '{"x":1,"y":2'),
 ]
 
 
@@ -77,11 +79,6 @@ def test_randomly_damaged_lines(spark, lines):
     check_against_python(spark, lines)
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_ingest_stores_the_records_and_counts_the_rest(spark, data_dir, lake, feed):
     records = plain_json.archived_records(data_dir, feed)
@@ -107,7 +104,8 @@ def test_refresh_from_json_equals_a_refresh_from_its_records(spark, data_dir, tm
 def test_files_are_read_from_subfolders_with_any_line_end(spark, tmp_path):
     (tmp_path / "day=1").mkdir()
     (tmp_path / "day=1" / "a.json").write_bytes(b'{"x":1}\r\n\r\n{"x":\r2}\n{"x":3}')
-    assert_rows(read_records(spark.read, str(tmp_path), ACCELEROMETER.schema).select("x"), [(1.0,), (2.0,), (3.0,)])
+    records = records_among(read_lines(spark.read, str(tmp_path)), ACCELEROMETER.schema)
+    assert_rows(records.select("x"), [(1.0,), (2.0,), (3.0,)])
 
 
 def _type_of(value) -> str:
