@@ -89,7 +89,8 @@ def _undivided_groups(readings: DataFrame, starts: DataFrame) -> DataFrame:
     slices = placed.groupBy("place").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), count)
     changes = starts.groupBy(place).agg(F.min("timestamp").alias("earliest"), F.max("timestamp").alias("latest"))
     overlap = (F.col("first") < F.col("latest")) & (F.col("earliest") <= F.col("last"))
-    judged = materialise(slices.join(changes, "place", "left").withColumn("divided", overlap.eqNullSafe(True)), "slices")
+    compared = slices.join(changes, "place", "left")
+    judged = materialise(compared.select(*slices.columns, overlap.eqNullSafe(True).alias("divided")), "slices")
     whole = judged.where(~F.col("divided")).select("place", F.col("first").alias("timestamp"), "readings")
     instants = keep_matching(placed, judged.where("divided"), "place").groupBy("place", "timestamp").agg(count)
     return whole.unionByName(instants).select("place.user", "timestamp", "readings")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridelake.feeds import FEEDS
-from stridelake.functions.json_values import spelled_names, value_type
+from stridelake.functions.json_values import shape_of, spelled_names, value_type
 from stridelake.operators.columns import quoted
 from stridelake.operators.joins import lookup_join
 from stridelake.sources.json_lines import parse_lines
@@ -22,11 +22,19 @@ PREVIEW_RECORDS = 5
 _LINES_PER_BLOCK = 100_000
 
 
-def _field_counts(parsed: DataFrame) -> DataFrame:
+def _parsed_shapes(lines: DataFrame) -> DataFrame:
+    """Each feed's different line shapes, parsed, with their `count`. They are far fewer than the lines."""
+    return parse_lines(lines.groupBy("feed", shape_of(F.col("raw_line")).alias("raw_line")).count())
+
+
+def _field_counts(shapes: DataFrame) -> DataFrame:
     """How many `records` have each feed, spelling of a name, and `type` of value."""
-    fields = parsed.select("feed", F.inline(F.arrays_zip("names", spelled_names(F.col("raw_line")), "values")))
-    typed = fields.toDF("feed", "field_name", "spelling", "value").withColumn("type", value_type(F.col("value")))
-    return typed.groupBy("feed", "field_name", "spelling", "type").agg(F.count("*").alias("records"))
+    fields = shapes.select("feed", "count", F.inline(F.arrays_zip("names", spelled_names(F.col("raw_line")), "values")))
+    return (
+        fields.toDF("feed", "count", "field_name", "spelling", "value")
+        .groupBy("feed", "field_name", "spelling", value_type(F.col("value")).alias("type"))
+        .agg(F.sum("count").alias("records"))
+    )
 
 
 def _common_type() -> Column:
@@ -43,7 +51,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 
     declared = [f"{feed.name}/{name}" for feed in FEEDS for name in feed.schema.names]
     return (
-        _field_counts(parse_lines(lines).where(F.col("reason").isNull()))
+        _field_counts(_parsed_shapes(lines).where(F.col("reason").isNull()))
         .groupBy("feed", "field_name")
         .agg(
             F.count_distinct("spelling").alias("spellings"),
@@ -76,11 +84,11 @@ def preview(lines: DataFrame, records: int = PREVIEW_RECORDS) -> DataFrame:
 
     A field that the feed fills with fractions, nested or mixed values is shown as each record has it.
     """
-    objects = parse_lines(lines).where(F.col("names").isNotNull())
+    objects = lines.where(spelled_names(F.col("raw_line")).isNotNull())
     rank = F.row_number().over(Window.partitionBy("feed").orderBy("file_name", "line_no"))
     ranked = objects.select("feed", "file_name", "line_no", "raw_line", rank.alias("rank"))
     first = materialise(ranked.where(F.col("rank") <= records), "first-records")
-    types = _field_counts(objects).groupBy("feed", "spelling").agg(_common_type().alias("type"))
+    types = _field_counts(_parsed_shapes(lines)).groupBy("feed", "spelling").agg(_common_type().alias("type"))
     spellings = first.select("feed", F.explode(spelled_names(F.col("raw_line"))).alias("spelling"))
     shown = types.join(spellings, ["feed", "spelling"], "left_semi")
     schemas: dict[str, list[str]] = {}

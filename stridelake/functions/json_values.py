@@ -4,15 +4,16 @@ Left to itself, Spark's reader ignores what follows the first value of a line, m
 case-sensitively, and can't tell 17 from "17" in a text column. So a line is first taken apart into
 names and *marked* values: texts that show their JSON type by how they begin, strings with a mark.
 
-Nearly all lines are flat objects without escapes, which a pattern recognises and splits at a fraction
-of the cost of parsing. Every other line goes to `from_json`, inside an array and ahead of an unmarked
-closing element that no line can imitate: it is exactly one value if the array holds just these two.
+`from_json` gets the line inside an array, ahead of an unmarked closing element that no line can
+imitate; the line is exactly one value if the array holds just these two. That is several times the
+cost of a plain read, so lines in a feed's usual layout are recognised and split by a pattern instead.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,19 +26,12 @@ _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _INTEGER = r"-?(?:0|[1-9][0-9]*+)"
 _NUMBER = _INTEGER + r"(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": "100000"}
+_UNESCAPED_TEXT = r'[^"\\\x00-\x1f]*+'
 
-# Values that mean exactly what they spell. The integer -0 doesn't: its decimal text is 0.
-_PLAIN_VALUE = "|".join([rf'"[^"{_MARK}\\\x00-\x1f]*+"', r"(?!-0[,}])" + _NUMBER, "true", "false", "null"])
-_FLAT_OBJECT = rf'\A\{{(?:" *+\w++ *+": ?(?:{_PLAIN_VALUE})(?:, ?(?=")|\}}\r?\z))++\z'
 
-
-def _flat_names(line: Column, name: str) -> Column:
-    return F.regexp_extract_all(line, F.lit(f'"{name}": ?(?:"[^"]*+"|[^"]*+)'))
-
-
-def _flat_values(line: Column) -> Column:
-    marked = F.replace(line, F.lit('"'), F.lit(_MARK))
-    return F.regexp_extract_all(marked, F.lit(f"[^:]++: ?({_MARK}[^{_MARK}]*+|[^,}}]++)"))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. Bound to a lambda's variable, the value is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _enclosed(line: Column, closing: str, element_type: str) -> Column:
@@ -63,25 +57,60 @@ def _from_any_object(line: Column, result: Callable[[Column, Column], Column]) -
         whole = _intact_pair(parsed) & found.isNotNull() & closing["end"].isNotNull()
         return F.when(whole, result(F.transform(F.map_keys(found), _unmarked), F.map_values(found)))
 
-    # Binding the document to a lambda variable parses it once, however often `if_whole` looks at it.
-    return F.transform(F.array(_enclosed(line, '{"end":0}', "map<string,string>")), if_whole)[0]
+    return _let(_enclosed(line, '{"end":0}', "map<string,string>"), if_whole)
 
 
-def object_fields(line: Column) -> Column:
-    """The canonical `names` and marked `values` of a line that is exactly one JSON object, else null."""
+def _fields(names: Column, values: Column) -> Column:
+    return F.struct(names.alias("names"), values.alias("values"))
 
-    def fields(names: Column, values: Column) -> Column:
-        return F.struct(names.alias("names"), values.alias("values"))
 
-    flat = fields(_flat_names(F.lower(line), r" *+(\w++) *+"), _flat_values(line))
-    parsed = _from_any_object(line, lambda names, values: fields(F.transform(names, canonical_field), values))
-    return F.when(line.rlike(_FLAT_OBJECT), flat).otherwise(parsed)
+def object_fields(line: Column) -> Column:
+    """The canonical `names` and marked `values` of a line that is exactly one JSON object, else null."""
+    return _from_any_object(line, lambda names, values: _fields(F.transform(names, canonical_field), values))
 
 
 def spelled_names(line: Column) -> Column:
     """The names of `object_fields` in the case and padding that the line gives them."""
-    parsed = _from_any_object(line, lambda names, _: names)
-    return F.when(line.rlike(_FLAT_OBJECT), _flat_names(line, r"([ \w]++)")).otherwise(parsed)
+    return _from_any_object(line, lambda names, _: names)
+
+
+def _usual_layout(names: Sequence[str]) -> str:
+    """The pattern of a flat object without escapes: any of these fields in order, then a few others.
+
+    Each field has one group for a string and one for a number. The group `brace` shows a match.
+    """
+    # The integer -0 is left to the parser, since its decimal text is 0.
+    number, end = r"(?!-0[,}])" + _NUMBER, r'(?:, ?(?=")|(?=\}))'
+    known = "".join(
+        rf'(?:" *+(?i:{re.escape(name)}) *+": ?(?:("{_UNESCAPED_TEXT})"|({number})|null){end})?+' for name in names
+    )
+    unique_name = rf'"(?!(?i:{"|".join(map(re.escape, names))})")(?<other>\w++)"(?!(?is:.*"\k<other>"))'
+    other = rf'{unique_name}: ?(?:"{_UNESCAPED_TEXT}"|{_NUMBER}|true|false|null){end}'
+    return rf"\{{{known}(?:{other}){{0,8}}+(?<brace>\}})\r?\z"
+
+
+def expected_fields(line: Column, names: Sequence[str]) -> Column:
+    """`object_fields` for a reader of only these canonical names.
+
+    Other fields may be left out, though never so that a clash of names is hidden.
+    """
+    listing = "".join(f"${2 * place + 1}${2 * place + 2}\n" for place in range(len(names))) + "${brace}"
+    listed = F.regexp_replace(line, rf"\A(?:{_usual_layout(names)}|(?s:.*))", listing)
+
+    def fields(values: Column) -> Column:
+        usual = _fields(F.lit(list(names)), F.slice(values, 1, len(names)))
+        return F.when(F.get(values, len(names)) == "}", usual).otherwise(object_fields(line))
+
+    return _let(F.split(F.replace(listed, F.lit('"'), F.lit(_MARK)), "\n"), fields)
+
+
+def shape_of(line: Column) -> Column:
+    """The line with a fixed stand-in for each ordinary value. Its validity, names and types stay the same."""
+    stand_ins = {f'"{_UNESCAPED_TEXT}"': '""', r"-?[1-9][0-9]{0,17}+": "0", _INTEGER + r"\.[0-9]++": "0.5"}
+    for value, stand_in in stand_ins.items():
+        # In valid JSON, a quote that follows a letter or digit always closes a string.
+        line = F.regexp_replace(line, rf'":(?<=\w":|\w ":) ?{value}(?=[,}}])', f'":{stand_in}')
+    return line
 
 
 def is_one_value(line: Column) -> Column:
@@ -131,5 +160,5 @@ def value_type(value: Column) -> Column:
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
         .when(F.when(_is_integer(value), value).try_cast("bigint").isNotNull(), "bigint")
-        .when(value != "null", "double")
+        .when(value.isNotNull(), "double")
     )

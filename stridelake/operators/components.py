@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.joins import lookup_join
@@ -18,8 +18,11 @@ from stridelake.sources.scratch import materialise
 
 
 def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
-    ranked = F.transform("nodes", lambda node: F.struct(F.xxhash64(node, F.lit(seed)).alias("rank"), node.alias("node")))
-    offers = links.select(F.array_min(ranked).alias("offer"), "nodes").select("offer", F.explode("nodes").alias("node"))
+    def ranked(node: Column) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("rank"), node.alias("node"))
+
+    best = F.array_min(F.transform("nodes", ranked)).alias("offer")
+    offers = links.select(best, "nodes").select("offer", F.explode("nodes").alias("node"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("parent"))
 
 

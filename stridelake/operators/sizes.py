@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Less than this per core, and a scan leaves cores idle: files can't be split below a row group.
-_SMALL_BYTES_PER_CORE = 2 * 2**20
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark derives from the input files. Filters and aggregates don't lower it."""
@@ -16,11 +13,3 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small input over all cores ahead of costly work per row. A large one is never shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * _SMALL_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores)

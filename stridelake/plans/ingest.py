@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER, Feed
+from stridelake.operators.columns import union_labelled
 from stridelake.operators.counts import Counts
 from stridelake.sources.json_lines import parse_lines, read_lines, rejected_lines, typed_records
 from stridelake.sources.lake import Lake
@@ -25,7 +26,7 @@ def place_columns(lines: DataFrame) -> list[str]:
 def ingest(lines: DataFrame, feed: Feed, lake: Lake) -> DataFrame:
     """Store the records among a feed's lines as `<feed>_records`, and report how many lines were skipped."""
     counts = Counts()
-    parsed = counts.matching(parse_lines(lines), lines=F.lit(True), skipped=F.col("reason").isNotNull())
+    parsed = counts.matching(parse_lines(lines, feed.schema), lines=F.lit(True), skipped=F.col("reason").isNotNull())
     table = lake.table(f"{feed.name}_records")
     load = table.write_load(typed_records(parsed, feed.schema, *place_columns(lines)))
     report = counts.result()
@@ -76,6 +77,7 @@ def step_trainer_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 def landing_quarantine(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the lines of all feeds that ingestion skips, each with its place and the reason."""
-    parsed = parse_lines(LandingTables(spark, data_dir).all_lines())
+    landing = LandingTables(spark, data_dir)
+    parsed = union_labelled("feed", {feed.name: parse_lines(landing.lines(feed), feed.schema) for feed in FEEDS})
     quarantine = Lake.at(spark, lake_dir).table("landing_quarantine")
     return quarantine.replace(rejected_lines(parsed, "feed", "file_name", "line_no"))

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from stridelake.functions.json_values import is_one_value, object_fields, typed_value
+from stridelake.functions.json_values import expected_fields, is_one_value, object_fields, typed_value
 from stridelake.functions.times import utc_time
 from stridelake.operators.columns import canonical_columns, with_computed_once
-from stridelake.operators.sizes import use_all_cores
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -33,15 +32,17 @@ def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
     return canonical_columns(spark.read.json(folder))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Add each line's top-level fields, and the `reason` why it is no record, null if it is one.
 
     The fields are the parallel arrays `names` (canonical) and `values`, both null unless the line is
     one JSON object. The reasons are 'blank', 'malformed', 'not_object', and 'name_clash' for an object
-    in which two names have the same canonical form.
+    in which two names have the same canonical form. Naming the `schema` that `typed_records` will be
+    asked for makes this several times faster, but may leave other fields out.
     """
     line, names = F.col("raw_line"), F.col("fields.names")
-    parsed = with_computed_once(use_all_cores(lines), fields=object_fields(line))
+    fields = expected_fields(line, schema.names) if schema else object_fields(line)
+    parsed = with_computed_once(lines, fields=fields)
     reason = (
         F.when(names.isNotNull(), F.when(F.size(F.array_distinct(names)) < F.size(names), "name_clash"))
         .when(line.rlike(r"\A[ \t\r\n]*+\z"), "blank")
@@ -72,4 +73,4 @@ def rejected_lines(parsed: DataFrame, *carried: str) -> DataFrame:
 
 def records_among(lines: DataFrame, schema: StructType) -> DataFrame:
     """The typed records, with `landed_at`, among raw lines in any spelling and condition."""
-    return typed_records(parse_lines(lines), schema, "landed_at").select(*schema.names, "landed_at")
+    return typed_records(parse_lines(lines, schema), schema, "landed_at").select(*schema.names, "landed_at")

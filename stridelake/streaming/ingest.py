@@ -25,7 +25,7 @@ def ingest_lines(runner: StreamRunner, lines: DataFrame, feed: Feed) -> Output:
     records, quarantine = runner.lake.table(name), runner.lake.table(f"live/{feed.name}_quarantine")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch).persist()
+        parsed = parse_lines(batch, feed.schema).persist()
         try:
             append_batch(records, typed_records(parsed, feed.schema, *place), batch_id)
             append_batch(quarantine, rejected_lines(parsed, *place), batch_id)

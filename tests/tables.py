@@ -80,6 +80,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     pick = rng.choice
     people = [f"p{n}@mail.test" for n in range(24)] + ["åsa@mail.test", "\tp1@mail.test", "😀", "\uffee", "", "x" * 256]
     devices = [f"sn-{n}" for n in range(24)] + ["sn-ø", "sn-1\u00a0", "", "sn-1", "sn-2", "s" * 101]
+    birthdays = ["1970-01-01", "2000-02-29", "1900-02-29", "1899-12-31", "2099-12-31", "1980-1-1", "1980-01-01\n", None]
 
     def rarely(usual, *odd):
         return pick(odd) if rng.random() < 0.12 else usual
@@ -98,7 +99,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             rarely(f"Person {n}", None, "é" * 100, "😀" * 101, 'a "quote"\nand a line'),
             spelled(people[n]),
             rarely("5550100000", None, "(555) 010-0000", "  "),
-            pick(["1970-01-01", "2000-02-29", "1900-02-29", "1899-12-31", "2099-12-31", "1980-1-1", "1980-01-01\n", None]),
+            pick(birthdays),
             spelled(pick([devices[n]] * 7 + ["default", "default", pick(devices)])),
             pick([MIDNIGHT - 9 * DAY, MIDNIGHT - 9 * DAY - 1, MIDNIGHT, 1, 0, None, 4_102_444_800_000, GREATEST]),
             rarely(time, None, None, SMALLEST, GREATEST, -1),

@@ -38,18 +38,23 @@ LINES += VALUES + [
     *('{},{"end":0}]}', '{}],"items":[{}', '1,"end"]}', '{"broken":"no"}', '{"x":1}\x00', '{"z":3,"y":2,"x":1}'),
     *('{"user":"a: b, c}","x":1}', '{"user":":","x":":"}', '{"user":"x",": 5":1}', '{"a":"x","user":": 1,"}'),
     *('{" User ": "İÅ", " X ": -0.0}\r', '{"user":"null","x":null}', '{"x":1, }', '{"x":1}"y":2}', '{"x":1,"y":2'),
+    *('{"x":1,"b":1,"c":2,"B":3}', '{"x":1,"b":"\u2028","B":3}', '{"x":1,"b":"b"}', '{"y":1,"b":TRUE}', '{"x":NULL}'),
+    *('{"x":1,"b":1,"y":2}', '{"x":1}\n', '{":5,":1,":6,":2}', '{"a\\":5,":1}', '{"x":1":"a"}', "\n" * 5 + "}"),
 ]
 
 
 def check_against_python(spark, lines):
-    parsed = parse_lines(frame(spark, "n bigint, raw_line string", list(enumerate(lines))))
     reasons = [(line, plain_json.parse(line)[0]) for line in lines]
-    assert_rows(parsed.select("raw_line", "reason"), reasons)
     records = [(n, line, plain_json.record(line, ACCELEROMETER)) for n, line in enumerate(lines)]
-    assert_rows(
-        typed_records(parsed, ACCELEROMETER.schema, "n", "raw_line"),
-        [(n, line, *values) for n, line, values in records if values],
-    )
+    for expected_schema in (None, ACCELEROMETER.schema):
+        parsed = parse_lines(frame(spark, "n bigint, raw_line string", list(enumerate(lines))), expected_schema)
+        assert_rows(parsed.select("raw_line", "reason"), reasons)
+        assert_rows(
+            typed_records(parsed, ACCELEROMETER.schema, "n", "raw_line"),
+            [(n, line, *values) for n, line, values in records if values],
+        )
+    rows = frame(spark, "feed string, raw_line string", [(ACCELEROMETER.name, line) for line in lines])
+    assert_rows(json_feeds.infer_schemas(rows), expected_schemas({ACCELEROMETER: lines}))
 
 
 def test_chosen_lines(spark):

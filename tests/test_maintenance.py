@@ -14,7 +14,7 @@ from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingTables
 from tests import small_study
 from tests.compare import assert_rows, rows_of
-from tests.tables import CUSTOMERS, DAY, LANDED, MIDNIGHT, MOTION, STEPS, at, customer, frame
+from tests.tables import CUSTOMERS, DAY, LANDED, MIDNIGHT, MOTION, at, customer, frame
 
 
 @pytest.fixture

@@ -58,6 +58,7 @@ def test_the_consent_audit_reads_no_measurement(spark, sample_dir):
 
 
 def test_a_line_is_taken_apart_once_and_inside_the_jvm(derived):
-    plan = physical_plan(typed_records(parse_lines(derived.landing.lines(ACCELEROMETER)), ACCELEROMETER.schema))
-    assert plan.count("regexp_extract_all(") == 2
+    parsed = parse_lines(derived.landing.lines(ACCELEROMETER), ACCELEROMETER.schema)
+    plan = physical_plan(typed_records(parsed, ACCELEROMETER.schema))
+    assert plan.count("split(") == plan.count("from_json(StructField(items,ArrayType(MapType") == 1
     assert "Python" not in plan + physical_plan(json_feeds.infer_schemas(derived.landing.all_lines()))
