@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stridelake.feeds import STEP_TRAINER
 from stridelake.functions.times import exact_ms
-from stridelake.operators.joins import lookup_join, many_to_many_join
+from stridelake.operators.joins import lookup_join, many_to_many_join, sample_of
 from stridelake.plans.derived import DerivedZones
 from stridelake.plans.zones import motion_by_instant, steps_by_instant
 from stridelake.sources.scratch import materialise
@@ -72,14 +72,15 @@ def foreign_pairs(steps: DataFrame, motion: DataFrame, owners: DataFrame) -> Dat
     """
     devices = steps_by_instant(steps).groupBy("instant", "serialnumber").agg(F.count("*").alias("step_rows"))
     people = motion_by_instant(motion).groupBy("instant", "join_email").agg(F.count("*").alias("accel_rows"))
+    devices, people = materialise(devices, "device-instants"), materialise(people, "user-instants")
     pairs = (
-        many_to_many_join(materialise(devices, "device-instants"), materialise(people, "user-instants"), "instant")
+        many_to_many_join(devices, people, "instant")
         .groupBy("join_email", "serialnumber")
         .agg(F.sum(F.col("step_rows") * F.col("accel_rows")).alias("row_count"), F.count("*").alias("instants"))
     )
     own = owners.withColumnRenamed("serialnumber", "own_serialnumber")
     return (
-        lookup_join(materialise(pairs, "pairs"), own, "join_email")
+        lookup_join(pairs, own, "join_email", sample=sample_of(people))
         .where(~F.col("serialnumber").eqNullSafe(F.col("own_serialnumber")))
         .select("join_email", "serialnumber", "own_serialnumber", "row_count", "instants")
     )

@@ -9,15 +9,18 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stridelake.audits.json_feeds import PREVIEW_RECORDS, infer_schemas
 from stridelake.audits.stored_zones import broken_rules
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER
 from stridelake.plans import customer_updates
 from stridelake.plans.ingest import JsonLanding
 from stridelake.plans.refresh import ZONES, refresh
 from stridelake.queries import all_queries
-from stridelake.session import build_session
+from stridelake.session import build_session, configured, shuffle_sizing
 from stridelake.sources.catalog import Database
+from stridelake.sources.files import Folder
 from stridelake.sources.json_lines import read_lines, records_among
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingTables
@@ -45,6 +48,15 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.show(args.show, truncate=60)
 
 
+def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show five records of each JSON feed, and the fields that the whole feed really has."""
+    for feed in FEEDS:
+        lines = read_lines(spark.read, feed.folder_in(args.json))
+        records_among(lines, feed.schema).show(PREVIEW_RECORDS, truncate=40)
+        fields = infer_schemas(lines.withColumn("feed", F.lit(feed.name)))
+        fields.orderBy(F.desc("present_count"), "field_name").show(truncate=40)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the zones from the landing feeds."""
     lake = Lake(spark, args.lake, args.format)
@@ -74,10 +86,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     for name in dict.fromkeys(args.jobs):
         if name == "records":
             for feed in FEEDS:
-                ingest.ingest_lines(runner, read_lines(paced_reader(spark), f"{args.json}/{feed.name}"), feed)
+                ingest.ingest_lines(runner, read_lines(paced_reader(spark), feed.folder_in(args.json)), feed)
         else:
             job, feeds, known = _STREAMS[name]
-            streams = (watch_json(spark, f"{args.json}/{feed.name}", feed) for feed in feeds)
+            streams = (watch_json(spark, feed.folder_in(args.json), feed) for feed in feeds)
             job(runner, *streams, *(lake.zone(zone).read() for zone in known))
     runner.run(args.every)
 
@@ -91,7 +103,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
             database.point_at(name, lake.zone(name))
     with ExitStack() as views:
         for feed in FEEDS if args.json else ():
-            records = records_among(read_lines(spark.read, f"{args.json}/{feed.name}"), feed.schema)
+            records = records_among(read_lines(spark.read, feed.folder_in(args.json)), feed.schema)
             records.drop("landed_at").createTempView(feed.landing_table)
             views.callback(spark.catalog.dropTempView, feed.landing_table)
         _deliver(database.sql(args.statement), args)
@@ -130,7 +142,7 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stridelake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    json_help = "folder with the subfolders customer, accelerometer and step_trainer of JSON files"
+    json_help = "folder with a subfolder of JSON files per feed, or a path in which {feed} stands for the feed's name"
     tables_help = "folder of Parquet landing tables"
 
     def command(run, lake_required: bool = True, writes_zones: bool = False, has_result: bool = False):
@@ -144,6 +156,10 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--show", type=int, default=20, help="rows to print if there is no --out")
         return options
 
+    options = commands.add_parser("preview", help=_preview.__doc__, description=_preview.__doc__)
+    options.set_defaults(run=_preview)
+    options.add_argument("--json", required=True, help=json_help)
+
     options = command(_refresh, writes_zones=True)
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--json", help=json_help)
@@ -177,6 +193,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _input_folders(args: argparse.Namespace) -> list[str]:
+    given = vars(args)
+    if given.get("json"):
+        return [feed.folder_in(args.json) for feed in FEEDS]
+    return [given.get("tables") or args.lake]
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
@@ -185,4 +208,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stridelake").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    spark, sizing = build_session(), {}
+    # What has landed so far says nothing about the size of a stream's batches.
+    if args.command != "stream":
+        sizing = shuffle_sizing(spark, sum(Folder(spark, folder).total_bytes() for folder in _input_folders(args)))
+    with configured(spark, sizing):
+        args.run(spark, args)

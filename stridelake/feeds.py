@@ -25,6 +25,10 @@ class Feed:
     def landing_table(self) -> str:
         return f"{self.name}_landing"
 
+    def folder_in(self, landing: str) -> str:
+        """Where the feed's files land: `landing` with its name for '{feed}', or else a subfolder of that name."""
+        return landing.replace("{feed}", self.name) if "{feed}" in landing else f"{landing.rstrip('/')}/{self.name}"
+
 
 def _schema(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])

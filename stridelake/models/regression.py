@@ -2,52 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.functions.sensors import AXES, FUSED_AXES, axes_in_range, distance_in_range, magnitude
+from stridelake.functions.sensors import FUSED_AXES, axes_in_range, distance_in_range, magnitude
 from stridelake.models.storage import store_model
 from stridelake.plans.derived import DerivedZones
-from stridelake.plans.zones import steps_by_instant
+from stridelake.plans.zones import motion_by_instant, steps_by_instant
 from stridelake.sources.lake import Lake
 
 TERMS = ("intercept", *FUSED_AXES, "magnitude")
-_DISTANCE = len(TERMS)
 
 
-def _product_sums(steps: DataFrame, motion: DataFrame) -> np.ndarray:
-    """Over all pairs of readings of one instant, the sum of every product of two of the terms and the distance.
-
-    Such a product has one factor from each reading. Its sum over an instant's pairs is thus the
-    product of two sums over readings, and the pairs themselves are never needed.
-    """
-    terms = [F.lit(1.0), *map(F.col, AXES), magnitude(), F.lit(1.0)]
-    cells = list(combinations_with_replacement(range(len(terms)), 2))
+def _sums_per_instant(readings: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    return readings.groupBy("instant").agg(*(F.sum(value).alias(name) for name, value in values.items()))
 
-    def motion_factor(cell: tuple[int, int]) -> str:
-        return "motion_{}_{}".format(*sorted(index % _DISTANCE for index in cell))
 
-    def step_factor(cell: tuple[int, int]) -> str:
-        return f"distance_{cell.count(_DISTANCE)}"
+def _product_sums(steps: DataFrame, motion: DataFrame) -> np.ndarray:
+    """Over all fused rows, the sum of the product of any two of the terms and, last, the distance.
 
+    Such a product has one factor from each sensor. Its sum over an instant's pairs is thus the product
+    of two sums over readings, and the pairs themselves are never formed.
+    """
+    terms, last = [F.lit(1.0), *map(F.col, FUSED_AXES), magnitude(FUSED_AXES)], len(TERMS)
+    term_pairs = list(combinations_with_replacement(range(last), 2))
     distance = F.col("distancefromobject")
-    of_motion = {motion_factor((i, j)): terms[i] * terms[j] for i, j in cells}
-    of_steps = {"distance_0": F.lit(1.0), "distance_1": distance, "distance_2": distance * distance}
-    motion_rows = motion.where(axes_in_range()).withColumns(of_motion).withColumnRenamed("timestamp", "instant")
-    step_rows = steps_by_instant(steps.where(distance_in_range())).withColumns(of_steps)
-    instants = (
-        motion_rows.select("instant", *of_motion)
-        .unionByName(step_rows.select("instant", *of_steps), allowMissingColumns=True)
-        .dropna(subset="instant")
-        .groupBy("instant")
-        .agg(*(F.sum(name).alias(name) for name in of_motion | of_steps))
+    of_phones = _sums_per_instant(
+        motion_by_instant(motion.where(axes_in_range())), {f"terms_{i}_{j}": terms[i] * terms[j] for i, j in term_pairs}
+    )
+    of_trainers = _sums_per_instant(
+        steps_by_instant(steps.where(distance_in_range())),
+        {"readings": F.lit(1.0), "distances": distance, "squares": distance * distance},
     )
-    totals = instants.agg(*(F.sum(F.col(motion_factor(cell)) * F.col(step_factor(cell))) for cell in cells)).first()
-    sums = np.zeros((len(terms), len(terms)))
-    for (i, j), total in zip(cells, totals):
+    # Term 0 is the constant 1, so its product with another term is that term alone.
+    factors = {(i, j): (f"terms_{i}_{j}", "readings") for i, j in term_pairs}
+    factors |= {(i, last): (f"terms_0_{i}", "distances") for i in range(last)}
+    factors[last, last] = "terms_0_0", "squares"
+    products = (F.sum(F.col(phone) * F.col(trainer)) for phone, trainer in factors.values())
+    sums = np.zeros((last + 1, last + 1))
+    for (i, j), total in zip(factors, of_phones.join(of_trainers, "instant").agg(*products).first()):
         sums[i, j] = sums[j, i] = total or 0.0
     return sums
 

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 
 class Counts:
-    """Named counts taken at several points of one plan."""
+    """Named counts taken at several points of one plan.
+
+    Those in the plan's last stage are exact. One that is taken ahead of a shuffle comes out too high if
+    an executor is lost and its tasks run again, so it may inform but must not decide anything.
+    """
 
     def __init__(self) -> None:
         self._points: list[tuple[Observation, DataFrame, list[Column]]] = []

@@ -66,7 +66,8 @@ def _deal(rows: DataFrame, shares: str, *by: str) -> DataFrame:
     The input partition spreads even identical rows and, unlike a random number or a row position,
     is the same when a lost task runs again.
     """
-    return rows.withColumn(shares, F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, by)), F.col(shares)))
+    content = F.hash(*map(quoted, by)).cast("bigint") if by else 0
+    return rows.withColumn(shares, F.pmod(F.spark_partition_id() + content, F.col(shares)))
 
 
 def _repeat(rows: DataFrame, shares: str) -> DataFrame:

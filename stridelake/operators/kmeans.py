@@ -57,24 +57,25 @@ def _grid(points: DataFrame, columns: Sequence[str]) -> np.ndarray:
 
 def _best_start(weights: np.ndarray, cells: np.ndarray, k: int) -> np.ndarray:
     """Weighted k-means++ on the cells, best of several runs."""
-    random = np.random.default_rng(0)
+    random, axes = np.random.default_rng(0), np.ascontiguousarray(cells.T)
 
     def distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None] - centres) ** 2).sum(axis=2)
+        return sum((axis - position[:, None]) ** 2 for axis, position in zip(axes, centres.T))
 
     def run() -> np.ndarray:
         centres = cells[[random.choice(len(cells), p=weights / weights.sum())]]
-        while len(centres) < k and (pull := weights * distances(centres).min(axis=1)).any():
+        while len(centres) < k and (pull := weights * distances(centres).min(axis=0)).any():
             centres = np.vstack([centres, cells[random.choice(len(cells), p=pull / pull.sum())]])
         for _ in range(50):
-            nearest = distances(centres).argmin(axis=1)
-            means = np.array([np.average(cells, axis=0, weights=weights * (nearest == c)) for c in np.unique(nearest)])
+            nearest = distances(centres).argmin(axis=0)
+            sizes, sums = np.bincount(nearest, weights), [np.bincount(nearest, weights * axis) for axis in axes]
+            means = np.column_stack(sums)[sizes > 0] / sizes[sizes > 0, None]
             if np.array_equal(means, centres):
                 break
             centres = means
         return centres
 
-    best = min((run() for _ in range(_STARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
+    best = min((run() for _ in range(_STARTS)), key=lambda centres: weights @ distances(centres).min(axis=0))
     return best[np.lexsort(best.T)]
 
 

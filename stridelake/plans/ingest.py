@@ -36,17 +36,17 @@ def ingest(lines: DataFrame, feed: Feed, lake: Lake) -> DataFrame:
 
 
 class JsonLanding:
-    """A landing area of JSON files, one record per line, in the folders `<folder>/<feed>`.
+    """A landing area of JSON files, one record per line, laid out as `Feed.folder_in` says.
 
     A feed is parsed once, into a typed table of the lake, and the zone job reads that.
     """
 
     def __init__(self, folder: str, lake: Lake):
-        self._folder = folder.rstrip("/")
+        self._folder = folder
         self._lake = lake
 
     def records(self, feed: Feed) -> DataFrame:
-        lines = read_lines(self._lake.spark.read, f"{self._folder}/{feed.name}")
+        lines = read_lines(self._lake.spark.read, feed.folder_in(self._folder))
         return ingest(lines, feed, self._lake).select(feed.schema.names)
 
 
@@ -56,7 +56,7 @@ def unpack_archive(landing: LandingTables, feeds: tuple[Feed, ...] = FEEDS) -> s
     for feed in feeds:
         # A line feed inside a line would split it. To JSON a tab is the same: white space between
         # tokens and forbidden in a string.
-        landing.lines(feed).select(F.replace("raw_line", F.lit("\n"), F.lit("\t"))).write.text(f"{folder}/{feed.name}")
+        landing.lines(feed).select(F.replace("raw_line", F.lit("\n"), F.lit("\t"))).write.text(feed.folder_in(folder))
     return folder
 
 

@@ -14,6 +14,9 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.files.openCostInBytes": "512k",
 }
+# Rows take several times their Parquet size once shuffled, so this keeps a task's share at a few hundred MB.
+INPUT_BYTES_PER_PARTITION = 64 * 2**20
+MAX_SHUFFLE_PARTITIONS = 200_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,6 +34,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def shuffle_sizing(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """The setting that divides shuffles in proportion to a job's input; nothing if the session has its own."""
+    key = "spark.sql.shuffle.partitions"
+    if spark.conf.get(key, None) is not None:
+        return {}
+    needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    return {key: str(max(needed, spark.sparkContext.defaultParallelism))}
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and put the earlier values back afterwards."""

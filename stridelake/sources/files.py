@@ -30,6 +30,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(folder))
 
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._child("")).getLength() if self.has("") else 0
+
     def new_name(self, prefix: str) -> str:
         """A name that nothing in the folder has, for a subfolder that the caller is about to write."""
         name = prefix + uuid.uuid4().hex

@@ -25,6 +25,9 @@ class LandingTables:
     `<feed>_landing` holds a feed's typed records and `<feed>_json` an archive of unparsed lines
     (file_name, line_no, raw_line). `customer_updates` is a later batch of customer records and
     `step_labels` holds hand labels. All but the labels carry `landed_at`, the arrival time in UTC.
+
+    Partition a large table by `landed_at`, a folder per delivery, and set `spark.sql.timestampType` to
+    TIMESTAMP_NTZ. Incremental loads then open only the new files, which Spark can't tell by their statistics.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -22,6 +22,12 @@ def json_dir(tmp_path):
     return str(tmp_path / "landing")
 
 
+def test_preview_of_feeds_in_a_layout_of_their_own(spark, json_dir, capsys):
+    main(["preview", "--json", json_dir + "/{feed}/first.json"])
+    shown = capsys.readouterr().out
+    assert shown.count("only showing top 5 rows") == shown.count("inferred_type") == 3
+
+
 def test_refresh_check_and_query_in_sql(spark, json_dir, lake, tmp_path, capsys):
     main(["refresh", "--json", json_dir, "--lake", lake.root, "--database", "study"])
     main(["check", "--lake", lake.root])

@@ -129,6 +129,21 @@ def test_phases_of_a_simulated_exercise_are_recovered(spark, lake):
     assert [segment.phase for segment in segments for _ in range(segment.readings)] == [name for name, _, _ in truth]
 
 
+def test_stepping_up_is_mostly_what_people_labelled_a_step(spark, sample_dir):
+    labels = LandingTables(spark, sample_dir).table("step_labels")
+    labelled = steps.with_labels(fusion_by_owner(spark, sample_dir), labels).dropna(subset="label")
+    rising = defaultdict(list)
+    for person, start, end, _, phase in rows_of(phases.exercise_phase_segments(spark, sample_dir)):
+        if phase == "stepping_up":
+            rising[person].append(range(start, end + 1))
+    outcomes = Counter(
+        (any(time in span for span in rising[person]), label)
+        for person, time, label in rows_of(labelled.select("join_email", "reading_ms", "label"))
+    )
+    found, mistaken, missed = outcomes[True, 1], outcomes[True, 0], outcomes[False, 1]
+    assert found / (found + mistaken) > 0.85 and found / (found + missed) > 0.65
+
+
 def test_phase_segments_cover_every_fused_reading_once(spark, data_dir, lake):
     times, covered = defaultdict(list), Counter()
     for person, time in from_result("fusion_by_owner", data_dir, "join_email, reading_ms", "ORDER BY ALL"):

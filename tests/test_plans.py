@@ -6,13 +6,15 @@ import pytest
 
 from stridelake.analytics import activity, consent, fusion
 from stridelake.audits import json_feeds
-from stridelake.feeds import ACCELEROMETER, CUSTOMER
+from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.plans import zones
 from stridelake.plans.derived import DerivedZones
-from stridelake.session import configured
+from stridelake.session import configured, shuffle_sizing
 from stridelake.sources.json_lines import parse_lines, typed_records
+from stridelake.sources.landing import LandingTables, landed_between
 from stridelake.sources.scratch import materialise
-from tests.compare import physical_plan
+from tests.compare import assert_rows, physical_plan
+from tests.tables import DAY, LANDED, MIDNIGHT, STEPS, at, frame
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +64,21 @@ def test_a_line_is_taken_apart_once_and_inside_the_jvm(derived):
     plan = physical_plan(typed_records(parsed, ACCELEROMETER.schema))
     assert plan.count("split(") == plan.count("from_json(StructField(items,ArrayType(MapType") == 1
     assert "Python" not in plan + physical_plan(json_feeds.infer_schemas(derived.landing.all_lines()))
+
+
+def test_an_incremental_load_skips_the_folders_of_earlier_deliveries(spark, tmp_path):
+    rows = [("1", "s", 1.0, at(MIDNIGHT + day * DAY)) for day in range(2)]
+    table = tmp_path / "step_trainer_landing.parquet"
+    frame(spark, STEPS + LANDED, rows).write.parquet(str(table), partitionBy="landed_at")
+    with configured(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
+        new = landed_between(LandingTables(spark, str(tmp_path)).arrivals(STEP_TRAINER), at(MIDNIGHT + 1), None)
+        assert re.search(r"PartitionFilters: .*landed_at#\d+ >=", physical_plan(new))
+        assert_rows(new, rows[1:])
+
+
+def test_shuffles_grow_with_the_input_unless_they_are_configured(spark):
+    key = "spark.sql.shuffle.partitions"
+    assert shuffle_sizing(spark, 2**40) == {}
+    with configured(spark, {key: spark.conf.get(key)}):
+        spark.conf.unset(key)
+        assert [shuffle_sizing(spark, size)[key] for size in (0, 2**40, 2**50)] == ["4", "16384", "200000"]
