@@ -24,6 +24,7 @@ from stridelake.sources.files import Folder
 from stridelake.sources.json_lines import read_lines, records_among
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingTables
+from stridelake.sources.scratch import temporary_scratch
 from stridelake.streaming import activity, detection, ingest, zones
 from stridelake.streaming.runner import StreamRunner
 from stridelake.streaming.sources import paced_reader, watch_json
@@ -212,5 +213,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     # What has landed so far says nothing about the size of a stream's batches.
     if args.command != "stream":
         sizing = shuffle_sizing(spark, sum(Folder(spark, folder).total_bytes() for folder in _input_folders(args)))
-    with configured(spark, sizing):
+    with configured(spark, sizing), temporary_scratch():
         args.run(spark, args)

@@ -20,7 +20,7 @@ from stridelake.plans.derived import DECIDING_COLUMNS, DerivedZones
 from stridelake.plans.refresh import ZONES, refresh
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingTables
-from stridelake.sources.scratch import materialise
+from stridelake.sources.scratch import materialise, temporary_scratch
 from stridelake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -76,6 +76,7 @@ def customer_trusted_upsert(spark: SparkSession, data_dir: str, lake_dir: str |
     return upsert_customers(lake.zone("customer_trusted"), landing.customer_updates())
 
 
+@temporary_scratch()
 def backfill_readings(zone: Table, readings: DataFrame, trusted: DataFrame) -> DataFrame:
     """Append, and return, all past readings of those trusted customers who have none in the zone yet."""
     present = zone.read().select("user").distinct()
@@ -123,6 +124,7 @@ def _erase(zone: Table, unwanted: Mapping[str, DataFrame]) -> int:
     return report["rows_before"]
 
 
+@temporary_scratch()
 def purge(lake: Lake, emails: DataFrame) -> DataFrame:
     """Rewrite all five zones without these people and their devices, and count each zone's rows.
 

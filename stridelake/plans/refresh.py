@@ -23,6 +23,7 @@ from stridelake.sources.catalog import Database
 from stridelake.sources.files import Journal
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import Landing, LandingTables
+from stridelake.sources.scratch import temporary_scratch
 
 log = logging.getLogger(__name__)
 
@@ -78,6 +79,7 @@ def _begin_run(lake: Lake, resume: bool) -> tuple[int, int]:
     return run, began_in
 
 
+@temporary_scratch()
 def refresh(
     landing: Landing,
     lake: Lake,

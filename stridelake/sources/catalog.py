@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from stridelake.operators.columns import quoted
 from stridelake.session import configured
+from stridelake.sources.files import Folder
 from stridelake.sources.tables import Table
 
 _STANDARD_QUOTING = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
@@ -30,7 +31,11 @@ class Database:
         self.spark = spark
         self.catalog = spark.catalog.currentCatalog()
         self.name = name
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {_literal(location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {self._located(location)}")
+
+    def _located(self, path: str) -> str:
+        """A path as a full one. The catalog would look for a relative path inside the database's own folder."""
+        return _literal(Folder(self.spark, path).full_path())
 
     def _qualified(self, table: str) -> str:
         return ".".join(map(quoted, (self.catalog, self.name, table)))
@@ -47,7 +52,7 @@ class Database:
         columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
         statement = (
             f"CREATE EXTERNAL TABLE IF NOT EXISTS {self._qualified(table)} ({columns}) "
-            f"USING {quoted(file_format)} LOCATION {_literal(location)}"
+            f"USING {quoted(file_format)} LOCATION {self._located(location)}"
         )
         if properties:
             pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
@@ -68,7 +73,7 @@ class Database:
         if not self.spark.catalog.tableExists(name):
             self.define(table, schema, location, manifest["format"], {_LAYOUT: layout})
         elif self.spark.sql(f"SHOW TBLPROPERTIES {name} ({_literal(_LAYOUT)})").first().value == layout:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {self._located(location)}")
         else:
             raise ValueError(f"{name} exists and is not laid out like {source.path}")
 

@@ -20,6 +20,9 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def full_path(self) -> str:
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -28,7 +28,7 @@ def read_declared(spark: SparkSession, folder: str, schema: StructType) -> DataF
 
 
 def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of uniform JSON records, with the schema that Spark infers from all of them."""
+    """A folder of uniform JSON records, with the schema that Spark infers. A field without values is text."""
     return canonical_columns(spark.read.json(folder))
 
 

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridelake.sources.files import Folder
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,7 +28,22 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nobody has used, below the session's `spark.checkpoint.dir`."""
-    return f"{_shared_folder(spark).rstrip('/')}/stridelake/{purpose}-{uuid.uuid4().hex}"
+    folder = Folder(spark, f"{_shared_folder(spark).rstrip('/')}/stridelake")
+    name = folder.new_name(f"{purpose}-")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove_own, name)
+    return f"{folder.path}/{name}"
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """At the end of the block, remove the scratch folders that were made in it.
+
+    Outside such a block they stay, because a DataFrame that was handed out may still read them.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stridelake.operators.joins import sample_of
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import landed_between
-from stridelake.sources.scratch import scratch_path
+from stridelake.sources.scratch import scratch_path, temporary_scratch
 from stridelake.streaming.runner import Output, StreamRunner
 from stridelake.streaming.sources import FeedStream
 
@@ -27,6 +27,7 @@ def _delivery_bounds(feeds: Sequence[DataFrame], deliveries: int) -> list[dateti
     return [None, *inner, None]
 
 
+@temporary_scratch()
 def replay(
     lake: Lake, job: Callable[..., Output], feeds: Sequence[DataFrame], *known, deliveries: int = DELIVERIES
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Lake tables, scratch space and the catalog."""
 
+import os
 import uuid
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from stridelake.plans.publishing import define_landing_table
 from stridelake.sources.catalog import Database
 from stridelake.sources.files import Folder, Journal
 from stridelake.sources.lake import Lake
-from stridelake.sources.scratch import materialise
+from stridelake.sources.scratch import materialise, temporary_scratch
 from tests.compare import assert_rows, rows_of
 from tests.tables import GREATEST, INFINITY, NAN, SMALLEST, STEPS, frame
 
@@ -123,6 +124,18 @@ def test_scratch_space_is_the_sessions_checkpoint_folder(spark):
     assert all(folder in path for path in materialise(numbers(spark, 1), "numbers").inputFiles())
 
 
+def test_a_block_removes_its_own_scratch_folders_and_no_others(spark):
+    earlier = materialise(numbers(spark, 1), "earlier")
+    folder = Path(spark.conf.get("spark.checkpoint.dir"), "stridelake")
+    before = set(folder.iterdir())
+    with temporary_scratch():
+        outer = materialise(earlier, "outer")
+        with temporary_scratch():
+            materialise(outer, "inner")
+        assert [path.name.split("-")[0] for path in set(folder.iterdir()) - before] == ["outer"]
+    assert set(folder.iterdir()) == before
+
+
 def test_external_tables(spark, database, tmp_path):
     folder, long_value = tmp_path / "it's landed", ("1", "s" * 500, 2.0)
     frame(spark, STEPS, [long_value]).write.json(str(folder))
@@ -154,6 +167,13 @@ def test_a_catalog_table_follows_its_zone(spark, database, lake):
         assert stored_numbers(database.sql(statement)) == expected
 
 
+def test_a_lake_given_by_a_relative_path_can_be_registered(spark, database, tmp_path):
+    zone = Lake(spark, os.path.relpath(tmp_path / "lake")).zone("t")
+    zone.replace(numbers(spark, 1))
+    database.point_at("t", zone)
+    assert stored_numbers(database.scan("t")) == [1]
+
+
 def test_a_catalog_table_of_another_layout_is_left_alone(spark, database, lake):
     lake.zone("t").replace(numbers(spark, 1))
     database.point_at("t", lake.zone("t"))
