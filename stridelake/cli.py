@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from stridelake.audits.json_feeds import PREVIEW_RECORDS, infer_schemas
 from stridelake.audits.stored_zones import broken_rules
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER
 from stridelake.plans import customer_updates
-from stridelake.plans.ingest import JsonLanding
+from stridelake.plans.ingest import JsonLanding, tabulate
 from stridelake.plans.refresh import ZONES, refresh
 from stridelake.queries import all_queries
 from stridelake.session import build_session, configured, shuffle_sizing
@@ -40,6 +40,19 @@ _STREAMS = {
     "device_sessions": (activity.track_device_sessions, [STEP_TRAINER], []),
     "step_detections": (detection.detect_steps, [STEP_TRAINER, ACCELEROMETER], ["customer_curated"]),
 }
+_OPTIONS = {
+    "--json": {"help": "folder with a subfolder of JSON files per feed, or a path in which {feed} stands for its name"},
+    "--tables": {"help": "folder of Parquet landing tables"},
+    "--updates": {"help": "folder of JSON files with a later batch of customer records"},
+    "--lake": {"help": "folder of the stored tables"},
+    "--format": {"choices": ["json", "parquet"], "default": "json", "help": "of the zones"},
+    "--only": {"nargs": "+", "choices": ZONES, "default": ZONES, "metavar": "ZONE", "help": ", ".join(ZONES)},
+    "--resume": {"action": "store_true", "help": "keep the zones that the last refresh finished"},
+    "--database": {"help": "register the zones in this database"},
+    "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--out": {"help": "new folder to write the result to, as Parquet"},
+    "--show": {"type": int, "default": 20, "help": "rows to print if there is no --out"},
+}
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -66,6 +79,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh(landing, lake, only=args.only, resume=args.resume, database=database)
 
 
+def _tabulate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn the JSON feeds into new Parquet landing tables, for queries and updates."""
+    tabulate(args.json, LandingTables(spark, args.tables), args.updates)
+
+
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the customer updates to the stored zones."""
     lake, landing = Lake(spark, args.lake), LandingTables(spark, args.tables)
@@ -143,53 +161,31 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stridelake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    json_help = "folder with a subfolder of JSON files per feed, or a path in which {feed} stands for the feed's name"
-    tables_help = "folder of Parquet landing tables"
 
-    def command(run, lake_required: bool = True, writes_zones: bool = False, has_result: bool = False):
+    def command(run: Callable, *required: str, optional: Sequence[str] = ()) -> argparse.ArgumentParser:
         options = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
-        options.add_argument("--lake", required=lake_required, help="folder of the stored tables")
-        if writes_zones:
-            options.add_argument("--format", choices=["json", "parquet"], default="json", help="of the zones")
-        if has_result:
-            options.add_argument("--out", help="new folder to write the result to, as Parquet")
-            options.add_argument("--show", type=int, default=20, help="rows to print if there is no --out")
+        for flag in (*required, *optional):
+            options.add_argument(flag, required=flag in required, **_OPTIONS[flag])
         return options
 
-    options = commands.add_parser("preview", help=_preview.__doc__, description=_preview.__doc__)
-    options.set_defaults(run=_preview)
-    options.add_argument("--json", required=True, help=json_help)
-
-    options = command(_refresh, writes_zones=True)
-    source = options.add_mutually_exclusive_group(required=True)
-    source.add_argument("--json", help=json_help)
-    source.add_argument("--tables", help=tables_help)
-    options.add_argument("--only", nargs="+", choices=ZONES, default=ZONES, metavar="ZONE", help=", ".join(ZONES))
-    options.add_argument("--resume", action="store_true", help="keep the zones that the last refresh finished")
-    options.add_argument("--database", help="register the zones in this database")
-
-    options = command(_update)
-    options.add_argument("step", choices=["merge", "backfill", "purge"])
-    options.add_argument("--tables", required=True, help=tables_help)
-
-    options = command(_stream, writes_zones=True)
-    options.add_argument("jobs", nargs="+", choices=["records", *_STREAMS])
-    options.add_argument("--json", required=True, help=json_help)
-    options.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-
-    options = command(_sql, has_result=True)
-    options.add_argument("statement")
-    options.add_argument("--json", help=json_help)
-    options.add_argument("--database", default="stridelake", help="register the zones in this database")
-
-    options = command(_query, lake_required=False, has_result=True)
-    options.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'list'")
-    options.add_argument("--tables", required=True, help=tables_help)
-
-    command(_check)
-    command(_compact).add_argument("names", nargs="+", help="tables, such as live/accelerometer_records")
-    command(_unused).add_argument("names", nargs="*", help="tables; the five zones if none is given")
+    command(_preview, "--json")
+    refreshing = command(_refresh, "--lake", optional=["--format", "--only", "--resume", "--database"])
+    source = refreshing.add_mutually_exclusive_group(required=True)
+    for flag in ("--json", "--tables"):
+        source.add_argument(flag, **_OPTIONS[flag])
+    command(_tabulate, "--json", "--tables", optional=["--updates"])
+    command(_update, "--tables", "--lake").add_argument("step", choices=["merge", "backfill", "purge"])
+    streaming = command(_stream, "--json", "--lake", optional=["--format", "--every"])
+    streaming.add_argument("jobs", nargs="+", choices=["records", *_STREAMS])
+    sql = command(_sql, "--lake", optional=["--json", "--database", "--out", "--show"])
+    sql.add_argument("statement")
+    sql.set_defaults(database="stridelake")
+    query = command(_query, "--tables", optional=["--lake", "--out", "--show"])
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'list'")
+    command(_check, "--lake")
+    command(_compact, "--lake").add_argument("names", nargs="+", help="tables, such as live/accelerometer_records")
+    command(_unused, "--lake").add_argument("names", nargs="*", help="tables; the five zones if none is given")
     commands.add_parser("list", help="Print the named queries.")
     return parser
 

@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER, Feed
 from stridelake.operators.columns import union_labelled
 from stridelake.operators.counts import Counts
-from stridelake.sources.json_lines import parse_lines, read_lines, rejected_lines, typed_records
+from stridelake.sources.json_lines import (
+    parse_lines,
+    read_lines,
+    read_numbered_lines,
+    records_among,
+    rejected_lines,
+    typed_records,
+)
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingTables
-from stridelake.sources.scratch import scratch_path
+from stridelake.sources.scratch import scratch_path, temporary_scratch
 
 log = logging.getLogger(__name__)
 
@@ -50,10 +57,25 @@ class JsonLanding:
         return ingest(lines, feed, self._lake).select(feed.schema.names)
 
 
-def unpack_archive(landing: LandingTables, feeds: tuple[Feed, ...] = FEEDS) -> str:
+@temporary_scratch()
+def tabulate(json_folder: str, landing: LandingTables, updates_folder: str | None = None) -> None:
+    """Turn a landing area of JSON files into new landing tables, which is what the reports read.
+
+    `updates_folder` may hold a later batch of customer records.
+    """
+    spark = landing.spark
+    for feed in FEEDS:
+        landing.create(f"{feed.name}_json", read_numbered_lines(spark, feed.folder_in(json_folder)))
+        records = records_among(landing.lines(feed), feed.schema)
+        landing.create(feed.landing_table, records.withColumnsRenamed(feed.stored_as))
+    updates = read_lines(spark.read, updates_folder) if updates_folder else landing.lines(CUSTOMER).limit(0)
+    landing.create("customer_updates", records_among(updates, CUSTOMER.schema))
+
+
+def unpack_archive(landing: LandingTables) -> str:
     """Restore archived lines as a landing area of JSON files in scratch space, and return its folder."""
     folder = scratch_path(landing.spark, "landing")
-    for feed in feeds:
+    for feed in FEEDS:
         # A line feed inside a line would split it. To JSON a tab is the same: white space between
         # tokens and forbidden in a string.
         landing.lines(feed).select(F.replace("raw_line", F.lit("\n"), F.lit("\t"))).write.text(feed.folder_in(folder))

@@ -7,6 +7,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Fixed costs that unattended jobs can do without: a web page, call sites for every expression, and
+# compiling the same generated code again for each job and micro-batch.
+STARTUP = {
+    "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 # These only tune speed. No result depends on them, nor on the session's time zone.
 TUNING = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
@@ -20,13 +29,8 @@ MAX_SHUFFLE_PARTITIONS = 200_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session tuned for the jobs. What the cluster or `settings` configure wins over the tuning."""
-    builder = (
-        SparkSession.builder.appName("stridelake")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    """A session tuned for the jobs. What the cluster or `settings` configure wins over `TUNING`."""
+    builder = SparkSession.builder.appName("stridelake").config(map={**STARTUP, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in TUNING.items():
         if spark.conf.get(key, None) is None:

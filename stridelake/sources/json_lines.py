@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -10,18 +10,34 @@ from pyspark.sql.types import StructType
 from stridelake.functions.json_values import expected_fields, is_one_value, object_fields, typed_value
 from stridelake.functions.times import utc_time
 from stridelake.operators.columns import canonical_columns, with_computed_once
+from stridelake.operators.joins import lookup_join
+from stridelake.sources.scratch import materialise
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Every line below a folder, as file_name, raw_line and landed_at; pass `spark.read` or `spark.readStream`."""
+    """Every line below a folder, as file_name, raw_line and landed_at; pass `spark.read` or `spark.readStream`.
+
+    The name is the file's whole path, since subfolders may use the same ones.
+    """
     text = reader.option("recursiveFileLookup", "true").text(folder, lineSep="\n")
     return text.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("raw_line"),
         utc_time(F.unix_millis("_metadata.file_modification_time")).alias("landed_at"),
     )
 
 
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_lines` with each line's `line_no`, from 1, although a large file is split over many tasks."""
+    split = F.struct("file_name", F.col("_metadata.file_block_start").alias("start")).alias("split")
+    positioned = read_lines(spark.read, folder).select("*", split, F.monotonically_increasing_id().alias("position"))
+    lines = materialise(positioned, "lines")
+    splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("split.file_name").orderBy("split.start"))
+    shifted = lookup_join(lines, splits.select("split", (last_line_no - F.col("last")).alias("shift")), "split")
+    return shifted.select("file_name", (F.col("position") + F.col("shift")).alias("line_no"), "raw_line", "landed_at")
+
+
 def read_declared(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A folder of well-formed JSON records whose names are spelled exactly as in the schema."""
     return spark.read.json(folder, schema, mode="FAILFAST")

@@ -35,10 +35,17 @@ class LandingTables:
         self._folder = folder.rstrip("/")
         self._tables: dict[str, DataFrame] = {}
 
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
+
+    def create(self, name: str, rows: DataFrame) -> None:
+        """Write a table that doesn't exist yet."""
+        rows.write.parquet(self._path(name))
+
     def table(self, name: str) -> DataFrame:
         """A table under its own column names. Its files are listed once."""
         if name not in self._tables:
-            self._tables[name] = canonical_columns(self.spark.read.parquet(f"{self._folder}/{name}.parquet"))
+            self._tables[name] = canonical_columns(self.spark.read.parquet(self._path(name)))
         return self._tables[name]
 
     def _declared(self, table: str, feed: Feed, *extra: str) -> DataFrame:

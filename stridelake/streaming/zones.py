@@ -23,7 +23,8 @@ from stridelake.streaming.replay import replay
 from stridelake.streaming.runner import Output, StreamRunner, append_batch, merge_batch
 from stridelake.streaming.sources import FeedStream
 
-# Customer tables are divided by a hash of their key, and a batch rewrites only the buckets it touches.
+# Customer tables are divided by a hash of their key, and a batch rewrites the buckets that it touches.
+# A batch with many customers touches all, so these streams are best run at long intervals.
 # The number is part of a table's layout and must stay the same for as long as the table lives.
 CUSTOMER_BUCKETS = 16
 

@@ -64,6 +64,16 @@ def test_streams_pick_up_new_files_also_after_a_compaction(spark, json_dir, lake
     assert capsys.readouterr().out.split() == lake.table(records).unused_folders() != []
 
 
+def test_queries_run_on_tabulated_json_feeds(spark, json_dir, tmp_path):
+    tables = str(tmp_path / "tables")
+    main(["tabulate", "--json", json_dir, "--tables", tables])
+    queries = all_queries()
+    assert_rows(queries["time_equi_join"](spark, tables), small_study.ZONES["machine_learning_curated"])
+    rejected = queries["landing_quarantine"](spark, tables).select("feed", "line_no")
+    assert_rows(rejected, [("customer", 12), ("accelerometer", 11), ("step_trainer", 7)])
+    assert queries["customer_curated_changes"](spark, tables).isEmpty()
+
+
 def test_named_queries_are_listed_and_run(spark, study_dir, capsys):
     main(["list"])
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

@@ -12,7 +12,8 @@ from stridelake.definitions import definition_sql
 from stridelake.feeds import ACCELEROMETER, FEEDS
 from stridelake.plans import ingest
 from stridelake.plans.refresh import refresh_zones_from_json
-from stridelake.sources.json_lines import parse_lines, read_lines, records_among, typed_records
+from stridelake.session import configured
+from stridelake.sources.json_lines import parse_lines, read_lines, read_numbered_lines, records_among, typed_records
 from stridelake.sources.lake import Lake
 from tests import plain_json
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -113,6 +114,15 @@ def test_files_are_read_from_subfolders_with_any_line_end(spark, tmp_path):
     assert_rows(records.select("x"), [(1.0,), (2.0,), (3.0,)])
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    for folder, count in {"long": 3_000, "short": 3}.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "same.json").write_text("\n".join(map(str, range(1, count + 1))))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
+        lines = read_numbered_lines(spark, str(tmp_path))
+    assert_rows(lines.select("line_no", "raw_line"), [(no, str(no)) for no in [*range(1, 3_001), 1, 2, 3]])
+
+
 def _type_of(value) -> str:
     if type(value) is int:
         return "bigint" if -(2**63) <= value < 2**63 else "double"
