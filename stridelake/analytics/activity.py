@@ -10,6 +10,7 @@ from stridelake.functions.sensors import AXES, magnitude, squared_magnitude
 from stridelake.functions.times import MINUTE_MS, slice_of, utc_day
 from stridelake.operators.neighbours import sliding_aggregate, with_previous
 from stridelake.operators.runs import sessions
+from stridelake.operators.sizes import never_broadcast
 from stridelake.plans.cleaning import valid_motion
 from stridelake.plans.derived import DerivedZones
 from stridelake.plans.zones import of_trusted_users, with_normalised
@@ -35,7 +36,7 @@ def summarise_sessions(motion: DataFrame, steps_by_owner: DataFrame) -> DataFram
     )
     return (
         found.withColumn("slice", F.explode(covered))
-        .join(steps_by_owner, during, "left")
+        .join(never_broadcast(steps_by_owner), during, "left")
         .groupBy(*found.columns)
         .agg(F.count("reading_ms").alias("trainer_readings"), F.min("distancefromobject").alias("min_distance"))
     )

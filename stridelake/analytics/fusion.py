@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stridelake.functions.sensors import FUSED_AXES
 from stridelake.operators.joins import lookup_join
 from stridelake.operators.neighbours import count_time_differences, nearest_join
+from stridelake.operators.sizes import never_broadcast
 from stridelake.plans.derived import DerivedZones
 from stridelake.plans.zones import motion_by_instant
 from stridelake.sources.scratch import materialise
@@ -28,7 +29,7 @@ def _by_owner(motion: DataFrame) -> DataFrame:
 
 def fuse_by_owner(steps: DataFrame, motion: DataFrame) -> DataFrame:
     """The readings that a person's trainer and phone took at the same instant."""
-    return steps.join(_by_owner(motion), ["join_email", "reading_ms"])
+    return steps.join(never_broadcast(_by_owner(motion)), ["join_email", "reading_ms"])
 
 
 def fusion_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:

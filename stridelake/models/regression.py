@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.sensors import FUSED_AXES, axes_in_range, distance_in_range, magnitude
 from stridelake.models.storage import store_model
+from stridelake.operators.sizes import never_broadcast
 from stridelake.plans.derived import DerivedZones
 from stridelake.plans.zones import motion_by_instant, steps_by_instant
 from stridelake.sources.lake import Lake
@@ -44,7 +45,7 @@ def _product_sums(steps: DataFrame, motion: DataFrame) -> np.ndarray:
     factors[last, last] = "terms_0_0", "squares"
     products = (F.sum(F.col(phone) * F.col(trainer)) for phone, trainer in factors.values())
     sums = np.zeros((last + 1, last + 1))
-    for (i, j), total in zip(factors, of_phones.join(of_trainers, "instant").agg(*products).first()):
+    for (i, j), total in zip(factors, of_phones.join(never_broadcast(of_trainers), "instant").agg(*products).first()):
         sums[i, j] = sums[j, i] = total or 0.0
     return sums
 

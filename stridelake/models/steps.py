@@ -15,6 +15,7 @@ from stridelake.functions.sensors import FUSED_AXES, magnitude
 from stridelake.functions.text import normalised
 from stridelake.functions.times import DAY_MS, slice_of
 from stridelake.models.storage import model_table, store_model
+from stridelake.operators.sizes import never_broadcast
 from stridelake.plans.derived import DerivedZones
 from stridelake.sources.lake import Lake
 from stridelake.sources.scratch import materialise
@@ -46,7 +47,7 @@ def with_labels(fused: DataFrame, labels: DataFrame) -> DataFrame:
     majorities = labels.groupBy(normalised("serialnumber").alias("serialnumber"), "reading_ms").agg(
         F.when(lead > 0, 1).when(lead < 0, 0).alias("label")
     )
-    labelled = fused.join(majorities, ["serialnumber", "reading_ms"], "left")
+    labelled = fused.join(never_broadcast(majorities), ["serialnumber", "reading_ms"], "left")
     return labelled.withColumn("held_out", slice_of("reading_ms", DAY_MS) % HOLD_OUT_EVERY_DAYS == 0)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions.times import MINUTE_MS, round_down, slice_of
+from stridelake.operators.sizes import never_broadcast
 
 SLICE_MS = 2 * MINUTE_MS
 
@@ -85,5 +86,5 @@ def count_time_differences(left: DataFrame, right: DataFrame, key: str, time: st
     probes = left.select(key, time, _each_slice(now - tolerance_ms, now + tolerance_ms, width_ms).alias("_bucket"))
     others = right.select(key, now.alias("_other"), slice_of(now, width_ms).alias("_bucket"))
     difference = now - F.col("_other")
-    close = probes.join(others, [key, "_bucket"]).where(F.abs(difference) <= tolerance_ms)
+    close = probes.join(never_broadcast(others), [key, "_bucket"]).where(F.abs(difference) <= tolerance_ms)
     return close.groupBy(key, difference.alias("difference_ms")).agg(F.count("*").alias("pairs"))

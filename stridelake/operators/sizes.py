@@ -13,3 +13,11 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join between two tables of readings.
+
+    Readings compress so well that Spark can take millions of them for a small table.
+    """
+    return rows.hint("merge")

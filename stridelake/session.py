@@ -18,7 +18,6 @@ STARTUP = {
 }
 # These only tune speed. No result depends on them, nor on the session's time zone.
 TUNING = {
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.files.openCostInBytes": "512k",

@@ -40,11 +40,11 @@ def test_curation_reads_only_the_users_of_the_readings_and_shuffles_each_side_on
         assert shuffle_keys(curated) == [{"email"}, {"email"}]
 
 
-def test_fusion_by_owner_reuses_the_partitioning_of_the_cleaning(spark, derived):
-    steps, motion = derived.step_trainer_by_owner, derived.accelerometer_clean
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        fused = fusion.fuse_by_owner(steps, motion)
-        assert len(shuffle_keys(fused)) == len(shuffle_keys(steps)) + len(shuffle_keys(motion))
+def test_fusion_by_owner_reuses_the_partitioning_and_order_of_the_cleaning(derived):
+    sides = derived.step_trainer_by_owner, derived.accelerometer_clean
+    plan = physical_plan(fusion.fuse_by_owner(*sides))
+    for step in (") Exchange\n", ") BroadcastExchange\n", ") Sort\n"):
+        assert plan.count(step) == sum(physical_plan(side).count(step) for side in sides) > 0
 
 
 def test_windows_over_readings_are_never_divided_by_account_alone(derived):
