@@ -42,9 +42,9 @@ def summarise_sessions(motion: DataFrame, steps_by_owner: DataFrame) -> DataFram
     )
 
 
-def activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_sessions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Cut each person's readings into sessions at pauses of over a minute, and summarise both sensors."""
-    derived = DerivedZones(spark, data_dir)
+    derived = DerivedZones(spark, data_dir, lake_dir)
     return summarise_sessions(derived.accelerometer_clean, derived.step_trainer_by_owner)
 
 
@@ -74,9 +74,9 @@ def summarise_motion(motion: DataFrame) -> DataFrame:
     )
 
 
-def motion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def motion_windows(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Summarise each person's motion over ten-second windows that begin every five seconds."""
-    return summarise_motion(DerivedZones(spark, data_dir).accelerometer_clean)
+    return summarise_motion(DerivedZones(spark, data_dir, lake_dir).accelerometer_clean)
 
 
 def count_steps(motion: DataFrame) -> DataFrame:
@@ -91,9 +91,9 @@ def count_steps(motion: DataFrame) -> DataFrame:
     return daily.withColumn("steps_7d", F.sum("steps").over(last_week))
 
 
-def daily_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_step_counts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Count each person's steps per day from their acceleration, with a running seven-day total."""
-    return count_steps(DerivedZones(spark, data_dir).accelerometer_clean)
+    return count_steps(DerivedZones(spark, data_dir, lake_dir).accelerometer_clean)
 
 
 def active_weeks(motion: DataFrame) -> DataFrame:
@@ -113,8 +113,8 @@ def weekly_retention(active: DataFrame) -> DataFrame:
     )
 
 
-def participant_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def participant_retention(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """How many participants still send valid readings in each week after their first."""
-    derived = DerivedZones(spark, data_dir)
+    derived = DerivedZones(spark, data_dir, lake_dir)
     active = active_weeks(valid_motion(with_normalised(derived.landing.records(ACCELEROMETER), "user")))
     return weekly_retention(of_trusted_users(active, derived.customer_trusted))

@@ -90,9 +90,9 @@ def _undivided_groups(readings: DataFrame, starts: DataFrame) -> DataFrame:
     changes = starts.groupBy(place).agg(F.min("timestamp").alias("earliest"), F.max("timestamp").alias("latest"))
     overlap = (F.col("first") < F.col("latest")) & (F.col("earliest") <= F.col("last"))
     compared = slices.join(changes, "place", "left")
-    judged = materialise(compared.select(*slices.columns, overlap.eqNullSafe(True).alias("divided")), "slices")
-    whole = judged.where(~F.col("divided")).select("place", F.col("first").alias("timestamp"), "readings")
-    instants = keep_matching(placed, judged.where("divided"), "place").groupBy("place", "timestamp").agg(count)
+    marked = materialise(compared.select(*slices.columns, overlap.eqNullSafe(True).alias("divided")), "slices")
+    whole = marked.where(~F.col("divided")).select("place", F.col("first").alias("timestamp"), "readings")
+    instants = keep_matching(placed, marked.where("divided"), "place").groupBy("place", "timestamp").agg(count)
     return whole.unionByName(instants).select("place.user", "timestamp", "readings")
 
 
@@ -155,9 +155,9 @@ def audit_consent(readings: DataFrame, periods: DataFrame) -> DataFrame:
     return users.where(F.col("readings") > 0)
 
 
-def readings_outside_consent(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_outside_consent(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Audit the trusted readings against the consent that was in force when each was taken."""
-    derived = DerivedZones(spark, data_dir)
+    derived = DerivedZones(spark, data_dir, lake_dir)
     readings = with_normalised(derived.landing.records(ACCELEROMETER), "user")
     audited = audit_consent(readings, consent_history(derived.landing.customer_history()))
     return of_trusted_users(audited, derived.customer_trusted)
@@ -172,6 +172,6 @@ def after_consent(readings: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def accelerometer_after_consent(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store a stricter trusted zone, without the readings from before their user consented."""
-    derived = DerivedZones(spark, data_dir)
+    derived = DerivedZones(spark, data_dir, lake_dir)
     readings = after_consent(derived.landing.records(ACCELEROMETER), derived.customer_trusted)
-    return Lake.at(spark, lake_dir).zone("accelerometer_after_consent").replace(readings)
+    return derived.lake.zone("accelerometer_after_consent").replace(readings)

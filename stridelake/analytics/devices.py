@@ -30,9 +30,9 @@ def find_stuck_runs(clean_steps: DataFrame, min_readings: int = STUCK_READINGS)
     )
 
 
-def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_sensor_runs(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The stretches in which a trainer reported one distance ten times or more, a sign of a stuck sensor."""
-    return find_stuck_runs(DerivedZones(spark, data_dir).step_trainer_clean)
+    return find_stuck_runs(DerivedZones(spark, data_dir, lake_dir).step_trainer_clean)
 
 
 def count_dropouts(clean_steps: DataFrame) -> DataFrame:
@@ -51,9 +51,9 @@ def count_dropouts(clean_steps: DataFrame) -> DataFrame:
     )
 
 
-def device_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_dropouts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Estimate how many readings each trainer loses or spoils in mid-exercise, a sign of a failing device."""
-    return count_dropouts(DerivedZones(spark, data_dir).step_trainer_clean)
+    return count_dropouts(DerivedZones(spark, data_dir, lake_dir).step_trainer_clean)
 
 
 def distance_baselines(clean_steps: DataFrame) -> DataFrame:
@@ -63,9 +63,9 @@ def distance_baselines(clean_steps: DataFrame) -> DataFrame:
     return renamed.select("serialnumber", "readings", "kept", "rounds", "baseline", "lowest", "highest")
 
 
-def device_distance_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_distance_baselines(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each trainer's usual distance and range, with outliers removed until none is left."""
-    return distance_baselines(DerivedZones(spark, data_dir).step_trainer_clean)
+    return distance_baselines(DerivedZones(spark, data_dir, lake_dir).step_trainer_clean)
 
 
 def _shared_instants(devices: DataFrame, users: DataFrame, min_shared: int) -> DataFrame:
@@ -115,8 +115,8 @@ def infer_owners(
     return sizes.join(choices, "serialnumber", "left").fillna(0, ["candidates"])
 
 
-def device_owner_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_owner_inference(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Suggest an owner for each trainer that nobody registered, from whose phone recorded at the same instants."""
-    derived = DerivedZones(spark, data_dir)
+    derived = DerivedZones(spark, data_dir, lake_dir)
     steps, motion, customers = map(derived.landing.records, (STEP_TRAINER, ACCELEROMETER, CUSTOMER))
     return infer_owners(steps, motion, customers, derived.customer_trusted)

@@ -32,9 +32,9 @@ def fuse_by_owner(steps: DataFrame, motion: DataFrame) -> DataFrame:
     return steps.join(never_broadcast(_by_owner(motion)), ["join_email", "reading_ms"])
 
 
-def fusion_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+def fusion_by_owner(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Fuse the sensors so that nobody's acceleration pairs with a stranger's trainer."""
-    derived = DerivedZones(spark, data_dir)
+    derived = DerivedZones(spark, data_dir, lake_dir)
     return fuse_by_owner(derived.step_trainer_by_owner, derived.accelerometer_clean)
 
 
@@ -45,9 +45,9 @@ def fuse_nearest(steps: DataFrame, motion: DataFrame, tolerance_ms: int = CLOCK_
     return paired.select(*steps.columns, F.col("nearest.reading_ms").alias("accel_ms"), *axes)
 
 
-def fusion_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fusion_nearest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Fuse the sensors of one person even if their clocks are up to 200 ms apart."""
-    derived = DerivedZones(spark, data_dir)
+    derived = DerivedZones(spark, data_dir, lake_dir)
     return fuse_nearest(derived.step_trainer_by_owner, derived.accelerometer_clean)
 
 
@@ -70,9 +70,9 @@ def clock_offsets(
     )
 
 
-def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_clock_offsets(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Estimate how far each trainer's clock is from its owner's phone, which explains readings that never fuse."""
-    derived = DerivedZones(spark, data_dir)
+    derived = DerivedZones(spark, data_dir, lake_dir)
     return clock_offsets(derived.step_trainer_by_owner, derived.accelerometer_clean, derived.owners)
 
 
@@ -89,9 +89,9 @@ def fuse_corrected(steps: DataFrame, motion: DataFrame, offsets: DataFrame) -> D
     return by_phone_clock.withColumn("reading_ms", reading_ms + offset_ms)
 
 
-def fusion_clock_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+def fusion_clock_corrected(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Estimate every trainer's clock offset, then fuse exactly, which recovers the trainers that never match."""
-    derived = DerivedZones(spark, data_dir)
+    derived = DerivedZones(spark, data_dir, lake_dir)
     steps = materialise(derived.step_trainer_by_owner, "clean-steps")
     motion = materialise(derived.accelerometer_clean, "clean-motion")
     return fuse_corrected(steps, motion, clock_offsets(steps, motion, derived.owners))

@@ -38,9 +38,9 @@ def fanout(steps: DataFrame, motion: DataFrame) -> DataFrame:
     return shapes.withColumn("output_rows", F.col("accel_rows") * F.col("step_rows") * F.col("instants"))
 
 
-def fusion_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def fusion_fanout(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Show how the fusion by time multiplies rows."""
-    derived = DerivedZones(spark, data_dir)
+    derived = DerivedZones(spark, data_dir, lake_dir)
     return fanout(derived.step_trainer_trusted, derived.accelerometer_trusted)
 
 
@@ -59,9 +59,9 @@ def coverage(steps: DataFrame, motion: DataFrame, steps_sample: DataFrame | None
     )
 
 
-def fusion_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def fusion_coverage(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """How many of each trusted device's readings reach the table for machine learning, and why not all."""
-    derived = DerivedZones(spark, data_dir)
+    derived = DerivedZones(spark, data_dir, lake_dir)
     return coverage(derived.step_trainer_trusted, derived.accelerometer_trusted, derived.sample(STEP_TRAINER))
 
 
@@ -86,7 +86,7 @@ def foreign_pairs(steps: DataFrame, motion: DataFrame, owners: DataFrame) -> Dat
     )
 
 
-def fusion_cross_person(spark: SparkSession, data_dir: str) -> DataFrame:
+def fusion_cross_person(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Find the fused rows that pair one person's acceleration with somebody else's step trainer."""
-    derived = DerivedZones(spark, data_dir)
+    derived = DerivedZones(spark, data_dir, lake_dir)
     return foreign_pairs(derived.step_trainer_trusted, derived.accelerometer_trusted, derived.owners)

@@ -19,6 +19,7 @@ from stridelake.sources.landing import LandingTables
 from stridelake.sources.scratch import materialise
 
 PREVIEW_RECORDS = 5
+_OPENING_LINES = 200
 _LINES_PER_BLOCK = 100_000
 
 
@@ -79,15 +80,29 @@ def _as_read(line: Column, fields: list[str]) -> Column:
     return F.when(record.contains(unreadable) | beyond_decimals, line).otherwise(record)
 
 
+def _first_lines(lines: DataFrame, count: int) -> DataFrame:
+    """Each feed's first lines. Spark applies the limit in every task, ahead of the shuffle."""
+    rank = F.row_number().over(Window.partitionBy("feed").orderBy("file_name", "line_no"))
+    ranked = lines.select("feed", "file_name", "line_no", "raw_line", rank.alias("rank"))
+    return ranked.where(F.col("rank") <= count)
+
+
+def _first_objects(lines: DataFrame, count: int) -> DataFrame:
+    """Each feed's first JSON objects. All lines are searched only if the opening ones hold too few."""
+    is_object = spelled_names(F.col("raw_line")).isNotNull()
+    opening = materialise(_first_lines(lines, _OPENING_LINES), "opening-lines")
+    falls_short = (F.count("*") == _OPENING_LINES) & (F.count_if(is_object) < count)
+    if opening.groupBy("feed").agg(falls_short.alias("falls_short")).where("falls_short").isEmpty():
+        return _first_lines(opening.where(is_object), count)
+    return materialise(_first_lines(lines.where(is_object), count), "first-objects")
+
+
 def preview(lines: DataFrame, records: int = PREVIEW_RECORDS) -> DataFrame:
     """Each feed's first JSON objects, read with the types that their fields have in the whole feed.
 
     A field that the feed fills with fractions, nested or mixed values is shown as each record has it.
     """
-    objects = lines.where(spelled_names(F.col("raw_line")).isNotNull())
-    rank = F.row_number().over(Window.partitionBy("feed").orderBy("file_name", "line_no"))
-    ranked = objects.select("feed", "file_name", "line_no", "raw_line", rank.alias("rank"))
-    first = materialise(ranked.where(F.col("rank") <= records), "first-records")
+    first = _first_objects(lines, records)
     types = _field_counts(_parsed_shapes(lines)).groupBy("feed", "spelling").agg(_common_type().alias("type"))
     spellings = first.select("feed", F.explode(spelled_names(F.col("raw_line"))).alias("spelling"))
     shown = types.join(spellings, ["feed", "spelling"], "left_semi")

@@ -132,7 +132,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over the landing tables."""
     query = all_queries()[args.name]
     if args.lake and "lake_dir" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{args.name} keeps nothing in a lake")
+        raise SystemExit(f"{args.name} works on the landing tables alone")
     _deliver(query(spark, args.tables, **({"lake_dir": args.lake} if args.lake else {})), args)
 
 

@@ -35,6 +35,6 @@ def find_anomalies(fused: DataFrame, threshold: float = ANOMALOUS_SCORE) -> Data
     return points.withColumn("score", score).where(F.col("score") > threshold)
 
 
-def fused_reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def fused_reading_anomalies(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Learn how acceleration and distance normally go together, and list the readings that don't fit."""
-    return find_anomalies(fusion_by_owner(spark, data_dir))
+    return find_anomalies(fusion_by_owner(spark, data_dir, lake_dir))

@@ -58,4 +58,4 @@ def segment_phases(fused: DataFrame, lake: Lake) -> DataFrame:
 
 def exercise_phase_segments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Cut each person's fused readings into segments of 'standing', 'stepping_up' and 'stepping_down'."""
-    return segment_phases(fusion_by_owner(spark, data_dir), Lake.at(spark, lake_dir))
+    return segment_phases(fusion_by_owner(spark, data_dir, lake_dir), Lake.at(spark, lake_dir))

@@ -30,4 +30,5 @@ def cluster_postures(motion: DataFrame, lake: Lake) -> DataFrame:
 
 def posture_clusters(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Learn the four typical ways to hold or carry a phone, and assign every ten seconds of readings to one."""
-    return cluster_postures(DerivedZones(spark, data_dir).accelerometer_clean, Lake.at(spark, lake_dir))
+    derived = DerivedZones(spark, data_dir, lake_dir)
+    return cluster_postures(derived.accelerometer_clean, derived.lake)

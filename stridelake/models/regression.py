@@ -14,7 +14,6 @@ from stridelake.models.storage import store_model
 from stridelake.operators.sizes import never_broadcast
 from stridelake.plans.derived import DerivedZones
 from stridelake.plans.zones import motion_by_instant, steps_by_instant
-from stridelake.sources.lake import Lake
 
 TERMS = ("intercept", *FUSED_AXES, "magnitude")
 
@@ -69,7 +68,7 @@ def fit_distance(steps: DataFrame, motion: DataFrame) -> list[tuple[str, float,
 
 def distance_regression(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Fit and store a linear model of the distance on the rows of the table for machine learning."""
-    derived = DerivedZones(spark, data_dir)
+    derived = DerivedZones(spark, data_dir, lake_dir)
     fitted = fit_distance(derived.step_trainer_trusted, derived.accelerometer_trusted)
     schema = "term string, coefficient double, training_rows bigint, rmse double"
-    return store_model(Lake.at(spark, lake_dir), "distance_regression", fitted, schema)
+    return store_model(derived.lake, "distance_regression", fitted, schema)

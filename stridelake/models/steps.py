@@ -99,6 +99,6 @@ def load_step_model(lake: Lake) -> dict[str, float]:
 
 def step_classifier(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Learn from hand labels whether a fused reading shows a step, and score all fused readings."""
-    derived = DerivedZones(spark, data_dir)
+    derived = DerivedZones(spark, data_dir, lake_dir)
     fused = fuse_by_owner(derived.step_trainer_by_owner, derived.accelerometer_clean)
-    return train_step_model(fused, derived.landing.table("step_labels"), Lake.at(spark, lake_dir))
+    return train_step_model(fused, derived.landing.table("step_labels"), derived.lake)

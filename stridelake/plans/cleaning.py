@@ -64,13 +64,17 @@ def clean_steps(steps: DataFrame) -> DataFrame:
     return valid_steps(steps).groupBy("serialnumber", "reading_ms").agg(shortest)
 
 
+def by_owner(steps: DataFrame, owners: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """Valid step trainer readings of owned devices, once for each owner (`join_email`)."""
+    owned = lookup_join(steps, owners, "serialnumber", sample=sample)
+    return owned.select("join_email", "reading_ms", "serialnumber", "distancefromobject")
+
+
 def clean_steps_by_owner(steps: DataFrame, owners: DataFrame) -> DataFrame:
-    """The rows of `clean_steps` of owned devices, once for each owner (`join_email`).
+    """The rows of `clean_steps`, `by_owner`.
 
     Looking the owner up first keeps only trusted readings, so `steps` may be the raw feed, and leaves
     the result partitioned by person and time like the clean motion that it gets joined with.
     """
     readings = with_normalised(steps, "serialnumber")
-    owned = lookup_join(valid_steps(readings), owners, "serialnumber", sample=sample_of(readings))
-    columns = owned.select("join_email", "reading_ms", "serialnumber", "distancefromobject")
-    return best_per_key(columns, ["reading_ms", "join_email"])
+    return best_per_key(by_owner(valid_steps(readings), owners, sample_of(readings)), ["reading_ms", "join_email"])

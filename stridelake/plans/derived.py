@@ -1,7 +1,8 @@
-"""The zones as lazy plans over the landing tables, for reports that need no stored zones."""
+"""The zones and clean readings that reports start from: read from a lake, or derived from the landing tables."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,35 +17,72 @@ from stridelake.sources.scratch import materialise
 
 DECIDING_COLUMNS = ("email", "serialnumber", "lastupdatedate", RESEARCH)
 
+Rule = Callable[[DataFrame], DataFrame]
+
 
 class DerivedZones:
-    """The rows that a refresh would store. Customers carry only the columns that decide who is in a zone."""
+    """The rows of the zones. Customers carry only the columns that decide who is in one.
+
+    A zone that the lake at `lake_dir` holds is read from there, with all merges and purges it has seen.
+    So are clean readings, if their zone hasn't changed since; an analysis then shuffles them only once.
+    Everything else is derived as a refresh would derive it.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, lake_dir: str | None = None):
         self.landing = LandingTables(spark, data_dir)
+        self.lake = Lake.at(spark, lake_dir)
 
     def sample(self, feed: Feed) -> DataFrame:
         """Where joins can look for the hot keys of a feed's zone without computing that zone twice."""
         return sample_of(self.landing.records(feed))
 
+    def _zone(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        stored = self.lake.zone(name)
+        return stored.read() if stored.exists() else derive()
+
+    def _zone_version(self, feed: Feed) -> int:
+        return self.lake.zone(f"{feed.name}_trusted").version()
+
+    def _stored_clean(self, feed: Feed) -> DataFrame | None:
+        stored, version = self.lake.table(f"{feed.name}_clean"), self._zone_version(feed)
+        return stored.read() if version and stored.notes().get("zone_version") == version else None
+
+    def store_clean(self, feed: Feed, trusted: DataFrame, clean: Rule, invalid: Rule) -> DataFrame:
+        """Store and return a feed's clean readings, and quarantine the invalid ones with their reason."""
+        version = self._zone_version(feed)
+        self.lake.table(f"{feed.name}_invalid").replace(invalid(trusted))
+        return self.lake.table(f"{feed.name}_clean").replace(clean(trusted), zone_version=version)
+
     @cached_property
     def customer_trusted(self) -> DataFrame:
-        return zones.trust_customers(self.landing.records(CUSTOMER).select(*DECIDING_COLUMNS))
+        def derive() -> DataFrame:
+            return zones.trust_customers(self.landing.records(CUSTOMER).select(*DECIDING_COLUMNS))
+
+        return self._zone("customer_trusted", derive).select(*DECIDING_COLUMNS)
 
     @cached_property
     def accelerometer_trusted(self) -> DataFrame:
-        return zones.trust_accelerometer(self.landing.records(ACCELEROMETER), self.customer_trusted)
+        def derive() -> DataFrame:
+            return zones.trust_accelerometer(self.landing.records(ACCELEROMETER), self.customer_trusted)
+
+        return self._zone("accelerometer_trusted", derive)
 
     @cached_property
     def customer_curated(self) -> DataFrame:
-        # All readings of a trusted customer are trusted, so the raw feed tells who has any without a join.
-        # That is still a scan of the largest table, hence the result is stored for all who need it.
-        curated = zones.curate_customers(self.customer_trusted, self.landing.records(ACCELEROMETER))
-        return materialise(curated, "curated")
+        def derive() -> DataFrame:
+            # All readings of a trusted customer are trusted, so the raw feed tells who has any without a join.
+            # That is still a scan of the largest table, hence the result is kept for all who need it.
+            curated = zones.curate_customers(self.customer_trusted, self.landing.records(ACCELEROMETER))
+            return materialise(curated, "curated")
+
+        return self._zone("customer_curated", derive).select(*DECIDING_COLUMNS)
 
     @cached_property
     def step_trainer_trusted(self) -> DataFrame:
-        return zones.trust_step_trainer(self.landing.records(STEP_TRAINER), self.customer_curated)
+        def derive() -> DataFrame:
+            return zones.trust_step_trainer(self.landing.records(STEP_TRAINER), self.customer_curated)
+
+        return self._zone("step_trainer_trusted", derive)
 
     @cached_property
     def owners(self) -> DataFrame:
@@ -52,26 +90,31 @@ class DerivedZones:
 
     @cached_property
     def accelerometer_clean(self) -> DataFrame:
-        return cleaning.clean_motion(self.accelerometer_trusted)
+        stored = self._stored_clean(ACCELEROMETER)
+        return cleaning.clean_motion(self.accelerometer_trusted) if stored is None else stored
 
     @cached_property
     def step_trainer_clean(self) -> DataFrame:
-        return cleaning.clean_steps(self.step_trainer_trusted)
+        stored = self._stored_clean(STEP_TRAINER)
+        return cleaning.clean_steps(self.step_trainer_trusted) if stored is None else stored
 
     @cached_property
     def step_trainer_by_owner(self) -> DataFrame:
-        return cleaning.clean_steps_by_owner(self.landing.records(STEP_TRAINER), self.owners)
+        if (stored := self._stored_clean(STEP_TRAINER)) is not None:
+            return cleaning.by_owner(stored, self.owners)
+        readings = self._zone("step_trainer_trusted", lambda: self.landing.records(STEP_TRAINER))
+        return cleaning.clean_steps_by_owner(readings, self.owners)
 
 
 def accelerometer_clean(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the valid trusted accelerometer readings, one per user and instant, and quarantine the invalid."""
-    derived, lake = DerivedZones(spark, data_dir), Lake.at(spark, lake_dir)
-    lake.table("accelerometer_invalid").replace(cleaning.invalid_motion(derived.accelerometer_trusted))
-    return lake.table("accelerometer_clean").replace(derived.accelerometer_clean)
+    derived = DerivedZones(spark, data_dir, lake_dir)
+    trusted = derived.accelerometer_trusted
+    return derived.store_clean(ACCELEROMETER, trusted, cleaning.clean_motion, cleaning.invalid_motion)
 
 
 def step_trainer_clean(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the valid trusted step trainer readings, one per device and instant, and quarantine the invalid."""
-    derived, lake = DerivedZones(spark, data_dir), Lake.at(spark, lake_dir)
-    lake.table("step_trainer_invalid").replace(cleaning.invalid_steps(derived.step_trainer_trusted))
-    return lake.table("step_trainer_clean").replace(derived.step_trainer_clean)
+    derived = DerivedZones(spark, data_dir, lake_dir)
+    trusted = derived.step_trainer_trusted
+    return derived.store_clean(STEP_TRAINER, trusted, cleaning.clean_steps, cleaning.invalid_steps)

@@ -48,8 +48,12 @@ class Table:
         self._folder = Folder(spark, self.path)
         self._manifests = Journal(spark, f"{self.path}/_manifests")
 
+    def version(self) -> int:
+        """How often the table has been changed; 0 before the first write."""
+        return self._manifests.latest()[0]
+
     def exists(self) -> bool:
-        return self._manifests.latest()[0] > 0
+        return self.version() > 0
 
     def manifest(self) -> dict:
         version, manifest = self._manifests.latest()
@@ -97,7 +101,7 @@ class Table:
 
     def publish(self, load: Load, **notes) -> None:
         """Make a load the table's whole content."""
-        self._add_manifest(self._manifests.latest()[0] + 1, load, notes)
+        self._add_manifest(self.version() + 1, load, notes)
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Replace all rows, and return the stored ones. `rows` may be derived from this very table."""

@@ -178,3 +178,9 @@ def test_preview_keeps_every_value_of_unusual_records(spark):
     schema = "feed string, file_name string, line_no bigint, raw_line string"
     shown = json_feeds.preview(frame(spark, schema, [("f", "file", no, line) for no, line in enumerate(lines)]))
     assert [filled_fields(row[3]) for row in sorted(rows_of(shown))] == list(map(filled_fields, lines))
+
+
+def test_preview_looks_past_any_number_of_broken_lines(spark):
+    lines = [("f", "file", no, "{}" if no % 300 == 0 else "{") for no in range(2_000)]
+    shown = json_feeds.preview(frame(spark, "feed string, file_name string, line_no bigint, raw_line string", lines))
+    assert_rows(shown.select("line_no"), [(0,), (300,), (600,), (900,), (1_200,)])

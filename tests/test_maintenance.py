@@ -6,15 +6,17 @@ from pathlib import Path
 
 import pytest
 
+from stridelake.analytics.fusion import fusion_by_owner
 from stridelake.audits.stored_zones import broken_rules
+from stridelake.definitions import definition_sql
 from stridelake.feeds import ACCELEROMETER, CUSTOMER
-from stridelake.plans import customer_updates, incremental
+from stridelake.plans import customer_updates, derived, incremental
 from stridelake.plans.refresh import ZONES, refresh
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingTables
 from tests import small_study
-from tests.compare import assert_rows, rows_of
-from tests.tables import CUSTOMERS, DAY, LANDED, MIDNIGHT, MOTION, at, customer, frame
+from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.tables import CUSTOMERS, DAY, LANDED, MIDNIGHT, MOTION, at, customer, frame, landed, write_tables
 
 
 @pytest.fixture
@@ -85,6 +87,42 @@ def test_every_rule_of_the_zones_notices_a_row_that_breaks_it(spark, landing, la
     assert [count for _, _, count in rows_of(broken_rules(lake))] == [1, 1, 3, 1, 2, 2, 4, 5, 5]
 
 
+def test_reports_reuse_stored_clean_readings_until_their_zone_changes(spark, awkward_dir, lake):
+    def reads_stored_table() -> bool:
+        files = derived.DerivedZones(spark, awkward_dir, lake.root).accelerometer_clean.inputFiles()
+        return all("accelerometer_clean" in path for path in files)
+
+    refresh(LandingTables(spark, awkward_dir), lake)
+    derived.accelerometer_clean(spark, awkward_dir, lake.root)
+    derived.step_trainer_clean(spark, awkward_dir, lake.root)
+    assert reads_stored_table()
+    before = fusion_by_owner(spark, awkward_dir, lake.root)
+    assert_matches_sql(before, definition_sql("fusion_by_owner"), awkward_dir)
+    fused = rows_of(before)
+    leaver = fused[0][0]
+    customer_updates.purge(lake, frame(spark, "email string", [(leaver,)]))
+    assert not reads_stored_table()
+    remaining = rows_of(fusion_by_owner(spark, awkward_dir, lake.root))
+    assert remaining and set(remaining) <= {row for row in fused if row[0] != leaver}
+
+
+def test_cleaning_quarantines_each_invalid_reading_with_its_first_fault(spark, tmp_path, lake):
+    motion = [("u", MIDNIGHT, 16.0), ("", None, 99.0), ("u", -1, 99.0), ("u", MIDNIGHT, None)]
+    steps = [(str(MIDNIGHT), "s", 0.0), ("n/a", "", -1.0), ("n/a", "s", -1.0), (str(MIDNIGHT), "s", 8190.0)]
+    data_dir = write_tables(
+        tmp_path,
+        customer_landing=landed([customer("u", "s", 1), customer("", "", 1)]),
+        accelerometer_landing=landed([small_study.motion(*reading) for reading in motion]),
+        step_trainer_landing=landed(steps),
+    )
+    assert derived.accelerometer_clean(spark, data_dir, lake.root).count() == 1
+    assert derived.step_trainer_clean(spark, data_dir, lake.root).count() == 1
+    faults = zip(motion[1:], ["no_user", "bad_time", "bad_acceleration"])
+    assert_rows(lake.table("accelerometer_invalid").read().drop("y", "z"), [(*row, why) for row, why in faults])
+    faults = zip(steps[1:], ["no_serial", "bad_time", "bad_distance"])
+    assert_rows(lake.table("step_trainer_invalid").read(), [(*row, why) for row, why in faults])
+
+
 def test_late_rows_join_their_day_and_a_repeated_load_adds_nothing(spark, lake):
     prompt, late = ("U", MIDNIGHT, 1.0, 0.0, 0.0), ("u", MIDNIGHT + 1, 2.0, 0.0, 0.0)
     arrivals = frame(spark, MOTION + LANDED, [(*prompt, at(MIDNIGHT)), (*late, at(MIDNIGHT + DAY))])
