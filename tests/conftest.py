@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from stridelake.operators import joins
 from stridelake.session import build_session, configured
 from stridelake.sources.lake import Lake
 from tests import small_study, tables
+from tests.cluster import NO_BROADCASTS, few_rows_make_a_key_hot
 
 
 @pytest.fixture(scope="session")
@@ -59,10 +59,7 @@ def lake(spark, tmp_path) -> Lake:
 
 
 @pytest.fixture
-def as_on_a_cluster(spark, monkeypatch):
+def as_on_a_cluster(spark):
     """Nothing fits a broadcast and a few rows make a key hot, so joins take the path meant for large data."""
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 0.5)
-    monkeypatch.setattr(joins, "LOOKUP_ROWS_PER_SHARE", 8)
-    monkeypatch.setattr(joins, "PAIRED_ROWS_PER_SHARE", 4)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with few_rows_make_a_key_hot(), configured(spark, NO_BROADCASTS):
         yield
