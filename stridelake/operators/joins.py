@@ -60,11 +60,15 @@ def _with_shares(rows: DataFrame, key: str, hot: HotKeys, *sides: str) -> DataFr
     return marked.drop("_hash").fillna(1, sides)
 
 
-def _deal(rows: DataFrame, shares: str, *by: str) -> DataFrame:
+def _hashable_values(rows: DataFrame, key: str) -> list[str]:
+    return [name for name, kind in rows.dtypes if name != key and "map<" not in kind and "variant" not in kind]
+
+
+def _deal(rows: DataFrame, shares: str, by: Sequence[str]) -> DataFrame:
     """Turn the number of shares into the one that the row goes to.
 
-    The input partition spreads even identical rows and, unlike a random number or a row position,
-    is the same when a lost task runs again.
+    The columns `by` spread the rows of one input partition, and the partition spreads even identical
+    rows. Unlike a random number or a row position, both are the same when a lost task runs again.
     """
     content = F.hash(*map(quoted, by)).cast("bigint") if by else 0
     return rows.withColumn(shares, F.pmod(F.spark_partition_id() + content, F.col(shares)))
@@ -100,7 +104,8 @@ def lookup_join(
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), key, how)
     elif hot := _hot_keys(key, LOOKUP_ROWS_PER_SHARE, rows=sample_of(rows) if sample is None else sample):
-        dealt = _deal(_with_shares(rows, key, hot, "_share"), "_share")
+        # Dealing by one column, for readings their time, leaves Spark free to prune all the others.
+        dealt = _deal(_with_shares(rows, key, hot, "_share"), "_share", _hashable_values(rows, key)[:1])
         joined = dealt.join(_repeat(_with_shares(lookup, key, hot, "_share"), "_share"), [key, "_share"], how)
     else:
         joined = rows.join(lookup, key, how)
@@ -139,8 +144,8 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, crowded: HotKeys) ->
     if not crowded:
         return left.join(right, key)
     left_shares, right_shares = (_with_shares(_keyed(r, key), key, crowded, "_left", "_right") for r in (left, right))
-    left_tiles = _repeat(_deal(left_shares, "_left", *left.columns), "_right")
-    right_tiles = _repeat(_deal(right_shares, "_right", *right.columns), "_left")
+    left_tiles = _repeat(_deal(left_shares, "_left", _hashable_values(left, key)), "_right")
+    right_tiles = _repeat(_deal(right_shares, "_right", _hashable_values(right, key)), "_left")
     return left_tiles.join(right_tiles, [key, "_left", "_right"]).drop("_left", "_right")
 
 

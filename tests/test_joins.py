@@ -76,6 +76,12 @@ def test_a_lookup_spreads_a_key_with_a_third_of_the_rows(spark):
         assert busiest_share(joins.keep_matching(hot_third(spark), keys, "key")) < 1 / 6
 
 
+def test_a_hot_key_is_spread_even_from_a_single_input_split(spark):
+    rows = spark.range(0, 600_000, numPartitions=1).selectExpr("if(id % 3 = 0, 0, id) AS key", "map(1, 2) AS m", "id")
+    with configured(spark, SHUFFLED):
+        assert busiest_share(joins.keep_matching(rows, spark.range(600_000).toDF("key"), "key")) < 1 / 6
+
+
 def test_the_pairs_of_a_crowded_key_are_spread(spark):
     few = spark.range(4).select(F.lit(0).cast("bigint").alias("key"), "id")
     with configured(spark, SHUFFLED):
