@@ -13,7 +13,15 @@ from stridelake.feeds import ACCELEROMETER, FEEDS
 from stridelake.plans import ingest
 from stridelake.plans.refresh import refresh_zones_from_json
 from stridelake.session import configured
-from stridelake.sources.json_lines import parse_lines, read_lines, read_numbered_lines, records_among, typed_records
+from stridelake.sources.json_lines import (
+    parse_lines,
+    read_declared,
+    read_inferred,
+    read_lines,
+    read_numbered_lines,
+    records_among,
+    typed_records,
+)
 from stridelake.sources.lake import Lake
 from tests import plain_json
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -114,6 +122,15 @@ def test_files_are_read_from_subfolders_with_any_line_end(spark, tmp_path):
     assert_rows(records.select("x"), [(1.0,), (2.0,), (3.0,)])
 
 
+def test_plain_folders_are_read_with_a_declared_or_an_inferred_schema(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"x":1," Extra":"a"}\n{"x":2.5}\n')
+    assert_rows(read_declared(spark, str(tmp_path), ACCELEROMETER.schema).select("x", "y"), [(1.0, None), (2.5, None)])
+    assert read_inferred(spark, str(tmp_path)).dtypes == [("extra", "string"), ("x", "double")]
+    (tmp_path / "b.json").write_text('{"x":')
+    with pytest.raises(Exception, match="b.json"):
+        read_declared(spark, str(tmp_path), ACCELEROMETER.schema).collect()
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for folder, count in {"long": 3_000, "short": 3}.items():
         (tmp_path / folder).mkdir()
