@@ -6,12 +6,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+# `monotonically_increasing_id` starts each partition at a multiple of this.
+_IDS_PER_PARTITION = 2**33
+
 
 class Counts:
-    """Named counts taken at several points of one plan.
+    """Exact named counts taken at several points of one plan.
 
-    Those in the plan's last stage are exact. One that is taken ahead of a shuffle comes out too high if
-    an executor is lost and its tasks run again, so it may inform but must not decide anything.
+    A point is counted anew, in a pass of its own, only if its observation can't be trusted: when tasks
+    of a lost executor ran again, or when adaptive execution cut it out of the plan next to an empty result.
     """
 
     def __init__(self) -> None:
@@ -22,7 +25,9 @@ class Counts:
         observation = Observation()
         counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
         self._points.append((observation, rows, counts))
-        return rows.observe(observation, *counts)
+        opens = F.when(F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0, F.spark_partition_id())
+        each_once = (F.count("_opens") == F.size(F.collect_set("_opens"))).alias("_each_partition_once")
+        return rows.withColumn("_opens", opens).observe(observation, *counts, each_once).drop("_opens")
 
     def rows(self, rows: DataFrame, name: str) -> DataFrame:
         """Pass `rows` on, counting all of them."""
@@ -35,7 +40,6 @@ class Counts:
             try:
                 observed = observation.get
             except Py4JJavaError:
-                observed = None
-            # Adaptive execution cuts branches next to an empty result out of the plan, counts and all.
-            found |= observed or rows.agg(*counts).first().asDict()
+                observed = {}
+            found |= observed if observed.pop("_each_partition_once", False) else rows.agg(*counts).first().asDict()
         return found

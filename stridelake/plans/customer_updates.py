@@ -105,8 +105,7 @@ def withdrawn_emails(customers: DataFrame, updates: DataFrame) -> DataFrame:
 def _erase(zone: Table, unwanted: Mapping[str, DataFrame]) -> int:
     """Rewrite a zone without the rows in which a column, normalised, has one of its `unwanted` values.
 
-    Returns the number of rows before. Rows are marked first and dropped last, so that they are counted
-    by the tasks that write, which Spark counts once even if they have to run again.
+    Returns the number of rows before.
     """
     marked, sample = zone.read().withColumn("_erased", F.lit(False)), zone.read_sample()
     for column, values in unwanted.items():
