@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,20 +16,26 @@ from stridelake.sources.files import Folder
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """Made on first use and removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="stridelake-", ignore_cleanup_errors=True)
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The library's folder below `spark.checkpoint.dir`. Only a session on one machine may leave that unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stridelake-"))
-    return context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        root = _single_machine_folder().name
+    return Folder(spark, f"{root.rstrip('/')}/stridelake")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nobody has used, below the session's `spark.checkpoint.dir`."""
-    folder = Folder(spark, f"{_shared_folder(spark).rstrip('/')}/stridelake")
+    """A path in the shared folder that nobody has used."""
+    folder = shared_folder(spark)
     name = folder.new_name(f"{purpose}-")
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove_own, name)
