@@ -12,13 +12,16 @@ import zlib
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.llm.language_id import identify_languages, train_language_id
+from stridelake.llm.language_model import score_texts, train_language_model
 from stridelake.llm.packing import cut_pieces, place_pieces
 from stridelake.llm.tasks import batch_function
 from stridelake.llm.token_files import read_token_files, write_token_files
 from stridelake.llm.tokenizing import ID_TYPE
+from stridelake.llm.toxicity import score_toxicity, train_toxicity
 from stridelake.sources.scratch import scratch_path
 
 SEQUENCE_TOKENS = 1024
@@ -32,6 +35,32 @@ def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def _in_fold(n_folds: int, fold: int) -> Column:
+    """Whether a row is held out of training. One without a `doc_id` is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold).alias("held_out")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity, holding a fifth of them out of training to measure the model by."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(5, 0)
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out, "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a hidden Markov language model, holding a seventh of them out of training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(7, 2)
+    scores = score_texts(docs, train_language_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of all documents, holding a third of them out of training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(3, 1)
+    predicted = identify_languages(docs, train_language_id(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out, "lang_pred", "score")
+
+
 def _checksums(id_lists: pa.ListArray) -> pa.Array:
     ids = id_lists.values.to_numpy().view(ID_TYPE)
     return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(id_lists.offsets.to_pylist())], pa.int64())

@@ -74,15 +74,13 @@ def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> I
             yield batch[part]
 
 
-def text_function(
-    spark: SparkSession, function: Callable[[list[str]], pa.Array], result_type: str
-) -> Callable[[Column | str], Column]:
-    """A column function from one that maps a list of texts to an array with a value for each."""
+def from_text(docs: DataFrame, function: Callable[[list[str]], pa.Array], result_type: str) -> Column:
+    """A column computed from `text` by a function that maps a list of texts to an array with a value for each."""
 
     def apply(texts):
         return pa.concat_arrays([function(decoded(c["text"])) for c in chunks([pa.record_batch({"text": texts})])])
 
-    return batch_function(spark, apply, result_type)
+    return batch_function(docs.sparkSession, apply, result_type)(F.col("text").cast("string"))
 
 
 def tally(counts: Iterable[pa.Table], max_rows: int = 1_000_000) -> Iterator[pa.RecordBatch]:

@@ -95,6 +95,10 @@ class Words:
     def hashes(self) -> np.ndarray:
         return self._span_hashes(self.starts, self.ends, seed=0)
 
+    def endings(self, n: int) -> np.ndarray:
+        """For every word the hash of its last n characters."""
+        return self._span_hashes(np.maximum(self.ends - n, self.starts), self.ends, seed=n)
+
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """One occurrence of each different word, and for every word its place among those."""
         places, different = pd.factorize(self.hashes)
