@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.session import configured
@@ -31,3 +31,18 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
         if taken > limit:
             return counts.where(F.col("n") > n)
     return counts
+
+
+def identity_columns() -> tuple[Column, Column]:
+    """`doc_id` and `text_hash`, which together tell documents apart even where ids are null or repeated."""
+    return F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+
+
+def document_key(doc_id: Column, text_hash: Column) -> Column:
+    """The `identity_columns` as one value that can be joined on. It sorts by id, with null last."""
+    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), text_hash.alias("text_hash"))
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """The `document` key beside the whole `row`, in which no column can clash with an operator's own."""
+    return docs.select(document_key(*identity_columns()).alias("document"), F.struct("*").alias("row"))

@@ -15,8 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.llm.decontamination import find_contamination
+from stridelake.llm.embedding_dedup import near_duplicate_vectors
+from stridelake.llm.html_extraction import extract_main_text
 from stridelake.llm.language_id import identify_languages, train_language_id
 from stridelake.llm.language_model import score_texts, train_language_model
+from stridelake.llm.line_dedup import drop_recurring_lines
+from stridelake.llm.minhash_dedup import near_duplicate_classes
 from stridelake.llm.packing import cut_pieces, place_pieces
 from stridelake.llm.tasks import batch_function
 from stridelake.llm.token_files import read_token_files, write_token_files
@@ -54,6 +59,34 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    articles = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return articles.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding its number of near duplicates, its group, and whether it stands for the group."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    cleaned = drop_recurring_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document its class of near duplicates, and whether it stands for the class."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the benchmark items that it contains, and where."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_contamination(docs, read_table(spark, data_dir, "benchmark")).drop("text")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of all documents, holding a third of them out of training."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(3, 1)

@@ -16,6 +16,8 @@ from stridelake.llm.arrays import byte_lengths, slices_within
 from stridelake.sources.scratch import shared_folder
 
 CHUNK_BYTES = 2**20
+# What a row counts for besides its text, so that a chunk is bounded in rows as well.
+ROW_BYTES = 128
 
 _PACKAGE = Path(__file__).parents[1]
 _equipped_contexts: WeakSet = WeakSet()
@@ -69,18 +71,17 @@ def decoded(texts: pa.Array | pa.ChunkedArray) -> list[str]:
 def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about `max_bytes` in their column `text`. No text is cut."""
     for batch in batches:
-        # A row counts for a little even when empty, which bounds the number of rows as well.
-        for part in slices_within(byte_lengths(batch["text"]) + 128, max_bytes):
+        for part in slices_within(byte_lengths(batch["text"]) + ROW_BYTES, max_bytes):
             yield batch[part]
 
 
-def from_text(docs: DataFrame, function: Callable[[list[str]], pa.Array], result_type: str) -> Column:
+def from_text(docs: DataFrame, function: Callable[[list[str]], pa.Array], result_type: str, text: str = "text") -> Column:
     """A column computed from `text` by a function that maps a list of texts to an array with a value for each."""
 
     def apply(texts):
         return pa.concat_arrays([function(decoded(c["text"])) for c in chunks([pa.record_batch({"text": texts})])])
 
-    return batch_function(docs.sparkSession, apply, result_type)(F.col("text").cast("string"))
+    return batch_function(docs.sparkSession, apply, result_type)(F.col(text).cast("string"))
 
 
 def tally(counts: Iterable[pa.Table], max_rows: int = 1_000_000) -> Iterator[pa.RecordBatch]:
