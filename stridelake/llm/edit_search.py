@@ -226,8 +226,7 @@ class ItemIndex:
         if edits > self._settings.max_edits(len(wanted)):
             return None
         _, length = closest_passage_end(wanted[::-1], stretch[:stop][::-1])
-        span = np.array([words.starts[first + stop - length], words.ends[first + stop - 1]]) - words.origins[text]
-        return Match(text, item, edits, *span.tolist())
+        return Match(text, item, edits, *words.span(text, first + stop - length, first + stop - 1))
 
     def search(self, texts: Sequence[str]) -> Iterator[Match]:
         """For each item and each text that holds it, the closest passage; of equally close ones the first."""

@@ -46,23 +46,27 @@ def _powers(count: int) -> tuple[np.ndarray, ...]:
     return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64)))
 
 
+def _missing_spaces(codes: np.ndarray) -> np.ndarray:
+    """Where spaces must go to set each character of an unspaced script apart."""
+    if codes.max() <= _UNSPACED_SCRIPTS[0][0]:
+        return np.empty(0, np.int64)
+    alone = np.logical_or.reduce([(codes > first) & (codes <= last + 1) for first, last in _UNSPACED_SCRIPTS])
+    return np.flatnonzero(alone[1:] | alone[:-1]) + 1
+
+
 class Words:
     """The words of some texts, numbered in order. Those of text i are `bounds[i]` to `bounds[i + 1]`."""
 
     def __init__(self, texts: Sequence[str], alphabet: np.ndarray, split_unspaced: bool):
         joined = " ".join(["", *texts, ""])
-        self._codes = alphabet.take(np.frombuffer(joined.encode("utf-32-le"), np.uint32))
+        codes = alphabet.take(np.frombuffer(joined.encode("utf-32-le"), np.uint32))
+        gaps = _missing_spaces(codes) if split_unspaced else np.empty(0, np.int64)
+        self._codes = np.insert(codes, gaps, 0) if len(gaps) else codes
+        self._added_spaces = gaps + np.arange(len(gaps))
+        self._origins = bounds_of([len(text) + 1 for text in texts]) + 1
         inside = self._codes != 0
-        continues = inside[1:] & inside[:-1]
-        if split_unspaced and self._codes.max() > _UNSPACED_SCRIPTS[0][0]:
-            for first, last in _UNSPACED_SCRIPTS:
-                alone = (self._codes > first) & (self._codes <= last + 1)
-                continues &= ~(alone[1:] | alone[:-1])
-        # Positions count code points in the joined text; `origins` tells where each text begins in it.
-        self.starts = np.flatnonzero(inside[1:] ^ continues) + 1
-        self.ends = np.flatnonzero(inside[:-1] ^ continues) + 1
-        self.origins = bounds_of([len(text) + 1 for text in texts]) + 1
-        self.bounds = np.searchsorted(self.starts, self.origins)
+        self._starts, self._ends = np.ascontiguousarray(np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T) + 1
+        self.bounds = np.searchsorted(self._starts, self._origins + np.searchsorted(gaps, self._origins))
 
     @classmethod
     def between_spaces(cls, texts: Sequence[str]) -> Words:
@@ -93,11 +97,11 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        return self._span_hashes(self.starts, self.ends, seed=0)
+        return self._span_hashes(self._starts, self._ends, seed=0)
 
     def endings(self, n: int) -> np.ndarray:
         """For every word the hash of its last n characters."""
-        return self._span_hashes(np.maximum(self.ends - n, self.starts), self.ends, seed=n)
+        return self._span_hashes(np.maximum(self._ends - n, self._starts), self._ends, seed=n)
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """One occurrence of each different word, and for every word its place among those."""
@@ -108,8 +112,8 @@ class Words:
 
     def character_grams(self, chosen: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of the n-grams of the `chosen` words, each with a space at both ends, and how many each has."""
-        sizes = np.maximum(self.ends[chosen] - self.starts[chosen] + 3 - n, 0)
-        starts = ranges(self.starts[chosen] - 1, sizes)
+        sizes = np.maximum(self._ends[chosen] - self._starts[chosen] + 3 - n, 0)
+        starts = ranges(self._starts[chosen] - 1, sizes)
         return self._span_hashes(starts, starts + n, seed=n), sizes
 
     def word_grams(self, n: int) -> np.ndarray:
@@ -122,5 +126,10 @@ class Words:
         return scrambled(grams)
 
     def spelled(self, chosen: np.ndarray) -> list[str]:
-        codes = self._codes[ranges(self.starts[chosen], self.ends[chosen] - self.starts[chosen] + 1)]
+        codes = self._codes[ranges(self._starts[chosen], self._ends[chosen] - self._starts[chosen] + 1)]
         return np.where(codes == 0, np.uint32(ord(" ")), codes - 1).tobytes().decode("utf-32-le").split(" ")[:-1]
+
+    def span(self, text: int, first: int, last: int) -> list[int]:
+        """Where in their text the words from `first` to `last` start and end, in code points."""
+        positions = np.array([self._starts[first], self._ends[last]])
+        return (positions - np.searchsorted(self._added_spaces, positions) - self._origins[text]).tolist()
