@@ -18,6 +18,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """A text as a string in SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def hashable_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+
+
 def canonical_columns(rows: DataFrame) -> DataFrame:
     """Strip and lower-case all column names. Two that become one are an error, not a silent choice."""
     names = [canonical_name(name) for name in rows.columns]
@@ -32,7 +41,7 @@ def prefix_columns(rows: DataFrame, prefix: str, keep: Collection[str] = ()) ->
     return rows.toDF(*(name if name in keep else prefix + name for name in rows.columns))
 
 
-def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+def union_labelled(label: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; the new first column `label` names each row's frame."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)

@@ -1,4 +1,4 @@
-"""Row counts that ride along with a job's write instead of costing a pass of their own."""
+"""Counting rows, where possible along with a job's write instead of in a pass of its own."""
 
 from __future__ import annotations
 
@@ -6,10 +6,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from stridelake.operators.columns import quoted
+
 # `monotonically_increasing_id` starts each partition at a multiple of this.
 _IDS_PER_PARTITION = 2**33
 
 
+def row_totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per value of the `keys`, `row_count` and how many `distinct_rows` are among those."""
+    copies = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
+    row_count = F.zeroifnull(F.sum("_copies")).alias("row_count")
+    return copies.groupBy(*keys).agg(row_count, F.count("*").alias("distinct_rows"))
+
+
 class Counts:
     """Exact named counts taken at several points of one plan.
 

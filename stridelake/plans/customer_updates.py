@@ -65,6 +65,7 @@ def upsert_customers(zone: Table, updates: DataFrame) -> DataFrame:
     remaining = materialise(merged.where(action != "deleted"), "merged-customers")
     report = counts.result()
     zone.replace(remaining.drop("merge_action"), **(zone.notes() | {"report": report}))
+    zone.clear_out()
     log.info("merged into %s: %s", zone.path, report)
     return remaining
 
@@ -117,7 +118,7 @@ def _erase(zone: Table, unwanted: Mapping[str, DataFrame]) -> int:
     load = zone.write_load(counted.where(stays).drop("_erased"))
     report = counts.result()
     zone.publish(load, **(zone.notes() | {"report": report}))
-    zone.discard_own_unused()
+    zone.clear_out()
     if older := zone.unused_folders():
         log.warning("To complete the erasure, delete these folders that earlier runs left: %s", older)
     return report["rows_before"]
@@ -127,8 +128,8 @@ def _erase(zone: Table, unwanted: Mapping[str, DataFrame]) -> int:
 def purge(lake: Lake, emails: DataFrame) -> DataFrame:
     """Rewrite all five zones without these people and their devices, and count each zone's rows.
 
-    Afterwards no current file of a zone holds a deleted row. Replaced files are removed if this run
-    wrote them. Older ones are named in a warning, and the erasure is complete once they are deleted.
+    Afterwards no file in a zone's folder holds a deleted row. Replaced files are removed if this run wrote them.
+    Older ones are kept outside the zones and named in a warning; the erasure is complete once they are deleted.
     """
     emails = materialise(emails.select("email").distinct(), "withdrawn-emails")
     leaving = keep_matching(lake.zone("customer_curated").read(), emails, "email")

@@ -2,23 +2,55 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stridelake.operators.columns import quoted
+from stridelake.operators.columns import literal, quoted
 from stridelake.session import configured
 from stridelake.sources.files import Folder
-from stridelake.sources.tables import Table
+
+if TYPE_CHECKING:
+    from stridelake.sources.tables import Table
+
+log = logging.getLogger(__name__)
 
 _STANDARD_QUOTING = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
-# The property by which a catalog table that follows a lake table records that one's format and columns.
+# The property by which a catalog table that follows a lake table records that one's path, format and columns.
 _LAYOUT = "stridelake.layout"
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _properties_clause(properties: Mapping[str, str] | None) -> str:
+    pairs = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in (properties or {}).items())
+    return f" TBLPROPERTIES ({pairs})" if pairs else ""
+
+
+def _located(spark: SparkSession, path: str) -> str:
+    """A path as a full one. The catalog would look for a relative path inside the database's own folder."""
+    return literal(Folder(spark, path).full_path())
+
+
+def _layout_and_location(source: Table) -> tuple[str, str]:
+    manifest = source.manifest()
+    loads, columns = manifest["folders"], StructType.fromJson(manifest["schema"]).simpleString()
+    path = Folder(source.spark, source.path).full_path()
+    layout = f"{path} {manifest['format']} {manifest['partition_by']} {columns}"
+    return layout, f"{source.path}/" + (loads[0] if len(loads) == 1 else "{" + ",".join(loads) + "}")
+
+
+def repoint(name: str, source: Table) -> bool:
+    """Move a catalog table to a lake table's current rows, if it exists here and was defined for just that layout."""
+    spark, (layout, location) = source.spark, _layout_and_location(source)
+    if not spark.catalog.tableExists(name):
+        return False
+    if spark.sql(f"SHOW TBLPROPERTIES {name} ({literal(_LAYOUT)})").first().value != layout:
+        log.warning("%s is not laid out like %s and can't follow it; drop and register it again", name, source.path)
+        return False
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_located(spark, location)}")
+    return True
 
 
 class Database:
@@ -31,11 +63,7 @@ class Database:
         self.spark = spark
         self.catalog = spark.catalog.currentCatalog()
         self.name = name
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {self._located(location)}")
-
-    def _located(self, path: str) -> str:
-        """A path as a full one. The catalog would look for a relative path inside the database's own folder."""
-        return _literal(Folder(self.spark, path).full_path())
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {_located(spark, location)}")
 
     def _qualified(self, table: str) -> str:
         return ".".join(map(quoted, (self.catalog, self.name, table)))
@@ -50,39 +78,38 @@ class Database:
     ) -> None:
         """Define a table over a folder. If the table exists, nothing changes."""
         columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
-        statement = (
+        self.spark.sql(
             f"CREATE EXTERNAL TABLE IF NOT EXISTS {self._qualified(table)} ({columns}) "
-            f"USING {quoted(file_format)} LOCATION {self._located(location)}"
+            f"USING {quoted(file_format)} LOCATION {_located(self.spark, location)}{_properties_clause(properties)}"
         )
-        if properties:
-            pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
-            statement += f" TBLPROPERTIES ({pairs})"
-        self.spark.sql(statement)
 
     def point_at(self, table: str, source: Table) -> None:
-        """Let a catalog table show the rows that a lake table holds now, defining it if need be.
+        """Let a catalog table show a lake table's rows, now and after every change, defining it if need be.
 
         A table of that name with another format or other columns, or somebody else's, is left alone.
         """
         manifest, name = source.manifest(), self._qualified(table)
         if manifest["partition_by"]:
             raise ValueError(f"{source.path} is partitioned; only undivided tables can be registered")
-        loads, schema = manifest["folders"], StructType.fromJson(manifest["schema"])
-        location = f"{source.path}/" + (loads[0] if len(loads) == 1 else "{" + ",".join(loads) + "}")
-        layout = f"{manifest['format']} {schema.simpleString()}"
         if not self.spark.catalog.tableExists(name):
-            self.define(table, schema, location, manifest["format"], {_LAYOUT: layout})
-        elif self.spark.sql(f"SHOW TBLPROPERTIES {name} ({_literal(_LAYOUT)})").first().value == layout:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {self._located(location)}")
-        else:
+            layout, location = _layout_and_location(source)
+            self.define(table, StructType.fromJson(manifest["schema"]), location, manifest["format"], {_LAYOUT: layout})
+        elif not repoint(name, source):
             raise ValueError(f"{name} exists and is not laid out like {source.path}")
+        source.register(name)
+
+    def define_view(self, view: str, query: str, properties: Mapping[str, str] | None = None) -> None:
+        """Define a lasting view. If one of that name exists, nothing changes."""
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self._qualified(view)}{_properties_clause(properties)} AS {query}")
 
     def refresh(self, table: str) -> None:
         """Notice the files that have landed in a table's folder since it was last read."""
         self.spark.catalog.refreshTable(self._qualified(table))
 
     def drop(self, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table)}")
+        name, catalog = self._qualified(table), self.spark.catalog
+        is_view = catalog.tableExists(name) and catalog.getTable(name).tableType == "VIEW"
+        self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} IF EXISTS {name}")
 
     def sql(self, statement: str) -> DataFrame:
         """Run SQL in which plain table names mean this database and names may stand in double quotes."""

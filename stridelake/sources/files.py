@@ -33,6 +33,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(folder))
 
+    def data_file_sizes(self, inside: str) -> list[int]:
+        """The sizes of the files in a subfolder that Spark reads, which excludes its markers and checksums."""
+        found = self._fs.listStatus(self._child(inside))
+        return [status.getLen() for status in found if not status.getPath().getName().startswith(("_", "."))]
+
     def total_bytes(self) -> int:
         return self._fs.getContentSummary(self._child("")).getLength() if self.has("") else 0
 
@@ -46,6 +51,13 @@ class Folder:
         """Remove a subfolder, but only one that `new_name` gave out here, or a part of one."""
         return name.split("/")[0] in self._own and self._fs.delete(self._child(name), True)
 
+    def move(self, name: str, path: str) -> None:
+        """Give a subfolder a new, unused path on the same storage."""
+        target = self._hadoop_path(path)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise OSError(f"{self.path}/{name} can't be moved to {path}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

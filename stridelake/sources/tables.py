@@ -10,23 +10,33 @@ when a small manifest names it:
 
 A job's notes, such as how far it has read, are published together with its rows, which is what
 makes reruns safe. A table has one writer at a time.
+
+Replaced loads stay until `clear_out`, after which the folder can be read by anybody, without the manifest.
+That never destroys what an earlier run wrote: such loads are kept in `_replaced`, beside the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stridelake.operators.columns import quoted
+from stridelake.operators.columns import hashable_columns, literal_rows, quoted
 from stridelake.operators.joins import sample_of
+from stridelake.sources.catalog import repoint
 from stridelake.sources.files import Folder, Journal
 
 # The letter keeps Spark's partition discovery from reading a name as a number.
 _LOAD = "load=w"
+# What Spark names the partition of null values.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+FILE_BYTES = 64 * 2**20
+MAX_LOADS = 16
 
 
 @dataclass(frozen=True)
@@ -47,6 +57,7 @@ class Table:
         self.partition_by = partition_by
         self._folder = Folder(spark, self.path)
         self._manifests = Journal(spark, f"{self.path}/_manifests")
+        self._registrations = Journal(spark, f"{self.path}/_registrations")
 
     def version(self) -> int:
         """How often the table has been changed; 0 before the first write."""
@@ -65,6 +76,12 @@ class Table:
         """What the writers recorded with the current rows; nothing before the first write."""
         return self._manifests.latest()[1].get("notes", {})
 
+    def register(self, catalog_name: str) -> None:
+        """From now on, let every change move the catalog table of this full name to the new rows."""
+        number, entry = self._registrations.latest()
+        if catalog_name not in (names := entry.get("names", [])):
+            self._registrations.add(number + 1, {"names": [*names, catalog_name]})
+
     def read(self) -> DataFrame:
         """The rows as they are now. The stored schema keeps empty tables and all-null columns readable."""
         manifest = self.manifest()
@@ -118,10 +135,61 @@ class Table:
         replaced = {f"{self.partition_by}={value}" for value in values}
         self._amend(rows, lambda folder: folder.split("/")[-1] not in replaced, notes)
 
-    def compact(self) -> None:
-        """Rewrite the many small loads of a table that grows by appending as one, with well-sized files."""
-        divided_by = [self.partition_by] if self.partition_by else []
-        self.replace(self.read().hint("rebalance", *divided_by), **self.notes())
+    def _folders_by_partition(self) -> dict[str | None, list[str]]:
+        """The current folders, oldest first, by the partition's value as text. An undivided table has only None."""
+        grouped = defaultdict(list)
+        for folder in self.manifest()["folders"]:
+            value = folder.partition("/")[2].partition("=")[2]
+            grouped[None if value in ("", _NULL_PARTITION) else value].append(folder)
+        return grouped
+
+    def file_sizes(self) -> dict[str | None, list[int]]:
+        """The sizes of the current data files of each partition."""
+        return {
+            value: [size for folder in folders for size in self._folder.data_file_sizes(folder)]
+            for value, folders in self._folders_by_partition().items()
+        }
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite the partitions that have more files than their size calls for, and no others."""
+        # Merged files compress better, so a partition may turn out to need fewer still.
+        while n_files := {
+            value: 1 + sum(sizes) // file_bytes
+            for value, sizes in self.file_sizes().items()
+            if len(sizes) > 1 + sum(sizes) // file_bytes
+        }:
+            folders = self._folders_by_partition()
+            self._rewrite([name for value in n_files for name in folders[value]], partial(self._dealt, n_files))
+        self.clear_out()
+
+    def _dealt(self, n_files: Mapping[str | None, int], rows: DataFrame) -> DataFrame:
+        """The rows, arranged so that no more tasks write a partition than it should have files."""
+        if not self.partition_by:
+            return rows.repartition(n_files[None])
+        plan = literal_rows(self.spark, list(n_files.items()), "_value string, _files int")
+        planned = rows.join(F.broadcast(plan), F.col(self.partition_by).cast("string").eqNullSafe(F.col("_value")))
+        file = F.pmod(F.xxhash64(*map(quoted, hashable_columns(rows))), F.col("_files"))
+        return planned.repartition(sum(n_files.values()), self.partition_by, file).drop("_value", "_files")
+
+    def merge_small_loads(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Where a partition has over `MAX_LOADS` loads, replace the latest by one that holds their rows, combined.
+
+        An older load is taken along only if it is no larger than the later ones together. So a row is rewritten a
+        logarithmic number of times, however long a stream appends.
+        """
+        chosen = []
+        for folders in self._folders_by_partition().values():
+            if len(folders) > MAX_LOADS:
+                sizes = [sum(self._folder.data_file_sizes(folder)) for folder in folders]
+                chosen += folders[next((i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :])), -2) :]
+        if chosen:
+            # What the last merge replaced has stayed until now, for readers that were still at it.
+            self.discard_own_unused()
+            self._rewrite(chosen, lambda rows: combine(rows).hint("rebalance", *filter(None, [self.partition_by])))
+
+    def _rewrite(self, folders: list[str], arrange: Callable[[DataFrame], DataFrame]) -> None:
+        rows, replaced = self.read_load(Load(folders, StructType.fromJson(self.manifest()["schema"]))), set(folders)
+        self._amend(arrange(rows), lambda folder: folder not in replaced, {})
 
     def _amend(self, rows: DataFrame, stays: Callable[[str], bool], notes: dict) -> Load:
         version, current = self._manifests.latest()
@@ -144,6 +212,8 @@ class Table:
             "notes": notes,
         }
         self._manifests.add(version, manifest)
+        for name in self._registrations.latest()[1].get("names", []):
+            repoint(name, self)
 
     def _unused(self) -> list[str]:
         current = set(self._manifests.latest()[1].get("folders", []))
@@ -155,11 +225,23 @@ class Table:
                 unused += [part for part in parts if part not in current]
         return unused
 
+    def _archive(self) -> Folder:
+        parent, _, name = self._folder.full_path().rpartition("/")
+        return Folder(self.spark, f"{parent}/_replaced/{name}")
+
     def unused_folders(self) -> list[str]:
-        """The paths of replaced rows and of writes that were never published."""
-        return [f"{self.path}/{folder}" for folder in self._unused()]
+        """The paths of replaced rows and of writes that were never published, in the table's folder or beside it."""
+        archive = self._archive()
+        set_aside = [f"{archive.path}/{name}" for name in archive.names()]
+        return [f"{self.path}/{name}" for name in self._unused()] + set_aside
 
     def discard_own_unused(self) -> None:
         """Remove the unused folders that this object wrote. Those of other runs are never removed."""
         for folder in self._unused():
             self._folder.remove_own(folder)
+
+    def clear_out(self) -> None:
+        """Leave only the current rows in the table's folder. A read of replaced rows that still runs will fail."""
+        self.discard_own_unused()
+        for folder in self._unused():
+            self._folder.move(folder, f"{self._archive().path}/{folder.replace('/', '-')}")
