@@ -14,6 +14,7 @@ from stridelake.plans.refresh import ZONES, refresh
 from stridelake.plans.zones import owners_of
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingTables
+from stridelake.sources.scratch import materialise
 
 
 def _rows_per_key(rows: DataFrame, column: str) -> DataFrame:
@@ -57,34 +58,45 @@ def broken_rules(lake: Lake) -> DataFrame:
 
 
 def zone_integrity(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store the zones, merge the newer customer records, and count the rows that this leaves without a basis."""
+    """Count the stored rows that break each rule of the zones.
+
+    A given lake is only read. Without one, a scratch lake shows what merging the newer customer records would leave.
+    """
     landing, lake = LandingTables(spark, data_dir), Lake.at(spark, lake_dir)
-    refresh(landing, lake)
-    upsert_customers(lake.zone("customer_trusted"), landing.customer_updates())
+    if not lake_dir:
+        refresh(landing, lake)
+        upsert_customers(lake.zone("customer_trusted"), landing.customer_updates())
     return broken_rules(lake)
 
 
 def rows_per_person(lake: Lake) -> DataFrame:
     """For every normalised email, one column per zone with the number of rows that it holds of that person.
 
-    Step trainer rows are those of their curated device, and fused rows those with their acceleration.
+    Step trainer rows are those of their curated device, and fused rows those with their acceleration or of that
+    device. These are the rows that a purge deletes, so one row can count for two people.
     """
     trusted, motion, curated, steps, fused = (lake.zone(name).read() for name in ZONES)
     devices = _rows_per_key(steps, "serialnumber").withColumnRenamed("key", "serialnumber")
     owned = lookup_join(owners_of(curated), devices, "serialnumber")
+    pairs = materialise(fused.groupBy(F.col("join_email").alias("key"), "serialnumber").count(), "fused-pairs")
+    on_own_device = lookup_join(pairs, owners_of(curated), "serialnumber").where("NOT key <=> join_email")
     held = {
         "customer_trusted": _rows_per_key(trusted, "email"),
         "accelerometer_trusted": _rows_per_key(motion, "user"),
         "customer_curated": _rows_per_key(curated, "email"),
         "step_trainer_trusted": owned.select(F.col("join_email").alias("key"), "count"),
-        "machine_learning_curated": _rows_per_key(fused, "join_email"),
+        "machine_learning_curated": pairs.select("key", "count").union(on_own_device.select("join_email", "count")),
     }
     people = union_labelled("zone_name", held).withColumnRenamed("key", "email").dropna(subset="email")
     return people.groupBy("email").pivot("zone_name", list(ZONES)).sum("count").fillna(0)
 
 
 def personal_data_inventory(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store the zones and tell how many rows each holds of every person, to answer requests for access."""
+    """Tell how many rows each stored zone holds of every person, to answer requests for access.
+
+    A given lake is only read. Without one, the zones are built in a scratch lake.
+    """
     lake = Lake.at(spark, lake_dir)
-    refresh(LandingTables(spark, data_dir), lake)
+    if not lake_dir:
+        refresh(LandingTables(spark, data_dir), lake)
     return rows_per_person(lake)
