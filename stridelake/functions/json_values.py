@@ -7,6 +7,9 @@ names and *marked* values: texts that show their JSON type by how they begin, st
 `from_json` gets the line inside an array, ahead of an unmarked closing element that no line can
 imitate; the line is exactly one value if the array holds just these two. That is several times the
 cost of a plain read, so lines in a feed's usual layout are recognised and split by a pattern instead.
+
+Numbers and strings may have any length. Spark can't hand on a value that is nested over 1,000 levels deep, so
+a line with one counts as malformed.
 """
 
 from __future__ import annotations
@@ -21,11 +24,20 @@ from pyspark.sql.types import DataType
 
 from stridelake.functions.text import canonical_field
 
-_MARK = "'"
-_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
-_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
-_NUMBER = _INTEGER + r"(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": "100000"}
+MARK = "'"
+STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+INTEGER = r"-?(?:0|[1-9][0-9]*+)"
+NUMBER = INTEGER + r"(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+    **dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+# No option lifts the parser's limit of 50,000 UTF-16 units in a name, so a longer name goes by its beginning.
+MAX_NAME_LENGTH = 24_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+OVERLONG_NAME = rf'("{MARK}(?<!\\..){_CHARACTER}{{{MAX_NAME_LENGTH}}}+){_CHARACTER}++(?="\s*+:)'
 _UNESCAPED_TEXT = r'[^"\\\x00-\x1f]*+'
 
 
@@ -35,10 +47,10 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _enclosed(line: Column, closing: str, element_type: str) -> Column:
-    marked = F.regexp_replace(line, _STRING, f'"{_MARK}$1')
-    document = F.concat(F.lit('{"items":['), marked, F.lit(f",{closing}]}}"))
-    options = _STRICT_OPTIONS | {"columnNameOfCorruptRecord": "broken"}
-    return F.from_json(document, f"items array<{element_type}>, broken string", options)
+    marked = F.regexp_replace(line, STRING, f'"{MARK}$1')
+    parsable = F.when(F.octet_length(line) > MAX_NAME_LENGTH, F.regexp_replace(marked, OVERLONG_NAME, "$1"))
+    document = F.concat(F.lit('{"items":['), parsable.otherwise(marked), F.lit(f",{closing}]}}"))
+    return F.from_json(document, f"items array<{element_type}>, broken string", STRICT_OPTIONS)
 
 
 def _intact_pair(parsed: Column) -> Column:
@@ -80,12 +92,13 @@ def _usual_layout(names: Sequence[str]) -> str:
     Each field has one group for a string and one for a number. The group `brace` shows a match.
     """
     # The integer -0 is left to the parser, since its decimal text is 0.
-    number, end = r"(?!-0[,}])" + _NUMBER, r'(?:, ?(?=")|(?=\}))'
+    number, end = r"(?!-0[,}])" + NUMBER, r'(?:, ?(?=")|(?=\}))'
     known = "".join(
         rf'(?:" *+(?i:{re.escape(name)}) *+": ?(?:("{_UNESCAPED_TEXT})"|({number})|null){end})?+' for name in names
     )
-    unique_name = rf'"(?!(?i:{"|".join(map(re.escape, names))})")(?<other>\w++)"(?!(?is:.*"\k<other>"))'
-    other = rf'{unique_name}: ?(?:"{_UNESCAPED_TEXT}"|{_NUMBER}|true|false|null){end}'
+    other_name = rf'"(?!(?i:{"|".join(map(re.escape, names))})")(?<other>\w{{1,{MAX_NAME_LENGTH}}}+)"'
+    unique_name = rf'{other_name}(?!(?is:.*"\k<other>"))'
+    other = rf'{unique_name}: ?(?:"{_UNESCAPED_TEXT}"|{NUMBER}|true|false|null){end}'
     return rf"\{{{known}(?:{other}){{0,8}}+(?<brace>\}})\r?\z"
 
 
@@ -101,12 +114,12 @@ def expected_fields(line: Column, names: Sequence[str]) -> Column:
         usual = _fields(F.lit(list(names)), F.slice(values, 1, len(names)))
         return F.when(F.get(values, len(names)) == "}", usual).otherwise(object_fields(line))
 
-    return _let(F.split(F.replace(listed, F.lit('"'), F.lit(_MARK)), "\n"), fields)
+    return _let(F.split(F.replace(listed, F.lit('"'), F.lit(MARK)), "\n"), fields)
 
 
 def shape_of(line: Column) -> Column:
     """The line with a fixed stand-in for each ordinary value. Its validity, names and types stay the same."""
-    stand_ins = {f'"{_UNESCAPED_TEXT}"': '""', r"-?[1-9][0-9]{0,17}+": "0", _INTEGER + r"\.[0-9]++": "0.5"}
+    stand_ins = {f'"{_UNESCAPED_TEXT}"': '""', r"-?[1-9][0-9]{0,17}+": "0", INTEGER + r"\.[0-9]++": "0.5"}
     for value, stand_in in stand_ins.items():
         # In valid JSON, a quote that follows a letter or digit always closes a string.
         line = F.regexp_replace(line, rf'":(?<=\w":|\w ":) ?{value}(?=[,}}])', f'":{stand_in}')
@@ -124,23 +137,23 @@ def _is_number(value: Column) -> Column:
 
 
 def _is_integer(value: Column) -> Column:
-    return value.rlike(rf"\A{_INTEGER}\z")
+    return value.rlike(rf"\A{INTEGER}\z")
 
 
 def _in_string(value: Column, number: str) -> Column:
-    return F.when(value.rlike(rf"\A{_MARK} *+{number} *+\z"), F.trim(_unmarked(value)))
+    return F.when(value.rlike(rf"\A{MARK} *+{number} *+\z"), F.trim(_unmarked(value)))
 
 
 def _as_string(value: Column) -> Column:
-    return F.when(value.startswith(_MARK), _unmarked(value)).when(_is_integer(value), value)
+    return F.when(value.startswith(MARK), _unmarked(value)).when(_is_integer(value), value)
 
 
 def _as_bigint(value: Column) -> Column:
-    return F.when(_is_integer(value), value).otherwise(_in_string(value, _INTEGER)).try_cast("bigint")
+    return F.when(_is_integer(value), value).otherwise(_in_string(value, INTEGER)).try_cast("bigint")
 
 
 def _as_double(value: Column) -> Column:
-    number = F.when(_is_number(value), value).otherwise(_in_string(value, _NUMBER)).try_cast("double")
+    number = F.when(_is_number(value), value).otherwise(_in_string(value, NUMBER)).try_cast("double")
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
@@ -155,7 +168,7 @@ def typed_value(value: Column, data_type: DataType) -> Column:
 def value_type(value: Column) -> Column:
     """'string', 'struct', 'array', 'boolean', 'bigint' or 'double' for a marked value; null for null."""
     return (
-        F.when(value.startswith(_MARK), "string")
+        F.when(value.startswith(MARK), "string")
         .when(value.startswith("{"), "struct")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # All that `str.strip` removes; the last such character is U+3000.
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def normalised(key: Column | str) -> Column:
@@ -26,4 +26,4 @@ def canonical_name(name: str) -> str:
 
 def canonical_field(name: Column) -> Column:
     """`canonical_name` for names that are data, such as those of JSON fields."""
-    return F.lower(F.btrim(name, F.lit(_WHITE_SPACE)))
+    return F.lower(F.btrim(name, F.lit(WHITE_SPACE)))
