@@ -62,7 +62,7 @@ def coverage(steps: DataFrame, motion: DataFrame, steps_sample: DataFrame | None
 def fusion_coverage(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """How many of each trusted device's readings reach the table for machine learning, and why not all."""
     derived = DerivedZones(spark, data_dir, lake_dir)
-    return coverage(derived.step_trainer_trusted, derived.accelerometer_trusted, derived.sample(STEP_TRAINER))
+    return coverage(derived.step_trainer_trusted, derived.accelerometer_trusted, derived.landing.sample(STEP_TRAINER))
 
 
 def foreign_pairs(steps: DataFrame, motion: DataFrame, owners: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from stridelake.audits.stored_zones import broken_rules
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER
 from stridelake.plans import customer_updates
 from stridelake.plans.ingest import JsonLanding, tabulate
+from stridelake.plans.publishing import define_raw_feed
 from stridelake.plans.refresh import ZONES, refresh
 from stridelake.queries import all_queries
 from stridelake.session import build_session, configured, shuffle_sizing
@@ -74,7 +74,7 @@ def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the zones from the landing feeds."""
     lake = Lake(spark, args.lake, args.format)
-    landing = JsonLanding(args.json, lake) if args.json else LandingTables(spark, args.tables)
+    landing = JsonLanding(spark, args.json) if args.json else LandingTables(spark, args.tables)
     database = Database(spark, args.database, lake.path("_database")) if args.database else None
     refresh(landing, lake, only=args.only, resume=args.resume, database=database)
 
@@ -96,6 +96,8 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         withdrawn = customer_updates.withdrawn_emails(landing.records(CUSTOMER), updates)
         customer_updates.purge(lake, withdrawn).show(truncate=False)
+        if remaining := [folder for name in ZONES for folder in lake.stored(name).unused_folders()]:
+            raise SystemExit("\n".join(["The erasure is incomplete until these folders are deleted:", *remaining]))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,18 +116,15 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run SQL over the stored zones and the landing feeds."""
+    """Register the stored zones and the landing feeds in a database, and run SQL there."""
     lake = Lake(spark, args.lake)
     database = Database(spark, args.database, lake.path("_database"))
     for name in ZONES:
         if lake.zone(name).exists():
             database.point_at(name, lake.zone(name))
-    with ExitStack() as views:
-        for feed in FEEDS if args.json else ():
-            records = records_among(read_lines(spark.read, feed.folder_in(args.json)), feed.schema)
-            records.drop("landed_at").createTempView(feed.landing_table)
-            views.callback(spark.catalog.dropTempView, feed.landing_table)
-        _deliver(database.sql(args.statement), args)
+    for feed in FEEDS if args.json else ():
+        define_raw_feed(database, feed, feed.folder_in(args.json))
+    _deliver(database.sql(args.statement), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

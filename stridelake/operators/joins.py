@@ -1,8 +1,9 @@
 """Equi-joins that stay balanced when one account, device or instant holds a large share of the rows.
 
-Each join first checks whether a side is small enough to broadcast; then nothing is shuffled and no
+A lookup first checks whether its table is small enough to broadcast; then nothing is shuffled and no
 key can be hot. Otherwise both sides are shuffled, with the rows of hot keys dealt out over many
-tasks. A sample only decides which keys get that treatment: all rows are joined either way.
+tasks. A many-to-many join deals them out at any size, since small sides can have a huge product.
+A sample only decides which keys get that treatment: all rows are joined either way.
 Null keys never match.
 
 Drawing the sample reads the rows once more. Where that is costly or, for a stream, impossible, pass
@@ -16,15 +17,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.operators.columns import literal_rows, quoted, union_labelled
-from stridelake.operators.sizes import fits_broadcast
+from stridelake.operators.columns import hashable_columns, literal_rows, quoted, union_labelled
+from stridelake.operators.sizes import fits_broadcast, shuffle_partitions
 from stridelake.sources.scratch import materialise
 
 SAMPLE_FRACTION = 0.01
 # Bounds the broadcast list of hot keys. A key that misses it holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 LOOKUP_ROWS_PER_SHARE = 20_000
-PAIRED_ROWS_PER_SHARE = 1_000
+PAIRED_ROWS_PER_SHARE = 500
+# Tiles get this many tasks even where shuffles are sized for a small input.
+MIN_TILE_TASKS = 32
 
 # For each hot key its hash, then into how many shares to split its rows on each side.
 HotKeys = Sequence[Sequence[int]]
@@ -35,9 +38,16 @@ def sample_of(rows: DataFrame) -> DataFrame:
     return rows.sample(SAMPLE_FRACTION, seed=0)
 
 
+def keys_and_sample(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """From one pass over the rows, both all values of `key` and a sample like `sample_of`."""
+    drawn = F.when(F.rand(0) < SAMPLE_FRACTION, F.struct(F.struct("*").alias("row"), F.monotonically_increasing_id()))
+    found = materialise(rows.select(key, drawn.alias("_drawn")).distinct(), "keys-and-sample")
+    return found.select(key), found.dropna(subset="_drawn").select("_drawn.row.*")
+
+
 def _hot_keys(key: str, rows_per_share: int, **samples: DataFrame) -> HotKeys:
     keys = union_labelled("_side", {name: rows.select(key) for name, rows in samples.items()})
-    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(keys)
 
     def shares(side: str) -> Column:
         needed = F.ceil(F.count_if(F.col("_side") == side) / (SAMPLE_FRACTION * rows_per_share))
@@ -61,7 +71,7 @@ def _with_shares(rows: DataFrame, key: str, hot: HotKeys, *sides: str) -> DataFr
 
 
 def _hashable_values(rows: DataFrame, key: str) -> list[str]:
-    return [name for name, kind in rows.dtypes if name != key and "map<" not in kind and "variant" not in kind]
+    return hashable_columns(rows.drop(key))
 
 
 def _deal(rows: DataFrame, shares: str, by: Sequence[str]) -> DataFrame:
@@ -117,17 +127,21 @@ def keep_matching(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return lookup_join(rows, keys, key, "left_semi")
 
 
-def drop_strangers(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def drop_strangers(
+    rows: DataFrame, keys: DataFrame, key: str, summary: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """`keep_matching` for when nearly every row matches.
 
     Even if the known keys are too many to broadcast, the unknown ones are then few, and finding them
-    takes an aggregate over one column instead of a shuffle of all rows.
+    takes an aggregate over one column instead of a shuffle of all rows. Given their `keys_and_sample`
+    as a `summary`, the rows aren't read for it at all.
     """
     known = keys.select(key)
     if fits_broadcast(known):
         return keep_matching(rows, known, key)
-    strangers = materialise(rows.select(key).distinct().join(known.distinct(), key, "left_anti"), "strangers")
-    return lookup_join(_keyed(rows, key), strangers, key, "left_anti")
+    present, sample = summary or (rows.select(key), None)
+    strangers = materialise(present.distinct().join(known.distinct(), key, "left_anti"), "strangers")
+    return lookup_join(_keyed(rows, key), strangers, key, "left_anti", sample)
 
 
 def crowded_keys(left_sample: DataFrame, right_sample: DataFrame, key: str) -> HotKeys:
@@ -146,14 +160,18 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, crowded: HotKeys) ->
     left_shares, right_shares = (_with_shares(_keyed(r, key), key, crowded, "_left", "_right") for r in (left, right))
     left_tiles = _repeat(_deal(left_shares, "_left", _hashable_values(left, key)), "_right")
     right_tiles = _repeat(_deal(right_shares, "_right", _hashable_values(right, key)), "_left")
-    return left_tiles.join(right_tiles, [key, "_left", "_right"]).drop("_left", "_right")
+    tile = [key, "_left", "_right"]
+    if not left.isStreaming:
+        # Adaptive execution sizes tasks by what they read and would merge the tiles again. It keeps a stated number.
+        n_tiles = sum(n_left * n_right for _, n_left, n_right in crowded)
+        tasks = max(shuffle_partitions(left), min(4 * n_tiles, MIN_TILE_TASKS))
+        left_tiles, right_tiles = left_tiles.repartition(tasks, *tile), right_tiles.repartition(tasks, *tile)
+    return left_tiles.join(right_tiles, tile).drop("_left", "_right")
 
 
 def many_to_many_join(
     left: DataFrame, right: DataFrame, key: str, samples: tuple[DataFrame, DataFrame] | None = None
 ) -> DataFrame:
     """An inner join in which m and n rows of a key give m times n."""
-    if fits_broadcast(left) or fits_broadcast(right):
-        return tiled_join(left, right, key, crowded=[])
     left_sample, right_sample = samples or (sample_of(left), sample_of(right))
     return tiled_join(left, right, key, crowded_keys(left_sample, right_sample, key))

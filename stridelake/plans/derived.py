@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER, Feed
 from stridelake.functions.consent import RESEARCH
-from stridelake.operators.joins import sample_of
 from stridelake.plans import cleaning, zones
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingTables
@@ -32,10 +31,6 @@ class DerivedZones:
         self.landing = LandingTables(spark, data_dir)
         self.lake = Lake.at(spark, lake_dir)
 
-    def sample(self, feed: Feed) -> DataFrame:
-        """Where joins can look for the hot keys of a feed's zone without computing that zone twice."""
-        return sample_of(self.landing.records(feed))
-
     def _zone(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         stored = self.lake.zone(name)
         return stored.read() if stored.exists() else derive()

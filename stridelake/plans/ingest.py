@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER, Feed
 from stridelake.operators.columns import union_labelled
 from stridelake.operators.counts import Counts
+from stridelake.operators.joins import sample_of
 from stridelake.sources.json_lines import (
     parse_lines,
     read_lines,
@@ -45,16 +46,24 @@ def ingest(lines: DataFrame, feed: Feed, lake: Lake) -> DataFrame:
 class JsonLanding:
     """A landing area of JSON files, one record per line, laid out as `Feed.folder_in` says.
 
-    A feed is parsed once, into a typed table of the lake, and the zone job reads that.
+    Lines are parsed on their way into the zone; no converted copy is stored.
     """
 
-    def __init__(self, folder: str, lake: Lake):
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._folder = folder
-        self._lake = lake
 
-    def records(self, feed: Feed) -> DataFrame:
-        lines = read_lines(self._lake.spark.read, feed.folder_in(self._folder))
-        return ingest(lines, feed, self._lake).select(feed.schema.names)
+    def _lines(self, feed: Feed) -> DataFrame:
+        return read_lines(self._spark.read, feed.folder_in(self._folder))
+
+    def records(self, feed: Feed, counts: Counts | None = None) -> DataFrame:
+        parsed = parse_lines(self._lines(feed).select("raw_line"), feed.schema)
+        if counts:
+            parsed = counts.matching(parsed, skipped_lines=F.col("reason").isNotNull())
+        return typed_records(parsed, feed.schema)
+
+    def sample(self, feed: Feed) -> DataFrame:
+        return records_among(sample_of(self._lines(feed)), feed.schema)
 
 
 @temporary_scratch()
@@ -75,10 +84,12 @@ def tabulate(json_folder: str, landing: LandingTables, updates_folder: str | Non
 def unpack_archive(landing: LandingTables) -> str:
     """Restore archived lines as a landing area of JSON files in scratch space, and return its folder."""
     folder = scratch_path(landing.spark, "landing")
+    # A line feed inside a line would split it. To JSON a tab is the same: white space between tokens and forbidden
+    # in a string. A byte-order mark would be stripped from a file's first line, unless a space comes before it.
+    line = F.replace("raw_line", F.lit("\n"), F.lit("\t"))
+    line = F.when(F.col("raw_line").startswith("\ufeff"), F.concat(F.lit(" "), line)).otherwise(line)
     for feed in FEEDS:
-        # A line feed inside a line would split it. To JSON a tab is the same: white space between
-        # tokens and forbidden in a string.
-        landing.lines(feed).select(F.replace("raw_line", F.lit("\n"), F.lit("\t"))).write.text(feed.folder_in(folder))
+        landing.lines(feed).select(line).write.text(feed.folder_in(folder))
     return folder
 
 

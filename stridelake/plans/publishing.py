@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from stridelake.feeds import FEEDS, Feed
 from stridelake.operators.columns import quoted, union_labelled
+from stridelake.operators.counts import row_totals
+from stridelake.plans.ingest import unpack_archive
 from stridelake.plans.refresh import ZONES, refresh
 from stridelake.sources.catalog import Database
+from stridelake.sources.files import Folder
+from stridelake.sources.json_views import records_query
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingTables
 from stridelake.sources.scratch import scratch_path
@@ -36,6 +40,12 @@ def define_landing_table(database: Database, feed: Feed, folder: str) -> None:
     database.define(feed.landing_table, feed.schema, folder, properties=feed.table_properties)
 
 
+def define_raw_feed(database: Database, feed: Feed, folder: str) -> None:
+    """Define `<feed>_landing` as a lasting view of the typed records in a folder of raw lines, in any spelling."""
+    query = records_query(Folder(database.spark, folder).full_path(), feed.schema)
+    database.define_view(feed.landing_table, query, feed.table_properties)
+
+
 def scan_catalog_three_part(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store and register the trusted customers, and read them in SQL as "catalog"."database"."table"."""
     database = scratch_database(spark)
@@ -43,7 +53,7 @@ def scan_catalog_three_part(spark: SparkSession, data_dir: str, lake_dir: str |
     return database.scan("customer_trusted")
 
 
-def _filled_counts(rows: DataFrame) -> DataFrame:
+def _filled_counts(rows: DataFrame, distinct: bool = False) -> DataFrame:
     columns = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -51,12 +61,23 @@ def _filled_counts(rows: DataFrame) -> DataFrame:
             F.lit(data_type).alias("data_type"),
             F.count("*").alias("row_count"),
             F.count(quoted(name)).alias("filled_count"),
+            *([F.count_distinct(quoted(name)).alias("distinct_count")] if distinct else []),
         )
         for ordinal, (name, data_type) in enumerate(rows.dtypes, start=1)
     ]
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
+def raw_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define a table over each feed's JSON files as they landed, read it by its plain name, and count its values."""
+    folder, database = unpack_archive(LandingTables(spark, data_dir)), scratch_database(spark)
+    for feed in FEEDS:
+        define_raw_feed(database, feed, feed.folder_in(folder))
+    scans = {feed.landing_table: database.scan_by_plain_name(feed.landing_table) for feed in FEEDS}
+    counts = {name: _filled_counts(rows, distinct=True) for name, rows in scans.items()}
+    return union_labelled("table_name", counts).drop("data_type")
+
+
 def landing_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define an external JSON table for each feed, read it by its plain name, and count each column's values."""
     landing, database = LandingTables(spark, data_dir), scratch_database(spark)
@@ -67,12 +88,7 @@ def landing_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shape(rows: DataFrame) -> DataFrame:
-    copies = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
-    return copies.agg(
-        F.lit(",".join(rows.columns)).alias("column_names"),
-        F.zeroifnull(F.sum("_copies")).alias("row_count"),
-        F.count("*").alias("distinct_rows"),
-    )
+    return row_totals(rows).select(F.lit(",".join(rows.columns)).alias("column_names"), "*")
 
 
 def zone_catalog_scan(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -13,17 +13,17 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
+from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER, Feed
 from stridelake.functions.consent import consents
 from stridelake.operators.columns import literal_rows, union_labelled
-from stridelake.operators.counts import Counts
+from stridelake.operators.counts import Counts, row_totals
 from stridelake.plans import zones
 from stridelake.plans.ingest import JsonLanding, unpack_archive
 from stridelake.sources.catalog import Database
 from stridelake.sources.files import Journal
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import Landing, LandingTables
-from stridelake.sources.scratch import temporary_scratch
+from stridelake.sources.scratch import materialise, temporary_scratch
 
 log = logging.getLogger(__name__)
 
@@ -33,14 +33,14 @@ class ZoneRejected(Exception):
 
 
 def _build_customer_trusted(landing: Landing, lake: Lake, counts: Counts) -> DataFrame:
-    customers = counts.matching(landing.records(CUSTOMER), landing_rows=F.lit(True), consenting_rows=consents())
-    return zones.trust_customers(customers)
+    customers = landing.records(CUSTOMER, counts)
+    return zones.trust_customers(counts.matching(customers, landing_rows=F.lit(True), consenting_rows=consents()))
 
 
 def _build_accelerometer_trusted(landing: Landing, lake: Lake, counts: Counts) -> DataFrame:
     emails = zones.with_normalised(lake.zone("customer_trusted").read(), "email").select("email").distinct()
-    readings = counts.rows(landing.records(ACCELEROMETER), "landing_rows")
-    return zones.trust_accelerometer(readings, counts.rows(emails, "trusted_emails"))
+    readings = counts.rows(landing.records(ACCELEROMETER, counts), "landing_rows")
+    return zones.trust_accelerometer(readings, counts.rows(emails, "trusted_emails"), landing.sample(ACCELEROMETER))
 
 
 def _build_customer_curated(landing: Landing, lake: Lake, counts: Counts) -> DataFrame:
@@ -48,9 +48,9 @@ def _build_customer_curated(landing: Landing, lake: Lake, counts: Counts) -> Dat
 
 
 def _build_step_trainer_trusted(landing: Landing, lake: Lake, counts: Counts) -> DataFrame:
-    readings, curated = landing.records(STEP_TRAINER), lake.zone("customer_curated").read()
+    readings, curated = landing.records(STEP_TRAINER, counts), lake.zone("customer_curated").read()
     log.info("step_trainer_trusted reads readings %s and customers %s", readings.columns, curated.columns)
-    return zones.trust_step_trainer(counts.rows(readings, "landing_rows"), curated)
+    return zones.trust_step_trainer(counts.rows(readings, "landing_rows"), curated, landing.sample(STEP_TRAINER))
 
 
 def _build_machine_learning_curated(landing: Landing, lake: Lake, counts: Counts) -> DataFrame:
@@ -92,7 +92,7 @@ def refresh(
 
     With `resume`, the zones that the last refresh finished are kept. A `gate` sees each zone's counts
     after its files are written and before readers can see them; if it raises, the run stops there.
-    The tables of a `database` follow the zones as they are replaced.
+    Afterwards a zone's folder holds only its new rows. The zones are registered in `database`, if one is given.
     """
     if unknown := set(only) - set(ZONES):
         raise ValueError(f"No such zones: {sorted(unknown)}")
@@ -110,6 +110,7 @@ def refresh(
             log.info("%s: %s", name, reports[name])
         if database:
             database.point_at(name, zone)
+        zone.clear_out()
     return reports
 
 
@@ -147,7 +148,7 @@ def machine_learning_curated(spark: SparkSession, data_dir: str, lake_dir: str |
 def refresh_zones_from_json(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rebuild all five zones from the archived JSON feeds and return the table for machine learning."""
     lake = Lake.at(spark, lake_dir)
-    refresh(JsonLanding(unpack_archive(LandingTables(spark, data_dir)), lake), lake)
+    refresh(JsonLanding(spark, unpack_archive(LandingTables(spark, data_dir))), lake)
     return lake.zone("machine_learning_curated").read()
 
 
@@ -164,9 +165,37 @@ def zone_write_overwrite(spark: SparkSession, data_dir: str, lake_dir: str | Non
     refresh(landing, lake, only=["customer_trusted"])
     zone = lake.zone("customer_trusted")
     zone.replace(zones.trust_customers(landing.customer_history()), run=zone.notes()["run"])
+    zone.clear_out()
     return zone.read()
 
 
+class _UpdatedLanding(LandingTables):
+    """The landing tables once the newer customer records have landed too."""
+
+    def records(self, feed: Feed, counts: Counts | None = None) -> DataFrame:
+        return self.customer_history() if feed is CUSTOMER else super().records(feed, counts)
+
+
+def folder_contents(lake: Lake) -> DataFrame:
+    """How many rows, and different ones, somebody finds who reads all data files below each zone's folder."""
+
+    def found(name: str) -> DataFrame:
+        zone = lake.stored(name)
+        reader = lake.spark.read.schema(zone.read().schema).option("recursiveFileLookup", "true")
+        return row_totals(reader.load(zone.path, zone.file_format))
+
+    return union_labelled("zone_name", {name: found(name) for name in ZONES})
+
+
+def rerun_zone_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a scratch lake, then again with the newer customer records; show `folder_contents` after each run."""
+    root, runs = Lake.at(spark, None).root, {}
+    for number, landing in enumerate([LandingTables(spark, data_dir), _UpdatedLanding(spark, data_dir)], start=1):
+        refresh(landing, lake := Lake(spark, root))
+        runs[number] = materialise(folder_contents(lake), "contents")
+    return union_labelled("run_no", runs)
+
+
 def zone_status(lake: Lake) -> DataFrame:
     """For every zone, the run that finished it and the number of rows it holds."""
 

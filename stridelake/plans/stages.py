@@ -106,10 +106,13 @@ def join_using_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_equi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fused rows in a single plan from the landing tables, with no zone stored on the way."""
     derived = DerivedZones(spark, data_dir)
-    samples = derived.sample(STEP_TRAINER), derived.sample(ACCELEROMETER)
+    samples = derived.landing.sample(STEP_TRAINER), derived.landing.sample(ACCELEROMETER)
     return zones.pair_by_time(derived.step_trainer_trusted, derived.accelerometer_trusted, samples)
 
 
 def ordered_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer records in their declared column order and types, however the table stores them."""
-    return LandingTables(spark, data_dir).records(CUSTOMER)
+    """Every trusted reading of either sensor in the fused table's columns, before it has a partner to fill the rest."""
+    derived = DerivedZones(spark, data_dir)
+    steps = zones.steps_by_instant(derived.step_trainer_trusted)
+    motion = zones.motion_by_instant(derived.accelerometer_trusted)
+    return zones.fused_layout(motion.unionByName(steps, allowMissingColumns=True), steps, motion)

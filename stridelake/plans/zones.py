@@ -19,7 +19,8 @@ from stridelake.functions.text import normalised
 from stridelake.functions.times import exact_ms
 from stridelake.operators.columns import canonical_columns, prefix_columns, quoted
 from stridelake.operators.dedup import best_per_key, greatest, smallest
-from stridelake.operators.joins import drop_strangers, keep_matching, many_to_many_join
+from stridelake.operators.joins import drop_strangers, keys_and_sample, lookup_join, many_to_many_join, sample_of
+from stridelake.operators.sizes import fits_broadcast
 
 
 def with_normalised(rows: DataFrame, *keys: str) -> DataFrame:
@@ -60,9 +61,14 @@ def trust_customers(customers: DataFrame) -> DataFrame:
     return one_per_serial(canonical_columns(customers).where(consents()))
 
 
-def trust_accelerometer(readings: DataFrame, trusted: DataFrame) -> DataFrame:
+def _keep_known(readings: DataFrame, keys: DataFrame, key: str, sample: DataFrame | None) -> DataFrame:
+    sample = None if sample is None else with_normalised(sample, key)
+    return lookup_join(with_normalised(readings, key), keys, key, "left_semi", sample)
+
+
+def trust_accelerometer(readings: DataFrame, trusted: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """The readings of trusted customers, repeats included, with `user` normalised."""
-    return keep_matching(with_normalised(readings, "user"), users_of(trusted), "user")
+    return _keep_known(readings, users_of(trusted), "user", sample)
 
 
 def of_trusted_users(summaries: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -81,9 +87,9 @@ def curate_customers(trusted: DataFrame, readings: DataFrame) -> DataFrame:
     return people.join(active, "email", "left_semi").select([quoted(name) for name in people.columns])
 
 
-def trust_step_trainer(readings: DataFrame, curated: DataFrame) -> DataFrame:
+def trust_step_trainer(readings: DataFrame, curated: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """The readings of curated customers' devices, repeats included, with `serialnumber` normalised."""
-    return keep_matching(with_normalised(readings, "serialnumber"), devices_of(curated), "serialnumber")
+    return _keep_known(readings, devices_of(curated), "serialnumber", sample)
 
 
 def steps_by_instant(steps: DataFrame) -> DataFrame:
@@ -127,4 +133,11 @@ def fuse_readings(
     curated: DataFrame, steps: DataFrame, motion: DataFrame, samples: tuple[DataFrame, DataFrame] | None = None
 ) -> DataFrame:
     """The table for machine learning: curated customers' motion, paired with the trusted trainer readings."""
-    return pair_by_time(steps, drop_strangers(with_normalised(motion, "user"), users_of(curated), "user"), samples)
+    motion, users = with_normalised(motion, "user"), users_of(curated)
+    step_sample, motion_sample = samples or (sample_of(steps), sample_of(motion))
+    if fits_broadcast(users):
+        return pair_by_time(steps, drop_strangers(motion, users, "user"), (step_sample, motion_sample))
+    # Strangers now take a pass over the readings to find, and the same pass shows the crowded instants.
+    present, motion_sample = keys_and_sample(motion.select("user", "timestamp"), "user")
+    of_curated = drop_strangers(motion, users, "user", (present, motion_sample))
+    return pair_by_time(steps, of_curated, (step_sample, motion_sample))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import Protocol
 
@@ -10,13 +11,20 @@ from pyspark.sql import functions as F
 
 from stridelake.feeds import CUSTOMER, FEEDS, Feed
 from stridelake.operators.columns import canonical_columns, union_labelled
+from stridelake.operators.counts import Counts
+from stridelake.operators.joins import sample_of
+from stridelake.sources.files import Folder
+from stridelake.sources.scratch import scratch_path
 
 
 class Landing(Protocol):
     """Anything that the zone jobs can take their raw records from."""
 
-    def records(self, feed: Feed) -> DataFrame:
-        """All records of a feed, in its declared schema."""
+    def records(self, feed: Feed, counts: Counts | None = None) -> DataFrame:
+        """All records of a feed, in its declared schema. Lines that are skipped on the way go into `counts`."""
+
+    def sample(self, feed: Feed) -> DataFrame:
+        """The `sample_of` the records, drawn as cheaply as the storage allows."""
 
 
 class LandingTables:
@@ -53,9 +61,12 @@ class LandingTables:
         fields = [rows[feed.stored_as.get(f.name, f.name)].cast(f.dataType).alias(f.name) for f in feed.schema]
         return rows.select(*fields, *extra)
 
-    def records(self, feed: Feed) -> DataFrame:
+    def records(self, feed: Feed, counts: Counts | None = None) -> DataFrame:
         return self._declared(feed.landing_table, feed)
 
+    def sample(self, feed: Feed) -> DataFrame:
+        return sample_of(self.records(feed))
+
     def arrivals(self, feed: Feed) -> DataFrame:
         """The records together with `landed_at`."""
         return self._declared(feed.landing_table, feed, "landed_at")
@@ -82,3 +93,26 @@ def landed_between(arrivals: DataFrame, start: datetime | None, end: datetime |
     if end:
         arrivals = arrivals.where(F.col("landed_at") < F.lit(str(end)).cast("timestamp_ntz"))
     return arrivals
+
+
+class Deliveries:
+    """Arrivals divided, in one pass, into a scratch folder per delivery. `ends` are the times between deliveries."""
+
+    def __init__(self, arrivals: DataFrame, ends: Sequence[datetime]):
+        self._spark, self._schema, self._ends = arrivals.sparkSession, arrivals.schema, list(ends)
+        self._folder = Folder(self._spark, scratch_path(self._spark, "deliveries"))
+        times = F.array(*(F.lit(str(end)) for end in ends)).cast("array<timestamp_ntz>")
+        number = F.size(F.filter(times, lambda end: end <= F.col("landed_at")))
+        arrivals.withColumn("part", number).write.parquet(self._folder.path, partitionBy="part")
+
+    def between(self, start: datetime | None, end: datetime) -> DataFrame:
+        """`landed_between`, which opens only the deliveries of that time."""
+        first, last = sum(start >= time for time in self._ends if start), sum(end > time for time in self._ends)
+        names = [f"part={number}" for number in range(first, last + 1)]
+        paths = [f"{self._folder.path}/{name}" for name in names if self._folder.has(name)]
+        return landed_between(self._spark.read.schema(self._schema).parquet(*paths), start, end)
+
+    def hand_over(self, number: int, inbox: str) -> None:
+        """Let a delivery, numbered from 0, appear in a folder that a stream watches."""
+        if self._folder.has(f"part={number}"):
+            self._folder.move(f"part={number}", f"{inbox}/{number}")

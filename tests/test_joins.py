@@ -10,6 +10,7 @@ from stridelake.operators.dedup import best_per_key, greatest, smallest
 from stridelake.operators.sizes import fits_broadcast
 from stridelake.session import configured
 from stridelake.sources.scratch import materialise
+from tests.cluster import NO_BROADCASTS
 from tests.compare import assert_rows, physical_plan, rows_of
 from tests.tables import GREATEST, SMALLEST, frame
 
@@ -88,6 +89,21 @@ def test_the_pairs_of_a_crowded_key_are_spread(spark):
         assert busiest_share(joins.many_to_many_join(hot_third(spark), materialise(few, "few"), "key")) < 1 / 5
 
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["defaults", "no broadcasts"])
+def test_the_pairs_of_two_small_sides_are_spread_under_adaptive_execution(spark, settings):
+    left = materialise(spark.range(0, 4_000, numPartitions=1).selectExpr("0 AS key", "id"), "left")
+    right = materialise(left.withColumnRenamed("id", "other"), "right")
+    with configured(spark, settings):
+        pairs = joins.many_to_many_join(left, right, "key")
+        sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 16_000_000 and max(sizes) < 4_000_000
+
+
+def test_one_pass_gives_all_keys_and_a_sample_with_its_repeats(spark):
+    keys, sample = joins.keys_and_sample(spark.range(100_000).selectExpr("id % 7 AS key"), "key")
+    assert keys.distinct().count() == 7 and 800 < sample.count() < 1_200
+
+
 def test_only_what_is_small_enough_is_broadcast(spark):
     keys = materialise(spark.range(100_000).select(F.xxhash64("id").alias("key")), "keys")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):

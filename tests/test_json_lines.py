@@ -11,6 +11,7 @@ from stridelake.audits import json_feeds
 from stridelake.definitions import definition_sql
 from stridelake.feeds import ACCELEROMETER, FEEDS
 from stridelake.plans import ingest
+from stridelake.plans.publishing import raw_feed_tables
 from stridelake.plans.refresh import refresh_zones_from_json
 from stridelake.session import configured
 from stridelake.sources.json_lines import (
@@ -22,7 +23,9 @@ from stridelake.sources.json_lines import (
     records_among,
     typed_records,
 )
+from stridelake.sources.json_views import records_query
 from stridelake.sources.lake import Lake
+from stridelake.sources.landing import LandingTables
 from tests import plain_json
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.tables import frame, landed, write_tables
@@ -76,6 +79,30 @@ def test_very_long_lines(spark):
     check_against_python(spark, [f'{{"user":{long_text}}}', f'{{"user":{long_text[:-1]}', many_fields])
 
 
+OVERSIZE_FIELDS = {
+    "number": lambda: '"big":' + "1" * 100_001,
+    "string": lambda: f'"big":"{"a" * 21_000_000}"',
+    "name": lambda: f'"{"n" * 60_000}":1',
+    "escaped name": lambda: json.dumps('"😀' * 30_000) + " :1",
+    "nesting": lambda: '"deep":' + "[" * 1_000 + "]" * 1_000,
+}
+
+
+@pytest.mark.parametrize("kind", OVERSIZE_FIELDS)
+def test_an_oversize_field_costs_no_record_in_any_order(spark, tmp_path, kind):
+    field = OVERSIZE_FIELDS[kind]()
+    (tmp_path / "a.json").write_text(f'{{"x":1,{field}}}\n{{{field},"x":2}}\n{{{field},"x":3')
+    folder, schema = str(tmp_path), ACCELEROMETER.schema
+    for records in (records_among(read_lines(spark.read, folder), schema), spark.sql(records_query(folder, schema))):
+        assert_rows(records.select("x"), [(1.0,), (2.0,)])
+
+
+def test_a_value_nested_over_a_thousand_deep_is_malformed_in_any_order(spark):
+    field = '"deep":' + "[" * 1_001 + "]" * 1_001
+    lines = frame(spark, "raw_line string", [(f'{{"x":1,{field}}}',), (f'{{{field},"x":2}}',)])
+    assert_rows(parse_lines(lines, ACCELEROMETER.schema).select("reason"), [("malformed",)] * 2)
+
+
 @st.composite
 def damaged_objects(draw):
     names = st.sampled_from(["user", "USER", " x", "x", "y", "timeStamp", "é", ""])
@@ -112,7 +139,33 @@ def test_refresh_from_json_equals_a_refresh_from_its_records(spark, data_dir, tm
     fused = refresh_zones_from_json(spark, data_dir, str(tmp_path / "lake"))
     assert not fused.isEmpty()
     assert_matches_sql(fused, definition_sql("machine_learning_curated"), write_tables(tmp_path, **typed))
-    assert Lake(spark, str(tmp_path / "lake")).table("accelerometer_records").notes()["report"]["skipped"] > 0
+    assert Lake(spark, str(tmp_path / "lake")).zone("accelerometer_trusted").notes()["report"]["skipped_lines"] == (
+        len(plain_json.archived_lines(data_dir, ACCELEROMETER)) - len(typed[ACCELEROMETER.landing_table])
+    )
+
+
+def test_a_byte_order_mark_spoils_a_line_wherever_it_stands(spark, tmp_path):
+    lines = landed([("a", 1, '\ufeff{"x":1}'), ("a", 2, '{"x":2}')])
+    folder = ingest.unpack_archive(LandingTables(spark, write_tables(tmp_path, accelerometer_json=lines)))
+    assert_rows(ingest.JsonLanding(spark, folder).records(ACCELEROMETER).select("x"), [(2.0,)])
+    assert_rows(ingest.accelerometer_ingest(spark, str(tmp_path)).select("x"), [(2.0,)])
+
+
+def test_the_view_of_a_raw_feed_reads_the_chosen_lines_alike(spark, tmp_path):
+    lines = [line for line in LINES if "\n" not in line]
+    (tmp_path / "a.json").write_bytes("\n".join(lines).encode())
+    records = filter(None, (plain_json.record(line, ACCELEROMETER) for line in lines))
+    assert_rows(spark.sql(records_query(str(tmp_path), ACCELEROMETER.schema)), records)
+
+
+def test_tables_over_the_raw_feeds_hold_the_ingested_records(spark, data_dir):
+    expected = []
+    for feed in FEEDS:
+        records = plain_json.archived_records(data_dir, feed)
+        for ordinal, name in enumerate(feed.schema.names, start=1):
+            filled = [record[ordinal + 1] for record in records if record[ordinal + 1] is not None]
+            expected.append((feed.landing_table, name, ordinal, len(records), len(filled), len(set(filled))))
+    assert_rows(raw_feed_tables(spark, data_dir), expected)
 
 
 def test_files_are_read_from_subfolders_with_any_line_end(spark, tmp_path):

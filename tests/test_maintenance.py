@@ -2,20 +2,22 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from stridelake.analytics.fusion import fusion_by_owner
-from stridelake.audits.stored_zones import broken_rules
+from stridelake.audits.stored_zones import broken_rules, personal_data_inventory, zone_integrity
 from stridelake.definitions import definition_sql
 from stridelake.feeds import ACCELEROMETER, CUSTOMER
 from stridelake.plans import customer_updates, derived, incremental
+from stridelake.plans.publishing import scratch_database
 from stridelake.plans.refresh import ZONES, refresh
 from stridelake.sources.lake import Lake
-from stridelake.sources.landing import LandingTables
+from stridelake.sources.landing import Deliveries, LandingTables, landed_between
 from tests import small_study
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.tables import CUSTOMERS, DAY, LANDED, MIDNIGHT, MOTION, at, customer, frame, landed, write_tables
 
 
@@ -71,6 +73,37 @@ def test_a_purge_names_the_folders_of_earlier_runs(spark, landing, tmp_path, cap
         assert lake.zone(name).manifest()["format"] == "parquet"
 
 
+def test_folders_and_catalog_tables_show_the_current_rows_after_every_kind_of_run(spark, landing, empty_dir, tmp_path):
+    database = scratch_database(spark)
+    refresh(LandingTables(spark, empty_dir), Lake(spark, str(tmp_path)), database=database)
+    readings = landing.records(ACCELEROMETER)
+    runs = [
+        lambda lake: refresh(landing, lake),
+        lambda lake: customer_updates.upsert_customers(lake.zone(ZONES[0]), landing.customer_updates()),
+        lambda lake: customer_updates.backfill_readings(lake.zone(ZONES[1]), readings, lake.zone(ZONES[0]).read()),
+        lambda lake: lake.zone(ZONES[1]).compact(),
+        lambda lake: customer_updates.purge(lake, withdrawn(landing)),
+    ]
+    for run in runs:
+        run(lake := Lake(spark, str(tmp_path)))
+        for name in ZONES:
+            current = lake.zone(name).read()
+            plain = spark.read.json(lake.path(name), current.schema).select(current.columns)
+            assert_rows(plain.union(database.scan(name)), rows_of(current) * 2)
+    assert not any(b"hal@" in path.read_bytes() for name in ZONES for path in (tmp_path / name).rglob("*.json"))
+
+
+def test_audits_leave_a_lake_as_it_is_and_count_what_a_purge_deletes(spark, study_dir, landing, lake):
+    refresh(landing, lake)
+    held = personal_data_inventory(spark, study_dir, lake.root).where("email = 'hal@example.com'").first()
+    deleted = customer_updates.purge(lake, withdrawn(landing)).select("zone_name", "rows_deleted")
+    assert_rows(deleted, [(name, held[name]) for name in ZONES])
+    versions = [lake.zone(name).version() for name in ZONES]
+    assert personal_data_inventory(spark, study_dir, lake.root).where("email = 'hal@example.com'").isEmpty()
+    assert zone_integrity(spark, study_dir, lake.root).where("broken_rows > 0").isEmpty()
+    assert [lake.zone(name).version() for name in ZONES] == versions
+
+
 def test_every_rule_of_the_zones_notices_a_row_that_breaks_it(spark, landing, lake):
     refresh(landing, lake)
     stranger = customer("stranger", "x", 1)
@@ -125,7 +158,8 @@ def test_cleaning_quarantines_each_invalid_reading_with_its_first_fault(spark, t
 
 def test_late_rows_join_their_day_and_a_repeated_load_adds_nothing(spark, lake):
     prompt, late = ("U", MIDNIGHT, 1.0, 0.0, 0.0), ("u", MIDNIGHT + 1, 2.0, 0.0, 0.0)
-    arrivals = frame(spark, MOTION + LANDED, [(*prompt, at(MIDNIGHT)), (*late, at(MIDNIGHT + DAY))])
+    rows = frame(spark, MOTION + LANDED, [(*prompt, at(MIDNIGHT)), (*late, at(MIDNIGHT + DAY))])
+    arrivals = partial(landed_between, rows)
     trusted, table = frame(spark, CUSTOMERS, [customer("u", "s", 1)]), lake.table("t", "reading_date")
     incremental.load_accelerometer(table, arrivals, trusted, at(MIDNIGHT + DAY))
     files = set(table.read().inputFiles())
@@ -136,6 +170,32 @@ def test_late_rows_join_their_day_and_a_repeated_load_adds_nothing(spark, lake):
     assert files < set(table.read().inputFiles())
 
 
+def test_a_load_opens_only_its_own_delivery_and_writes_one_file_per_day(spark, lake):
+    rows = [("u", MIDNIGHT + n % 5 * DAY, float(n), 0.0, 0.0, at(MIDNIGHT + n % 3 * DAY)) for n in range(600)]
+    ends = [at(MIDNIGHT + DAY), at(MIDNIGHT + 2 * DAY)]
+    deliveries = Deliveries(frame(spark, MOTION + LANDED, rows).repartition(16), ends)
+    second, table = deliveries.between(*ends), lake.table("t", "reading_date")
+    assert spark.read.parquet(*second.inputFiles()).count() == second.count() == 200
+    incremental.load_accelerometer(table, deliveries.between, frame(spark, CUSTOMERS, [customer("u", "s", 1)]), ends[0])
+    assert (table.read().count(), len(table.read().inputFiles())) == (200, 5)
+
+
+@pytest.mark.parametrize("file_bytes", [2**26, 9_000])
+def test_compaction_changes_no_row_and_neither_it_nor_a_load_has_more_to_do(spark, sample_dir, lake, file_bytes):
+    report = incremental.zone_compaction(spark, sample_dir, lake.root, file_bytes)
+    _, loaded = run_sql(definition_sql("accelerometer_incremental_load"), sample_dir)
+    days = {day: sum(row[2] for row in loaded if row[0] == day) for day, *_ in loaded}
+    assert_rows(report.select("reading_date", "row_count"), days.items())
+    files = rows_of(report.select("files_before", "files_after", "byte_count"))
+    assert all(1 <= after <= min(before, 1 + size // file_bytes) for before, after, size in files)
+    assert any(after < before for before, after, _ in files)
+    table = lake.stored("accelerometer_by_day")
+    version, plain = table.version(), spark.read.parquet(table.path).select(ACCELEROMETER.schema.names)
+    assert_matches_sql(plain, definition_sql("accelerometer_trusted"), sample_dir)
+    incremental.zone_compaction(spark, sample_dir, lake.root, file_bytes)
+    assert table.version() == version
+
+
 def test_incremental_fusion_can_be_run_again(spark, study_dir, lake):
     expected = [(*row, 2) for row in small_study.ZONES["machine_learning_curated"]]
     for _ in range(2):

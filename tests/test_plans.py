@@ -1,6 +1,7 @@
 """The plans keep the shape that large data depends on."""
 
 import re
+from functools import partial
 
 import pytest
 
@@ -9,10 +10,14 @@ from stridelake.audits import json_feeds
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.plans import zones
 from stridelake.plans.derived import DerivedZones
+from stridelake.plans.ingest import JsonLanding, unpack_archive
+from stridelake.plans.refresh import ZONES, refresh
 from stridelake.session import configured, shuffle_sizing
+from stridelake.sources.files import Folder
 from stridelake.sources.json_lines import parse_lines, typed_records
 from stridelake.sources.landing import LandingTables, landed_between
 from stridelake.sources.scratch import materialise
+from tests.cluster import NO_BROADCASTS
 from tests.compare import assert_rows, physical_plan
 from tests.tables import DAY, LANDED, MIDNIGHT, STEPS, at, frame
 
@@ -27,11 +32,42 @@ def shuffle_keys(rows) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", keys)) for keys in exchanges]
 
 
-def test_consent_and_validity_filters_reach_the_scan(derived):
+def test_consent_and_validity_filters_reach_the_scans_of_reports(derived):
     assert "GreaterThan(sharewithresearchasofdate,0)" in physical_plan(derived.customer_trusted)
     assert "GreaterThanOrEqual(timestamp_ms,946684800000)" in physical_plan(derived.accelerometer_clean)
 
 
+def scans_during(spark, job) -> list[str]:
+    """The folder and pushed filters of every file scan in the plans that run during `job`."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = store.executionsList(max(store.executionsCount() - 20, 0), 20)
+        return {(run := latest.apply(n)).executionId(): run.physicalPlanDescription() for n in range(latest.size())}
+
+    before = executions()
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "1000"}):
+        job()
+    return re.findall("FileScan.*", "\n".join(plan for number, plan in executions().items() if number not in before))
+
+
+@pytest.mark.parametrize("source", ["tables", "json"])
+def test_with_many_customers_no_job_makes_more_than_one_pass_before_its_write(spark, sample_dir, lake, source):
+    landing = LandingTables(spark, sample_dir)
+    if source == "json":
+        landing = JsonLanding(spark, unpack_archive(landing))
+    motion, steps = "/accelerometer", "/step_trainer"
+    inputs = [["/customer"], [motion], [motion], [steps], [motion, steps]]
+    counts = []
+    with configured(spark, NO_BROADCASTS):
+        for name, folders in zip(ZONES, inputs):
+            scans = scans_during(spark, partial(refresh, landing, lake, only=[name]))
+            counts += [sum(folder in scan for scan in scans) for folder in folders]
+    assert counts == [1, 2, 1, 2, 2, 2]
+    assert set(Folder(spark, lake.root).names()) == {"_runs", *ZONES}
+
+
 def test_curation_reads_only_the_users_of_the_readings_and_shuffles_each_side_once(spark, derived):
     trusted = materialise(zones.trust_customers(derived.landing.records(CUSTOMER)), "trusted")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

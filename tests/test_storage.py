@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from stridelake.feeds import STEP_TRAINER
 from stridelake.operators import joins
-from stridelake.plans.publishing import define_landing_table
+from stridelake.plans.publishing import define_landing_table, define_raw_feed
+from stridelake.sources import tables
 from stridelake.sources.catalog import Database
 from stridelake.sources.files import Folder, Journal
 from stridelake.sources.lake import Lake
@@ -83,6 +84,18 @@ def test_compaction_keeps_rows_and_notes(spark, lake, partition_by):
     assert [Path(path).suffix for path in table.read().inputFiles()] == [".json"]
 
 
+def test_small_loads_are_merged_as_they_come_and_a_large_one_is_left_alone(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LOADS", 3)
+    table = lake.zone("t", partition_by="parity")
+    (large,) = table.append(numbers(spark, *range(0, 2_000, 2))).folders
+    for n in range(2_000, 2_016, 2):
+        table.append(numbers(spark, n, n + 1), step=n)
+        table.merge_small_loads()
+        assert len(table.manifest()["folders"]) <= 6
+    assert large in table.manifest()["folders"] and table.notes() == {"step": 2_014}
+    assert stored_numbers(table.read()) == [*range(0, 2_000, 2), *range(2_000, 2_016)]
+
+
 def test_rows_of_another_shape_are_not_appended(spark, lake):
     lake.table("t").append(numbers(spark, 1))
     with pytest.raises(ValueError, match="is stored as"):
@@ -107,6 +120,9 @@ def test_only_folders_of_the_same_run_are_ever_removed(spark, lake):
     later_run.discard_own_unused()
     assert later_run.unused_folders() == [left_by_first_run]
     assert not Folder(spark, lake.root).remove_own("t")
+    later_run.clear_out()
+    (set_aside,) = later_run.unused_folders()
+    assert [stored_numbers(spark.read.parquet(path)) for path in (set_aside, later_run.path)] == [[1], [3]]
 
 
 def test_a_journal_finds_its_latest_entry_and_never_replaces_one(spark, tmp_path):
@@ -159,12 +175,32 @@ def test_a_temporary_view_is_not_mistaken_for_a_table(spark, database, lake):
     spark.catalog.dropTempView("shadowed")
 
 
-def test_a_catalog_table_follows_its_zone(spark, database, lake):
-    zone, statement = lake.zone("t"), f'SELECT * FROM "spark_catalog"."{database.name}"."t";'
-    for write, value, expected in [(zone.replace, 1, [1]), (zone.replace, 2, [2]), (zone.append, 3, [2, 3])]:
+def test_a_catalog_table_follows_its_zone_whoever_changes_it(spark, database, lake):
+    lake.zone("t").replace(numbers(spark, 1))
+    database.point_at("t", lake.zone("t"))
+    zone, statement = Lake(spark, lake.root).zone("t"), f'SELECT * FROM "spark_catalog"."{database.name}"."t";'
+    assert stored_numbers(database.sql(statement)) == [1]
+    for write, value, expected in [(zone.replace, 2, [2]), (zone.append, 3, [2, 3])]:
         write(numbers(spark, value))
-        database.point_at("t", zone)
         assert stored_numbers(database.sql(statement)) == expected
+    database.drop("t")
+    zone.append(numbers(spark, 4))
+
+
+def test_a_raw_feed_is_a_lasting_table_that_shows_late_files(spark, database, tmp_path):
+    folder = tmp_path / "it's landed"
+    (folder / "late").mkdir(parents=True)
+    # The second line is cut off on purpose.
+    (folder / "a.json").write_text('{"serialNumber":"S"," SensorReadingTime":17}\n{"serialNumber":')
+    define_raw_feed(database, STEP_TRAINER, str(folder))
+    define_raw_feed(database, STEP_TRAINER, str(folder / "late"))
+    other_session, name = spark.newSession(), f"{database.name}.step_trainer_landing"
+    assert_rows(other_session.table(name), [("17", "S", None)])
+    (folder / "late" / "b.json").write_text('{"distanceFromObject":"2.5"}')
+    assert_rows(other_session.table(name), [("17", "S", None), (None, None, 2.5)])
+    assert ("has_encrypted_data", "false") in rows_of(spark.sql(f"SHOW TBLPROPERTIES {name}"))
+    database.drop("step_trainer_landing")
+    assert (folder / "a.json").exists() and not spark.catalog.tableExists(name)
 
 
 def test_a_lake_given_by_a_relative_path_can_be_registered(spark, database, tmp_path):
