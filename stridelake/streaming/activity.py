@@ -17,6 +17,7 @@ from stridelake.functions.times import MINUTE_MS, digits_ms, plausible_time, rou
 from stridelake.operators.runs import clear_of_midnight, merge_sessions, short_spans
 from stridelake.plans.cleaning import valid_motion
 from stridelake.plans.derived import DerivedZones
+from stridelake.plans.zones import of_trusted_users, with_normalised
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingTables
 from stridelake.sources.scratch import materialise
@@ -40,15 +41,18 @@ def track_minutes(runner: StreamRunner, motion: FeedStream, trusted: DataFrame)
             F.max("peak_magnitude").alias("peak_magnitude"),
         )
 
-    single_readings = valid_motion(motion.of_users(trusted)).select(
-        utc_day("timestamp").alias("day"),
-        "user",
-        round_down(F.col("timestamp"), MINUTE_MS).alias("minute_start_ms"),
-        F.lit(1).alias("readings"),
-        magnitude().alias("mean_magnitude"),
-        magnitude().alias("peak_magnitude"),
-    )
-    runner.for_each_batch(single_readings, name, lambda batch, n: merge_batch(table, combine(batch), combine, n))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        single_readings = valid_motion(with_normalised(batch, "user")).select(
+            utc_day("timestamp").alias("day"),
+            "user",
+            round_down(F.col("timestamp"), MINUTE_MS).alias("minute_start_ms"),
+            F.lit(1).alias("readings"),
+            magnitude().alias("mean_magnitude"),
+            magnitude().alias("peak_magnitude"),
+        )
+        merge_batch(table, of_trusted_users(combine(single_readings), trusted), combine, batch_id)
+
+    runner.for_each_batch(motion.rows, name, store)
     return lambda: table.read().drop("day")
 
 

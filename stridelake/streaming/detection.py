@@ -8,62 +8,69 @@ from pyspark.sql import functions as F
 from stridelake.analytics.fusion import fuse_by_owner
 from stridelake.feeds import ACCELEROMETER, STEP_TRAINER
 from stridelake.functions.sensors import AXES, FUSED_AXES
-from stridelake.functions.times import DAY_MS
+from stridelake.functions.times import utc_day
 from stridelake.models.steps import load_step_model, step_score, train_step_model
+from stridelake.operators.columns import union_labelled
 from stridelake.operators.dedup import best_per_key, greatest
+from stridelake.operators.joins import lookup_join
 from stridelake.plans.cleaning import valid_motion, valid_steps
 from stridelake.plans.derived import DerivedZones
-from stridelake.plans.zones import owners_of
+from stridelake.plans.zones import owners_of, trust_accelerometer, with_normalised
 from stridelake.sources.lake import Lake
+from stridelake.sources.scratch import materialise
 from stridelake.streaming.replay import replay
-from stridelake.streaming.runner import Output, StreamRunner, append_batch
+from stridelake.streaming.runner import Output, StreamRunner, append_batch, is_stored
 from stridelake.streaming.sources import FeedStream
-from stridelake.streaming.zones import landed_within
 
-# Readings land up to about eleven days late, and some clocks run hours ahead.
-PATIENCE_MS = 14 * DAY_MS
-CLOCK_LEAD_MS = DAY_MS
+_INSTANT = ["join_email", "reading_ms"]
 
 
-def _halves(steps: FeedStream, motion: FeedStream, curated: DataFrame) -> DataFrame:
-    """The valid readings of both sensors by person and time, each with either `trainer` or `phone` set."""
+def _halves(steps: DataFrame, motion: DataFrame, curated: DataFrame) -> DataFrame:
+    """The valid readings of both sensors by person, time and day, each with either `trainer` or `phone` set."""
     trainer = F.struct("serialnumber", "distancefromobject").alias("trainer")
-    phone = F.struct(*(F.col(axis).alias(name) for axis, name in zip(AXES, FUSED_AXES))).alias("phone")
-    of_trainers = valid_steps(steps.joined(owners_of(curated), "serialnumber"))
-    of_phones = valid_motion(motion.of_users(curated)).withColumnsRenamed(
-        {"user": "join_email", "timestamp": "reading_ms"}
-    )
-    shared = ("join_email", "reading_ms", "landed_at")
-    return of_trainers.select(*shared, trainer).unionByName(of_phones.select(*shared, phone), allowMissingColumns=True)
-
-
-def detect_steps(
-    runner: StreamRunner, steps: FeedStream, motion: FeedStream, curated: DataFrame, patience_ms: int = PATIENCE_MS
-) -> Output:
+    phone = F.struct(*(F.col(axis).alias(name) for axis, name in zip(AXES, FUSED_AXES)))
+    of_trainers = valid_steps(lookup_join(with_normalised(steps, "serialnumber"), owners_of(curated), "serialnumber"))
+    of_phones = valid_motion(trust_accelerometer(motion, curated)).select("user", "timestamp", phone)
+    both = of_trainers.select(*_INSTANT, trainer).unionByName(of_phones.toDF(*_INSTANT, "phone"), True)
+    return both.withColumn("day", utc_day("reading_ms"))
+
+
+def _best_halves(halves: DataFrame) -> DataFrame:
+    """Per person and instant, the reading of each sensor that batch cleaning would pick."""
+    best = halves.groupBy(*_INSTANT, "day").agg(F.min("trainer").alias("trainer"), F.min("phone").alias("phone"))
+    return best.select(halves.columns)
+
+
+def _latest(detections: DataFrame) -> DataFrame:
+    return best_per_key(detections, _INSTANT, [greatest("revision")])
+
+
+def detect_steps(runner: StreamRunner, steps: FeedStream, motion: FeedStream, curated: DataFrame) -> Output:
     """Score each person's instant with the lake's step model as soon as both of its readings are there.
 
-    The state keeps, per person and instant, the reading of each sensor that batch cleaning would pick.
-    Should a better one arrive, a new revision is appended, and the output shows the latest. An instant
-    is forgotten after `patience_ms`; readings that land later than that go to `live/unscored_readings`.
+    A reading waits for its partner without a time limit, in a table divided by day, of which a batch reads the days
+    that it touches. Should a better reading arrive, a new revision is appended, and the output shows the latest.
     """
     name = "live/step_detections"
-    table = runner.lake.table(name)
-    halves = _halves(steps, motion, curated)
-    in_time = landed_within(F.col("reading_ms"), -CLOCK_LEAD_MS, patience_ms)
-    runner.append(halves.where(~in_time), "live/unscored_readings")
-    fused = (
-        halves.where(in_time)
-        .withColumn("instant", F.timestamp_millis("reading_ms"))
-        .withWatermark("instant", f"{CLOCK_LEAD_MS + patience_ms + 1} milliseconds")
-        .groupBy("join_email", "instant")
-        .agg(F.min("trainer").alias("trainer"), F.min("phone").alias("phone"), F.count("*").alias("revision"))
-        .dropna(subset=["trainer", "phone"])
-        .select("join_email", F.unix_millis("instant").alias("reading_ms"), "trainer.*", "phone.*", "revision")
-    )
-    scored = fused.withColumn("score", step_score(load_step_model(runner.lake)))
-    detections = scored.withColumn("is_step", F.col("score") >= 0.5)
-    runner.for_each_batch(detections, name, lambda batch, n: append_batch(table, batch, n), mode="update")
-    return lambda: best_per_key(table.read(), ["join_email", "reading_ms"], [greatest("revision")]).drop("revision")
+    detections, waiting = runner.lake.table(name), runner.lake.table("live/sensor_readings", partition_by="day")
+    score = step_score(load_step_model(runner.lake))
+    streams = {STEP_TRAINER.name: steps.rows, ACCELEROMETER.name: motion.rows}
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if is_stored(detections, batch_id):
+            return
+        feeds = (batch.where(batch.feed == feed).select(rows.columns) for feed, rows in streams.items())
+        new = materialise(_best_halves(_halves(*feeds, curated)), "halves")
+        append_batch(waiting, new.hint("rebalance", "day"), batch_id, combine=_best_halves)
+        days = [day for (day,) in new.select("day").distinct().collect()]
+        known = waiting.read().where(F.col("day").isin(days)).join(new, _INSTANT, "left_semi")
+        fused = _best_halves(known).dropna(subset=["trainer", "phone"]).select(*_INSTANT, "trainer.*", "phone.*")
+        revision = F.lit(batch_id).cast("bigint")
+        revised = fused.withColumns({"score": score, "is_step": score >= 0.5, "revision": revision})
+        append_batch(detections, revised, batch_id, combine=_latest)
+
+    runner.for_each_batch(union_labelled("feed", streams), name, store)
+    return lambda: _latest(detections.read()).drop("revision")
 
 
 def stream_step_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,48 +2,58 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.joins import sample_of
+from stridelake.operators.sizes import estimated_bytes
+from stridelake.session import configured, shuffle_sizing
 from stridelake.sources.lake import Lake
-from stridelake.sources.landing import landed_between
+from stridelake.sources.landing import Deliveries
 from stridelake.sources.scratch import scratch_path, temporary_scratch
 from stridelake.streaming.runner import Output, StreamRunner
-from stridelake.streaming.sources import FeedStream
+from stridelake.streaming.sources import FeedStream, batch_bytes
 
 DELIVERIES = 3
 
 
-def _delivery_bounds(feeds: Sequence[DataFrame], deliveries: int) -> list[datetime | None]:
+def _delivery_ends(feeds: Sequence[DataFrame], deliveries: int) -> list[datetime]:
+    """Arrival times that divide the rows evenly. Rows that landed at the same time stay together."""
     arrivals = reduce(DataFrame.union, (rows.select("landed_at") for rows in feeds))
-    first, last = arrivals.agg(F.min("landed_at"), F.max("landed_at")).first()
-    inner = [first + (last - first) * part / deliveries for part in range(1, deliveries)] if first else []
-    return [None, *inner, None]
+    fractions = [part / deliveries for part in range(deliveries)]
+    starts = arrivals.agg(F.percentile_approx("landed_at", fractions, 100 * deliveries)).toArrow()[0][0].as_py()
+    return sorted(set(starts or []))[1:]
 
 
 @temporary_scratch()
 def replay(
     lake: Lake, job: Callable[..., Output], feeds: Sequence[DataFrame], *known, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Run `job(runner, *streams, *known)` over the feeds in order of `landed_at`, and return its output.
+    """Run `job(runner, *streams, *known)` over stored feeds in order of `landed_at`, and return its output.
 
-    The feeds' time span is cut into equal deliveries. After each, the streams start from their
-    checkpoints, take it as one micro-batch, and stop.
+    The feeds are cut into `deliveries`, or into as many more as keep each within the bytes of a live batch. After
+    each, the streams start from their checkpoints, take it as one micro-batch, and stop. Their state is divided
+    as `spark.sql.shuffle.partitions` says or, if that isn't set, in proportion to the feeds.
     """
-    spark = lake.spark
-    inboxes = [scratch_path(spark, "inbox") for _ in feeds]
-    runner, output = StreamRunner(lake, state_partitions=spark.sparkContext.defaultParallelism), None
-    for start, end in pairwise(_delivery_bounds(feeds, deliveries)):
-        for rows, inbox in zip(feeds, inboxes):
-            landed_between(rows, start, end).write.mode("append").parquet(inbox)
-        if output is None:
-            streams = [spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in zip(feeds, inboxes)]
-            output = job(runner, *map(FeedStream, streams, map(sample_of, feeds)), *known)
-        runner.run()
+    spark, size = lake.spark, sum(map(estimated_bytes, feeds))
+    ends = _delivery_ends(feeds, max(deliveries, math.ceil(size / batch_bytes(spark))))
+    inboxes, streams = {}, []
+    for rows in feeds:
+        inboxes[inbox := scratch_path(spark, "inbox")] = Deliveries(rows, ends)
+        # With an empty file to begin with, even a feed without rows makes a batch and thereby its tables.
+        rows.limit(0).write.parquet(inbox)
+        arriving = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox)
+        streams.append(FeedStream(arriving, sample_of(rows)))
+    with configured(spark, shuffle_sizing(spark, size)):
+        runner = StreamRunner(lake)
+        output = job(runner, *streams, *known)
+        for number in range(len(ends) + 1):
+            for inbox, divided in inboxes.items():
+                divided.hand_over(number, inbox)
+            runner.run()
     return output()

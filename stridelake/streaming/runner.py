@@ -11,6 +11,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from stridelake.session import configured
 from stridelake.sources.lake import Lake
+from stridelake.sources.scratch import temporary_scratch
 from stridelake.sources.tables import Table
 
 Output = Callable[[], DataFrame]
@@ -32,12 +33,16 @@ def is_stored(table: Table, batch_id: int) -> bool:
     return batch_id <= table.notes().get("batch", -1)
 
 
-def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
+def append_batch(
+    table: Table, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Append a batch, and keep the table's loads few. Their rows pass through `combine` when they are merged."""
     if is_stored(table, batch_id):
         # Stateful operators upstream only save a batch's state if its rows are computed.
         rows.write.format("noop").mode("append").save()
     else:
         table.append(rows, batch=batch_id)
+        table.merge_small_loads(combine)
 
 
 def merge_batch(
@@ -88,7 +93,7 @@ class StreamRunner:
         self, rows: DataFrame, name: str, store: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
         """Hand every micro-batch to `store`, which must tolerate getting the last one twice."""
-        self._add(rows.writeStream.outputMode(mode).foreachBatch(store), name)
+        self._add(rows.writeStream.outputMode(mode).foreachBatch(temporary_scratch()(store)), name)
 
     def run(self, every: str | None = None) -> dict[str, StreamingQueryProgress | None]:
         """Resume all streams from their checkpoints, and return the metrics of each one's last batch.

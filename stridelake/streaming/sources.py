@@ -18,7 +18,11 @@ BYTES_PER_CORE = 512 * 2**20
 
 @dataclass(frozen=True)
 class FeedStream:
-    """A feed's records with their `landed_at`: the stream `rows`, and a `sample` that shows its hot keys."""
+    """A feed's records with their `landed_at`: the stream `rows`, and a `sample` that shows its hot keys.
+
+    The sample is as old as the stream's last start. Only joins ahead of Spark's own state rely on it; the other
+    jobs join each batch on its own, and so notice a key as soon as it turns hot.
+    """
 
     rows: DataFrame
     sample: DataFrame
@@ -37,8 +41,12 @@ class FeedStream:
         return self.joined(devices_of(customers), "serialnumber", "left_semi")
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    return BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def paced_reader(spark: SparkSession) -> DataStreamReader:
-    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
 
 
 def watch_json(spark: SparkSession, folder: str, feed: Feed) -> FeedStream:

@@ -20,30 +20,29 @@ from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingTables
 from stridelake.sources.scratch import materialise
 from stridelake.streaming.replay import replay
-from stridelake.streaming.runner import Output, StreamRunner, append_batch, merge_batch
+from stridelake.streaming.runner import Output, StreamRunner, append_batch
 from stridelake.streaming.sources import FeedStream
 
-# Customer tables are divided by a hash of their key, and a batch rewrites the buckets that it touches.
-# A batch with many customers touches all, so these streams are best run at long intervals.
-# The number is part of a table's layout and must stay the same for as long as the table lives.
-CUSTOMER_BUCKETS = 16
 
+def live_trusted_customers(lake: Lake) -> DataFrame:
+    """The current rows of what `keep_customers_trusted` stores."""
+    return zones.one_per_serial(lake.stored("live/customer_trusted").read())
 
-def _bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
 
+def keep_customers_trusted(runner: StreamRunner, customers: FeedStream) -> Output:
+    """Upsert consenting records by serial number. One that arrives later but ranks lower replaces nothing.
 
-def keep_customers_trusted(runner: StreamRunner, customers: FeedStream, buckets: int = CUSTOMER_BUCKETS) -> Output:
-    """Upsert consenting records by serial number. One that arrives later but ranks lower replaces nothing."""
+    A batch appends its best record of each serial number and rewrites nothing. Outranked records are left out when
+    the zone is read, and go for good when its loads are merged.
+    """
     name = "live/customer_trusted"
-    zone = runner.lake.zone(name, partition_by="bucket")
+    zone = runner.lake.zone(name)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        best = _bucketed(zones.trust_customers(batch), "serialnumber", buckets)
-        merge_batch(zone, best, zones.one_per_serial, batch_id)
+        append_batch(zone, zones.trust_customers(batch), batch_id, combine=zones.one_per_serial)
 
     runner.for_each_batch(customers.rows.drop("landed_at"), name, store)
-    return lambda: zone.read().drop("bucket")
+    return partial(live_trusted_customers, runner.lake)
 
 
 def stream_customer_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +53,14 @@ def stream_customer_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pass_trusted_motion(runner: StreamRunner, motion: FeedStream, trusted: DataFrame) -> Output:
     """Append the readings of trusted customers as they arrive, however late."""
-    kept = motion.of_users(trusted).drop("landed_at")
-    return runner.append(kept, "live/accelerometer_trusted", runner.lake.zone_format)
+    name = "live/accelerometer_trusted"
+    zone = runner.lake.zone(name)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        append_batch(zone, zones.trust_accelerometer(batch, trusted), batch_id)
+
+    runner.for_each_batch(motion.rows.drop("landed_at"), name, store)
+    return zone.read
 
 
 def stream_accelerometer_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,22 +70,30 @@ def stream_accelerometer_trusted(spark: SparkSession, data_dir: str) -> DataFram
     return replay(Lake.at(spark, None), pass_trusted_motion, [derived.landing.arrivals(ACCELEROMETER)], trusted)
 
 
-def admit_curated_customers(
-    runner: StreamRunner, motion: FeedStream, trusted: DataFrame, buckets: int = CUSTOMER_BUCKETS
-) -> Output:
-    """Admit each trusted customer with their first reading, and keep count of their readings and arrivals."""
+def _activity(rows: DataFrame) -> DataFrame:
+    """The counts and arrival times of the rows, combined by all other columns."""
+    combiners = {"readings": F.sum, "first_landed_at": F.min, "last_landed_at": F.max}
+    return rows.groupBy(rows.drop(*combiners).columns).agg(*(how(name).alias(name) for name, how in combiners.items()))
+
+
+def live_curated_customers(lake: Lake) -> DataFrame:
+    """The current rows of what `admit_curated_customers` stores."""
+    return _activity(lake.table("live/customer_curated").read())
+
+
+def admit_curated_customers(runner: StreamRunner, motion: FeedStream, trusted: DataFrame) -> Output:
+    """Admit each trusted customer with their first reading, and keep count of their readings and arrivals.
+
+    A batch appends its own counts, which are added up when the table is read and when its loads are merged.
+    """
     name = "live/customer_curated"
-    table = runner.lake.table(name, partition_by="bucket")
+    table = runner.lake.table(name)
     candidates = zones.one_per_email(zones.with_normalised(trusted, "email").where(consents()))
     people = materialise(candidates.select("email", "serialnumber", RESEARCH), "people")
 
-    def activity(rows: DataFrame, *keys: str) -> DataFrame:
-        combiners = {"readings": F.sum, "first_landed_at": F.min, "last_landed_at": F.max}
-        return rows.groupBy(*keys).agg(*(how(column).alias(column) for column, how in combiners.items()))
-
     def store(batch: DataFrame, batch_id: int) -> None:
-        admitted = _bucketed(activity(batch, "email").join(people, "email"), "email", buckets)
-        merge_batch(table, admitted, lambda rows: activity(rows, *people.columns, "bucket"), batch_id)
+        admitted = _activity(batch).join(people, "email").select(*people.columns, *batch.drop("email").columns)
+        append_batch(table, admitted, batch_id, combine=_activity)
 
     arrivals = motion.rows.select(
         normalised("user").alias("email"),
@@ -89,7 +102,7 @@ def admit_curated_customers(
         F.col("landed_at").alias("last_landed_at"),
     )
     runner.for_each_batch(arrivals, name, store)
-    return lambda: table.read().drop("bucket")
+    return partial(live_curated_customers, runner.lake)
 
 
 def stream_customer_curated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ def test_updates_leave_the_zones_consistent_once_all_are_applied(spark, study_di
     with pytest.raises(SystemExit, match="accelerometer_trusted: 1 rows break person_is_trusted"):
         main(["check", "--lake", lake.root])
     main(["update", "backfill", *places])
-    main(["update", "purge", *places])
+    with pytest.raises(SystemExit, match="(?s)erasure is incomplete.*_replaced/accelerometer_trusted"):
+        main(["update", "purge", *places])
     main(["check", "--lake", lake.root])
     users = lake.zone("accelerometer_trusted").read().select("user").distinct()
     assert_rows(users, [("ann@example.com",), ("bob@example.com",), ("fay@example.com",)])
@@ -55,11 +56,12 @@ def test_streams_pick_up_new_files_also_after_a_compaction(spark, json_dir, lake
     places, records = ["--json", json_dir, "--lake", lake.root], "live/accelerometer_records"
     main(["refresh", *places, "--only", "customer_trusted"])
     main(["stream", "records", "accelerometer_trusted", *places])
-    main(["compact", records, "--lake", lake.root])
-    (tmp_path / "landing" / "accelerometer" / "second.json").write_text('{"user":"DAN@example.com","timestamp":1}')
-    main(["stream", "records", "accelerometer_trusted", *places])
-    assert lake.table(records).read().count() == 11
-    assert spark.read.json(lake.path("live/accelerometer_trusted")).count() == 7
+    for name in ("second.json", "third.json"):
+        main(["compact", records, "--lake", lake.root])
+        (tmp_path / "landing" / "accelerometer" / name).write_text('{"user":"DAN@example.com","timestamp":1}')
+        main(["stream", "records", "accelerometer_trusted", *places])
+    assert lake.table(records).read().count() == 12
+    assert spark.read.json(lake.path("live/accelerometer_trusted")).count() == 8
     main(["unused", records, "--lake", lake.root])
     assert capsys.readouterr().out.split() == lake.table(records).unused_folders() != []
 

@@ -6,10 +6,13 @@ from stridelake.definitions import definition_sql
 from stridelake.feeds import ACCELEROMETER, FEEDS, STEP_TRAINER
 from stridelake.models import steps as step_model
 from stridelake.models.storage import store_model
+from stridelake.operators.sizes import estimated_bytes, shuffle_partitions
 from stridelake.plans.derived import DerivedZones
+from stridelake.session import configured
+from stridelake.sources import tables
 from stridelake.sources.files import Journal
 from stridelake.sources.lake import Lake
-from stridelake.streaming import activity, detection, ingest, zones
+from stridelake.streaming import activity, detection, ingest, sources, zones
 from stridelake.streaming.replay import replay
 from stridelake.streaming.runner import StreamRunner
 from stridelake.streaming.sources import FeedStream
@@ -96,6 +99,39 @@ def test_a_customer_record_that_ranks_lower_replaces_nothing(lake):
     assert_rows(job.deliver_with_a_crash(MIDNIGHT + DAY, later), [customer("a", "s", 5), customer("d", None, 6)])
 
 
+def test_a_changed_customer_rewrites_nothing_and_loads_stay_few(lake, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LOADS", 2)
+    job, zone = LiveJob(lake, zones.keep_customers_trusted, [CUSTOMERS]), lake.zone("live/customer_trusted")
+    everybody = [customer(f"e{n}", f"s{n}", 1) for n in range(100)]
+    job.deliver(MIDNIGHT, everybody)
+    files = set(zone.read().inputFiles())
+    for consent in (2, 4, 3):
+        current = job.deliver(MIDNIGHT, [customer("e0", "s0", consent)])
+    assert_rows(current, [customer("e0", "s0", 4), *everybody[1:]])
+    assert files < set(zone.read().inputFiles())
+    assert (len(zone.manifest()["folders"]), zone.read().count()) == (2, 101)
+
+
+def test_a_replay_keeps_batches_small_and_in_order_and_respects_the_partitions(spark, sample_dir, lake, monkeypatch):
+    readings, batches = DerivedZones(spark, sample_dir).landing.arrivals(STEP_TRAINER), []
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sources, "BYTES_PER_CORE", estimated_bytes(readings) // (6 * cores))
+
+    def record(batch, batch_id):
+        span = batch.selectExpr("count(*)", "min(landed_at)", "max(landed_at)").first()
+        batches.append((*span, shuffle_partitions(batch)))
+
+    def job(runner, steps):
+        runner.for_each_batch(steps.rows, "probe", record)
+        return lambda: readings
+
+    with configured(spark, {"spark.sql.shuffle.partitions": "12"}):
+        replay(lake, job, [readings])
+    sizes, firsts, lasts, partitions = zip(*batches)
+    assert sum(sizes) == readings.count() and max(sizes) < sum(sizes) / 5 and set(partitions) == {12}
+    assert all(last < first for last, first in zip(lasts, firsts[1:]))
+
+
 def test_paired_streams_wait_for_partners_set_late_rows_aside_and_forget(spark, lake, owner):
     job = LiveJob(lake, zones.pair_streams, [STEPS, MOTION], owner)
     job.deliver(MIDNIGHT + 5, [trainer(0), trainer(1)], [phone(2)])
@@ -153,11 +189,11 @@ def test_live_scores_equal_those_of_the_batch_classifier(spark, sample_dir):
     assert [row[2] for row in live] == pytest.approx([row[2] for row in batch])
 
 
-def test_a_detection_is_revised_when_a_better_reading_lands(spark, lake, owner):
+def test_detections_are_revised_and_wait_for_any_delay_or_clock(spark, lake, owner):
     weights = [("intercept", -1.0), ("lift", 0.0), ("closeness", 4.0), ("lift_by_closeness", 0.0)]
     store_model(lake, "step_classifier", weights, "term string, weight double")
     job, shown = LiveJob(lake, detection.detect_steps, [STEPS, MOTION], owner), ("distancefromobject", "is_step")
     assert_rows(job.deliver(MIDNIGHT, [trainer(0), trainer(1)], [phone(0)]).select(*shown), [(250.0, False)])
     job.deliver_with_a_crash(MIDNIGHT + DAY, [trainer(0, 150.0)], [])
-    assert_rows(job.deliver(MIDNIGHT + 20 * DAY, [], [phone(1)]).select(*shown), [(150.0, True)])
-    assert spark.read.parquet(lake.path("live/unscored_readings")).count() == 1
+    late = job.deliver(MIDNIGHT + 400 * DAY, [trainer(402 * DAY, 100.0)], [phone(1), phone(402 * DAY)])
+    assert_rows(late.select(*shown), [(150.0, True), (250.0, False), (100.0, True)])
