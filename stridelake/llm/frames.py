@@ -15,10 +15,6 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         return materialise(rows, purpose)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """At most `limit` rows with the largest `n`. Rows that tie are taken or left together.
 

@@ -16,7 +16,7 @@ class HiddenMarkovModel:
     transitions: np.ndarray
     emissions: np.ndarray
 
-    def _forward(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _forward(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         """Per step, for the sequences that still run: symbols, emissions, scaled forward variables and scales.
 
         The sequences must come longest first, so that those still running are always the first ones.

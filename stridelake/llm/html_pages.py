@@ -82,7 +82,8 @@ def _describe(attributes: str) -> tuple[str, bool]:
     values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     words = [re.findall("[a-z]+", name) for name in names]
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
+    style = values.get("style", "")
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(style)
     is_marked = any(_FURNITURE_WORDS.intersection(name) and _QUALIFIERS.isdisjoint(name) for name in words)
     return "-".join(words[0]) if words else "", bool(is_hidden or is_marked)
 

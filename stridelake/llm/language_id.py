@@ -81,8 +81,8 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     for chunk in chunks(batches):
         words = Words.of_letters(decoded(chunk["text"]))
         every = np.arange(len(chunk))
-        by_length = {0: (words.hashes, np.ones_like(every))} | {n: words.character_grams(every, n) for n in GRAM_LENGTHS}
-        for length, (features, sizes) in by_length.items():
+        for length in (0, *GRAM_LENGTHS):
+            features, sizes = words.character_grams(every, length) if length else (words.hashes, np.ones_like(every))
             word = owners_of(sizes)
             yield pa.table(
                 {

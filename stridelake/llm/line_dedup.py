@@ -69,7 +69,8 @@ def _parsed_lines(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
 
 def _generalised(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The `template` of each `variant` that has enough fields in common with others of its leaf."""
-    n_constants = F.greatest(F.ceil((F.size("fields") + settings.depth) * settings.similarity), F.lit(settings.min_constants))
+    by_share = F.ceil((F.size("fields") + settings.depth) * settings.similarity)
+    n_constants = F.greatest(by_share, F.lit(settings.min_constants))
     needed = F.greatest(n_constants - settings.depth, F.lit(1)).cast("int")
     variants = lines.where(F.size("fields") > needed).select("leaf", "variant", "fields").distinct()
     fields = variants.select("leaf", "variant", needed.alias("needed"), F.posexplode("fields").alias("place", "value"))
@@ -80,7 +81,7 @@ def _generalised(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
     # Constants are the needed fields and all with a similar support; a value that is merely popular has far less.
     bar = F.try_element_at("ranked", "needed")["support"] / 2
     constants = F.sort_array(F.filter("ranked", lambda field: field["support"] > bar)["value"])
-    return supported.where(F.size("ranked") >= F.col("needed")).select("variant", F.xxhash64(constants).alias("template"))
+    return supported.where("size(ranked) >= needed").select("variant", F.xxhash64(constants).alias("template"))
 
 
 def _lines_to_drop(docs: DataFrame, settings: TemplateSettings) -> DataFrame:

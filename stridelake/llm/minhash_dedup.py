@@ -113,7 +113,8 @@ def _circles(nodes: DataFrame) -> DataFrame:
 
 def _spanning_links(block: pa.Table, threshold: float) -> pa.Table:
     """Links between the components of similar nodes: just enough to connect all that are connected."""
-    (keys, bounds), (weights, _) = from_blobs(block["shingles"], SHINGLE_TYPE), from_blobs(block["weights"], WEIGHT_TYPE)
+    keys, bounds = from_blobs(block["shingles"], SHINGLE_TYPE)
+    weights, _ = from_blobs(block["weights"], WEIGHT_TYPE)
     total, shared, labels = (block[name].to_numpy().copy() for name in ("weight", "shared_weight", "component"))
     places, different = pd.factorize(keys)
     sizes, own_weights, links = np.diff(bounds), np.zeros(len(different), WEIGHT_TYPE), []

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.llm.arrays import bounds_of, owners_of, ranges, to_blobs
-from stridelake.llm.frames import shuffle_partitions, store
+from stridelake.llm.frames import store
 from stridelake.llm.packing_plan import Pattern, plan_packing
 from stridelake.llm.tasks import batch_function, chunks, decoded, map_batches
 from stridelake.llm.tokenizing import ENCODING_CHUNK_BYTES, broadcast_encoder
+from stridelake.operators.sizes import shuffle_partitions
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:

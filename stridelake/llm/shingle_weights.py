@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.arrays import bounds_of, from_blobs, owners_of, part_sums, ranges, run_bounds, scrambled, to_blobs
-from stridelake.llm.frames import identity_columns, shuffle_partitions
+from stridelake.llm.frames import identity_columns
 from stridelake.llm.tasks import ROW_BYTES, chunks, decoded, map_batches, map_groups
 from stridelake.llm.words import Words
+from stridelake.operators.sizes import shuffle_partitions
 
 SHINGLE_TYPE, WEIGHT_TYPE = np.dtype("<u8"), np.dtype("<f4")
 # Small enough for 16 bits to number the documents of a block.

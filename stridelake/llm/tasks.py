@@ -75,7 +75,9 @@ def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> I
             yield batch[part]
 
 
-def from_text(docs: DataFrame, function: Callable[[list[str]], pa.Array], result_type: str, text: str = "text") -> Column:
+def from_text(
+    docs: DataFrame, function: Callable[[list[str]], pa.Array], result_type: str, text: str = "text"
+) -> Column:
     """A column computed from `text` by a function that maps a list of texts to an array with a value for each."""
 
     def apply(texts):

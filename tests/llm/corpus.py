@@ -52,8 +52,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def odd_rows(first_id: int) -> list[tuple]:
     """The odd texts, a repeated row, one id with two texts, and null ids."""
-    shared = [(first_id, "said twice"), (first_id, "said twice"), (first_id, "other words"), (None, "no id"), (None, None)]
-    return [*shared, *enumerate(ODD_TEXTS, start=first_id + 1)]
+    shared = [(first_id, "said twice"), (first_id, "said twice"), (first_id, "other words")]
+    return [*shared, (None, "no id"), (None, None), *enumerate(ODD_TEXTS, start=first_id + 1)]
 
 
 def tokenizer_file(name: str) -> str:

@@ -39,7 +39,8 @@ def test_the_bit_parallel_distance_equals_the_plain_one(item, words):
 def test_the_search_reaches_its_recall_and_reports_only_exact_distances():
     prose = Prose()
     items = [prose.text(length) for length in (8, 10, 13, 15, 19, 24, 30, 41, 55, 70, 150)]
-    edited = [prose.edited(item, round(rate * len(item.split()))) for item in items for rate in (0, 0.1, 0.2, 0.2, 0.3) * 6]
+    rates = (0, 0.1, 0.2, 0.2, 0.3) * 6
+    edited = [prose.edited(item, round(rate * len(item.split()))) for item in items for rate in rates]
     texts = [f"{prose.text(n % 30)} {passage} {prose.text(n % 7)}" for n, passage in enumerate(edited)]
     expected = {}
     for text_no, text in enumerate(texts):

@@ -4,7 +4,7 @@ import pytest
 
 from stridelake.llm.html_extraction import deduce_templates, extract_main_text
 from stridelake.llm.html_pages import Page
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows
 from tests.llm.corpus import Prose, with_clashing_columns
 from tests.tables import frame
 
@@ -53,7 +53,8 @@ def table_site(prose, n):
 def copied_site(prose, n):
     """A third of the pages carry one article."""
     article = [prose.text(20), prose.text(20)] if n % 3 else ["The same story", "told again"]
-    return f"https://copies.example.org/{n}", f"<!-- {n} --><div>Masthead</div><div>{paragraphs(article)}</div>", article
+    html = f"<!-- {n} --><div>Masthead</div><div>{paragraphs(article)}</div>"
+    return f"https://copies.example.org/{n}", html, article
 
 
 @pytest.mark.parametrize("cluster", [False, True])
@@ -61,7 +62,8 @@ def test_templates_reveal_articles_that_no_markup_points_to(spark, request, clus
     if cluster:
         request.getfixturevalue("as_on_a_cluster")
     prose = Prose()
-    assert_articles(spark, [site(prose, n) for site in (unmarked_site, commented_site, table_site, copied_site) for n in range(24)])
+    sites = unmarked_site, commented_site, table_site, copied_site
+    assert_articles(spark, [site(prose, n) for site in sites for n in range(24)])
 
 
 def test_a_stored_template_serves_a_page_that_would_mislead_alone(spark):
@@ -73,7 +75,7 @@ def test_a_stored_template_serves_a_page_that_would_mislead_alone(spark):
 
 def test_odd_pages(spark):
     furniture = (
-        "<title>T</title><header>Site</header><nav>Menu</nav><div class='cookie-notice'>Cookies</div><aside>More</aside>"
+        "<title>T</title><header>Site</header><nav>Menu</nav><div class=cookie-notice>Cookies</div><aside>More</aside>"
         "<script>var t = '</p>';</script><style>p {}</style><!-- <p>old</p> --><form>Name <input></form>"
     )
     marked = (
@@ -84,7 +86,7 @@ def test_odd_pages(spark):
     rows = [
         ("a.example.org", marked, ["A & B", "onetwo three four", "<p> é", "a", "b"]),
         ("b.example.org", furniture, []),
-        *[("c.example.org", "<p>Every page of this host</p><p>is the same.</p>", ["Every page of this host", "is the same."])] * 4,
+        *[("c.example.org", "<p>Every page here</p><p>is the same.</p>", ["Every page here", "is the same."])] * 4,
         ("d.example.org", paragraphs(long_article), long_article),
         ("e.example.org", "<div>" * 20_000 + "deep", ["deep"]),
         ("f.example.org", "<div class=x><p>first</p></div><div class=y><p>other</p></div>", ["first"]),

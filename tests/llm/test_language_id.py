@@ -90,5 +90,6 @@ def test_a_tie_goes_to_the_first_language_and_small_profiles_keep_a_rare_languag
 
 
 def test_empty_tables(spark, profiles):
-    assert_rows(identify_languages(documents(spark, ["a"]), train(spark, [])).select("lang_pred", "score"), [("und", 0.0)])
+    untaught = identify_languages(documents(spark, ["a"]), train(spark, []))
+    assert_rows(untaught.select("lang_pred", "score"), [("und", 0.0)])
     assert identify_languages(documents(spark, []), profiles).isEmpty()

@@ -43,5 +43,6 @@ def test_odd_rows_and_a_hot_line_without_broadcasts(spark, as_on_a_cluster):
 
 
 def test_the_first_document_can_lose_its_lines_too(spark):
-    cleaned = drop_recurring_lines(documents(spark, ["a\nMenu", "Menu"]), TemplateSettings(min_docs=2, keep_first=False))
+    settings = TemplateSettings(min_docs=2, keep_first=False)
+    cleaned = drop_recurring_lines(documents(spark, ["a\nMenu", "Menu"]), settings)
     assert_rows(cleaned.select("text", "n_lines_dropped"), [("a", 1), ("", 1)])

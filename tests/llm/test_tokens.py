@@ -96,7 +96,8 @@ def test_no_documents_give_empty_token_files_and_no_pieces(spark, tmp_path):
 def test_digests_of_the_sample_documents(spark, sample_dir):
     table, encode = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id"), plain_encoder(WORDS, 1)
     ids = [np.array(encode(text), "<u4") for text in table["text"].to_pylist()]
-    expected = zip(table["doc_id"].to_pylist(), accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
+    starts = accumulate(map(len, ids), initial=0)
+    expected = zip(table["doc_id"].to_pylist(), starts, map(len, ids), map(zlib.crc32, ids))
     assert_rows(queries.token_file_digests(spark, sample_dir), expected)
 
 

@@ -45,7 +45,8 @@ def test_gradients_equal_finite_differences():
 
     loss(trace := gru.Trace())
     gradients, d_vectors = gru.backward(weights, vectors[inputs], trace, d_logits)
-    for values, gradient in [*((weights[name], gradients[name]) for name in weights), (vectors, d_vectors.reshape(8, 3))]:
+    of_weights = [(weights[name], gradients[name]) for name in weights]
+    for values, gradient in [*of_weights, (vectors, d_vectors.reshape(8, 3))]:
         for place in np.ndindex(values.shape):
             before = loss()
             values[place] += 1e-6

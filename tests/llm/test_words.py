@@ -62,7 +62,7 @@ def test_an_item_over_the_budget_gets_its_own_slice():
 
 def test_a_tally_that_is_flushed_early_keeps_its_total():
     batches = list(tally([pa.table({"key": ["a", "b", "a"], "n": [1, 2, 3]})] * 3, max_rows=5))
-    assert [sorted(zip(*batch.to_pydict().values())) for batch in batches] == [[("a", 8), ("b", 4)], [("a", 4), ("b", 2)]]
+    assert [dict(zip(*batch.to_pydict().values())) for batch in batches] == [{"a": 8, "b": 4}, {"a": 4, "b": 2}]
 
 
 def test_the_most_frequent_rows_never_exceed_the_limit(spark):
