@@ -3,12 +3,18 @@
 A word enters the network as its own vector beside the pooled vectors of its character n-grams, so that an
 unseen inflection resembles the known word. A text is as toxic as its worst window. Labels belong to whole
 texts, so training corrects the window that currently scores highest in each (multiple-instance learning).
+
+With few labels, a network whose vectors start from noise learns its toxic examples by heart, through whatever rare
+words they happen to hold. So a vector is counted evidence plus a learned part, and in training a text is given only
+the evidence of other texts. The network thereby learns how far evidence can be trusted on a text it has never seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import cycle
 
 import numpy as np
 
@@ -18,8 +24,13 @@ from stridelake.llm.tasks import CHUNK_BYTES
 from stridelake.llm.words import Words
 
 _WINDOWS_AT_ONCE = 384
-_TEXTS_PER_CLASS_AND_STEP = 12
-_LEARNING_RATE, _VECTOR_LEARNING_RATE = 0.02, 0.3
+_CLEAN_PER_STEP, _TOXIC_PER_STEP = 20, 6
+_LEARNING_RATE, _VECTOR_LEARNING_RATE = 0.02, 0.05
+_FOLDS = 6
+# The share of texts that may be labelled toxic although no window shows why. Those must not teach the network.
+_UNEXPLAINED_LABELS = 0.03
+# A vector has one component for each of these confidences, in standard deviations.
+_CONFIDENCES = np.array([2, 3, 4, 6], np.float32)
 
 
 @dataclass(frozen=True)
@@ -29,8 +40,7 @@ class NetworkSettings:
     window: int = 48
     stride: int = 36
     units: int = 12
-    vector_size: int = 4
-    gram_length: int = 5
+    gram_lengths: tuple[int, ...] = (4, 5, 6)
     slots: int = 2**20
     steps: int = 240
     seed: int = 0
@@ -45,20 +55,24 @@ class _Inputs:
 
     def __init__(self, texts: Sequence[str], settings: NetworkSettings):
         words = Words.of_letters_and_digits(texts)
-        examples, self.places = words.distinct()
-        grams, self.n_grams = words.character_grams(examples, settings.gram_length)
-        self.word_slots = (words.hashes[examples] % np.uint64(settings.slots)).view(np.int64)
-        self.gram_slots = (grams % np.uint64(settings.slots)).view(np.int64)
-        self.gram_bounds = bounds_of(self.n_grams)
-        self.n_words = np.diff(words.bounds)
+        examples, places = words.distinct()
+        # A word that only repeats the one before it is read once, or a stutter would add up to evidence.
+        is_read = np.append(np.diff(places, prepend=-1) != 0, True)
+        is_read[words.bounds] = True
+        self.places, bounds = places[is_read[:-1]], np.cumsum(is_read)[words.bounds] - 1
+        whole = words.hashes[examples], np.ones_like(examples)
+        features = [whole, *(words.character_grams(examples, n) for n in settings.gram_lengths)]
+        # For the words themselves and for each length of n-gram: the slots, and how many of them each word has.
+        self.features = [((hashes % np.uint64(settings.slots)).view(np.int64), sizes) for hashes, sizes in features]
+        self.n_words = np.diff(bounds)
 
         # The last window ends with the text. A text shorter than a window, even an empty one, gets one with padding.
         last_start = np.maximum(self.n_words - settings.window, 0)
         n_windows = -(-last_start // settings.stride) + 1
         text = owners_of(n_windows)
         self.window_bounds = bounds_of(n_windows)
-        self._starts = words.bounds[text] + np.minimum(ranges(0, n_windows) * settings.stride, last_start[text])
-        self._text_ends = words.bounds[text + 1]
+        self._starts = bounds[text] + np.minimum(ranges(0, n_windows) * settings.stride, last_start[text])
+        self._text_ends = bounds[text + 1]
         self._steps = np.arange(settings.window)[:, None]
         self._padded_places = np.append(self.places, len(examples))
 
@@ -68,107 +82,108 @@ class _Inputs:
         present = positions < self._text_ends[chosen]
         return self._padded_places[np.where(present, positions, -1)], present
 
-    def grams_of(self, places: np.ndarray) -> np.ndarray:
-        return self.gram_slots[ranges(self.gram_bounds[places], self.n_grams[places])]
+    def features_of(self, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """`features` for these occurrences of words."""
+        for slots, sizes in self.features:
+            yield slots[ranges(bounds_of(sizes)[places], sizes[places])], sizes[places]
+
+    def vectors(self, look_up: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """For each different word, and last for padding, the summed vectors of each kind of feature side by side."""
+        pooled = [part_sums(look_up(slots), bounds_of(sizes), np.float32) for slots, sizes in self.features]
+        return np.pad(np.hstack(pooled), ((0, 1), (0, 0)))
+
+    def window_logits(self, weights: gru.Weights, projected: np.ndarray) -> np.ndarray:
+        firsts = range(0, self.window_bounds[-1], _WINDOWS_AT_ONCE)
+        batches = (self.windows(slice(first, first + _WINDOWS_AT_ONCE)) for first in firsts)
+        return np.concatenate([gru.forward(weights, projected, *windows) for windows in batches])
 
 
+@dataclass(frozen=True)
 class ToxicityModel:
-    """Its size is fixed by the settings: 32 MB by default."""
-
-    def __init__(self, settings: NetworkSettings, word_evidence: np.ndarray, gram_evidence: np.ndarray):
-        self.settings = settings
-        self._weights = gru.initial_weights(
-            2 * settings.vector_size, settings.units, np.random.default_rng(settings.seed)
-        )
-        self._word_vectors, self._gram_vectors = (
-            np.repeat(evidence[:, None].astype(np.float32), settings.vector_size, axis=1)
-            for evidence in (word_evidence, gram_evidence)
-        )
-
-    def _vectors(self, inputs: _Inputs) -> np.ndarray:
-        spelling = part_sums(self._gram_vectors.take(inputs.gram_slots, axis=0), inputs.gram_bounds, np.float32)
-        spelling /= np.maximum(inputs.n_grams, 1).astype(np.float32)[:, None]
-        return np.pad(np.hstack([self._word_vectors.take(inputs.word_slots, axis=0), spelling]), ((0, 1), (0, 0)))
-
-    def _window_logits(self, inputs: _Inputs, projected: np.ndarray) -> np.ndarray:
-        firsts = range(0, inputs.window_bounds[-1], _WINDOWS_AT_ONCE)
-        batches = (inputs.windows(slice(first, first + _WINDOWS_AT_ONCE)) for first in firsts)
-        return np.concatenate([gru.forward(self._weights, projected, *windows) for windows in batches])
+    """Its size is fixed by the settings: 16 MB by default."""
+
+    settings: NetworkSettings
+    weights: gru.Weights
+    vectors: np.ndarray
 
     def score(self, texts: Sequence[str]) -> np.ndarray:
         """For each text the highest probability, over all its windows, that it is toxic."""
         inputs = _Inputs(texts, self.settings)
-        logits = self._window_logits(inputs, gru.project(self._weights, self._vectors(inputs)))
-        scores = gru.sigmoid(np.maximum.reduceat(logits, inputs.window_bounds[:-1]).astype(np.float64))
-        return np.where(inputs.n_words > 0, scores, 0.0)
-
-    def fit(self, texts: Sequence[str], labels: np.ndarray) -> None:
-        optimizer, steps = gru.Adam(self._weights), self.settings.steps
-        for step, batch in zip(range(steps), _balanced_batches(labels, self.settings.seed)):
-            inputs = _Inputs([texts[number] for number in batch], self.settings)
-            vectors = self._vectors(inputs)
-            projected = gru.project(self._weights, vectors)
-            by_text = np.split(self._window_logits(inputs, projected), inputs.window_bounds[1:-1])
-            places, present = inputs.windows(inputs.window_bounds[:-1] + [logits.argmax() for logits in by_text])
-            trace = gru.Trace()
-            errors = gru.sigmoid(gru.forward(self._weights, projected, places, present, trace)) - labels[batch]
-            gradients, d_vectors = gru.backward(self._weights, vectors[places], trace, errors / len(batch))
-            remaining = 1 - step / steps
-            optimizer.step(gradients, _LEARNING_RATE * remaining)
-            self._move_vectors(inputs, places[present], -_VECTOR_LEARNING_RATE * remaining * d_vectors[present])
-
-    def _move_vectors(self, inputs: _Inputs, places: np.ndarray, changes: np.ndarray) -> None:
-        """Plain gradient steps: an adaptive rate would let a word that occurs once move as far as a telling one."""
-        of_words, of_spelling = np.hsplit(changes, 2)
-        word = owners_of(inputs.n_grams[places])
-        np.add.at(self._word_vectors, inputs.word_slots[places], of_words)
-        np.add.at(self._gram_vectors, inputs.grams_of(places), of_spelling[word] / inputs.n_grams[places[word], None])
-
-
-def _balanced_batches(labels: np.ndarray, seed: int) -> Iterator[np.ndarray]:
-    random = np.random.default_rng(seed)
-    classes = [random.permutation(np.flatnonzero(labels == label)) for label in np.unique(labels)]
-    turn = np.arange(_TEXTS_PER_CLASS_AND_STEP)
-    while True:
-        yield np.concatenate([members.take(turn, mode="wrap") for members in classes])
-        turn += _TEXTS_PER_CLASS_AND_STEP
-
-
-def _texts_per_slot(texts: Sequence[str], settings: NetworkSettings) -> np.ndarray:
-    """In how many of the texts each word slot and each n-gram slot occurs."""
-    counts = np.zeros((2, settings.slots), np.int64)
-    for part in slices_within([len(text) for text in texts], CHUNK_BYTES):
-        inputs = _Inputs(texts[part], settings)
-        text = owners_of(inputs.n_words) * settings.slots
-        words = text + inputs.word_slots[inputs.places]
-        grams = np.repeat(text, inputs.n_grams[inputs.places]) + inputs.grams_of(inputs.places)
-        for total, pairs in zip(counts, (np.sort(words), np.sort(grams))):
-            total += np.bincount(pairs[run_bounds(pairs)[:-1]] % settings.slots, minlength=settings.slots)
-    return counts
-
-
-def _evidence(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """How surely a slot marks toxic texts, from 0 to 1.
-
-    It is the lower end of Wilson's interval for the toxic share of its texts, as far as that exceeds the
-    usual share. The interval is wide, since among so many slots some lean one way by chance.
-    """
-    z, n = 3.5, np.maximum(in_toxic + in_clean, 1)
-    usual = in_toxic.sum() / (in_toxic.sum() + in_clean.sum() + 1)
-    lower = (in_toxic + z**2 / 2 - z * np.sqrt(in_toxic * in_clean / n + z**2 / 4)) / (n + z**2)
-    return np.maximum(lower - usual, 0) / (1 - usual)
+        projected = gru.project(self.weights, inputs.vectors(partial(self.vectors.take, axis=0)))
+        logits = np.maximum.reduceat(inputs.window_logits(self.weights, projected), inputs.window_bounds[:-1])
+        return np.where(inputs.n_words > 0, gru.sigmoid(logits.astype(np.float64)), 0.0)
+
+
+def _without_near_copies(texts: Sequence[str], labels: Sequence[int]) -> Iterator[tuple[str, int]]:
+    """Leave out texts that share many phrases with earlier ones of their label, or one would pass for many."""
+    seen = set()
+    for text, label in zip(texts, labels):
+        phrases = np.sort(Words.of_letters_and_digits([text]).word_grams(3))
+        sketch = {(label, phrase) for phrase in phrases[:16].tolist()}
+        if 3 * len(sketch & seen) <= len(sketch):
+            yield text, label
+        seen |= sketch
+
+
+class _Evidence:
+    """In how many clean and toxic texts of each fold every slot occurs."""
+
+    def __init__(self, texts: Sequence[str], labels: np.ndarray, folds: np.ndarray, settings: NetworkSettings):
+        self._counts = np.zeros((_FOLDS, 2, settings.slots), np.min_scalar_type(len(texts)))
+        for part in slices_within([len(text) for text in texts], CHUNK_BYTES):
+            inputs = _Inputs(texts[part], settings)
+            text = owners_of(inputs.n_words) * settings.slots
+            found = [np.repeat(text, sizes) + slots for slots, sizes in inputs.features_of(inputs.places)]
+            pairs = np.sort(np.concatenate(found))
+            text, slots = np.divmod(pairs[run_bounds(pairs)[:-1]], settings.slots)
+            cells = (2 * folds[part] + labels[part])[text] * settings.slots + slots
+            np.add.at(self._counts.ravel(), cells, self._counts.dtype.type(1))
+        self._totals = self._counts.sum(axis=0, dtype=np.float32)
+        self._usual = self._totals[1].sum() / (self._totals.sum() + 1)
+
+    def of(self, slots: np.ndarray, without_fold: int | None = None) -> np.ndarray:
+        """How surely each slot marks toxic texts, from 0 to 1.
+
+        That is the lower end of Wilson's interval for the toxic share of its texts, as far as it exceeds the usual.
+        """
+        left_out = 0 if without_fold is None else self._counts[without_fold].take(slots, axis=1)
+        clean, toxic = self._totals.take(slots, axis=1) - left_out
+        z, n = _CONFIDENCES[:, None], np.maximum(clean + toxic, 1)
+        lower = (toxic + z**2 / 2 - z * np.sqrt(toxic * clean / n + z**2 / 4)) / (n + z**2)
+        return np.maximum(lower - self._usual, 0).T
+
+
+def _batches(labels: np.ndarray, folds: np.ndarray, random: np.random.Generator) -> Iterator[tuple[int, np.ndarray]]:
+    """Without end, a fold and the numbers of some of its clean and toxic texts."""
+    for fold in cycle(np.unique(folds)):
+        classes = [np.flatnonzero((folds == fold) & (labels == label)) for label in (0, 1)]
+        wanted = zip(classes, (_CLEAN_PER_STEP, _TOXIC_PER_STEP))
+        yield fold, np.concatenate([random.permutation(members)[:count] for members, count in wanted])
 
 
 def train_model(texts: Sequence[str], labels: Sequence[int], settings: NetworkSettings) -> ToxicityModel:
-    """Fit a model to texts labelled 0 or 1. Without any, it finds nothing toxic.
-
-    Vectors start from counted evidence instead of noise. With few labels, a network that starts from noise
-    learns its toxic examples by heart, through whatever rare words they happen to hold.
-    """
-    if not len(texts):
-        texts, labels = [""], [0]
-    toxic, clean = ([text for text, label in zip(texts, labels) if label == wanted] for wanted in (1, 0))
-    evidence = map(_evidence, _texts_per_slot(toxic, settings), _texts_per_slot(clean, settings))
-    model = ToxicityModel(settings, *evidence)
-    model.fit(texts, np.array(labels, np.float32))
-    return model
+    """Fit a model to texts labelled 0 or 1. Without any, it finds nothing toxic."""
+    texts, labels = zip(*_without_near_copies(texts or [""], labels or [0]))
+    random, labels = np.random.default_rng(settings.seed), np.array(labels)
+    folds = np.argsort(np.argsort(labels, kind="stable")) % _FOLDS
+    evidence = _Evidence(texts, labels, folds, settings)
+    learned = np.zeros((settings.slots, len(_CONFIDENCES)), np.float32)
+    weights = gru.initial_weights(len(_CONFIDENCES) * (1 + len(settings.gram_lengths)), settings.units, random)
+    optimizer = gru.Adam(weights)
+    for step, (fold, batch) in zip(range(settings.steps), _batches(labels, folds, random)):
+        inputs = _Inputs([texts[number] for number in batch], settings)
+        vectors = inputs.vectors(lambda slots: learned.take(slots, axis=0) + evidence.of(slots, without_fold=fold))
+        projected = gru.project(weights, vectors)
+        by_text = np.split(inputs.window_logits(weights, projected), inputs.window_bounds[1:-1])
+        places, present = inputs.windows(inputs.window_bounds[:-1] + [logits.argmax() for logits in by_text])
+
+        shown = gru.sigmoid(gru.forward(weights, projected, places, present, trace := gru.Trace()))
+        explained = labels[batch].astype(np.float32) * shown / (shown + (1 - shown) * _UNEXPLAINED_LABELS)
+        gradients, d_vectors = gru.backward(weights, vectors[places], trace, (shown - explained) / len(batch))
+        remaining = 1 - step / settings.steps
+        optimizer.step(gradients, _LEARNING_RATE * remaining)
+        # Vectors take plain steps: an adaptive rate would let a word that occurs once move as far as a telling one.
+        changes = np.hsplit(-_VECTOR_LEARNING_RATE * remaining * d_vectors[present], len(inputs.features))
+        for (slots, sizes), change in zip(inputs.features_of(places[present]), changes):
+            np.add.at(learned, slots, np.repeat(change, sizes, axis=0))
+    return ToxicityModel(settings, weights, learned + evidence.of(np.arange(settings.slots)))
