@@ -1,4 +1,4 @@
-"""Finding documents that contain a benchmark item, word for word or lightly edited.
+"""Finding documents that contain a benchmark item or part of one, word for word or lightly edited.
 
 The items are indexed (see `edit_search`) in blocks of bounded size. Each block is broadcast and searched for in
 one pass over the documents, which are never shuffled.
@@ -17,10 +17,12 @@ from stridelake.llm.edit_search import ItemIndex, SearchSettings
 from stridelake.llm.frames import store
 from stridelake.llm.tasks import ROW_BYTES, decoded, from_text
 
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2**20
 
-_MATCH_FIELDS = ("item_id", "edits", "start", "end")
-_MATCHES = f"array<struct<{', '.join(f'{name} bigint' for name in _MATCH_FIELDS)}>>"
+_MATCHES = "array<struct<item_id bigint, whole boolean, edits bigint, start bigint, end bigint>>"
+_MATCH = pa.struct(
+    {"item_id": pa.int64(), "whole": pa.bool_(), "edits": pa.int64(), "start": pa.int64(), "end": pa.int64()}
+)
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
@@ -39,8 +41,8 @@ def _matches(docs: DataFrame, items: pa.Table, settings: SearchSettings) -> Colu
         item_ids, index = shared.value
         found = [[] for _ in texts]
         for match in index.search(texts):
-            found[match.text].append((item_ids[match.item], match.edits, match.start, match.end))
-        return pa.array(found, pa.list_(pa.struct([(name, pa.int64()) for name in _MATCH_FIELDS])))
+            found[match.text].append((item_ids[match.item], match.whole, match.edits, match.start, match.end))
+        return pa.array(found, pa.list_(_MATCH))
 
     return from_text(docs, search, _MATCHES, text="row.text")
 
@@ -57,10 +59,10 @@ def _searched(docs: DataFrame, benchmark: DataFrame, settings: SearchSettings) -
 def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """Add `contaminated` and `matches` to every row of `docs`. Columns of those names are replaced.
 
-    `matches` lists by `item_id` each item of `benchmark` (item_id, text) that is found anywhere in the whole `text`,
-    with the word `edits` of its closest passage and that passage's `start` and `end` in code points from 0. A null
-    or empty text has none. Null items are skipped, and items with the same text go by their smallest id. Each row is
-    judged by its own text, whatever its id. An empty benchmark contaminates nothing.
+    `matches` lists by `item_id` each item of `benchmark` (item_id, text) that is found anywhere in the whole `text`:
+    whether `whole` or as an excerpt, after how many word `edits`, and its `start` and `end` in code points from 0.
+    A null or empty text has none. Null items are skipped, and items with the same text go by their smallest id. Each
+    row is judged by its own text, whatever its id. An empty benchmark contaminates nothing.
     """
     row = F.col("row").withField("contaminated", F.size("matches") > 0).withField("matches", F.sort_array("matches"))
     return _searched(docs, benchmark, settings).select(row.alias("row")).select("row.*")

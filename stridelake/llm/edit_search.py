@@ -35,11 +35,14 @@ class SearchSettings:
 
     `recall` is the share of passages with that many random edits which must be found. One without edits is
     always found. Items of fewer than `min_words` words would match ordinary prose and are not searched for.
+    Since an item may be quoted in part, its overlapping excerpts of `excerpt_words` are searched for as well,
+    unless that is None.
     """
 
     edit_rate: float = 0.2
     recall: float = 0.99
     min_words: int = 8
+    excerpt_words: int | None = 15
     seed: int = 0
 
     def __post_init__(self):
@@ -49,6 +52,12 @@ class SearchSettings:
     def max_edits(self, n_words: int) -> int:
         return math.floor(self.edit_rate * n_words + 1e-9)
 
+    def parts_of(self, n_words: int) -> list[tuple[int, int]]:
+        """The start and length of all that is searched for of an item, the whole first."""
+        size = self.excerpt_words or n_words
+        starts = [*range(0, n_words - size, max(size // 4, 1)), n_words - size] if n_words > size else []
+        return [(0, n_words), *((start, size) for start in starts)] if n_words >= self.min_words else []
+
 
 def closest_passage_end(item: Sequence[int], words: Sequence[int]) -> tuple[int, int]:
     """The fewest edits that turn a passage of `words` into `item`, and where the first such passage ends.
@@ -120,31 +129,33 @@ def _edited(words: np.ndarray, n_edits: int, random: np.random.Generator) -> np.
 
 
 class _SizeClass:
-    """The hash tables of the items of about one length."""
+    """The hash tables of the patterns of about one length."""
 
-    def __init__(self, numbers: np.ndarray, items: list[np.ndarray], settings: SearchSettings):
-        lengths = [len(item) for item in items]
+    def __init__(self, numbers: np.ndarray, patterns: list[np.ndarray], settings: SearchSettings):
+        lengths = [len(pattern) for pattern in patterns]
         self._pairs_needed = min(n - 1 - 2 * settings.max_edits(n) for n in lengths)
         self._longest_match = max(n + settings.max_edits(n) for n in lengths)
-        self._sampler = self._calibrate(items, settings)
-        keys = self._sampler.passage_keys(items, padding=0).ravel()
+        self._sampler = self._calibrate(patterns, settings)
+        keys = self._sampler.passage_keys(patterns, padding=0).ravel()
         order = np.argsort(keys)
         self._bounds = run_bounds(keys[order])
         self._keys = pd.Index(keys[order[self._bounds[:-1]]])
-        self._items = numbers.astype(np.int32)[order // self._sampler.n_tables]
+        self._patterns = numbers.astype(np.int32)[order // self._sampler.n_tables]
 
     @staticmethod
-    def _calibrate(items: list[np.ndarray], settings: SearchSettings) -> _Sampler:
-        """As few walks as find enough of the items after the most edits allowed."""
+    def _calibrate(patterns: list[np.ndarray], settings: SearchSettings) -> _Sampler:
+        """As few walks as find enough of the patterns after the most edits allowed."""
         random = np.random.default_rng(settings.seed)
-        # A walk moves on at every other step, so this many take it through a window of the items' size.
-        n_steps = 2 * min(map(len, items))
-        originals = [items[number] for number in random.integers(len(items), size=math.ceil(4 / (1 - settings.recall)))]
-        edited = [_edited(item, settings.max_edits(len(item)), random) for item in originals]
+        # A walk moves on at every other step, so this many take it through a window of the patterns' size.
+        n_steps = 2 * min(map(len, patterns))
+        n_trials = math.ceil(8 / (1 - settings.recall))
+        originals = [patterns[number] for number in random.integers(len(patterns), size=n_trials)]
+        edited = [_edited(pattern, settings.max_edits(len(pattern)), random) for pattern in originals]
         for n_walks in _WALK_COUNTS:
             sampler = _Sampler(n_walks, n_steps, random)
             collides = sampler.passage_keys(originals, padding=0) == sampler.passage_keys(edited, padding=1)
-            if collides.any(axis=1).mean() >= settings.recall:
+            # Half the misses that the recall allows leave room for the luck of the trial.
+            if collides.any(axis=1).mean() >= (1 + settings.recall) / 2:
                 return sampler
         raise ValueError(f"{n_walks} walks don't reach a recall of {settings.recall}; lower that or the edit rate")
 
@@ -159,21 +170,25 @@ class _SizeClass:
         return ranges(lows, highs - lows)
 
     def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """The colliding pairs, each as an item's number in the upper 32 bits and a window's start in the lower."""
+        """The colliding pairs, with a pattern's number in the upper 32 bits and a window's start in the lower."""
         for part, keys in self._sampler.keys(symbols, starts):
             found = self._keys.get_indexer(keys.ravel())
             windows, found = part[np.flatnonzero(found >= 0) // keys.shape[1]], found[found >= 0]
             sizes = self._bounds[found + 1] - self._bounds[found]
-            items = self._items[ranges(self._bounds[found], sizes)].astype(np.int64)
-            yield pd.unique(items << 32 | np.repeat(windows, sizes))
+            patterns = self._patterns[ranges(self._bounds[found], sizes)].astype(np.int64)
+            yield pd.unique(patterns << 32 | np.repeat(windows, sizes))
 
 
 @dataclass(frozen=True)
 class Match:
-    """The passage of text number `text` that is closest to item number `item`, as a range of code points."""
+    """The passage of text number `text` that is closest to item number `item`, as a range of code points.
+
+    `edits` counts from the item if the passage is a `whole` match, and else from one of its excerpts.
+    """
 
     text: int
     item: int
+    whole: bool
     edits: int
     start: int
     end: int
@@ -184,53 +199,58 @@ class ItemIndex:
 
     def __init__(self, items: Sequence[str], settings: SearchSettings):
         words = Words.of_letters_and_digits(items)
-        self._settings, self._items = settings, np.split(words.hashes, words.bounds[1:-1])
-        lengths, pairs = np.diff(words.bounds), words.word_grams(2)
-        searched = np.flatnonzero(lengths >= settings.min_words)
-        sizes = (np.log(lengths[searched]) / math.log(_SIZE_RATIO)).astype(int)
+        self._settings, self._item_lengths = settings, np.diff(words.bounds)
+        parts = [(item, *part) for item, n in enumerate(self._item_lengths.tolist()) for part in settings.parts_of(n)]
+        # From here on, each whole item and each excerpt is a pattern.
+        self._item_of, offsets, lengths = np.array(parts, np.int64).reshape(-1, 3).T
+        starts, pairs = words.bounds[self._item_of] + offsets, words.word_grams(2)
+        self._patterns = [words.hashes[start : start + length] for start, length in zip(starts, lengths)]
+        sizes = (np.log(lengths) / math.log(_SIZE_RATIO)).astype(int)
         # For each hashed pair of words, one bit for every size class that has it.
         self._shift = 64 - (16 * len(pairs) + 1).bit_length()
         self._pair_classes = np.zeros(2 ** (64 - self._shift), np.uint16)
         self._classes: list[tuple[int, _SizeClass]] = []
         for size in np.unique(sizes).tolist():
-            numbers, bit = searched[sizes == size], 1 << size % 16
-            self._pair_classes[pairs[ranges(words.bounds[numbers], lengths[numbers] - 1)] >> self._shift] |= bit
-            self._classes.append((bit, _SizeClass(numbers, [self._items[number] for number in numbers], settings)))
+            numbers, bit = np.flatnonzero(sizes == size), 1 << size % 16
+            self._pair_classes[pairs[ranges(starts[numbers], lengths[numbers] - 1)] >> self._shift] |= bit
+            self._classes.append((bit, _SizeClass(numbers, [self._patterns[number] for number in numbers], settings)))
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """The stretches around colliding windows, as (item, text, first word, end), by item and position."""
+        """The stretches around colliding windows, as (pattern, text, first word, end), by pattern and position."""
         classes = self._pair_classes.take((words.word_grams(2) >> self._shift).view(np.int64))
         positions, symbols = np.flatnonzero(classes), words.hashes.astype(np.uint32)
         collisions = [np.empty(0, np.int64)]
         for bit, size_class in self._classes:
             starts = size_class.possible_starts(positions[classes[positions] & bit > 0], len(symbols))
             collisions += size_class.collisions(symbols, starts)
-        items, starts = np.divmod(np.sort(np.concatenate(collisions)), 2**32)
+        patterns, starts = np.divmod(np.sort(np.concatenate(collisions)), 2**32)
         texts = np.searchsorted(words.bounds, starts, "right") - 1
         stretch = None
-        for item, text, start in zip(items.tolist(), texts.tolist(), starts.tolist()):
+        for pattern, text, start in zip(patterns.tolist(), texts.tolist(), starts.tolist()):
             # A walk that starts a little off falls into step too, so the passage may begin to either side.
-            length = len(self._items[item])
+            length = len(self._patterns[pattern])
             first, end = max(start - length, words.bounds[text]), min(start + 2 * length, words.bounds[text + 1])
-            if stretch and stretch[:2] == (item, text) and first <= stretch[3]:
+            if stretch and stretch[:2] == (pattern, text) and first <= stretch[3]:
                 first = stretch[2]
             elif stretch:
                 yield stretch
-            stretch = (item, text, first, end)
+            stretch = (pattern, text, first, end)
         if stretch:
             yield stretch
 
-    def _verify(self, words: Words, item: int, text: int, first: int, end: int) -> Match | None:
-        wanted, stretch = self._items[item].tolist(), words.hashes[first:end].tolist()
+    def _verify(self, words: Words, pattern: int, text: int, first: int, end: int) -> Match | None:
+        wanted, stretch = self._patterns[pattern].tolist(), words.hashes[first:end].tolist()
         edits, stop = closest_passage_end(wanted, stretch)
         if edits > self._settings.max_edits(len(wanted)):
             return None
         _, length = closest_passage_end(wanted[::-1], stretch[:stop][::-1])
-        return Match(text, item, edits, *words.span(text, first + stop - length, first + stop - 1))
+        item, span = int(self._item_of[pattern]), words.span(text, first + stop - length, first + stop - 1)
+        return Match(text, item, len(wanted) == int(self._item_lengths[item]), edits, *span)
 
     def search(self, texts: Sequence[str]) -> Iterator[Match]:
-        """For each item and each text that holds it, the closest passage; of equally close ones the first."""
+        """For each item and each text that holds it one match: whole if there is one, then closest, then first."""
         words = Words.of_letters_and_digits(texts)
         verified = filter(None, (self._verify(words, *stretch) for stretch in self._candidates(words)))
-        for _, matches in groupby(verified, key=lambda match: (match.item, match.text)):
-            yield min(matches, key=lambda match: match.edits)
+        ranked = sorted(verified, key=lambda match: (match.text, match.item, not match.whole, match.edits, match.start))
+        for _, matches in groupby(ranked, key=lambda match: (match.text, match.item)):
+            yield next(matches)

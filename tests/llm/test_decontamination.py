@@ -47,7 +47,7 @@ def test_the_search_reaches_its_recall_and_reports_only_exact_distances():
         for item_no, item in enumerate(map(str.split, items)):
             if (edits := plain_distances(item, text.split()).min()) <= len(item) // 5:
                 expected[text_no, item_no] = edits
-    matches = list(ItemIndex(items, SearchSettings()).search(texts))
+    matches = [match for match in ItemIndex(items, SearchSettings()).search(texts) if match.whole]
     found = {(match.text, match.item): match.edits for match in matches}
     assert found.items() <= expected.items() and len(found) >= 0.99 * len(expected) > 200
     assert all(pair in found for pair, edits in expected.items() if not edits)
@@ -56,6 +56,15 @@ def test_the_search_reaches_its_recall_and_reports_only_exact_distances():
         assert plain_distances(items[match.item].split(), passage)[-1] == match.edits
 
 
+def test_thirteen_words_of_an_item_are_found_and_ten_are_not():
+    prose = Prose()
+    item = prose.words(50)
+    index = ItemIndex([" ".join(item)], SearchSettings())
+    for length, expected in [(13, 38), (10, 0)]:
+        quotes = [" ".join(["some other words", *item[n : n + length], "and more"]) for n in range(51 - length)]
+        assert [match.whole for match in index.search(quotes)] == [False] * expected
+
+
 def test_a_passage_never_runs_from_one_text_into_the_next():
     assert not list(ItemIndex([ITEM], SearchSettings()).search([ITEM[:28], ITEM[28:]]))
 
@@ -79,7 +88,8 @@ def test_odd_rows_with_the_benchmark_in_one_block_or_several(spark, monkeypatch,
     docs = documents(spark, [row for row, _ in leaks] + clean)
     marked = find_contamination(docs, items)
     found = rows_of(marked.select("doc_id", "text", "contaminated", "matches"))
-    expected = [(*row, True, matches) for row, matches in leaks] + [(*row, False, []) for row in clean]
+    expected = [(*row, True, [(item, True, *rest) for item, *rest in matches]) for row, matches in leaks]
+    expected += [(*row, False, []) for row in clean]
     assert sorted(repr((*row[:3], [tuple(m.values()) for m in row[3]])) for row in found) == sorted(map(repr, expected))
     assert "Exchange" not in physical_plan(marked)
     assert_rows(drop_contaminated(docs, items), rows_of(documents(spark, clean)))
