@@ -165,8 +165,12 @@ def _weigh(block: pa.Table, n_docs: int, min_shared: float) -> pa.Table:
 
 
 def inverse_frequency(n_with_shingle: np.ndarray | int, n_docs: int) -> np.ndarray:
-    """The smoothed inverse document frequency, which is 1 for a shingle that every document has."""
-    return np.log((n_docs + 1) / (n_with_shingle + 1.0)) + 1
+    """The smoothed inverse document frequency, with the size of the corpus as the base of its logarithm.
+
+    It runs from 1 to 2 at every size. Unbounded, it would make a much-copied text weigh so little against a few
+    edited words that the largest groups of near copies would be the hardest to find.
+    """
+    return 1 + np.log((n_docs + 1) / (n_with_shingle + 1.0)) / np.log(n_docs + 1)
 
 
 def weigh_shingles(docs: DataFrame, n_words: int, min_shared: float) -> DataFrame:

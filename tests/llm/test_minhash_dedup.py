@@ -20,7 +20,7 @@ def tf_idf(texts):
     for words in (re.findall(r"\w+", text.lower()) for text in texts):
         bags.append(Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))))
     frequency = Counter(shingle for bag in bags for shingle in bag)
-    idf = {shingle: math.log((len(texts) + 1) / (count + 1)) + 1 for shingle, count in frequency.items()}
+    idf = {shingle: 2 - math.log(count + 1, len(texts) + 1) for shingle, count in frequency.items()}
     return [{shingle: count * idf[shingle] for shingle, count in bag.items()} for bag in bags], frequency
 
 
@@ -81,6 +81,14 @@ def test_no_link_is_lost_when_circles_are_divided_into_blocks(spark, texts, monk
     assert_rows(found.drop("text_hash"), plain_classes(texts))
 
 
+def test_near_copies_are_found_when_their_group_is_a_third_of_the_corpus(spark):
+    prose = Prose()
+    original = prose.text(150)
+    texts = [original, *(prose.text(30) if n % 3 else prose.edited(original, 1) for n in range(1, 4_500))]
+    found = near_duplicate_classes(documents(spark, texts)).select("doc_id", "class_id")
+    assert_rows(found, [(n, n if n % 3 else 0) for n in range(4_500)])
+
+
 def test_odd_rows(spark):
     prose = Prose()
     long_text = prose.text(60_000)
