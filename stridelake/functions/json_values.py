@@ -165,6 +165,14 @@ def typed_value(value: Column, data_type: DataType) -> Column:
     return {"string": _as_string, "bigint": _as_bigint, "double": _as_double}[data_type.simpleString()](value)
 
 
+def value_of_inferred_type(value: Column, kind: str) -> Column:
+    """A marked value as the `value_type` that holds all values of its field. Where that is no scalar, as JSON text."""
+    if kind in ("bigint", "double", "boolean"):
+        return value.try_cast(kind)
+    json_text = F.regexp_replace(value, STRING.replace('"', f'"{MARK}', 1), '"$1')
+    return F.when(value.startswith(MARK), _unmarked(value)).otherwise(json_text)
+
+
 def value_type(value: Column) -> Column:
     """'string', 'struct', 'array', 'boolean', 'bigint' or 'double' for a marked value; null for null."""
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -68,17 +68,18 @@ def parse_lines(lines: DataFrame, schema: StructType | None = None) -> DataFrame
     return parsed.select(*lines.columns, "fields.*", reason.alias("reason"))
 
 
+def field_value(name: str) -> Column:
+    """The marked value that a parsed line has for a canonical name."""
+    return F.get("values", F.array_position("names", name).cast("int") - 1).alias(name)
+
+
 def typed_records(parsed: DataFrame, schema: StructType, *carried: str) -> DataFrame:
     """The records among parsed lines, after the `carried` columns.
 
     Unknown fields are ignored. A field that is absent or of the wrong type is null, and costs the
     record none of its other fields.
     """
-
-    def value_of(name: str):
-        return F.get("values", F.array_position("names", name).cast("int") - 1).alias(name)
-
-    values = parsed.where(F.col("reason").isNull()).select(*carried, *map(value_of, schema.names))
+    values = parsed.where(F.col("reason").isNull()).select(*carried, *map(field_value, schema.names))
     return values.select(*carried, *(typed_value(F.col(f.name), f.dataType).alias(f.name) for f in schema))
 
 
