@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.columns import hashable_columns, literal_rows, quoted, union_labelled
-from stridelake.operators.sizes import fits_broadcast, shuffle_partitions
+from stridelake.operators.sizes import fits_broadcast, is_plain_scan, shuffle_partitions
 from stridelake.sources.scratch import materialise
 
 SAMPLE_FRACTION = 0.01
@@ -105,10 +105,11 @@ def lookup_join(
     """Join many rows per key to a table with few. `how` is 'inner', 'left', 'left_semi' or 'left_anti'."""
     _require_same_type(rows, lookup, key)
     only_filters = how in ("left_semi", "left_anti")
+    may_shrink = only_filters or not is_plain_scan(lookup)
     lookup = _keyed(lookup.select(key) if only_filters else lookup, key)
     if how in ("inner", "left_semi"):
         rows = _keyed(rows, key)
-    if not fits_broadcast(lookup):
+    if may_shrink and not fits_broadcast(lookup):
         # An estimate ignores filters. Storing the small side shows its real size before the large one is shuffled.
         lookup = materialise(lookup.distinct() if only_filters else lookup, "lookup")
     if fits_broadcast(lookup):

@@ -10,6 +10,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows are columns of one stored table, unfiltered, so that storing them would show nothing new."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return (plan.child() if plan.nodeName() == "Project" else plan).nodeName() == "LogicalRelation"
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -58,7 +58,9 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a cache, the copy outlives any executor, ends the lineage and tells the optimizer its size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+    return written_to(scratch_path(rows.sparkSession, purpose), rows)
+
+
+def written_to(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -113,6 +113,11 @@ def test_only_what_is_small_enough_is_broadcast(spark):
         assert "Broadcast" not in physical_plan(joins.keep_matching(keys, keys, "key"))
 
 
+def test_a_lookup_that_is_stored_already_is_not_stored_again(spark, as_on_a_cluster):
+    stored = materialise(spark.range(10).selectExpr("id AS key", "id"), "stored")
+    assert set(joins.lookup_join(spark.range(5).toDF("key"), stored, "key").inputFiles()) == set(stored.inputFiles())
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_the_survivor_of_a_key_does_not_depend_on_row_order(spark, seed):
     winners = [("a", GREATEST, "z", 1), ("b", SMALLEST, None, 1), ("c", None, "￮", 9), (None, 1, "x", 1)]
