@@ -20,10 +20,9 @@ import numpy as np
 
 from stridelake.llm import attention_gru as gru
 from stridelake.llm.arrays import bounds_of, owners_of, part_sums, ranges, run_bounds, slices_within
-from stridelake.llm.tasks import CHUNK_BYTES
 from stridelake.llm.words import Words
 
-_WINDOWS_AT_ONCE = 384
+_WINDOWS_AT_ONCE, _CHARACTERS_AT_ONCE = 384, 2**17
 _CLEAN_PER_STEP, _TOXIC_PER_STEP = 20, 6
 _LEARNING_RATE, _VECTOR_LEARNING_RATE = 0.02, 0.05
 _FOLDS = 6
@@ -130,7 +129,7 @@ class _Evidence:
 
     def __init__(self, texts: Sequence[str], labels: np.ndarray, folds: np.ndarray, settings: NetworkSettings):
         self._counts = np.zeros((_FOLDS, 2, settings.slots), np.min_scalar_type(len(texts)))
-        for part in slices_within([len(text) for text in texts], CHUNK_BYTES):
+        for part in slices_within([len(text) for text in texts], _CHARACTERS_AT_ONCE):
             inputs = _Inputs(texts[part], settings)
             text = owners_of(inputs.n_words) * settings.slots
             found = [np.repeat(text, sizes) + slots for slots, sizes in inputs.features_of(inputs.places)]
@@ -186,4 +185,6 @@ def train_model(texts: Sequence[str], labels: Sequence[int], settings: NetworkSe
         changes = np.hsplit(-_VECTOR_LEARNING_RATE * remaining * d_vectors[present], len(inputs.features))
         for (slots, sizes), change in zip(inputs.features_of(places[present]), changes):
             np.add.at(learned, slots, np.repeat(change, sizes, axis=0))
-    return ToxicityModel(settings, weights, learned + evidence.of(np.arange(settings.slots)))
+    for slots in np.array_split(np.arange(settings.slots), 16):
+        learned[slots] += evidence.of(slots)
+    return ToxicityModel(settings, weights, learned)
