@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.arrays import bounds_of, to_lists
-from stridelake.llm.frames import store
+from stridelake.llm.frames import keeps_only_its_result, store
 from stridelake.llm.groups import TILE, components_of, smallest_connected, tiled, with_group_summary
 from stridelake.llm.tasks import batch_function, map_groups
 from stridelake.operators.joins import lookup_join
@@ -139,7 +139,8 @@ def _compare(nodes: DataFrame, settings: CellSettings) -> DataFrame:
     return map_groups(tiles, ["kind", "cell", *TILE], compare, "node bigint, n_links bigint, root bigint")
 
 
-def near_duplicate_vectors(embeddings: DataFrame, settings: CellSettings = CellSettings()) -> DataFrame:
+@keeps_only_its_result
+def near_duplicate_vectors(embeddings: DataFrame, /, settings: CellSettings = CellSettings()) -> DataFrame:
     """Link rows with the same `label` whose `embedding`s have a cosine, in double precision, of the threshold or more.
 
     Returns one row for each: `vec_id`, `n_links`, `component_id` (the smallest id that links lead to, its own

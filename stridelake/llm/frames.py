@@ -2,17 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.session import configured
-from stridelake.sources.scratch import materialise
+from stridelake.sources.scratch import scratch_path, temporary_scratch, written_to
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """`materialise`, which also frees the shuffle files on the way there: nothing reads them again."""
+def _store_at(path: str, rows: DataFrame) -> DataFrame:
     with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialise(rows, purpose)
+        return written_to(path, rows)
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` into scratch space, and free the shuffle files on the way there: nothing reads them again."""
+    return _store_at(scratch_path(rows.sparkSession, purpose), rows)
+
+
+def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store an operator's small result at once, so that the large tables that it stored on the way can go."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        path = scratch_path(rows.sparkSession, "result")
+        with temporary_scratch():
+            return _store_at(path, operator(rows, *args, **kwargs))
+
+    return run
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:

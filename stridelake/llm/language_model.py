@@ -33,11 +33,12 @@ from stridelake.llm.arrays import (
     to_blobs,
     to_lists,
 )
-from stridelake.llm.frames import most_frequent, store
+from stridelake.llm.frames import keeps_only_its_result, most_frequent, store
 from stridelake.llm.hidden_markov import HiddenMarkovModel, initial_model, model_from_counts
 from stridelake.llm.tasks import chunks, decoded, map_batches, tally
 from stridelake.llm.words import Words
 from stridelake.operators.joins import lookup_join
+from stridelake.sources.scratch import temporary_scratch
 
 N_ENDINGS = 256
 _END_TOKEN = 0
@@ -160,10 +161,11 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSetting
     vocabulary = Vocabulary(frequent, totals.sum(axis=1), settings.own_symbols)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    segments = store(_segments(texts, shared, settings.segment_tokens), "segments")
     states = initial_model(vocabulary.masses, settings.n_states, settings.seed)
-    for _ in range(settings.passes):
-        states = model_from_counts(_expected_counts(segments, states), vocabulary.masses)
+    with temporary_scratch():
+        segments = store(_segments(texts, shared, settings.segment_tokens), "segments")
+        for _ in range(settings.passes):
+            states = model_from_counts(_expected_counts(segments, states), vocabulary.masses)
     return LanguageModel(counts.select("token", "n"), *totals.sum(axis=0).tolist(), shared, states)
 
 
@@ -189,7 +191,8 @@ def _score_batch(batch: pa.RecordBatch, vocabulary: Vocabulary, states: HiddenMa
     return scored.append_column("log_symbols", pa.array(likelihoods))
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+@keeps_only_its_result
+def score_texts(docs: DataFrame, /, model: LanguageModel) -> DataFrame:
     """One row for each row of `docs`: `doc_id`, `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
 
     `score` is the model's log10 probability of the whole text, however long, and `base_score` that of unigrams

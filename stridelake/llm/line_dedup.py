@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.frames import keyed_rows, store
+from stridelake.llm.frames import keeps_only_its_result, keyed_rows, store
 from stridelake.operators.columns import with_computed_once
 from stridelake.operators.joins import keep_matching, lookup_join
 
@@ -84,6 +84,7 @@ def _generalised(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
     return supported.where("size(ranked) >= needed").select("variant", F.xxhash64(constants).alias("template"))
 
 
+@keeps_only_its_result
 def _lines_to_drop(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
     """For each `document` that loses lines, their numbers as the array `dropped`."""
     lines = store(_parsed_lines(docs, settings), "lines")

@@ -30,7 +30,7 @@ from stridelake.llm.arrays import (
     slices_within,
     to_lists,
 )
-from stridelake.llm.frames import document_key, keyed_rows, store
+from stridelake.llm.frames import document_key, keeps_only_its_result, keyed_rows, store
 from stridelake.llm.groups import TILE, components_of, tiled, with_component, with_group_summary
 from stridelake.llm.shingle_weights import SHINGLE_TYPE, WEIGHT_TYPE, weigh_shingles
 from stridelake.llm.tasks import batch_function, map_groups
@@ -136,7 +136,7 @@ def _spanning_links(block: pa.Table, threshold: float) -> pa.Table:
 
 
 def _verify(members: DataFrame, keys: list[str], nodes: DataFrame, threshold: float) -> DataFrame:
-    loaded = members.join(nodes.select("node", "weight", "shared_weight", "shingles", "weights"), "node")
+    loaded = lookup_join(members, nodes.select("node", "weight", "shared_weight", "shingles", "weights"), "node")
     links = map_groups(loaded, keys, partial(_spanning_links, threshold=threshold), "left bigint, right bigint")
     return store(links, "links")
 
@@ -165,10 +165,10 @@ def _connect(nodes: DataFrame, threshold: float) -> DataFrame:
     blocks = circles.groupBy("leader").agg(_blocks_for(F.col("cost")).alias("n_blocks"))
     large = store(blocks.where("n_blocks > 1"), "large-circles")
     sized = lookup_join(circles, large, "leader", "left").fillna(1, "n_blocks")
+    placed = sized.select("leader", F.pmod("node", "n_blocks").alias("block"), "node")
     # The leader joins every block of its circle, which usually connects them all.
-    every_block, own_block = F.sequence(F.lit(0), F.col("n_blocks") - 1), F.array(F.pmod("node", "n_blocks"))
-    block = F.explode(F.when(F.col("node") == F.col("leader"), every_block).otherwise(own_block))
-    members = sized.select("leader", "node", F.col("node").alias("component"), block.alias("block"))
+    with_leader = placed.withColumn("node", F.explode(F.array("node", "leader"))).distinct()
+    members = store(with_leader.select("block", "leader", "node", F.col("node").alias("component")), "blocks")
     links = _verify(members, ["leader", "block"], nodes, threshold)
     components = components_of(links)
     if large.isEmpty():
@@ -179,7 +179,8 @@ def _connect(nodes: DataFrame, threshold: float) -> DataFrame:
     return components if further.isEmpty() else components_of(links.union(further))
 
 
-def near_duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
+@keeps_only_its_result
+def near_duplicate_classes(docs: DataFrame, /, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """One row for each of `docs`: `doc_id`, `class_id`, `class_size`, `kept` and `text_hash`.
 
     `class_id` is the smallest id in the class, and that document is the one `kept`; a tie goes to the smaller
