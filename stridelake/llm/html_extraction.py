@@ -11,50 +11,32 @@ Vectors are compared by a sum of hashes, so a host's pages are never brought tog
 
 from __future__ import annotations
 
-import math
-from bisect import bisect
 from collections.abc import Iterable, Iterator
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.frames import store
-from stridelake.llm.html_pages import LAYOUT_TAGS, ROOT_TOKEN, Block, Element, Page
+from stridelake.llm.html_pages import ROOT_TOKEN, Page
+from stridelake.llm.html_slots import Slots, Template
 from stridelake.llm.tasks import batch_function, chunks, decoded, map_batches
 from stridelake.operators.joins import lookup_join
 
 _HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]+)"
 _OCCURRENCE_COLUMNS = ("page", "token", "position", "n", "n_chars")
-# How many times its text a part of the page counts for if it holds the title or is marked up as the article.
-_TITLE_BONUS = 5
 
 
 def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")).alias("host")
 
 
-def _totals(page: Page, amounts: Iterable[tuple[Element, float]]) -> dict[Element, float]:
-    """For each element, the sum of the amounts at it and below it."""
-    totals = dict.fromkeys(page.elements, 0)
-    for element, amount in amounts:
-        totals[element] += amount
-    for element in reversed(page.elements[1:]):
-        totals[element.parent] += totals[element]
-    return totals
-
-
-def _plain_chars(page: Page, blocks: Iterable[Block]) -> dict[Element, float]:
-    return _totals(page, ((block.parent, block.n_plain_chars) for block in blocks))
-
-
 def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each page and token: its first position, how often it occurs, and the text outside links that it holds."""
     for chunk in chunks(batches):
         rows = []
         for number, page in enumerate(map(Page, decoded(chunk["text"]))):
-            n_chars, found = _plain_chars(page, page.blocks), {}
+            n_chars, found = page.plain_chars(page.blocks), {}
             for part in (*page.elements, *page.blocks):
                 row = found.setdefault(part.token, [number, part.token, part.position, 0, 0])
                 row[3] += 1
@@ -92,103 +74,6 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     return by_host.select("host", F.struct(*parts).alias("template"))
 
 
-class _Template:
-    def __init__(self, equivalence_class: list[int], token: list[int], n_chars: list[float]):
-        runs = groupby(zip(equivalence_class, token), key=lambda pair: pair[0])
-        self._classes = [[token for _, token in run] for _, run in runs]
-        self.usual_chars = dict(zip(token, n_chars))
-
-    def valid_classes(self, page: Page) -> dict[int, int]:
-        """The number of the class of each token, for the classes that are valid on this page."""
-        markup = {element.token: element.position for element in reversed(page.elements)}
-        firsts = markup | {block.token: block.position for block in reversed(page.blocks)}
-        class_of, taken = {}, []
-        for number, tokens in enumerate(self._classes):
-            positions = [firsts.get(token, -1) for token in tokens]
-            if positions[0] < 0 or positions != sorted(positions) or markup.keys().isdisjoint(tokens):
-                continue
-            # A class nests if it lies within one slot of those before it.
-            if (slot := bisect(taken, positions[0])) == bisect(taken, positions[-1]):
-                taken[slot:slot] = positions
-                class_of |= dict.fromkeys(tokens, number)
-        return class_of
-
-
-def _lineage(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
-
-
-class _Slots:
-    """A page divided into what its template wrote and what fills the slots."""
-
-    def __init__(self, page: Page, template: _Template | None):
-        self._page, self._class_of = page, template.valid_classes(page) if template else {}
-        written = [block for block in page.blocks if self._is_template_text(block)]
-        template_chars = _plain_chars(page, written)
-        if self._class_of and template.usual_chars[ROOT_TOKEN] == template_chars[page.elements[0]]:
-            # Pages that all say the same don't show where their template ends.
-            self._class_of, written = {}, []
-        self._written = set(written)
-        filling = [block for block in page.blocks if block not in self._written]
-        self._chars = _plain_chars(page, filling)
-        self._weights = dict(self._chars)
-        for element, n_chars in self._chars.items():
-            if element.token in self._class_of:
-                # What the slot usually holds counts as much as what it holds here, which may be a very short article.
-                usual = max(template.usual_chars[element.token] - template_chars[element], 1)
-                self._weights[element] = math.sqrt(n_chars * usual)
-        titled = [block.parent for block in filling if block.parent.tag == "h1"]
-        marked = [element for element in page.elements if element.tag in ("article", "main") and self._chars[element]]
-        self._titles = _totals(page, ((element, 1) for element in titled + marked))
-        self._with_prose = {block.parent.parent for block in filling if block.parent.tag == "p"}
-        self._captions = _totals(page, ((block.parent, 1) for block in written))
-
-    def _is_template_text(self, block: Block) -> bool:
-        """Text is the template's if it comes and goes with markup around it; a much-copied article doesn't."""
-        number = self._class_of.get(block.token)
-        return number is not None and any(self._class_of.get(outer.token) == number for outer in _lineage(block.parent))
-
-    def _inner_slot(self, slot: Element) -> Element | None:
-        """The child that holds the whole article, if one does."""
-        parts = [child for child in slot.children if child.tag in LAYOUT_TAGS and self._chars[child]]
-        has_title = any(child.tag == "h1" and self._titles[child] for child in slot.children)
-        if not parts or slot.tag == "article":
-            return None
-        best = max(parts, key=lambda part: self._weights[part] * (_TITLE_BONUS if self._titles[part] else 1))
-        if self._titles[best] and (best.tag in ("article", "main") or not has_title):
-            return best
-        loose_chars = self._chars[slot] - sum(self._chars[part] for part in parts)
-        return None if has_title or loose_chars >= self._chars[best] or self._is_one_of_many(best, parts) else best
-
-    def _is_one_of_many(self, part: Element, parts: list[Element]) -> bool:
-        """Whether the part is an item of a list, such as a section or paragraph, rather than a field of the layout."""
-        if not part.is_numbered:
-            return sum(other.token == part.token for other in parts) > 1
-        alike = [other for other in parts if other.is_numbered and not other.children]
-        is_fixed = all(self._class_of.get(other.token, -1) == self._class_of.get(part.parent.token) for other in alike)
-        return not part.children and len(alike) > 1 and not is_fixed
-
-    def _is_box(self, element: Element, article: Element) -> bool:
-        """Whether it is a list of links, or a nested template with its own caption, such as 'Comments'."""
-        if not element.children or element.tag not in (*LAYOUT_TAGS, "ul", "ol") or self._titles[element]:
-            return False
-        is_aside = element.parent in self._with_prose or 2 * self._chars[element] < self._chars[article]
-        return not self._chars[element] or bool(self._captions[element]) and is_aside
-
-    def article(self) -> str:
-        article = self._page.elements[0]
-        while inner := self._inner_slot(article):
-            article = inner
-        inside = {article}
-        for element in self._page.elements:
-            if element.parent in inside and not self._is_box(element, article):
-                inside.add(element)
-        blocks = (block for block in self._page.blocks if block.parent in inside and block not in self._written)
-        return "\n\n".join(block.text for block in blocks)
-
-
 def _extract(hosts: pa.Array, templates: pa.Array, html: pa.Array) -> pa.Array:
     parsed, articles = {}, []
     for chunk in chunks([pa.record_batch({"host": hosts, "template": templates, "text": html})]):
@@ -196,8 +81,8 @@ def _extract(hosts: pa.Array, templates: pa.Array, html: pa.Array) -> pa.Array:
         for row, (host, page) in enumerate(zip(decoded(chunk["host"]), decoded(chunk["text"]))):
             if host not in parsed:
                 parts = chunk["template"][row].as_py()
-                parsed[host] = parts and _Template(**parts)
-            texts.append(_Slots(Page(page), parsed[host]).article())
+                parsed[host] = parts and Template(**parts)
+            texts.append(Slots(Page(page), parsed[host]).article())
         articles.append(pa.array(texts, pa.string()))
     return pa.concat_arrays(articles)
 

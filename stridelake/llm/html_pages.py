@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -61,6 +62,13 @@ class Element:
     is_numbered: bool = False
     children: list[Element] = field(default_factory=list)
 
+    def lineage(self) -> Iterator[Element]:
+        """The element and all that enclose it."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 @dataclass(eq=False, slots=True)
 class Block:
@@ -103,7 +111,7 @@ class Page:
     def __init__(self, html: str):
         self.elements, self.blocks = [Element("", ROOT_TOKEN, 0, None)], []
         self._open, self._n_open = [_Open("", self.elements[0])], Counter()
-        self._texts, self._n_link_chars, self._n_numbered = [], 0, Counter()
+        self._texts, self._n_link_chars, self._after_break, self._n_numbered = [], 0, False, Counter()
         position = 0
         while markup := _MARKUP.search(html, position):
             if markup.start() > position:
@@ -120,12 +128,33 @@ class Page:
         self._add_text(html[position:])
         self._finish_block()
 
+    def totals(self, amounts: Iterable[tuple[Element, int]]) -> dict[Element, int]:
+        """For each element, the sum of the amounts at it and below it."""
+        totals = dict.fromkeys(self.elements, 0)
+        for element, amount in amounts:
+            totals[element] += amount
+        for element in reversed(self.elements[1:]):
+            totals[element.parent] += totals[element]
+        return totals
+
+    def plain_chars(self, blocks: Iterable[Block]) -> dict[Element, int]:
+        """For each element, how much of the text of `blocks` it holds outside links."""
+        return self.totals((block.parent, block.n_plain_chars) for block in blocks)
+
     def _add_text(self, raw: str) -> None:
         if not self._open[-1].in_furniture:
             # Python refuses to read a number of thousands of digits; nine already name no character.
             text = unescape(_OVERLONG_NUMBER.sub(r"\1", raw) if "&#" in raw else raw)
             self._texts.append(text)
             self._n_link_chars += len(text) * self._open[-1].in_link
+            self._after_break &= text.isspace()
+
+    def _break_line(self) -> None:
+        """One line break is white space; a second with no text between ends the block."""
+        if self._after_break:
+            self._finish_block()
+        self._add_text(" ")
+        self._after_break = True
 
     def _finish_block(self) -> None:
         if self._texts:
@@ -141,7 +170,7 @@ class Page:
             while (current := self._open[-1].element.tag) == "p" or current in _IMPLIED_ENDS.get(tag, ()):
                 self._end(current)
         if tag == "br":
-            self._add_text(" ")
+            self._break_line()
         if tag in _VOID_TAGS or tag not in _BLOCK_TAGS and tag != "a" and attributes.endswith("/"):
             return
         outer = self._open[-1]

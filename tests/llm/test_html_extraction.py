@@ -45,6 +45,14 @@ def commented_site(prose, n):
     return f"http://user@talk.example.org:8080/post?id={n}", html, [title, *article]
 
 
+def sectioned_site(prose, n):
+    """The headline in a slot of its own, the body in sections, and replies without a caption."""
+    title, sections = prose.text(12), [[prose.text(2), prose.text(25)] for _ in range(1 + n % 3)]
+    body = "".join(f"<div class=s><h2>{heading}</h2><p>{text}</p></div>" for heading, text in sections)
+    html = f"<div><div class=t><h1>{title}</h1></div><div class=u>{body}</div><div class=v>{prose.text(9)}</div></div>"
+    return f"https://news.example.org/{n}", html, [title, *(block for section in sections for block in section)]
+
+
 def table_site(prose, n):
     article = [prose.text(50)]
     return f"old.example.org/{n}", f"<table><tr><td>{prose.text(5)}<td>{article[0]}<tr><td>Est. 1999</table>", article
@@ -62,7 +70,7 @@ def test_templates_reveal_articles_that_no_markup_points_to(spark, request, clus
     if cluster:
         request.getfixturevalue("as_on_a_cluster")
     prose = Prose()
-    sites = unmarked_site, commented_site, table_site, copied_site
+    sites = unmarked_site, commented_site, sectioned_site, table_site, copied_site
     assert_articles(spark, [site(prose, n) for site in sites for n in range(24)])
 
 
@@ -103,13 +111,14 @@ def test_odd_pages(spark):
     [
         ('<P title="a > b">kept</P ></div></b>', ["kept"]),
         ("<b><p>bold</b> plain<p>next<hr>last", ["bold plain", "next", "last"]),
+        ("one<br>line<br> <br/>another", ["one line", "another"]),
         ("<p>cut<a href='", ["cut"]),
         ("<p>before<script>never closed", ["before"]),
         ("<svg/><p>a<svg><text>drawn</text></svg>b", ["ab"]),
         ("<body class='has-sidebar'><div class='with-sidebar'>text", ["text"]),
         ("&#" + "9" * 5_000 + ";&#00000000065;", ["�A"]),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_malformed_markup(html, blocks):
     assert [block.text for block in Page(html).blocks] == blocks

@@ -11,6 +11,7 @@ import pytest
 from stridelake.llm import minhash_dedup
 from stridelake.llm.minhash_dedup import MinHashSettings, drop_near_duplicates, near_duplicate_classes, weighted_samples
 from stridelake.llm.shingle_weights import weigh_shingles
+from stridelake.session import configured
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import Prose, documents
 
@@ -65,7 +66,10 @@ def test_weights_are_tf_idf_over_all_documents(spark, texts):
         (doc_id, sum(vector.values()), sum((w for shingle, w in vector.items() if frequency[shingle] > 1), 0.0))
         for doc_id, vector in enumerate(vectors)
     ]
-    assert_rows(weigh_shingles(documents(spark, texts), 5, 0.8).select("doc_id", "weight", "shared_weight"), expected)
+    # No block is larger than a batch, so every task makes several.
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        weighed = weigh_shingles(documents(spark, texts), 5, 0.8)
+        assert_rows(weighed.select("doc_id", "weight", "shared_weight"), expected)
 
 
 def test_classes_equal_those_of_all_pairs(spark, texts):
