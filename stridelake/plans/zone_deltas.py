@@ -153,12 +153,12 @@ def incremental_zone_refresh(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, delivery_ends: Sequence[datetime] = DELIVERY_ENDS
 ) -> DataFrame:
     """Update the zones from the JSON feeds delivery by delivery; show what each gained, lost and then held."""
-    landing, lake = LandingTables(spark, data_dir), Lake.at(spark, lake_dir)
-    lines = {feed: Deliveries(landing.lines(feed), delivery_ends).between for feed in FEEDS}
-    rows = []
-    for end in run_ends(delivery_ends, *map(landing.lines, FEEDS)):
-        for name, gained_and_lost in apply_delivery(lake, lines, end).items():
-            zone = lake.zone(name)
-            rows.append((zone.notes()["delivery"], name, *gained_and_lost, zone.read().count()))
+    landing, lake, rows = LandingTables(spark, data_dir), Lake.at(spark, lake_dir), []
+    with temporary_scratch():
+        lines = {feed: Deliveries(landing.lines(feed), delivery_ends).between for feed in FEEDS}
+        for end in run_ends(delivery_ends, *map(landing.lines, FEEDS)):
+            for name, gained_and_lost in apply_delivery(lake, lines, end).items():
+                zone = lake.zone(name)
+                rows.append((zone.notes()["delivery"], name, *gained_and_lost, zone.read().count()))
     schema = "delivery int, zone_name string, rows_added bigint, rows_removed bigint, row_count bigint"
     return literal_rows(spark, rows, schema)

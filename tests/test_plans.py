@@ -1,7 +1,6 @@
 """The plans keep the shape that large data depends on."""
 
 import re
-from functools import partial
 
 import pytest
 
@@ -37,23 +36,24 @@ def test_consent_and_validity_filters_reach_the_scans_of_reports(derived):
     assert "GreaterThanOrEqual(timestamp_ms,946684800000)" in physical_plan(derived.accelerometer_clean)
 
 
-def scans_during(spark, job) -> list[str]:
-    """The folder and pushed filters of every file scan in the plans that run during `job`."""
-    store = spark._jsparkSession.sharedState().statusStore()
+@pytest.fixture
+def scans(spark, monkeypatch) -> list[str]:
+    """Gathers the location of every file scan in the DataFrames that are written or collected."""
+    found, frame_type = [], type(spark.range(0))
+    write, collect = frame_type.write.fget, frame_type.collect
 
-    def executions():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        latest = store.executionsList(max(store.executionsCount() - 20, 0), 20)
-        return {(run := latest.apply(n)).executionId(): run.physicalPlanDescription() for n in range(latest.size())}
+    def noted(rows):
+        with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            found.extend(re.findall("Location: .*", physical_plan(rows)))
+        return rows
 
-    before = executions()
-    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "1000"}):
-        job()
-    return re.findall("FileScan.*", "\n".join(plan for number, plan in executions().items() if number not in before))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: write(noted(rows))))
+    monkeypatch.setattr(frame_type, "collect", lambda rows: collect(noted(rows)))
+    return found
 
 
 @pytest.mark.parametrize("source", ["tables", "json"])
-def test_with_many_customers_no_job_makes_more_than_one_pass_before_its_write(spark, sample_dir, lake, source):
+def test_with_many_customers_no_job_makes_more_than_one_pass_before_its_write(spark, sample_dir, lake, scans, source):
     landing = LandingTables(spark, sample_dir)
     if source == "json":
         landing = JsonLanding(spark, unpack_archive(landing))
@@ -62,7 +62,8 @@ def test_with_many_customers_no_job_makes_more_than_one_pass_before_its_write(sp
     counts = []
     with configured(spark, NO_BROADCASTS):
         for name, folders in zip(ZONES, inputs):
-            scans = scans_during(spark, partial(refresh, landing, lake, only=[name]))
+            scans.clear()
+            refresh(landing, lake, only=[name])
             counts += [sum(folder in scan for scan in scans) for folder in folders]
     assert counts == [1, 2, 1, 2, 2, 2]
     assert set(Folder(spark, lake.root).names()) == {"_runs", *ZONES}
