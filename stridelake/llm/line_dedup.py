@@ -40,30 +40,31 @@ class TemplateSettings:
 
 
 def _tokens(line: Column) -> Column:
-    def split(text: Column) -> Column:
-        return F.array_remove(F.split(text, " "), "")
-
     spaced = F.regexp_replace(line, r"\s", " ")
-    masked = split(F.regexp_replace(spaced, _TOKEN_WITH_DIGIT, WILDCARD))
     # A line that is mostly numbers, such as a row of a table, is no instance of a template.
-    mostly_words = 2 * F.size(F.array_remove(masked, WILDCARD)) >= F.size(masked)
+    mostly_words = 2 * F.regexp_count(line, F.lit(_TOKEN_WITH_DIGIT)) <= F.regexp_count(line, F.lit(r"\S+"))
+    masked = F.when(mostly_words, F.regexp_replace(spaced, _TOKEN_WITH_DIGIT, WILDCARD)).otherwise(spaced)
     # Most lines hold nothing to replace, and finding that out is far cheaper than replacing.
-    return F.when(~line.rlike(r"[0-9\x09-\x0D]"), split(line)).when(mostly_words, masked).otherwise(split(spaced))
+    is_plain = line.rlike(r"\A[^0-9\x09-\x0D]*+\z")
+    return F.array_remove(F.split(F.when(is_plain, line).otherwise(masked), " "), "")
 
 
 def _parsed_lines(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
     """For each line that isn't blank, the hashes of its `leaf`, of all its tokens (`variant`) and of its `fields`."""
+
+    def field(width: Column, number: Column) -> Column:
+        return F.hash(F.slice("tokens", settings.depth + 1 + number * width, width))
+
     lines = keyed_rows(docs).select("document", F.posexplode(F.split("row.text", "\n")).alias("line_no", "line"))
     parsed = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
     n_later = F.greatest(F.size("tokens") - settings.depth, F.lit(0))
     width = F.greatest(F.ceil(n_later / settings.max_fields), F.lit(1)).cast("int")
-    fields = [F.hash(F.slice("tokens", settings.depth + 1 + i * width, width)) for i in range(settings.max_fields)]
     return parsed.select(
         "document",
         "line_no",
         F.xxhash64(F.size("tokens"), F.slice("tokens", 1, settings.depth)).alias("leaf"),
         F.xxhash64("tokens").alias("variant"),
-        F.slice(F.array(*fields), 1, F.ceil(n_later / width).cast("int")).alias("fields"),
+        F.transform(F.array_repeat(width, F.ceil(n_later / width).cast("int")), field).alias("fields"),
     )
 
 
