@@ -37,7 +37,7 @@ from stridelake.llm.tasks import batch_function, map_groups
 from stridelake.operators.joins import lookup_join
 
 # A node costs its shingles and a fixed part, which bounds a block in memory and in the number of its pairs.
-BLOCK_COST, NODE_COST = 1_000_000, 2_000
+BLOCK_COST, NODE_COST = 1_000_000, 10_000
 _SHINGLES_AT_ONCE = 24_000
 # Weights are stored in single precision; a pair exactly at the threshold must still be linked.
 _ROUNDING = 1e-6
