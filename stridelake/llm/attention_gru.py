@@ -23,14 +23,19 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def initial_weights(n_inputs: int, n_units: int, random: np.random.Generator) -> Weights:
+    """Random weights, signed so that at first a larger input draws attention and raises the logit.
+
+    Training sees only each text's highest window. With the opposite sign it would never see the telling ones.
+    """
     weights = {
         "input": random.normal(0, n_inputs**-0.5, (3, 2, n_inputs, n_units)),
         "recurrent": random.normal(0, 0.5 * n_units**-0.5, (3, 2, n_units, n_units)),
         "gate_bias": np.zeros((3, 2, 1, n_units)),
-        "attention": np.zeros((2, n_units, 1)),
-        "output": random.normal(0, n_units**-0.5, (2, n_units, 1)),
-        "output_bias": np.zeros(1),
+        "attention": np.abs(random.normal(0, n_units**-0.5, (2, n_units, 1))),
+        "output": np.abs(random.normal(0, n_units**-0.5, (2, n_units, 1))),
+        "output_bias": np.full(1, -2.0),
     }
+    weights["input"][_CANDIDATE] = np.abs(weights["input"][_CANDIDATE])
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from stridelake.llm import attention_gru as gru
 from stridelake.llm.toxicity import drop_toxic, sample_labelled, score_toxicity, train_toxicity
-from stridelake.llm.toxicity_model import NetworkSettings
+from stridelake.llm.toxicity_model import NetworkSettings, train_model
 from tests.compare import assert_rows, physical_plan, rows_of
 from tests.llm.corpus import Prose, documents, odd_rows
 from tests.tables import frame
@@ -59,6 +59,15 @@ def test_held_out_texts_are_told_apart(model, prose):
     assert ((model.score(texts) >= 0.5) == labels).mean() >= 0.99
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_an_insult_that_only_one_window_of_each_text_holds_is_learned_from_any_start(seed):
+    prose = Prose(seed)
+    texts = [f"{prose.text(n)} {'grumblefax' * (n % 4 == 0)} {prose.text(150)}" for n in range(160)]
+    labels = [int("grumblefax" in text) for text in texts]
+    trained = train_model(texts[:120], labels[:120], NetworkSettings(steps=40, slots=2**16, seed=seed))
+    assert (trained.score(texts[120:]) >= 0.5).tolist() == labels[120:]
+
+
 def test_an_insult_is_found_at_every_position_and_at_the_end_of_a_very_long_text(model, prose):
     words, long_text = prose.words(150), prose.text(100_000)
     planted = [" ".join([*words[:place], "Grumblefax, snorkwhiff!", *words[place:]]) for place in range(151)]
