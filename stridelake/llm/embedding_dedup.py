@@ -1,8 +1,9 @@
 """Near-duplicate vectors, compared within the cells of a spherical k-means (as in Abbas et al., SemDeDup, 2023).
 
 Equal vectors become one node first. A node joins its nearest cell, and further ones if it lies close to their
-border, so that few pairs are parted. A cell's cosines are computed as matrix products, tile by tile if it is
-large. A tile reports link counts and one link per node, never its pairs.
+border, so that few pairs are parted. A crowded cell is divided by a k-means of its own, so the number of cells
+keeps growing with the data after one sample has reached its bound. A cell's cosines are computed as matrix
+products, tile by tile if it is large. A tile reports link counts and one link per node, never its pairs.
 """
 
 from __future__ import annotations
@@ -20,18 +21,19 @@ from pyspark.sql import functions as F
 from stridelake.llm.arrays import bounds_of, to_lists
 from stridelake.llm.frames import keeps_only_its_result, store
 from stridelake.llm.groups import TILE, components_of, smallest_connected, tiled, with_group_summary
-from stridelake.llm.tasks import batch_function, map_groups
+from stridelake.llm.tasks import batch_function, map_group_pairs, map_groups
 from stridelake.operators.joins import lookup_join
 
 _SCORES_AT_ONCE = 2**21
-_SAMPLE_ROWS_PER_CELL = 16
+_SAMPLE_ROWS_PER_CELL, _MIN_SAMPLE_ROWS = 16, 64
 
 
 @dataclass(frozen=True)
 class CellSettings:
     """There is a cell for every `cell_rows` different vectors, as far as a sample of `sample_values` numbers can fit.
 
-    A vector joins `probes` cells at most. With as many probes as there are cells, no pair is missed.
+    A cell with over `crowded_rows` vectors of one label and length is divided once more in the same way. At either
+    level a vector joins `probes` cells at most. With as many probes as there are cells, no pair is missed.
     """
 
     threshold: float = 0.98
@@ -40,6 +42,7 @@ class CellSettings:
     sample_values: int = 2**24
     iterations: int = 8
     block_rows: int = 1024
+    crowded_rows: int = 8192
 
 
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -72,6 +75,22 @@ def spherical_kmeans(points: np.ndarray, n_cells: int, iterations: int) -> np.nd
     return centres
 
 
+def _centres_of(sample: pa.Table, n_cells: int, settings: CellSettings) -> np.ndarray:
+    """Up to `n_cells` centres, none of which is a near duplicate of one with more points.
+
+    A large group of near copies attracts many centres. Their borders would run right through the group and part
+    more pairs than a few probes can bring together again.
+    """
+    points = _unit_vectors(sample.sort_by("node")["vector"]).astype(np.float32)
+    centres = spherical_kmeans(points, n_cells, settings.iterations)
+    n_points = np.bincount(_nearest(points, centres, 1)[:, 0], minlength=len(centres))
+    centres, stays = centres[np.argsort(-n_points, kind="stable")], np.ones(len(centres), bool)
+    for number, centre in enumerate(centres):
+        if stays[number]:
+            stays[number + 1 :] &= centres[number + 1 :] @ centre < settings.threshold
+    return centres[stays]
+
+
 def _fit_centres(nodes: DataFrame, settings: CellSettings) -> np.ndarray:
     """Centres for the vectors of the commonest length, fitted on a sample that their hashes choose."""
     commonest = nodes.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
@@ -80,16 +99,15 @@ def _fit_centres(nodes: DataFrame, settings: CellSettings) -> np.ndarray:
     length, n_vectors = commonest
     affordable = max(settings.sample_values // (length * _SAMPLE_ROWS_PER_CELL), 1)
     n_cells = min(math.ceil(n_vectors / settings.cell_rows), affordable)
-    wanted = max(n_cells * _SAMPLE_ROWS_PER_CELL, 64)
+    wanted = max(n_cells * _SAMPLE_ROWS_PER_CELL, _MIN_SAMPLE_ROWS)
     sample = nodes.where((F.size("vector") == length) & (F.pmod("node", F.lit(n_vectors)) < wanted))
-    points = _unit_vectors(sample.select("node", "vector").toArrow().sort_by("node")["vector"])
-    return spherical_kmeans(points.astype(np.float32), n_cells, settings.iterations)
+    return _centres_of(sample.select("node", "vector").toArrow(), n_cells, settings)
 
 
 def _choose_cells(vectors: pa.Array, centres: np.ndarray, settings: CellSettings) -> pa.Array:
     """The cells of each vector. Those of another length than the centres all go to cell 0."""
     n_probes = min(settings.probes, len(centres))
-    cells, joined = np.zeros((len(vectors), n_probes), np.int32), np.zeros((len(vectors), n_probes), bool)
+    cells, joined = np.zeros((len(vectors), n_probes), np.int64), np.zeros((len(vectors), n_probes), bool)
     fitting = pc.list_value_length(vectors).to_numpy() == centres.shape[1]
     if fitting.any():
         points = _unit_vectors(vectors.filter(fitting)).astype(np.float32)
@@ -103,6 +121,61 @@ def _choose_cells(vectors: pa.Array, centres: np.ndarray, settings: CellSettings
     return to_lists(cells[joined], bounds_of(joined.sum(axis=1)))
 
 
+def _visits(indexed: DataFrame) -> DataFrame:
+    """A row for each `cell` of each node. Vectors of one kind in one cell share a `place`."""
+    return indexed.withColumn("cell", F.explode("cells")).withColumn("place", F.xxhash64("kind", "cell"))
+
+
+def _fit_inner_centres(members: DataFrame, settings: CellSettings) -> DataFrame:
+    """For each crowded `place` its `centres`, which one task fits on a bounded sample of the members."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        centres = _centres_of(sample, sample["n_cells"][0].as_py(), settings)
+        return sample.select(["place", "n_blocks"])[:1].append_column("centres", pa.array([centres.tobytes()]))
+
+    affordable = F.greatest(F.floor(settings.sample_values / (F.size("vector") * _SAMPLE_ROWS_PER_CELL)), F.lit(1))
+    sized = members.withColumn("n_cells", F.least(F.ceil(F.col("n_rows") / settings.cell_rows), affordable))
+    wanted = F.greatest(F.col("n_cells") * _SAMPLE_ROWS_PER_CELL, F.lit(_MIN_SAMPLE_ROWS))
+    sample = sized.where(F.pmod(F.xxhash64("node", "place"), "n_rows") < wanted)
+    return store(map_groups(sample, ["place"], fit, "place bigint, n_blocks bigint, centres binary"), "centres")
+
+
+def _inner_cells(members: DataFrame, settings: CellSettings) -> DataFrame:
+    """Each `node` with every `cell` that it joins within its crowded places."""
+
+    def choose(block: pa.Table, fitted: pa.Table) -> pa.Table:
+        nodes = block.select(["node", "place"])
+        if not len(block):
+            return nodes.append_column("cells", pa.array([], pa.list_(pa.int64())))
+        vectors = block["vector"].combine_chunks()
+        centres = np.frombuffer(fitted["centres"][0].as_py(), np.float32).reshape(-1, len(vectors[0]))
+        return nodes.append_column("cells", _choose_cells(vectors, centres, settings))
+
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
+    centres = _fit_inner_centres(members, settings).select("place", every_block, "centres")
+    blocks = members.select("place", F.pmod("node", "n_blocks").alias("block"), "node", "vector")
+    schema = "node bigint, place bigint, cells array<bigint>"
+    chosen = map_group_pairs(blocks, centres, ["place", "block"], choose, schema).withColumn("cell", F.explode("cells"))
+    return chosen.select("node", F.xxhash64("place", "cell").alias("cell"))
+
+
+def _with_cells(nodes: DataFrame, settings: CellSettings) -> DataFrame:
+    """Add the `cells` of each node, with inner cells instead of the crowded ones."""
+    spark = nodes.sparkSession
+    centres = spark.sparkContext.broadcast(_fit_centres(nodes, settings))
+    choose = batch_function(spark, lambda vectors: _choose_cells(vectors, centres.value, settings), "array<bigint>")
+    indexed = store(nodes.withColumn("cells", choose("vector")), "cells")
+    visits = _visits(indexed).select("node", "place", "cell", "vector")
+    sizes = visits.groupBy("place").agg(F.count("*").alias("n_rows"))
+    blocks = sizes.withColumn("n_blocks", F.ceil(F.col("n_rows") / settings.crowded_rows))
+    crowded = store(blocks.where("n_blocks > 1"), "crowded-cells")
+    if crowded.isEmpty():
+        return indexed
+    undivided = lookup_join(visits, crowded, "place", "left_anti").select("node", "cell")
+    joined = undivided.union(_inner_cells(lookup_join(visits, crowded, "place"), settings))
+    return store(nodes.join(joined.groupBy("node").agg(F.collect_list("cell").alias("cells")), "node"), "cells")
+
+
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """For each node with links in the tile, to how many vectors they lead, and one node for all that they connect."""
     cell, first_block, second_block = (tile[name][0].as_py() for name in ("cell", *TILE))
@@ -127,11 +200,7 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _compare(nodes: DataFrame, settings: CellSettings) -> DataFrame:
-    spark = nodes.sparkSession
-    centres = spark.sparkContext.broadcast(_fit_centres(nodes, settings))
-    choose_cells = batch_function(spark, lambda vectors: _choose_cells(vectors, centres.value, settings), "array<int>")
-    indexed = store(nodes.withColumn("cells", choose_cells("vector")), "cells")
-    visits = indexed.withColumn("cell", F.explode("cells")).withColumn("place", F.xxhash64("kind", "cell"))
+    visits = _visits(_with_cells(nodes, settings))
     blocks = visits.groupBy("place").agg(F.ceil(F.count("*") / settings.block_rows).alias("n_blocks"))
     sized = lookup_join(visits, blocks.where("n_blocks > 1"), "place", "left").fillna(1, "n_blocks")
     tiles = tiled(sized.withColumn("block", F.pmod("node", "n_blocks")), F.col("n_blocks"), F.col("n_blocks"))

@@ -56,6 +56,18 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def map_group_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """As `map_groups`, on the groups of two tables that have the same `keys`. Either group may be empty."""
+    ship_library(left.sparkSession)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(lambda a, b: function(a, b), schema)
+
+
 def batch_function(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that is computed on Arrow arrays. All other columns stay in the JVM."""
     ship_library(spark)

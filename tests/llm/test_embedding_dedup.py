@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stridelake.llm import embedding_dedup
 from stridelake.llm.embedding_dedup import CellSettings, near_duplicate_vectors
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import with_clashing_columns
@@ -49,6 +50,35 @@ def test_the_default_probes_find_nearly_all_links_among_many_cells_and_no_others
     assert n_links > 1_000 and n_found / n_links >= 0.98
 
 
+@pytest.mark.parametrize(
+    "settings",
+    [CellSettings(cell_rows=12), CellSettings(cell_rows=12, sample_values=8 * 16 * 64, crowded_rows=100)],
+    ids=["one level", "two levels"],
+)
+def test_a_group_with_a_quarter_of_all_rows_keeps_its_links(spark, settings):
+    rows = planted(600, 64)
+    found = np.array(sorted(rows_of(near_duplicate_vectors(embeddings(spark, rows), settings))))[:, 1]
+    exact = np.array(plain(rows))[:, 1]
+    assert (found <= exact).all()
+    assert found[exact > 2].sum() >= 0.999 * exact[exact > 2].sum() > 90_000
+    assert found[exact <= 2].sum() >= 0.98 * exact[exact <= 2].sum()
+
+
+def test_crowded_cells_are_divided_whatever_the_length_of_their_vectors(spark, monkeypatch):
+    sizes, tiled = [], embedding_dedup.tiled
+
+    def measured(visits, *blocks):
+        sizes.extend(count for _, count in rows_of(visits.groupBy("place").count()))
+        return tiled(visits, *blocks)
+
+    monkeypatch.setattr(embedding_dedup, "tiled", measured)
+    random = np.random.default_rng(0)
+    rows = [(n, random.normal(size=16 + (n >= 2_100)).tolist(), 0) for n in range(4_000)]
+    settings = CellSettings(cell_rows=20, sample_values=8 * 16 * 17, crowded_rows=100)
+    assert near_duplicate_vectors(embeddings(spark, rows), settings).where("kept").count() == len(rows)
+    assert len(sizes) > 60 and max(sizes) < 800
+
+
 @pytest.mark.parametrize("keep", [slice(None), slice(0, 7), slice(0)], ids=["all", "only unusable", "none"])
 def test_odd_rows(spark, keep):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [INFINITY, 1.0]]
