@@ -61,8 +61,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: SearchSe
 
     `matches` lists by `item_id` each item of `benchmark` (item_id, text) that is found anywhere in the whole `text`:
     whether `whole` or as an excerpt, after how many word `edits`, and its `start` and `end` in code points from 0.
-    A null or empty text has none. Null items are skipped, and items with the same text go by their smallest id. Each
-    row is judged by its own text, whatever its id. An empty benchmark contaminates nothing.
+    A null or empty text has none, and an item that is null or has no word matches nothing. Items with the same text
+    go by their smallest id; for short ones see `SearchSettings`. Each row is judged by its own text, whatever its id.
+    An empty benchmark contaminates nothing.
     """
     row = F.col("row").withField("contaminated", F.size("matches") > 0).withField("matches", F.sort_array("matches"))
     return _searched(docs, benchmark, settings).select(row.alias("row")).select("row.*")

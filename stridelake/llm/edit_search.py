@@ -13,6 +13,7 @@ bound) are ruled out before they are embedded.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -27,6 +28,7 @@ _SIZE_RATIO = 1.25
 _TABLES_PER_WALK, _COORDINATES_PER_TABLE = 6, 3
 _WALK_COUNTS = (2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512)
 _SYMBOLS_AT_ONCE = 2**21
+_SENTENCE_BREAK = re.compile(r"[\n\r。！？：]|[.!?:][^\s.!?:]*\s")
 
 
 @dataclass(frozen=True)
@@ -34,29 +36,34 @@ class SearchSettings:
     """A passage matches an item of n words if `floor(edit_rate * n)` word edits turn one into the other.
 
     `recall` is the share of passages with that many random edits which must be found. One without edits is
-    always found. Items of fewer than `min_words` words would match ordinary prose and are not searched for.
-    Since an item may be quoted in part, its overlapping excerpts of `excerpt_words` are searched for as well,
-    unless that is None.
+    always found. Since an item may be quoted in part, its overlapping excerpts of `excerpt_words` are searched for
+    as well, unless that is None.
+
+    Short phrases occur in ordinary prose. So an item of fewer than `min_words` matches only word for word and as
+    whole sentences or lines, and if it also has fewer than `min_sentence_words`, only as a whole text.
     """
 
     edit_rate: float = 0.2
     recall: float = 0.99
     min_words: int = 8
+    min_sentence_words: int = 4
     excerpt_words: int | None = 15
     seed: int = 0
 
     def __post_init__(self):
         if not (0 <= self.edit_rate < 0.5 and 0 < self.recall < 1 and self.min_words > 0):
             raise ValueError("edit_rate must be below 0.5, recall between 0 and 1, and min_words positive")
+        if self.excerpt_words is not None and self.excerpt_words < self.min_words:
+            raise ValueError("excerpt_words must be min_words at least")
 
     def max_edits(self, n_words: int) -> int:
-        return math.floor(self.edit_rate * n_words + 1e-9)
+        return math.floor(self.edit_rate * n_words + 1e-9) if n_words >= self.min_words else 0
 
     def parts_of(self, n_words: int) -> list[tuple[int, int]]:
         """The start and length of all that is searched for of an item, the whole first."""
         size = self.excerpt_words or n_words
         starts = [*range(0, n_words - size, max(size // 4, 1)), n_words - size] if n_words > size else []
-        return [(0, n_words), *((start, size) for start in starts)] if n_words >= self.min_words else []
+        return [(0, n_words), *((start, size) for start in starts)] if n_words else []
 
 
 def closest_passage_end(item: Sequence[int], words: Sequence[int]) -> tuple[int, int]:
@@ -194,6 +201,13 @@ class Match:
     end: int
 
 
+def _begins_sentence(words: Words, text: int, content: str, word: int) -> bool:
+    """Whether a sentence or line begins with this word of a text. So it does just after the text's last word."""
+    if word in (words.bounds[text], words.bounds[text + 1]):
+        return True
+    return bool(_SENTENCE_BREAK.search(content, *words.span(text, word - 1, word)))
+
+
 class ItemIndex:
     """Searches texts for the items. Case, punctuation and spacing are ignored."""
 
@@ -205,6 +219,8 @@ class ItemIndex:
         self._item_of, offsets, lengths = np.array(parts, np.int64).reshape(-1, 3).T
         starts, pairs = words.bounds[self._item_of] + offsets, words.word_grams(2)
         self._patterns = [words.hashes[start : start + length] for start, length in zip(starts, lengths)]
+        is_tiny = lengths < min(settings.min_words, settings.min_sentence_words)
+        self._max_text_words = np.where(is_tiny, lengths, np.iinfo(np.int64).max)
         sizes = (np.log(lengths) / math.log(_SIZE_RATIO)).astype(int)
         # For each hashed pair of words, one bit for every size class that has it.
         self._shift = 64 - (16 * len(pairs) + 1).bit_length()
@@ -225,8 +241,8 @@ class ItemIndex:
             collisions += size_class.collisions(symbols, starts)
         patterns, starts = np.divmod(np.sort(np.concatenate(collisions)), 2**32)
         texts = np.searchsorted(words.bounds, starts, "right") - 1
-        stretch = None
-        for pattern, text, start in zip(patterns.tolist(), texts.tolist(), starts.tolist()):
+        fits, stretch = np.diff(words.bounds)[texts] <= self._max_text_words[patterns], None
+        for pattern, text, start in zip(patterns[fits].tolist(), texts[fits].tolist(), starts[fits].tolist()):
             # A walk that starts a little off falls into step too, so the passage may begin to either side.
             length = len(self._patterns[pattern])
             first, end = max(start - length, words.bounds[text]), min(start + 2 * length, words.bounds[text + 1])
@@ -238,19 +254,26 @@ class ItemIndex:
         if stretch:
             yield stretch
 
-    def _verify(self, words: Words, pattern: int, text: int, first: int, end: int) -> Match | None:
+    def _verify(self, words: Words, texts: Sequence[str], candidate: tuple[int, int, int, int]) -> Match | None:
+        pattern, text, first, end = candidate
         wanted, stretch = self._patterns[pattern].tolist(), words.hashes[first:end].tolist()
+        item = int(self._item_of[pattern])
+        if len(wanted) < self._settings.min_words:
+            for start in (first + n for n in range(len(stretch)) if stretch[n : n + len(wanted)] == wanted):
+                if all(_begins_sentence(words, text, texts[text], word) for word in (start, start + len(wanted))):
+                    return Match(text, item, True, 0, *words.span(text, start, start + len(wanted) - 1))
+            return None
         edits, stop = closest_passage_end(wanted, stretch)
         if edits > self._settings.max_edits(len(wanted)):
             return None
         _, length = closest_passage_end(wanted[::-1], stretch[:stop][::-1])
-        item, span = int(self._item_of[pattern]), words.span(text, first + stop - length, first + stop - 1)
+        span = words.span(text, first + stop - length, first + stop - 1)
         return Match(text, item, len(wanted) == int(self._item_lengths[item]), edits, *span)
 
     def search(self, texts: Sequence[str]) -> Iterator[Match]:
         """For each item and each text that holds it one match: whole if there is one, then closest, then first."""
         words = Words.of_letters_and_digits(texts)
-        verified = filter(None, (self._verify(words, *stretch) for stretch in self._candidates(words)))
+        verified = filter(None, (self._verify(words, texts, stretch) for stretch in self._candidates(words)))
         ranked = sorted(verified, key=lambda match: (match.text, match.item, not match.whole, match.edits, match.start))
         for _, matches in groupby(ranked, key=lambda match: (match.text, match.item)):
             yield next(matches)

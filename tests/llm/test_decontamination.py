@@ -74,6 +74,21 @@ def test_single_words_are_searched_for_on_request():
     assert (match.text, match.start, match.end) == (1, 4, 10)
 
 
+def test_short_items_match_word_for_word_where_they_stand_alone():
+    question = "Who first mapped the Examplian coast"
+    quoted = {
+        f"Quiz: {question}? Nobody knows.": question,
+        f"We asked {question} then.\n{question.lower()}\nMore": question.lower(),
+        f'She wrote. "{question}?" Then she left.': question,
+        "BLUE whale!": "BLUE whale",
+        " yes ": "yes",
+    }
+    ordinary = [f"I wonder {question}.", f"{question} of late?", "Who last mapped the Examplian coast?", "Yes. Fine."]
+    texts = [*quoted, *ordinary, "A blue whale", "blue", "whale", ""]
+    matches = ItemIndex([f"{question}?", "Blue whale", "Yes", "?!"], SearchSettings()).search(texts)
+    assert {texts[match.text]: texts[match.text][match.start : match.end] for match in matches} == quoted
+
+
 @pytest.mark.parametrize("block_bytes", [2**20, 300])
 def test_odd_rows_with_the_benchmark_in_one_block_or_several(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
@@ -83,8 +98,9 @@ def test_odd_rows_with_the_benchmark_in_one_block_or_several(spark, monkeypatch,
         ((100, f"😀 {ITEM.upper()}"), [(3, 0, 2, len(ITEM) + 1)]),
         ((100, f"{ITEM.replace('old', 'new')} {other}"), [(None, 0, 62, 62 + len(other)), (3, 1, 0, len(ITEM) - 1)]),
         ((None, f"{long_text}\n{ITEM} {ITEM}"), [(3, 0, len(long_text) + 1, len(long_text) + len(ITEM))]),
+        *((row, [(8, 0, 0, 10)]) for row in odd_rows(0)[:2]),
     ]
-    clean = [(101, long_text), (102, ITEM[:30]), *odd_rows(0)]
+    clean = [(101, long_text), (102, ITEM[:30]), (103, "It was said twice."), *odd_rows(0)[2:]]
     docs = documents(spark, [row for row, _ in leaks] + clean)
     marked = find_contamination(docs, items)
     found = rows_of(marked.select("doc_id", "text", "contaminated", "matches"))
