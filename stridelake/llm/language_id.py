@@ -6,64 +6,128 @@ frequency of its longest known n-grams. What a language lacks counts as if it ha
 
 Words are counted over all training texts. N-grams are then counted from the vocabulary, which is far
 smaller than the corpus and gives the same totals.
+
+Only the most frequent entries are broadcast. They settle nearly every text, because the rarer ones provably
+couldn't change its result. The other texts fetch their rare entries by a join and are scored again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridelake.llm.arrays import owners_of, part_sums, ranges, run_bounds
-from stridelake.llm.frames import most_frequent, store
+from stridelake.llm.arrays import bounds_of, owners_of, part_sums, ranges, run_bounds, to_lists
+from stridelake.llm.frames import keeps_only_its_result, most_frequent, store
 from stridelake.llm.tasks import chunks, decoded, from_text, map_batches, tally
 from stridelake.llm.words import Words
 from stridelake.operators.joins import lookup_join
-from stridelake.sources.scratch import temporary_scratch
 
 UNDETERMINED = "und"
 MIN_FREQUENCY = 1e-7
 GRAM_LENGTHS = (5, 4, 3, 2, 1)
+# The word itself goes by the length 0.
+_LENGTHS = (0, *GRAM_LENGTHS)
+# A language that leads by this many powers of ten has the probability 1 in double precision.
+_SURE_LEAD = 20
+
+
+def _features(words: Words, chosen: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    return words.character_grams(chosen, length) if length else (words.hashes[chosen], np.ones_like(chosen))
+
+
+def _likeliest(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return totals.argmax(axis=0), 1 / (10 ** (totals - totals.max(axis=0))).sum(axis=0)
+
+
+def _text_totals(gains: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.array([part_sums(language.take(places), bounds) for language in gains])
 
 
 class LanguageProfiles:
     """For each word and n-gram, by how many powers of ten it exceeds `MIN_FREQUENCY` in the languages that have it."""
 
-    def __init__(self, entries: pa.Table):
+    def __init__(self, entries: pa.Table, languages: list[str]):
         entries = entries.sort_by("feature")
-        self._language, languages = pd.factorize(entries["lang"].to_pandas(), sort=True)
-        self.languages: list[str] = languages.tolist()
+        self.languages = languages
+        self._language = pd.Index(languages).get_indexer(entries["lang"].to_pandas())
         self._gain = entries["gain"].to_numpy()
         features = entries["feature"].to_numpy().view(np.uint64)
         self._bounds = run_bounds(features)
         self._features = pd.Index(features[self._bounds[:-1]])
 
-    def _mean_gains(self, features: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By language and word, the mean gain of the word's known features; and which words have any."""
+    def _summed_gains(self, features: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By language and word, the summed gain of the word's known features; and how many of those it has."""
         found = self._features.get_indexer(features)
         word, found = owners_of(sizes)[found >= 0], found[found >= 0]
         n_entries = self._bounds[found + 1] - self._bounds[found]
         entries = ranges(self._bounds[found], n_entries)
         cells = self._language[entries] * len(sizes) + np.repeat(word, n_entries)
         sums = np.bincount(cells, self._gain[entries], len(self.languages) * len(sizes))
-        n_known = np.bincount(word, minlength=len(sizes))
-        return sums.reshape(len(self.languages), len(sizes)) / np.maximum(n_known, 1), n_known > 0
+        return sums.reshape(len(self.languages), len(sizes)), np.bincount(word, minlength=len(sizes))
+
+    def _word_gains(self, words: Words, chosen: np.ndarray, *further: LanguageProfiles) -> np.ndarray:
+        """By language and chosen word, its own gain or else the mean gain of its longest known n-grams."""
+        gains, unseen = np.zeros((len(self.languages), len(chosen))), np.arange(len(chosen))
+        for length in _LENGTHS:
+            features = _features(words, chosen[unseen], length)
+            sums, n_known = map(sum, zip(*(profiles._summed_gains(*features) for profiles in (self, *further))))
+            gains[:, unseen] = sums / np.maximum(n_known, 1)
+            unseen = unseen[n_known == 0]
+        return gains
 
-    def identify(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """For each text the number of the likeliest language, and its probability among all."""
+    def _lacks(self, features: np.ndarray) -> np.ndarray:
+        return self._features.get_indexer(features) < 0
+
+    def identify(self, texts: Sequence[str], *further: LanguageProfiles) -> tuple[np.ndarray, np.ndarray]:
+        """For each text the number of the likeliest language, and its probability. `further` hold other features."""
         words = Words.of_letters(texts)
         examples, places = words.distinct()
-        gains, known = self._mean_gains(words.hashes[examples], np.ones_like(examples))
-        unseen = np.flatnonzero(~known)
-        for n in GRAM_LENGTHS:
-            gains[:, unseen], known = self._mean_gains(*words.character_grams(examples[unseen], n))
-            unseen = unseen[~known]
-        totals = np.array([part_sums(language.take(places), words.bounds) for language in gains])
-        return totals.argmax(axis=0), 1 / (10 ** (totals - totals.max(axis=0))).sum(axis=0)
+        return _likeliest(_text_totals(self._word_gains(words, examples, *further), places, words.bounds))
+
+    def estimate(self, texts: Sequence[str], rare_gain: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As `identify`, and whether the result is settled: no further entries with up to `rare_gain` can alter it."""
+        words = Words.of_letters(texts)
+        examples, places = words.distinct()
+        gains, unknown = self._word_gains(words, examples), self._lacks(words.hashes[examples])
+        best, probabilities = _likeliest(_text_totals(gains, places, words.bounds))
+        # Further entries can only move the gain of an unknown word towards their own, which is from 0 to `rare_gain`.
+        least, most = (
+            _text_totals(np.where(unknown, bound, gains), places, words.bounds)
+            for bound in (0, np.maximum(gains, rare_gain))
+        )
+        winners = best, np.arange(len(texts))
+        most[winners] = -np.inf
+        all_known = part_sums(unknown.take(places), words.bounds) == 0
+        return best, probabilities, all_known | (least[winners] - most.max(axis=0) >= _SURE_LEAD)
+
+    def lacking(self, texts: Sequence[str]) -> pa.Array:
+        """For each text the different features that it might be scored by, but that these profiles don't have."""
+        words, found = Words.of_letters(texts), []
+        unknown = np.flatnonzero(self._lacks(words.hashes))
+        text = owners_of(np.diff(words.bounds))[unknown]
+        for length in _LENGTHS:
+            features, sizes = _features(words, unknown, length)
+            pairs = pd.DataFrame({"text": np.repeat(text, sizes), "feature": features.view(np.int64)})
+            found.append(pairs[self._lacks(features)].drop_duplicates())
+        pairs = pd.concat(found).sort_values("text")
+        return to_lists(pairs["feature"].to_numpy(), bounds_of(np.bincount(pairs["text"], minlength=len(texts))))
+
+
+@dataclass(frozen=True)
+class LanguageIdModel:
+    """The `frequent` entries as `LanguageProfiles`, the `rare` ones as a table, and the largest gain among those."""
+
+    languages: list[str]
+    frequent: Broadcast
+    rare: DataFrame
+    rare_gain: float
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -82,8 +146,8 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     for chunk in chunks(batches):
         words = Words.of_letters(decoded(chunk["text"]))
         every = np.arange(len(chunk))
-        for length in (0, *GRAM_LENGTHS):
-            features, sizes = words.character_grams(every, length) if length else (words.hashes, np.ones_like(every))
+        for length in _LENGTHS:
+            features, sizes = _features(words, every, length)
             word = owners_of(sizes)
             yield pa.table(
                 {
@@ -95,13 +159,9 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
             )
 
 
-@temporary_scratch()
-def train_language_id(docs: DataFrame, max_entries: int = 1_000_000) -> LanguageProfiles:
-    """Learn from the `text` and `lang` of all rows. Rows without a language or without letters teach nothing.
-
-    The profiles keep the `max_entries` words and n-grams that are most frequent within their language, so a
-    small language isn't crowded out. A word that misses the cut is scored by its n-grams.
-    """
+@keeps_only_its_result
+def _entries(docs: DataFrame) -> DataFrame:
+    """The `gain` of each `feature` in each `lang`. `n` ranks a feature by the language where it is most frequent."""
     total = F.sum("n").alias("n")
     texts = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).where("lang IS NOT NULL")
     words = map_batches(texts, lambda batches: tally(_count_words(batches)), "lang string, text string, n bigint")
@@ -115,28 +175,86 @@ def train_language_id(docs: DataFrame, max_entries: int = 1_000_000) -> Language
     totals = counts.groupBy("profile").agg(F.sum("n").alias("total"))
     excess = F.col("n") / F.col("total") / MIN_FREQUENCY
     entries = lookup_join(counts, totals, "profile").where(excess > 1)
-    ranked = entries.select("feature", "lang", F.log10(excess).alias("gain"), F.floor(excess).alias("n"))
-    return LanguageProfiles(most_frequent(ranked, max_entries).drop("n").toArrow())
+    rank = F.max(F.floor(excess)).over(Window.partitionBy("feature"))
+    return entries.select("feature", "lang", F.log10(excess).alias("gain"), rank.alias("n"))
 
 
-def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+def train_language_id(docs: DataFrame, broadcast_entries: int = 1_000_000) -> LanguageIdModel:
+    """Learn from the `text` and `lang` of all rows. Rows without a language or without letters teach nothing.
+
+    `broadcast_entries` bounds the part of the model that tasks hold in memory. No result depends on it.
+    """
+    entries = _entries(docs)
+    frequent = most_frequent(entries, broadcast_entries).toArrow()
+    is_rare = F.col("n") < int(frequent["n"].to_numpy().min(initial=np.iinfo(np.int64).max))
+    rare_gains = dict(entries.groupBy("lang").agg(F.max(F.when(is_rare, F.col("gain")).otherwise(0))).collect())
+    languages = sorted(rare_gains)
+    shared = docs.sparkSession.sparkContext.broadcast(LanguageProfiles(frequent, languages))
+    return LanguageIdModel(languages, shared, entries.where(is_rare).drop("n"), max(rare_gains.values(), default=0.0))
+
+
+def _estimate(docs: DataFrame, model: LanguageIdModel) -> Column:
+    """What the frequent entries say of a text: `lang`, its probability `p`, and whether that is `settled`."""
+    undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("p"), F.lit(True).alias("settled"))
+    if not model.languages:
+        return undetermined
+    frequent, rare_gain, languages = model.frequent, model.rare_gain, pa.array(model.languages)
+
+    def estimate(texts: list[str]) -> pa.Array:
+        best, *rest = frequent.value.estimate(texts, rare_gain)
+        return pa.StructArray.from_arrays([languages.take(best), *rest], ["lang", "p", "settled"])
+
+    estimated = from_text(docs, estimate, "lang string, p double, settled boolean")
+    return F.when(F.col("text").rlike(r"\p{L}"), estimated).otherwise(undetermined)
+
+
+def _with_rare_entries(texts: DataFrame, model: LanguageIdModel) -> DataFrame:
+    """Add the rare `entries` of each text, of which it has a few per letter and language at most."""
+    frequent = model.frequent
+    lacking = from_text(texts, lambda contents: frequent.value.lacking(contents), "array<bigint>").alias("features")
+    wanted = texts.select("text_hash", lacking).select("text_hash", F.explode("features").alias("feature"))
+    found = lookup_join(store(wanted, "rare-features"), model.rare, "feature").groupBy("text_hash")
+    entries = found.agg(F.collect_list(F.struct("feature", "lang", "gain")).alias("entries"))
+    return texts.join(entries, "text_hash", "left")
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+
+
+@keeps_only_its_result
+def _settled_predictions(docs: DataFrame, model: LanguageIdModel) -> DataFrame:
+    """For each different `text_hash` the `prediction` (lang, p) of the whole model."""
+    frequent, languages = model.frequent, model.languages
+
+    def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            entries = pa.Table.from_struct_array(chunk["entries"].flatten())
+            rare = LanguageProfiles(entries.group_by(entries.column_names, use_threads=False).aggregate([]), languages)
+            best, p = frequent.value.identify(decoded(chunk["text"]), rare)
+            yield pa.record_batch({"text_hash": chunk["text_hash"], "lang": pa.array(languages).take(best), "p": p})
+
+    estimated = docs.select("text", _estimate(docs, model).alias("estimate"))
+    open_text = F.when(~F.col("estimate.settled"), F.col("text").cast("string")).alias("text")
+    estimates = store(estimated.select(_text_hash(), "estimate.*", open_text), "estimates")
+    open_texts = estimates.where("NOT settled").select("text_hash", "text").dropDuplicates(["text_hash"])
+    completed = _with_rare_entries(store(open_texts, "open-texts"), model)
+    rescored = map_batches(completed, identify, "text_hash bigint, lang string, p double")
+    settled = estimates.where("settled").select("text_hash", "lang", "p").distinct()
+    return settled.union(rescored).select("text_hash", F.struct("lang", "p").alias("prediction"))
+
+
+def identify_languages(docs: DataFrame, model: LanguageIdModel) -> DataFrame:
     """Add `lang_pred` and its probability `score` to every row. Columns of those names are replaced.
 
-    Both depend on the whole `text` alone. A text that is null or has no letter is 'und' with score 0, and so
-    is every text if no language was learned. A tie goes to the language whose name sorts first.
+    Both depend on the whole `text` alone, so repeated rows are treated alike. A text that is null or has no letter
+    is 'und' with score 0, and so is every text if no language was learned. A tie goes to the language whose name
+    sorts first. No rows give no rows.
     """
-    if not profiles.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
-
-    def identify(texts: list[str]) -> pa.Array:
-        best, probabilities = shared.value.identify(texts)
-        return pa.StructArray.from_arrays([pa.array(shared.value.languages).take(best), probabilities], ["lang", "p"])
-
-    has_letter = F.col("text").rlike(r"\p{L}")
-    return docs.withColumn("lang_pred", from_text(docs, identify, "lang string, p double")).withColumns(
-        {
-            "lang_pred": F.when(has_letter, F.col("lang_pred.lang")).otherwise(UNDETERMINED),
-            "score": F.when(has_letter, F.col("lang_pred.p")).otherwise(0.0),
-        }
-    )
+    whole = F.struct("*").alias("row")
+    if model.rare_gain:
+        rows = lookup_join(docs.select(whole, _text_hash()), _settled_predictions(docs, model), "text_hash", "left")
+    else:
+        rows = docs.select(whole, _estimate(docs, model).alias("prediction"))
+    row = F.col("row").withField("lang_pred", F.col("prediction.lang")).withField("score", F.col("prediction.p"))
+    return rows.select(row.alias("row")).select("row.*")

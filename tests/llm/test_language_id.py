@@ -12,6 +12,7 @@ from tests.llm.corpus import Prose, documents, odd_rows, with_clashing_columns
 from tests.tables import frame
 
 SYLLABLES = {"aa": "ba ke li mo nu ra".split(), "bb": "ba ke ghö wy ex qua".split(), "cc": "да не ли мо li".split()}
+MIXTURES = [(1, 0), (1, 1), (6, 1), (12, 10), (40, 5), (60, 60)]
 WORD = regex.compile(r"\p{Han}|[[\p{L}\p{M}]--\p{Han}]+", regex.V1)
 
 
@@ -27,10 +28,15 @@ def training():
 
 
 @pytest.fixture(scope="module")
-def profiles(spark, training):
+def model(spark, training):
     return train(spark, training)
 
 
+@pytest.fixture(scope="module")
+def profiles(model):
+    return model.frequent.value
+
+
 def features(word, length):
     return [f" {word} "[start : start + length] for start in range(len(word) + 3 - length)] if length else [word]
 
@@ -63,13 +69,26 @@ def plain_identifier(training):
     return identify
 
 
-def test_predictions_equal_the_plain_method(spark, profiles, training):
+@pytest.mark.parametrize("broadcast_entries", [1_000_000, 1_500, 0])
+def test_predictions_equal_the_plain_method_however_little_is_broadcast(spark, training, broadcast_entries):
     texts = [Prose(7, syllables).text(count) for syllables in SYLLABLES.values() for count in (1, 1, 2, 5)]
+    texts += [" ".join(text.split()[:count]) for _, text in training[:30:3] for count in (1, 3, 8, 60)]
     rows, identify = [*enumerate([*texts, "bake", "lili, ли", "́"]), *odd_rows(50)], plain_identifier(training)
-    found = identify_languages(documents(spark, rows), profiles)
+    found = identify_languages(documents(spark, rows), train(spark, training, broadcast_entries=broadcast_entries))
     assert_rows(found.select("doc_id", "text", "lang_pred", "score"), [(*row, *identify(row[1])) for row in rows])
 
 
+def test_frequent_entries_settle_plain_texts_and_never_settle_one_wrongly(spark, training, profiles):
+    small, words = train(spark, training, broadcast_entries=1_500), [text.split() for _, text in training[:30]]
+    mixed = [" ".join(words[n][:count] + words[n - 10][:other]) for n in range(30) for count, other in MIXTURES]
+    texts = [*map(" ".join, words), *mixed]
+    best, probabilities, settled = small.frequent.value.estimate(texts, small.rare_gain)
+    exact_best, exact_probabilities = profiles.identify(texts)
+    assert small.rare_gain and settled[:30].any() and not settled.all()
+    assert (best == exact_best)[settled].all()
+    assert probabilities[settled] == pytest.approx(exact_probabilities[settled], abs=1e-12)
+
+
 def test_texts_of_unseen_words_are_identified_by_their_characters(profiles, training):
     seen = {word for _, text in training for word in words_of(text)}
     for lang, syllables in SYLLABLES.items():
@@ -85,11 +104,12 @@ def test_a_very_long_text_counts_whole(profiles):
 
 def test_a_tie_goes_to_the_first_language_and_small_profiles_keep_a_rare_language(spark):
     rows = [("y", "same " * 999), ("x", "same " * 999), ("rare", "oo")]
-    found = identify_languages(documents(spark, ["same", "oo"]), train(spark, rows, max_entries=14))
+    found = identify_languages(documents(spark, ["same", "oo"]), train(spark, rows, broadcast_entries=14))
     assert [(lang, round(p, 2)) for lang, p in rows_of(found.select("lang_pred", "score"))] == [("x", 0.5), ("rare", 1)]
 
 
-def test_empty_tables(spark, profiles):
+def test_empty_tables(spark, model):
     untaught = identify_languages(documents(spark, ["a"]), train(spark, []))
     assert_rows(untaught.select("lang_pred", "score"), [("und", 0.0)])
-    assert identify_languages(documents(spark, []), profiles).isEmpty()
+    assert identify_languages(documents(spark, []), model).isEmpty()
+    assert identify_languages(documents(spark, []), train(spark, [("aa", "a")], broadcast_entries=0)).isEmpty()
