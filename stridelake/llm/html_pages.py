@@ -12,13 +12,15 @@ from html import unescape
 from xxhash import xxh64_intdigest
 
 # The kinds of HTML elements that matter here.
-LAYOUT_TAGS = frozenset("article body center div html main section table tbody td tr".split())
-_FURNITURE_BLOCKS = frozenset("aside dialog fieldset footer form header menu nav".split())
+LAYOUT_TAGS = frozenset("article body center div form html main section table tbody td tr".split())
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_FURNITURE_BLOCKS = frozenset("aside dialog fieldset footer header menu nav".split())
 _TEXT_BLOCKS = frozenset(
     "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre summary tfoot th "
     "thead ul".split()
 )
 _BLOCK_TAGS = LAYOUT_TAGS | _FURNITURE_BLOCKS | _TEXT_BLOCKS
+_PAGE_TAGS = ("html", "body", "main")
 _FURNITURE_TAGS = _FURNITURE_BLOCKS | frozenset("audio button canvas object select svg video".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN_ENDS = {
@@ -34,6 +36,8 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies dialog footer masthead menu nav navbar navigation newsletter notice pagination popup "
     "promo related replies search share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those of them that name the top of a site, where a headline is the site's own.
+_MASTHEAD_WORDS = frozenset("banner masthead navbar".split())
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
 _MARKUP = re.compile(
@@ -42,6 +46,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_NUMBER = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
+_HEADLINE_END = re.compile(r"</?h[1-6]\b|\Z", re.IGNORECASE)
+# The count in a caption such as "3 comments" or "Replies (12)".
+_CAPTION_COUNT = re.compile(r"^\d+(?= \w+$)|(?<=\()\d+(?=\)$)")
 
 
 def _token(name: str, within: int) -> int:
@@ -85,22 +92,35 @@ ROOT_TOKEN = _token("", 0)
 
 
 @lru_cache(maxsize=4096)
-def _describe(attributes: str) -> tuple[str, bool]:
-    """An element's names without digits, which differ from page to page, and whether they mark it as furniture."""
+def _describe(attributes: str) -> tuple[str, bool, bool]:
+    """An element's name without digits, which vary by page; whether it is surely furniture; whether it may be."""
     values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     words = [re.findall("[a-z]+", name) for name in names]
     style = values.get("style", "")
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(style)
     is_marked = any(_FURNITURE_WORDS.intersection(name) and _QUALIFIERS.isdisjoint(name) for name in words)
-    return "-".join(words[0]) if words else "", bool(is_hidden or is_marked)
+    is_masthead = is_marked and any(_MASTHEAD_WORDS.intersection(name) for name in words)
+    return "-".join(words[0]) if words else "", bool(is_hidden or is_masthead), is_marked
+
+
+def _decoded(raw: str) -> str:
+    # Python refuses to read a number of thousands of digits; nine already name no character.
+    return unescape(_OVERLONG_NUMBER.sub(r"\1", raw) if "&#" in raw else raw)
+
+
+def _plain_text(html: str) -> str:
+    return " ".join(_decoded(_MARKUP.sub("", html)).split())
 
 
 @dataclass(slots=True)
 class _Open:
+    """An open tag. Most names, and a form, only suggest furniture: they may also wrap the whole page."""
+
     tag: str
     element: Element
     in_furniture: bool = False
+    in_sure_furniture: bool = False
     in_article: bool = False
     in_link: bool = False
 
@@ -112,7 +132,7 @@ class Page:
         self.elements, self.blocks = [Element("", ROOT_TOKEN, 0, None)], []
         self._open, self._n_open = [_Open("", self.elements[0])], Counter()
         self._texts, self._n_link_chars, self._after_break, self._n_numbered = [], 0, False, Counter()
-        position = 0
+        position, title = 0, ""
         while markup := _MARKUP.search(html, position):
             if markup.start() > position:
                 self._add_text(html[position : markup.start()])
@@ -122,8 +142,14 @@ class Page:
             if is_end:
                 self._end(tag)
             elif tag in _UNSHOWN_ENDS:
-                position = _UNSHOWN_ENDS[tag].search(html, position).end()
+                end = _UNSHOWN_ENDS[tag].search(html, position)
+                if tag == "title" and not title and not self.blocks:
+                    title = _plain_text(html[position : end.start()])
+                position = end.end()
             elif tag:
+                if tag == "h1" and title and not self._open[-1].in_sure_furniture:
+                    headline = html[position : _HEADLINE_END.search(html, position).start()]
+                    title = "" if self._accept_headline(_plain_text(headline), title) else title
                 self._start(tag, attributes)
         self._add_text(html[position:])
         self._finish_block()
@@ -141,10 +167,17 @@ class Page:
         """For each element, how much of the text of `blocks` it holds outside links."""
         return self.totals((block.parent, block.n_plain_chars) for block in blocks)
 
+    def _accept_headline(self, headline: str, title: str) -> bool:
+        """Whether it is the article's, as the page's title shows. Then what encloses it is no furniture after all."""
+        if headline and (title.startswith(headline) or headline in title and 2 * len(headline) > len(title)):
+            for enclosing in self._open:
+                enclosing.in_furniture = enclosing.in_sure_furniture
+            return True
+        return False
+
     def _add_text(self, raw: str) -> None:
         if not self._open[-1].in_furniture:
-            # Python refuses to read a number of thousands of digits; nine already name no character.
-            text = unescape(_OVERLONG_NUMBER.sub(r"\1", raw) if "&#" in raw else raw)
+            text = _decoded(raw)
             self._texts.append(text)
             self._n_link_chars += len(text) * self._open[-1].in_link
             self._after_break &= text.isspace()
@@ -161,7 +194,8 @@ class Page:
             parent, position = self._open[-1].element, len(self.elements) + len(self.blocks)
             if text := " ".join("".join(self._texts).split()):
                 n_plain_chars = max(len(text) - self._n_link_chars, 0)
-                self.blocks.append(Block(text, _token(f">{text}", parent.token), position, parent, n_plain_chars))
+                wording = _CAPTION_COUNT.sub("0", text) if parent.tag in SUBHEADINGS else text
+                self.blocks.append(Block(text, _token(f">{wording}", parent.token), position, parent, n_plain_chars))
             self._texts, self._n_link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -174,12 +208,14 @@ class Page:
         if tag in _VOID_TAGS or tag not in _BLOCK_TAGS and tag != "a" and attributes.endswith("/"):
             return
         outer = self._open[-1]
-        name, is_marked = _describe(attributes)
-        is_furniture = is_marked or tag in _FURNITURE_TAGS and not (tag == "header" and outer.in_article)
-        in_furniture = tag not in ("html", "body", "main") and (is_furniture or outer.in_furniture)
+        name, is_sure, is_marked = _describe(attributes)
+        is_furniture = is_sure or tag in _FURNITURE_TAGS and not (tag == "header" and outer.in_article)
+        in_sure_furniture = tag not in _PAGE_TAGS and (is_furniture or outer.in_sure_furniture)
+        is_suspect = is_marked or tag == "form" or outer.in_furniture
+        in_furniture = in_sure_furniture or tag not in _PAGE_TAGS and is_suspect
         element = self._new_element(tag, name, outer.element) if tag in _BLOCK_TAGS else outer.element
         in_article, in_link = outer.in_article or tag == "article", outer.in_link or tag == "a"
-        self._open.append(_Open(tag, element, in_furniture, in_article, in_link))
+        self._open.append(_Open(tag, element, in_furniture, in_sure_furniture, in_article, in_link))
         self._n_open[tag] += 1
 
     def _new_element(self, tag: str, name: str, parent: Element) -> Element:

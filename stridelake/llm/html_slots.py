@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 from bisect import bisect
+from collections import Counter
 from itertools import groupby
 
-from stridelake.llm.html_pages import LAYOUT_TAGS, ROOT_TOKEN, Block, Element, Page
+from stridelake.llm.html_pages import LAYOUT_TAGS, ROOT_TOKEN, SUBHEADINGS, Block, Element, Page
 
 # How many times its text a part of the page counts for if it holds the title or is marked up as the article.
 _TITLE_BONUS = 5
@@ -53,10 +54,23 @@ class Slots:
         self._chars = page.plain_chars(self._filling)
         self._body_chars = page.plain_chars(block for block in self._filling if block.parent.tag != "h1")
         self._headlines = [block.parent for block in self._filling if block.parent.tag == "h1"]
-        marked = [element for element in page.elements if element.tag in _ARTICLE_TAGS and self._chars[element]]
-        self._titles = page.totals((element, 1) for element in self._headlines + marked)
+        self._titles = page.totals((element, 1) for element in self._headlines + self._marked_as_article())
         self._with_prose = {block.parent.parent for block in self._filling if block.parent.tag == "p"}
         self._captions = page.totals((block.parent, 1) for block in written)
+        headings = (block.parent for block in written if block.parent.tag in SUBHEADINGS)
+        self._captioned = {heading.parent for heading in headings if heading.position == heading.parent.position + 1}
+
+    def _marked_as_article(self) -> list[Element]:
+        """Teasers and comments are marked up as articles too. They repeat, or come and go without the headline."""
+        marked = [element for element in self._page.elements if element.tag in _ARTICLE_TAGS and self._chars[element]]
+        if not self._headlines:
+            return marked
+        n_headlines = self._page.totals((headline, 1) for headline in self._headlines)
+        with_headline = [element for element in marked if n_headlines[element]]
+        if any(element.tag == "article" for element in with_headline):
+            return with_headline
+        repeats, number = Counter(element.token for element in marked), self._class_of.get(self._headlines[0].token)
+        return with_headline + [e for e in marked if repeats[e.token] == 1 and self._class_of.get(e.token) == number]
 
     def _is_template_text(self, block: Block) -> bool:
         """Text is the template's if it comes and goes with markup around it; a much-copied article doesn't."""
@@ -68,7 +82,10 @@ class Slots:
         if part.token in self._class_of:
             # What the slot usually holds counts as much as what it holds here, which may be a very short article.
             weight = math.sqrt(weight * max(self._template.usual_chars[part.token] - self._template_chars[part], 1))
-        return weight * (_TITLE_BONUS if self._titles[part] else 1)
+        if self._titles[part]:
+            return weight * _TITLE_BONUS
+        # What opens with the same heading on every page is rather a box beside the article.
+        return weight / _TITLE_BONUS if part in self._captioned else weight
 
     def _inner_slot(self, slot: Element) -> Element | None:
         """The child that holds the whole body of the article, if one does."""
@@ -94,9 +111,13 @@ class Slots:
         return not part.children and len(alike) > 1 and (under_title or not is_fixed)
 
     def _is_box(self, element: Element, article: Element) -> bool:
-        """Whether it is a list of links, or a nested template with its own caption, such as 'Comments'."""
-        if not element.children or element.tag not in _BOX_TAGS or self._titles[element]:
+        """Whether it is only links, a post within the article, or a nested template with a caption like 'Comments'."""
+        if element.tag == "article":
+            return not self._titles[element] and article in self._with_prose
+        if element.tag not in _BOX_TAGS or self._titles[element]:
             return False
+        if not element.children:
+            return not self._chars[element] and element.parent in self._with_prose
         is_aside = element.parent in self._with_prose or 2 * self._chars[element] < self._chars[article]
         return not self._chars[element] or bool(self._captions[element]) and is_aside
 

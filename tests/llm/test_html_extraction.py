@@ -1,5 +1,7 @@
 """Articles are told from their pages by markup and by the host's template. All sites are made up."""
 
+from itertools import product
+
 import pytest
 
 from stridelake.llm.html_extraction import deduce_templates, extract_main_text
@@ -74,6 +76,37 @@ def test_templates_reveal_articles_that_no_markup_points_to(spark, request, clus
     assert_articles(spark, [site(prose, n) for site in sites for n in range(24)])
 
 
+MISLEADING_LAYOUTS = [
+    "<form><div class=a>{headline}{body}</div><div class=b>{other}</div></form><form>{other}</form>",
+    "<div class=layout-sidebar-right><div class=a>{headline}{body}</div><div class=sidebar>{other}</div></div>",
+    "<article class='post comments-open'>{headline}{body}</article><div class=comments>{other}</div>",
+    "<main><article>{headline}{body}</article><section><h2>Opinions</h2>{posts}</section></main>",
+    "<div class=a>{headline}{body}</div><div class=b>{posts}</div>",
+    "<article>{headline}{body}<section>{posts}</section></article>",
+    "<article>{headline}{body}<section><h2>{n_replies} opinions</h2>{replies}</section></article>",
+    "<div class=a>{headline}<div class=b><a href=/buy>{other}</a></div>{body}</div>",
+    "<div class=masthead><h1>Site</h1></div><div class=a><h2>{title}</h2>{body}</div><div><h3>Talk</h3>{replies}</div>",
+]
+
+
+def test_wrappers_posts_and_captions_that_look_like_something_else(spark):
+    prose, rows = Prose(), []
+    for (site, layout), n in product(enumerate(MISLEADING_LAYOUTS), range(20)):
+        title, article = prose.text(6), [prose.text(20) for _ in range(1 + n % 3)]
+        replies = [f"<p>{prose.text(40)}</p>" for _ in range(n % 5)]
+        html = layout.format(
+            title=title,
+            headline=f"<h1>{title}</h1>",
+            body=paragraphs(article),
+            other=prose.text(9),
+            posts="".join(f"<article>{reply}</article>" for reply in replies),
+            replies="".join(f"<div class=r>{reply}</div>" for reply in replies),
+            n_replies=len(replies),
+        )
+        rows.append((f"https://site{site}.example.org/{n}", f"<title>Site: {title}</title>{html}", [title, *article]))
+    assert_articles(spark, rows)
+
+
 def test_a_stored_template_serves_a_page_that_would_mislead_alone(spark):
     prose = Prose()
     earlier, new = [unmarked_site(prose, n) for n in range(1, 9)], unmarked_site(prose, 0)
