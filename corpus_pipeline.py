@@ -12,26 +12,36 @@ from pyspark.sql import functions as F
 
 from stridelake.llm.decontamination import drop_contaminated
 from stridelake.llm.frames import store
-from stridelake.llm.line_dedup import drop_boilerplate
+from stridelake.llm.line_dedup import TemplateSettings, drop_boilerplate
 from stridelake.llm.minhash_dedup import drop_near_duplicates
 from stridelake.llm.queries import packing_manifest, read_table
 from stridelake.llm.toxicity import drop_toxic, train_toxicity
 
 
+def _without_boilerplate(docs: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
+    cleaned = drop_boilerplate(docs, settings)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the labelled ones rejects. Texts without words stay."""
     return drop_toxic(docs, train_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines and the documents that had nothing else, and bring `n_chars` up to date."""
-    cleaned = drop_boilerplate(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
+    """Drop recurring lines and the documents that had nothing else, and bring `n_chars` up to date.
+
+    Near copies keep their passages for now: without them, the next stage would take what is left for a new text.
+    """
+    return _without_boilerplate(docs, TemplateSettings(spare_near_copies=True))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates, and one of repeated rows."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each class of near duplicates, and one of repeated rows.
+
+    Documents that resembled each other but both stay then lose the repeated passages that they were spared.
+    """
+    return _without_boilerplate(store(drop_near_duplicates(docs), "distinct-documents"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,12 +20,18 @@ from stridelake.operators.joins import keep_matching, lookup_join
 
 WILDCARD = "<*>"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
+_SKETCH_WORDS = 128
 
 
 @dataclass(frozen=True)
 class TemplateSettings:
     """A template recurs if `min_docs` different documents have it. With `keep_first` it stays in the first of them.
 
+    A template of over `passage_words` tokens is a passage, which no two texts share by chance: it recurs as soon as
+    two different texts have it. With `spare_near_copies`, a passage in fewer than `min_docs` documents also stays
+    in those that resemble the first, so that a search for near duplicates can still recognise them. Whatever that
+    search keeps then needs a pass without this setting.
+
     The first `depth` tokens choose the leaf. The others make up `max_fields` fields at most: a token each, or equal
     runs of tokens in a longer line. Fields become variable only while `similarity` of them, and `min_constants` at
     least, stay constant, the leading tokens included.
@@ -37,6 +43,8 @@ class TemplateSettings:
     max_fields: int = 14
     similarity: float = 0.65
     min_constants: int = 4
+    passage_words: int = 50
+    spare_near_copies: bool = False
 
 
 def _tokens(line: Column) -> Column:
@@ -50,7 +58,7 @@ def _tokens(line: Column) -> Column:
 
 
 def _parsed_lines(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """For each line that isn't blank, the hashes of its `leaf`, of all its tokens (`variant`) and of its `fields`."""
+    """For each line that isn't blank, `n_tokens` and hashes of its `leaf`, its tokens (`variant`) and `fields`."""
 
     def field(width: Column, number: Column) -> Column:
         return F.hash(F.slice("tokens", settings.depth + 1 + number * width, width))
@@ -62,6 +70,7 @@ def _parsed_lines(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
     return parsed.select(
         "document",
         "line_no",
+        F.size("tokens").alias("n_tokens"),
         F.xxhash64(F.size("tokens"), F.slice("tokens", 1, settings.depth)).alias("leaf"),
         F.xxhash64("tokens").alias("variant"),
         F.transform(F.array_repeat(width, F.ceil(n_later / width).cast("int")), field).alias("fields"),
@@ -85,20 +94,45 @@ def _generalised(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
     return supported.where("size(ranked) >= needed").select("variant", F.xxhash64(constants).alias("template"))
 
 
+def _recurring(uses: DataFrame, key: str, settings: TemplateSettings) -> DataFrame:
+    """Each `key` that `is_common` or is a passage of different texts, with the `first` document that uses it."""
+    in_different_texts = F.min("document.text_hash") != F.max("document.text_hash")
+    counted = uses.groupBy(key).agg(
+        F.min("document").alias("first"),
+        (F.count("*") >= settings.min_docs).alias("is_common"),
+        ((F.max("n_tokens") > settings.passage_words) & in_different_texts).alias("is_shared_passage"),
+    )
+    return counted.where("is_common OR is_shared_passage").drop("is_shared_passage")
+
+
+def _sparing_near_copies(repeats: DataFrame, docs: DataFrame) -> DataFrame:
+    """The `repeats` that are common, or whose document shares under about two thirds of its words with the `first`."""
+    passages = repeats.where(~F.col("is_common"))
+    involved = passages.select(F.explode(F.array("document", "first")).alias("document"))
+    texts = keep_matching(keyed_rows(docs).select("document", "row.text"), involved, "document")
+    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
+    sketch = F.slice(F.sort_array(F.transform(words, lambda word: F.hash(word))), 1, _SKETCH_WORDS)
+    sketches = store(texts.select("document", sketch.alias("own")), "vocabularies")
+    compared = lookup_join(lookup_join(passages, sketches, "document"), sketches.toDF("first", "other"), "first")
+    alike = 3 * F.size(F.array_intersect("own", "other")) >= 2 * F.greatest(F.size("own"), F.size("other"))
+    unrelated = compared.where(~alike | (F.col("document") == F.col("first")))
+    return repeats.where("is_common").unionByName(unrelated.drop("own", "other"))
+
+
 @keeps_only_its_result
 def _lines_to_drop(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
     """For each `document` that loses lines, their numbers as the array `dropped`."""
     lines = store(_parsed_lines(docs, settings), "lines")
     # No template can recur more often than its leaf does.
-    busy_leaves = lines.groupBy("leaf").count().where(F.col("count") >= settings.min_docs)
-    lines = store(keep_matching(lines, busy_leaves, "leaf"), "busy-lines")
+    lines = store(keep_matching(lines, _recurring(lines, "leaf", settings), "leaf"), "busy-lines")
     matched = lookup_join(lines.drop("leaf", "fields"), _generalised(lines, settings), "variant", "left")
-    uses = store(matched.select("document", "line_no", F.coalesce("template", "variant").alias("template")), "uses")
-    by_template = uses.select("template", "document").distinct().groupBy("template")
-    recurring = by_template.agg(F.min("document").alias("first"), F.count("*").alias("n_docs"))
-    repeats = lookup_join(uses, recurring.where(F.col("n_docs") >= settings.min_docs).drop("n_docs"), "template")
+    uses = store(matched.withColumn("template", F.coalesce("template", "variant")).drop("variant"), "uses")
+    recurring = _recurring(uses.drop("line_no").distinct(), "template", settings)
+    repeats = lookup_join(uses.drop("n_tokens"), recurring, "template")
     if settings.keep_first:
         repeats = repeats.where(F.col("document") != F.col("first"))
+    if settings.spare_near_copies:
+        repeats = _sparing_near_copies(store(repeats, "repeats"), docs)
     return repeats.groupBy("document").agg(F.collect_set("line_no").alias("dropped"))
 
 

@@ -46,3 +46,15 @@ def test_the_first_document_can_lose_its_lines_too(spark):
     settings = TemplateSettings(min_docs=2, keep_first=False)
     cleaned = drop_recurring_lines(documents(spark, ["a\nMenu", "Menu"]), settings)
     assert_rows(cleaned.select("text", "n_lines_dropped"), [("a", 1), ("", 1)])
+
+
+def test_a_passage_recurs_from_two_different_texts(spark):
+    prose, rows = Prose(), []
+    for n_docs in (2, 3, 9):
+        passage, shorter = prose.text(51), prose.text(50)
+        for n in range(n_docs):
+            own = f"{prose.text(80)}\n{shorter}"
+            rows.append((f"{passage}\n{own}", own if n else f"{passage}\n{own}"))
+    rows += [("\n".join([prose.text(60)] * 2),) * 2] * 3
+    cleaned = drop_recurring_lines(documents(spark, [text for text, _ in rows]))
+    assert_rows(cleaned.select("doc_id", "text"), [(n, kept) for n, (_, kept) in enumerate(rows)])

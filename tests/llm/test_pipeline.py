@@ -62,3 +62,23 @@ def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert pieces.isEmpty()
     assert pieces.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+
+
+def test_passages_stay_once_and_near_copies_leave_no_remains(spark, tmp_path):
+    prose, rows = Prose(), []
+    for n_docs in (2, 3, 9):
+        passage = prose.text(60)
+        for n in range(n_docs):
+            text = f"{(own := prose.text(150))}\n{passage}"
+            rows.append((text, own, own) if n else (text, text, text))
+    passage = prose.text(300)
+    original = "\n".join([passage, prose.text(20), prose.text(30)])
+    near_copy, own = f"{original} {prose.text(2)}", prose.text(60)
+    similar = f"{passage}\n{own}"
+    rows += [(original,) * 3, (original, original, None), (near_copy, near_copy, None), (similar, similar, own)]
+    data_dir = write_corpus(tmp_path, documents=[document(n, texts[0]) for n, texts in enumerate(rows)])
+
+    docs = read_table(spark, data_dir, "documents")
+    for step, (name, stage) in enumerate(corpus_pipeline.STAGES[1:3], start=1):
+        docs = store(stage(spark, docs, data_dir), name)
+        assert_rows(docs, [document(n, texts[step]) for n, texts in enumerate(rows) if texts[step]])
