@@ -5,6 +5,9 @@ wildcards, then the number of tokens and the leading tokens choose a leaf. Drain
 leaf's templates one after the other. Here, so that neither order nor a crowded leaf matters, the leaf counts how
 many of its different lines have each value in each field. A line's best-supported fields are its constants and
 the others are variable: "Posted by ann in the forum" has the template "Posted by <*> in the forum".
+
+The fields of a long line are runs of tokens, and one variable token spoils its whole run. Long lines are therefore
+also compared token by token, as in Drain, with the lines that stand for their tokens in the leaf.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stridelake.llm.frames import keeps_only_its_result, keyed_rows, store
 from stridelake.operators.columns import with_computed_once
-from stridelake.operators.joins import keep_matching, lookup_join
+from stridelake.operators.joins import keep_matching, lookup_join, sample_of
 
 WILDCARD = "<*>"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
@@ -34,7 +37,7 @@ class TemplateSettings:
 
     The first `depth` tokens choose the leaf. The others make up `max_fields` fields at most: a token each, or equal
     runs of tokens in a longer line. Fields become variable only while `similarity` of them, and `min_constants` at
-    least, stay constant, the leading tokens included.
+    least, stay constant, the leading tokens included. The same share of single tokens suffices in a longer line too.
     """
 
     min_docs: int = 10
@@ -77,11 +80,16 @@ def _parsed_lines(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
     )
 
 
-def _generalised(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The `template` of each `variant` that has enough fields in common with others of its leaf."""
+def _needed_fields(settings: TemplateSettings) -> Column:
+    """How many of a line's `fields` must be constant."""
     by_share = F.ceil((F.size("fields") + settings.depth) * settings.similarity)
     n_constants = F.greatest(by_share, F.lit(settings.min_constants))
-    needed = F.greatest(n_constants - settings.depth, F.lit(1)).cast("int")
+    return F.greatest(n_constants - settings.depth, F.lit(1)).cast("int")
+
+
+def _generalised(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The `template` of each `variant` that has enough fields in common with others of its leaf."""
+    needed = _needed_fields(settings)
     variants = lines.where(F.size("fields") > needed).select("leaf", "variant", "fields").distinct()
     fields = variants.select("leaf", "variant", needed.alias("needed"), F.posexplode("fields").alias("place", "value"))
     values = store(fields.select("variant", "needed", F.xxhash64("leaf", "place", "value").alias("value")), "fields")
@@ -94,6 +102,53 @@ def _generalised(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
     return supported.where("size(ranked) >= needed").select("variant", F.xxhash64(constants).alias("template"))
 
 
+def _long_variants(docs: DataFrame, lines: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Each `variant` that was cut into runs and isn't alone in its leaf, with `n_lines` and a token in each field."""
+    long_lines = lines.where(F.col("n_tokens") > settings.depth + settings.max_fields).drop("fields")
+    mixed = long_lines.groupBy("leaf").agg((F.min("variant") != F.max("variant")).alias("mixed")).where("mixed")
+    by_variant = keep_matching(long_lines, mixed, "leaf").groupBy("leaf", "variant")
+    variants = by_variant.agg(F.count("*").alias("n_lines"), F.min(F.struct("document", "line_no")).alias("example"))
+    wanted = F.collect_list(F.struct("leaf", "variant", "n_lines", "example.line_no")).alias("wanted")
+    # Reading these few lines again is far cheaper than carrying the tokens of all lines this far.
+    texts = keyed_rows(docs).select("document", "row.text")
+    texts = lookup_join(texts, store(variants.groupBy("example.document").agg(wanted), "wanted-lines"), "document")
+    found = texts.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
+    found = found.select("leaf", "variant", "n_lines", F.get("lines", F.col("line_no")).alias("line")).distinct()
+    later = F.slice(_tokens(F.col("line")), settings.depth + 1, F.length("line"))
+    fields = F.transform(later, lambda token, place: F.xxhash64("leaf", place, token))
+    return found.select("variant", "n_lines", fields.alias("fields"))
+
+
+def _matched_by_token(variants: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Each `variant` with every `template` that it matches: a variant that has enough of its tokens in their places.
+
+    The most frequent variant with a token stands for it. A variant meets all that stand for one of its tokens,
+    so a crowded leaf is never compared pair by pair.
+    """
+    needed = _needed_fields(settings)
+    values = variants.select("variant", "n_lines", needed.alias("needed"), "fields")
+    values = values.select("variant", "n_lines", "needed", F.explode("fields").alias("value"))
+    most_frequent = F.max_by("variant", F.col("n_lines") + F.col("variant") / 2.0**64).alias("template")
+    shared = values.groupBy("value").agg(most_frequent, F.count("*").alias("support")).where("support > 1")
+    offers = lookup_join(values.drop("n_lines"), store(shared.drop("support"), "shared-tokens"), "value")
+    offered = offers.groupBy("variant", "needed").agg(F.count("*").alias("n"), F.collect_set("template").alias("all"))
+    pairs = store(offered.where("n >= needed").select("variant", F.explode("all").alias("template")), "candidates")
+    templates = variants.select(F.col("variant").alias("template"), F.col("fields").alias("constants"))
+    compared = lookup_join(pairs.where("variant != template"), variants, "variant")
+    compared = lookup_join(compared, templates, "template", sample=sample_of(pairs))
+    matches = compared.where(F.size(F.array_intersect("fields", "constants")) >= needed)
+    return matches.select(F.explode(F.array("variant", "template")).alias("variant"), "template").distinct()
+
+
+def _uses(docs: DataFrame, lines: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Each line once for every `template` that it is an instance of."""
+    places = lines.drop("leaf", "fields")
+    variants = store(_long_variants(docs, lines, settings), "long-variants")
+    by_token = lookup_join(places, store(_matched_by_token(variants, settings), "matches"), "variant")
+    by_field = lookup_join(places, _generalised(lines, settings), "variant", "left")
+    return by_field.unionByName(by_token).withColumn("template", F.coalesce("template", "variant")).drop("variant")
+
+
 def _recurring(uses: DataFrame, key: str, settings: TemplateSettings) -> DataFrame:
     """Each `key` that `is_common` or is a passage of different texts, with the `first` document that uses it."""
     in_different_texts = F.min("document.text_hash") != F.max("document.text_hash")
@@ -119,14 +174,17 @@ def _sparing_near_copies(repeats: DataFrame, docs: DataFrame) -> DataFrame:
     return repeats.where("is_common").unionByName(unrelated.drop("own", "other"))
 
 
+@keeps_only_its_result
+def _busy_lines(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The parsed lines of leaves that recur. No template can recur more often than its leaf does."""
+    lines = store(_parsed_lines(docs, settings), "lines")
+    return keep_matching(lines, store(_recurring(lines, "leaf", settings).select("leaf"), "busy-leaves"), "leaf")
+
+
 @keeps_only_its_result
 def _lines_to_drop(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
     """For each `document` that loses lines, their numbers as the array `dropped`."""
-    lines = store(_parsed_lines(docs, settings), "lines")
-    # No template can recur more often than its leaf does.
-    lines = store(keep_matching(lines, _recurring(lines, "leaf", settings), "leaf"), "busy-lines")
-    matched = lookup_join(lines.drop("leaf", "fields"), _generalised(lines, settings), "variant", "left")
-    uses = store(matched.withColumn("template", F.coalesce("template", "variant")).drop("variant"), "uses")
+    uses = store(_uses(docs, _busy_lines(docs, settings), settings), "uses")
     recurring = _recurring(uses.drop("line_no").distinct(), "template", settings)
     repeats = lookup_join(uses.drop("n_tokens"), recurring, "template")
     if settings.keep_first:

@@ -58,3 +58,20 @@ def test_a_passage_recurs_from_two_different_texts(spark):
     rows += [("\n".join([prose.text(60)] * 2),) * 2] * 3
     cleaned = drop_recurring_lines(documents(spark, [text for text, _ in rows]))
     assert_rows(cleaned.select("doc_id", "text"), [(n, kept) for n, (_, kept) in enumerate(rows)])
+
+
+def test_scattered_variable_words_count_one_by_one(spark):
+    prose, rows = Prose(), []
+
+    def filled(words, places):
+        name = "".join(prose.words(3))
+        return " ".join(name + word if place in places else word for place, word in enumerate(words))
+
+    notice, paragraph, passage = prose.words(44), prose.words(200), prose.words(100)
+    rows += [(filled(notice, range(3, 44, 6)), int(n > 0)) for n in range(10)]
+    rows += [(filled(paragraph, prose.random.sample(range(2, 200), 20)), int(n > 0)) for n in range(12)]
+    # With 35 of 100 words changed a line is just similar enough; with 36 it isn't.
+    rows += [(filled(passage, []), 0), (filled(passage, range(2, 72, 2)), 1), (filled(passage, range(3, 75, 2)), 0)]
+    rows += [(" ".join(passage[:2] + prose.words(98)), 0) for _ in range(100)]
+    cleaned = drop_recurring_lines(documents(spark, [text for text, _ in rows]))
+    assert_rows(cleaned.select("doc_id", "n_lines_dropped"), [(n, dropped) for n, (_, dropped) in enumerate(rows)])
