@@ -7,6 +7,8 @@ valid classes are the template. What lies between their tokens are the slots, an
 holds most of the text which changes from page to page.
 
 Vectors are compared by a sum of hashes, so a host's pages are never brought together, however many it has.
+
+A layout is a set of containers. One that is too rare to shape its host's template gets a template of its own.
 """
 
 from __future__ import annotations
@@ -18,27 +20,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.frames import store
-from stridelake.llm.html_pages import ROOT_TOKEN, Page
+from stridelake.llm.html_pages import LAYOUT_TAGS, ROOT_TOKEN, Page
 from stridelake.llm.html_slots import Slots, Template
-from stridelake.llm.tasks import batch_function, chunks, decoded, map_batches
-from stridelake.operators.joins import lookup_join
+from stridelake.llm.tasks import batch_function, chunks, decoded, from_text, map_batches
+from stridelake.operators.joins import keep_matching, lookup_join
 
 _HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]+)"
-_OCCURRENCE_COLUMNS = ("page", "token", "position", "n", "n_chars")
+_OCCURRENCE_COLUMNS = ("page", "token", "position", "n", "n_chars", "is_container", "layout")
 
 
 def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")).alias("host")
 
 
+def _containers(page: Page) -> set[int]:
+    return {element.token for element in page.elements if element.tag in LAYOUT_TAGS}
+
+
+def _layout(containers: set[int]) -> int:
+    return sum(containers) % 2**63
+
+
+def _layouts(html: list[str]) -> pa.Array:
+    return pa.array([_layout(_containers(Page(page))) for page in html], pa.int64())
+
+
 def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each page and token: its first position, how often it occurs, and the text outside links that it holds."""
     for chunk in chunks(batches):
         rows = []
         for number, page in enumerate(map(Page, decoded(chunk["text"]))):
             n_chars, found = page.plain_chars(page.blocks), {}
+            layout = _layout(containers := _containers(page))
             for part in (*page.elements, *page.blocks):
-                row = found.setdefault(part.token, [number, part.token, part.position, 0, 0])
+                is_container = int(part.token in containers)
+                row = found.setdefault(part.token, [number, part.token, part.position, 0, 0, is_container, layout])
                 row[3] += 1
                 row[4] += n_chars.get(part, 0)
             rows += found.values()
@@ -52,37 +68,61 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     """Per `host` its `template`: the frequent tokens by equivalence class, outer classes first, in page order.
 
     A token is frequent on `min_pages` pages and `min_share` of the host's. A template therefore has no more
-    tokens than `1 / min_share` average pages.
+    tokens than `1 / min_share` average pages. The host's own row has a null `layout`. A layout on `min_pages` pages,
+    whatever their share, gets a further row from those pages alone if the host's lacks one of its slots: a container
+    whose amount of text varies. One that always holds the same may just be part of a much-copied article.
     """
     texts = pages.select(_host(), F.xxhash64("html").alias("page"), F.col("html").cast("string").alias("text"))
     schema = ", ".join(["host string", *(f"{name} bigint" for name in _OCCURRENCE_COLUMNS)])
-    tokens = map_batches(texts.where("host IS NOT NULL"), _occurrences, schema).groupBy("host", "token")
+    occurrences = map_batches(texts.where("host IS NOT NULL"), _occurrences, schema)
+    whole_host_and_layout = F.explode(F.array(F.lit(None), F.xxhash64("host", "layout")))
+    tokens = occurrences.withColumn("layout", whole_host_and_layout).groupBy("host", "layout", "token")
     counted = tokens.agg(
         F.count("*").alias("n_pages"),
         F.sum("n").alias("n"),
         F.sum(F.hash("page", "n")).alias("vector"),
         F.avg("position").alias("position"),
         F.avg("n_chars").alias("n_chars"),
+        ((F.max("is_container") == 1) & (F.min("n_chars") < F.max("n_chars"))).alias("is_slot"),
     )
     repeated = store(counted.where(F.col("n_pages") >= min_pages), "tokens")
-    hosts = repeated.where(F.col("token") == ROOT_TOKEN).select("host", F.col("n_pages").alias("host_pages"))
-    frequent = lookup_join(repeated, hosts, "host").where(F.col("n_pages") >= min_share * F.col("host_pages"))
+    repeated = repeated.withColumns({"scope": F.xxhash64("host", "layout"), "host_token": F.xxhash64("host", "token")})
+    scopes = repeated.where(F.col("token") == ROOT_TOKEN).select("scope", F.col("n_pages").alias("all_pages"))
+    frequent = lookup_join(repeated, scopes, "scope").where(F.col("n_pages") >= min_share * F.col("all_pages"))
+    of_hosts = frequent.where("layout IS NULL")
+    lacking = lookup_join(repeated.where("layout IS NOT NULL AND is_slot"), of_hosts, "host_token", "left_anti")
+    frequent = of_hosts.unionByName(keep_matching(frequent, lacking, "layout"))
     equivalence_class = F.xxhash64("n_pages", "n", "vector").alias("equivalence_class")
     entries = F.collect_list(F.struct(-F.col("n_pages"), "n", equivalence_class, "position", "token", "n_chars"))
     parts = (F.col("entries")[name].alias(name) for name in ("equivalence_class", "token", "n_chars"))
-    by_host = frequent.groupBy("host").agg(F.sort_array(entries).alias("entries"))
-    return by_host.select("host", F.struct(*parts).alias("template"))
-
-
-def _extract(hosts: pa.Array, templates: pa.Array, html: pa.Array) -> pa.Array:
+    by_layout = frequent.groupBy("host", "layout").agg(F.sort_array(entries).alias("entries"))
+    return by_layout.select("host", "layout", F.struct(*parts).alias("template"))
+
+
+def _with_template(rows: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add the `template` of each page's `layout`, or else of its host. Only hosts with several need the layout."""
+    if "layout" not in templates.columns:
+        templates = templates.withColumn("layout", F.lit(None).cast("bigint"))
+    of_hosts, of_layouts = templates.where("layout IS NULL"), templates.where("layout IS NOT NULL")
+    if of_layouts.isEmpty():
+        return lookup_join(rows, of_hosts, "host", "left")
+    varied = of_layouts.select("host", F.lit(True).alias("is_varied")).distinct()
+    rows = lookup_join(rows, of_hosts.join(varied, "host", "left"), "host", "left")
+    rows = rows.withColumn("text", F.when(F.col("is_varied"), F.col("row.html")))
+    rows = rows.withColumn("layout", F.xxhash64("host", from_text(rows, _layouts, "bigint"))).drop("text")
+    matched = lookup_join(rows, of_layouts.select("layout", F.col("template").alias("own")), "layout", "left")
+    return matched.withColumn("template", F.coalesce("own", "template"))
+
+
+def _extract(scopes: pa.Array, templates: pa.Array, html: pa.Array) -> pa.Array:
     parsed, articles = {}, []
-    for chunk in chunks([pa.record_batch({"host": hosts, "template": templates, "text": html})]):
+    for chunk in chunks([pa.record_batch({"scope": scopes, "template": templates, "text": html})]):
         texts = []
-        for row, (host, page) in enumerate(zip(decoded(chunk["host"]), decoded(chunk["text"]))):
-            if host not in parsed:
+        for row, (scope, page) in enumerate(zip(chunk["scope"].to_pylist(), decoded(chunk["text"]))):
+            if scope not in parsed:
                 parts = chunk["template"][row].as_py()
-                parsed[host] = parts and Template(**parts)
-            texts.append(Slots(Page(page), parsed[host]).article())
+                parsed[scope] = parts and Template(**parts)
+            texts.append(Slots(Page(page), parsed[scope]).article())
         articles.append(pa.array(texts, pa.string()))
     return pa.concat_arrays(articles)
 
@@ -96,7 +136,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     decide; of two equal slots the first wins. `templates` may be those deduced from an earlier crawl.
     """
     rows = pages.select(_host(), F.xxhash64("url").alias("address"), F.struct("*").alias("row"))
-    matched = lookup_join(rows, deduce_templates(pages) if templates is None else templates, "host", "left")
-    text = batch_function(pages.sparkSession, _extract, "string")("host", "template", F.col("row.html").cast("string"))
+    matched = _with_template(rows, store(deduce_templates(pages), "templates") if templates is None else templates)
+    scope = F.xxhash64("host", "layout")
+    text = batch_function(pages.sparkSession, _extract, "string")(scope, "template", F.col("row.html").cast("string"))
     extracted = matched.select("row", text.alias("text"))
     return extracted.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -76,6 +76,15 @@ def test_templates_reveal_articles_that_no_markup_points_to(spark, request, clus
     assert_articles(spark, [site(prose, n) for site in sites for n in range(24)])
 
 
+def test_a_rare_layout_gets_its_own_template_but_a_copied_article_does_not(spark, as_on_a_cluster):
+    prose = Prose()
+    rows = [commented_site(prose, n) for n in range(150)] + [unmarked_site(prose, n) for n in range(12)]
+    title, *story = article = [prose.text(5), prose.text(40), prose.text(40), prose.text(10)]
+    copied = f"<div class=kb><h1>{title}</h1>{paragraphs(story[:2])}<div class=quote>{story[2]}</div></div>"
+    rows += [(None, f"{copied}<div class=kc>{prose.text(3 + n)}</div>", article) for n in range(4)]
+    assert_articles(spark, [(f"https://one.example.org/{n}", *row[1:]) for n, row in enumerate(rows)])
+
+
 MISLEADING_LAYOUTS = [
     "<form><div class=a>{headline}{body}</div><div class=b>{other}</div></form><form>{other}</form>",
     "<div class=layout-sidebar-right><div class=a>{headline}{body}</div><div class=sidebar>{other}</div></div>",
