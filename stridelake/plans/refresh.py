@@ -17,8 +17,10 @@ from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER, Feed
 from stridelake.functions.consent import consents
 from stridelake.operators.columns import literal_rows, union_labelled
 from stridelake.operators.counts import Counts, row_totals
+from stridelake.operators.joins import JOIN_BY_SPANS
 from stridelake.plans import zones
 from stridelake.plans.ingest import JsonLanding, unpack_archive
+from stridelake.session import configured
 from stridelake.sources.catalog import Database
 from stridelake.sources.files import Journal
 from stridelake.sources.lake import Lake
@@ -55,8 +57,8 @@ def _build_step_trainer_trusted(landing: Landing, lake: Lake, counts: Counts) ->
 
 def _build_machine_learning_curated(landing: Landing, lake: Lake, counts: Counts) -> DataFrame:
     steps, motion = lake.zone("step_trainer_trusted"), lake.zone("accelerometer_trusted")
-    samples = steps.read_sample(), motion.read_sample()
-    return zones.fuse_readings(lake.zone("customer_curated").read(), steps.read(), motion.read(), samples)
+    curated, samples = lake.zone("customer_curated").read(), (steps.read_sample(), motion.read_sample())
+    return zones.fuse_readings(curated, steps.read(), motion.read(), samples, zones.PAIRING_SPAN_MS)
 
 
 _JOBS = {
@@ -102,7 +104,8 @@ def refresh(
         zone = lake.zone(name)
         if not resume or zone.notes().get("run", 0) < began_in:
             counts = Counts()
-            load = zone.write_load(counts.rows(_JOBS[name](landing, lake, counts), "zone_rows"))
+            with configured(lake.spark, JOIN_BY_SPANS):
+                load = zone.write_load(counts.rows(_JOBS[name](landing, lake, counts), "zone_rows"))
             reports[name] = counts.result()
             if gate:
                 gate(name, reports[name])
@@ -182,7 +185,8 @@ def folder_contents(lake: Lake) -> DataFrame:
     def found(name: str) -> DataFrame:
         zone = lake.stored(name)
         reader = lake.spark.read.schema(zone.read().schema).option("recursiveFileLookup", "true")
-        return row_totals(reader.load(zone.path, zone.file_format))
+        rows = reader.load(zone.path, zone.file_format)
+        return row_totals(rows, together=zones.stretch_of(rows))
 
     return union_labelled("zone_name", {name: found(name) for name in ZONES})
 

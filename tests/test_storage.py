@@ -217,3 +217,20 @@ def test_a_catalog_table_of_another_layout_is_left_alone(spark, database, lake):
     with pytest.raises(ValueError, match="not laid out like"):
         database.point_at("t", lake.table("t"))
     assert stored_numbers(database.scan("t")) == [1]
+
+
+def test_large_json_loads_are_gzipped_and_can_be_mixed_compacted_and_replaced(spark, lake):
+    many = spark.range(300_000, numPartitions=1).select(F.col("id").alias("n"), (F.col("id") % 2).alias("parity"))
+    zone = lake.zone("zone")
+    zone.replace(many)
+    assert [Path(path).suffixes[-2:] for path in zone.read().inputFiles()] == [[".json", ".gz"]] * 2
+    assert sum(zone.file_sizes()[None]) < 5 * 300_000
+    zone.append(numbers(spark, -1))
+    assert zone.count() == 300_001 and 2_000 < zone.read_sample().dropna().count() < 4_000
+    zone.compact()
+    assert len(zone.read().inputFiles()) == 1
+    assert stored_numbers(spark.read.json(zone.path, many.schema)) == list(range(-1, 300_000))
+    later = Lake(spark, lake.root).zone("zone")
+    later.replace(many.where("parity > 1"))
+    later.clear_out()
+    assert later.count() == spark.read.json(zone.path, many.schema).count() == 0
