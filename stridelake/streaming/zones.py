@@ -12,13 +12,14 @@ from stridelake.functions.consent import RESEARCH, consents
 from stridelake.functions.text import normalised
 from stridelake.functions.times import DAY_MS, digits_ms, epoch_ms
 from stridelake.operators.columns import union_labelled
-from stridelake.operators.joins import crowded_keys, tiled_join
+from stridelake.operators.joins import crowded_keys
 from stridelake.plans import zones
 from stridelake.plans.derived import DerivedZones
 from stridelake.sources.files import Journal
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingTables
-from stridelake.sources.scratch import materialise
+from stridelake.sources.scratch import materialise, temporary_scratch
+from stridelake.streaming.packs import lanes_for, packed_join
 from stridelake.streaming.replay import replay
 from stridelake.streaming.runner import Output, StreamRunner, append_batch
 from stridelake.streaming.sources import FeedStream
@@ -155,8 +156,8 @@ def pair_streams(
     is read in the order in which it landed, the watermark therefore drops no reading that is on time,
     and frees the state of those that can't find a partner any more.
 
-    Instants that are crowded in the backlog at the first start are split over many tasks. Their list
-    is stored, because waiting readings must stay where their partners will look for them.
+    Instants that are crowded in the backlog at the first start are split over many tasks, and its density sizes the
+    packs of `packed_join`. Both are stored, because waiting readings must stay where their partners will look for them.
     """
     name = "live/machine_learning_curated"
     trusted_steps, trusted_motion = steps.of_devices(curated), motion.of_users(curated)
@@ -168,23 +169,23 @@ def pair_streams(
     }
     runner.append(union_labelled("feed", untimely), "live/not_on_time")
 
-    def watermarked(rows: DataFrame) -> DataFrame:
-        timed = rows.dropna(subset="instant").withColumn("instant", F.timestamp_millis("instant"))
-        return timed.withWatermark("instant", f"{patience_ms + 1} milliseconds")
-
     def sides(step_rows: DataFrame, motion_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         return (
-            watermarked(zones.steps_by_instant(step_rows.where(step_on_time).drop("landed_at"))),
-            watermarked(zones.motion_by_instant(motion_rows.where(motion_on_time).drop("landed_at"))),
+            zones.steps_by_instant(step_rows.where(step_on_time).drop("landed_at")),
+            zones.motion_by_instant(motion_rows.where(motion_on_time).drop("landed_at")),
         )
 
     layout = Journal(runner.lake.spark, runner.lake.path(f"{name}/_layout"))
     if not layout.latest()[0]:
-        layout.add(1, {"crowded": crowded_keys(*sides(steps.sample, motion.sample), "instant")})
+        with temporary_scratch():
+            samples = [materialise(rows.select("instant"), "instants") for rows in sides(steps.sample, motion.sample)]
+            layout.add(1, {"crowded": crowded_keys(*samples, "instant"), "lanes": lanes_for(*samples)})
+    _, stored = layout.latest()
+    if "lanes" not in stored:
+        raise ValueError(f"The checkpoint of {name} holds unpacked readings; stream the feeds into a new lake")
     left, right = sides(trusted_steps, trusted_motion)
-    pairs = tiled_join(left, right, "instant", layout.latest()[1]["crowded"])
-    fused = zones.fused_layout(pairs.withColumn("instant", F.unix_millis("instant")), left, right)
-    return runner.append(fused, name, runner.lake.zone_format)
+    pairs = packed_join(left, right, stored["crowded"], stored["lanes"], patience_ms)
+    return runner.append(zones.fused_layout(pairs, left, right), name, runner.lake.zone_format)
 
 
 def stream_machine_learning_curated(spark: SparkSession, data_dir: str) -> DataFrame:
