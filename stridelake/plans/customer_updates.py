@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stridelake.feeds import ACCELEROMETER, CUSTOMER
 from stridelake.functions.consent import RESEARCH, consents
 from stridelake.functions.text import normalised
-from stridelake.operators.columns import quoted, union_labelled
+from stridelake.operators.columns import literal_rows, quoted
 from stridelake.operators.counts import Counts
 from stridelake.operators.dedup import best_per_key, greatest, smallest
 from stridelake.operators.joins import keep_matching, lookup_join
@@ -145,11 +145,10 @@ def purge(lake: Lake, emails: DataFrame) -> DataFrame:
     outcomes = {}
     for name, unwanted in deletions.items():
         zone = lake.stored(name)
-        before, after = F.lit(_erase(zone, unwanted)).cast("bigint"), F.count("*")
-        outcomes[name] = zone.read().agg(
-            before.alias("rows_before"), (before - after).alias("rows_deleted"), after.alias("rows_after")
-        )
-    return union_labelled("zone_name", {name: outcomes[name] for name in ZONES})
+        before, after = _erase(zone, unwanted), zone.count()
+        outcomes[name] = name, before, before - after, after
+    schema = "zone_name string, rows_before bigint, rows_deleted bigint, rows_after bigint"
+    return literal_rows(lake.spark, [outcomes[name] for name in ZONES], schema)
 
 
 def consent_withdrawal_purge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

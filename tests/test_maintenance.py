@@ -1,5 +1,6 @@
 """Changing stored zones: merges, backfills, purges and incremental loads, each started more than once."""
 
+import gzip
 import logging
 from datetime import datetime
 from functools import partial
@@ -201,3 +202,13 @@ def test_incremental_fusion_can_be_run_again(spark, study_dir, lake):
     for _ in range(2):
         fused = incremental.machine_learning_incremental(spark, study_dir, lake.root, [datetime(2024, 1, 1)])
         assert_rows(fused, expected)
+
+
+def test_a_purge_keeps_large_zones_gzipped_and_leaves_no_trace_inside_them(landing, lake, monkeypatch):
+    monkeypatch.setattr("stridelake.sources.tables.PLAIN_JSON_INPUT_BYTES", 0)
+    refresh(landing, lake)
+    outcome = customer_updates.purge(lake, withdrawn(landing))
+    sizes = [len(small_study.ZONES[name]) for name in ZONES]
+    assert_rows(outcome, [(name, n, gone, n - gone) for name, n, gone in zip(ZONES, sizes, [1, 1, 1, 1, 4])])
+    stored = b"".join(gzip.decompress(path.read_bytes()) for path in Path(lake.root).rglob("part-*"))
+    assert b"ann@" in stored and b"hal@" not in stored and b"sn-1" not in stored
