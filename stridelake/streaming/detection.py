@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.analytics.fusion import fuse_by_owner
 from stridelake.feeds import ACCELEROMETER, STEP_TRAINER
 from stridelake.functions.sensors import AXES, FUSED_AXES
-from stridelake.functions.times import utc_day
+from stridelake.functions.times import MINUTE_MS, slice_of, utc_day
 from stridelake.models.steps import load_step_model, step_score, train_step_model
 from stridelake.operators.columns import union_labelled
 from stridelake.operators.dedup import best_per_key, greatest
-from stridelake.operators.joins import lookup_join
+from stridelake.operators.joins import keep_matching, lookup_join
 from stridelake.plans.cleaning import valid_motion, valid_steps
 from stridelake.plans.derived import DerivedZones
 from stridelake.plans.zones import owners_of, trust_accelerometer, with_normalised
 from stridelake.sources.lake import Lake
 from stridelake.sources.scratch import materialise
+from stridelake.sources.tables import Table
 from stridelake.streaming.replay import replay
 from stridelake.streaming.runner import Output, StreamRunner, append_batch, is_stored
 from stridelake.streaming.sources import FeedStream
@@ -35,14 +36,32 @@ def _halves(steps: DataFrame, motion: DataFrame, curated: DataFrame) -> DataFram
     return both.withColumn("day", utc_day("reading_ms"))
 
 
-def _best_halves(halves: DataFrame) -> DataFrame:
-    """Per person and instant, the reading of each sensor that batch cleaning would pick."""
-    best = halves.groupBy(*_INSTANT, "day").agg(F.min("trainer").alias("trainer"), F.min("phone").alias("phone"))
+def _with_stretch(rows: DataFrame) -> DataFrame:
+    """Add `stretch`, one number for a person's minute. Shuffled together, its rows take a fraction of the space."""
+    return rows.withColumn("stretch", F.xxhash64("join_email", slice_of("reading_ms", MINUTE_MS)))
+
+
+def _best_halves(halves: DataFrame, *others: Column) -> DataFrame:
+    """Per person and instant, the reading of each sensor that batch cleaning would pick, and `others` aggregates."""
+    instants = _with_stretch(halves).repartition("stretch").groupBy("reading_ms", "stretch", "join_email", "day")
+    best = instants.agg(F.min("trainer").alias("trainer"), F.min("phone").alias("phone"), *others)
     return best.select(halves.columns)
 
 
+def _updated_halves(new: DataFrame, waiting: Table) -> DataFrame:
+    """The `_best_halves` of the instants that have a `new` reading, chosen among the new and the waiting ones."""
+    known = new.withColumn("is_new", F.lit(True))
+    if waiting.exists():
+        days = [day for (day,) in new.select("day").distinct().collect()]
+        earlier = _with_stretch(waiting.read().where(F.col("day").isin(days)))
+        nearby = keep_matching(earlier, _with_stretch(new), "stretch").drop("stretch")
+        known = known.unionByName(nearby.withColumn("is_new", F.lit(False)))
+    return _best_halves(known, F.max("is_new").alias("is_new")).where("is_new").drop("is_new")
+
+
 def _latest(detections: DataFrame) -> DataFrame:
-    return best_per_key(detections, _INSTANT, [greatest("revision")])
+    together = _with_stretch(detections).repartition("stretch")
+    return best_per_key(together, ["reading_ms", "stretch", "join_email"], [greatest("revision")]).drop("stretch")
 
 
 def detect_steps(runner: StreamRunner, steps: FeedStream, motion: FeedStream, curated: DataFrame) -> Output:
@@ -60,11 +79,10 @@ def detect_steps(runner: StreamRunner, steps: FeedStream, motion: FeedStream, cu
         if is_stored(detections, batch_id):
             return
         feeds = (batch.where(batch.feed == feed).select(rows.columns) for feed, rows in streams.items())
-        new = materialise(_best_halves(_halves(*feeds, curated)), "halves")
+        new = materialise(_halves(*feeds, curated), "halves")
+        updated = _updated_halves(new, waiting)
         append_batch(waiting, new.hint("rebalance", "day"), batch_id, combine=_best_halves)
-        days = [day for (day,) in new.select("day").distinct().collect()]
-        known = waiting.read().where(F.col("day").isin(days)).join(new, _INSTANT, "left_semi")
-        fused = _best_halves(known).dropna(subset=["trainer", "phone"]).select(*_INSTANT, "trainer.*", "phone.*")
+        fused = updated.dropna(subset=["trainer", "phone"]).select(*_INSTANT, "trainer.*", "phone.*")
         revision = F.lit(batch_id).cast("bigint")
         revised = fused.withColumns({"score": score, "is_step": score >= 0.5, "revision": revision})
         append_batch(detections, revised, batch_id, combine=_latest)

@@ -197,3 +197,16 @@ def test_detections_are_revised_and_wait_for_any_delay_or_clock(spark, lake, own
     job.deliver_with_a_crash(MIDNIGHT + DAY, [trainer(0, 150.0)], [])
     late = job.deliver(MIDNIGHT + 400 * DAY, [trainer(402 * DAY, 100.0)], [phone(1), phone(402 * DAY)])
     assert_rows(late.select(*shown), [(150.0, True), (250.0, False), (100.0, True)])
+
+
+def test_detection_keeps_a_minute_together_and_revises_only_instants_with_a_new_reading(lake, owner):
+    weights = [("intercept", -1.0), ("lift", 0.0), ("closeness", 4.0), ("lift_by_closeness", 0.0)]
+    store_model(lake, "step_classifier", weights, "term string, weight double")
+    job, times = LiveJob(lake, detection.detect_steps, [STEPS, MOTION], owner), range(0, 20_000, 400)
+    with configured(lake.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        job.deliver(MIDNIGHT, [*map(trainer, times)], [*map(phone, times)])
+    stored = lake.table("live/step_detections")
+    assert stored.read().selectExpr("input_file_name()").distinct().count() == 1
+    latest = job.deliver(MIDNIGHT + DAY, [trainer(400, 150.0)], [])
+    assert_rows(stored.read().groupBy("revision").count(), [(0, 50), (1, 1)])
+    assert_rows(latest.select("reading_ms", "is_step"), [(MIDNIGHT + ms, ms == 400) for ms in times])
