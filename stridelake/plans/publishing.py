@@ -12,6 +12,7 @@ from stridelake.operators.columns import quoted, union_labelled
 from stridelake.operators.counts import row_totals
 from stridelake.plans.ingest import unpack_archive
 from stridelake.plans.refresh import ZONES, refresh
+from stridelake.plans.zones import stretch_of
 from stridelake.sources.catalog import Database
 from stridelake.sources.files import Folder
 from stridelake.sources.json_views import records_query
@@ -88,7 +89,8 @@ def landing_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shape(rows: DataFrame) -> DataFrame:
-    return row_totals(rows).select(F.lit(",".join(rows.columns)).alias("column_names"), "*")
+    totals = row_totals(rows, together=stretch_of(rows))
+    return totals.select(F.lit(",".join(rows.columns)).alias("column_names"), "*")
 
 
 def zone_catalog_scan(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

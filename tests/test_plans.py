@@ -10,6 +10,7 @@ from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.plans import zones
 from stridelake.plans.derived import DerivedZones
 from stridelake.plans.ingest import JsonLanding, unpack_archive
+from stridelake.plans.publishing import zone_catalog_scan
 from stridelake.plans.refresh import ZONES, refresh
 from stridelake.session import configured, shuffle_sizing
 from stridelake.sources.files import Folder
@@ -119,3 +120,8 @@ def test_shuffles_grow_with_the_input_unless_they_are_configured(spark):
     with configured(spark, {key: spark.conf.get(key)}):
         spark.conf.unset(key)
         assert [shuffle_sizing(spark, size)[key] for size in (0, 2**40, 2**50)] == ["4", "16384", "200000"]
+
+
+def test_counting_different_readings_shuffles_them_once_and_by_stretch(spark, study_dir):
+    of_readings = [keys for keys in shuffle_keys(zone_catalog_scan(spark, study_dir)) if "email" not in keys]
+    assert of_readings == [{"_together"}] * 3
