@@ -21,11 +21,13 @@ from pyspark.sql.types import StructType
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER, Feed
 from stridelake.functions.consent import consents
-from stridelake.operators.columns import literal_rows
-from stridelake.operators.joins import keep_matching, lookup_join
+from stridelake.operators.columns import literal_rows, quoted
+from stridelake.operators.counts import Counts
+from stridelake.operators.joins import JOIN_BY_SPANS, keep_matching, lookup_join, sample_of
 from stridelake.plans import zones
 from stridelake.plans.incremental import Arrivals, load_new_arrivals, run_ends
 from stridelake.plans.refresh import ZONES
+from stridelake.session import configured
 from stridelake.sources.files import Journal
 from stridelake.sources.json_lines import parse_lines, typed_records
 from stridelake.sources.lake import Lake
@@ -54,21 +56,27 @@ def _stored(zone: Table, like: DataFrame) -> DataFrame:
 def _replace_customers(zone: Table, customers: DataFrame) -> _Change:
     load = zone.write_load(customers)
     old, new = _stored(zone, customers), zone.read_load(load)
-    return _Change(load, new, new.exceptAll(old).count(), old.exceptAll(new).count())
+    signed = new.withColumn("_gain", F.lit(1)).unionByName(old.withColumn("_gain", F.lit(-1)))
+    gains = signed.groupBy(*map(quoted, new.columns)).agg(F.sum("_gain").alias("_gain"))
+    totals = (F.zeroifnull(F.sum(F.greatest(sign * F.col("_gain"), F.lit(0)))) for sign in (1, -1))
+    return _Change(load, new, *gains.agg(*totals).first())
 
 
 def _amend_readings(zone: Table, gained: DataFrame, *leavers: DataFrame) -> tuple[_Change, DataFrame, DataFrame]:
     """Add rows, and take out those whose key is in one of the one-column `leavers`. Also gives the kept and added."""
     kept, n_removed = Load(zone.manifest()["folders"] if zone.exists() else [], gained.schema), 0
     if leavers := [keys for keys in leavers if not keys.isEmpty()]:
-        staying = zone.read()
+        counts = Counts()
+        staying = counts.rows(zone.read(), "before")
         for keys in leavers:
             staying = lookup_join(staying, keys, keys.columns[0], "left_anti", zone.read_sample())
-        kept = zone.write_load(staying)
-        n_removed = zone.read().count() - zone.read_load(kept).count()
-    added = zone.write_load(gained)
+        kept = zone.write_load(counts.rows(staying, "after"))
+        counted = counts.result()
+        n_removed = counted["before"] - counted["after"]
+    counts = Counts()
+    added = zone.write_load(counts.rows(gained, "added"))
     content = Load(kept.folders + added.folders, added.schema)
-    change = _Change(content, zone.read_load(content), zone.read_load(added).count(), n_removed)
+    change = _Change(content, zone.read_load(content), counts.result()["added"], n_removed)
     return change, zone.read_load(kept), zone.read_load(added)
 
 
@@ -93,12 +101,16 @@ def _changes(lake: Lake, records: Mapping[Feed, tuple[DataFrame, DataFrame]]) ->
 
     gained, people_gone = _gains_and_leavers(*records[ACCELEROMETER], *map(zones.users_of, (was_trusted, trusted.rows)))
     motion, _, added_motion = _amend_readings(motion_zone, gained, people_gone)
-    curated = _replace_customers(curated_zone, zones.curate_customers(trusted.rows, motion.rows))
+    # All readings of a trusted customer are trusted, so the typed records tell who has any without parsing the zone.
+    all_motion = records[ACCELEROMETER][0].union(records[ACCELEROMETER][1])
+    curated = _replace_customers(curated_zone, zones.curate_customers(trusted.rows, all_motion))
     devices = map(zones.devices_of, (was_curated, curated.rows))
     gained, devices_gone = _gains_and_leavers(*records[STEP_TRAINER], *devices)
     steps, kept_steps, added_steps = _amend_readings(steps_zone, gained, devices_gone)
 
-    pairs = zones.pair_by_time(added_steps, motion.rows).union(zones.pair_by_time(kept_steps, added_motion))
+    samples = sample_of(records[STEP_TRAINER][0].union(records[STEP_TRAINER][1])), sample_of(all_motion)
+    pair = partial(zones.pair_by_time, samples=samples, span_ms=zones.PAIRING_SPAN_MS)
+    pairs = pair(added_steps, motion.rows).union(pair(kept_steps, added_motion))
     fused, _, _ = _amend_readings(fused_zone, pairs, people_gone.toDF("join_email"), devices_gone)
     return dict(zip(ZONES, (trusted, motion, curated, steps, fused)))
 
@@ -137,7 +149,8 @@ def apply_delivery(lake: Lake, lines: Mapping[Feed, Arrivals], landed_before: da
         loaded[feed.name] = table.notes()["delivery"]
         is_new = F.col("delivery") > last.get("loaded", {}).get(feed.name, 0)
         records[feed] = tuple(table.read().where(part).drop("delivery") for part in (is_new, ~is_new))
-    changes = _changes(lake, records)
+    with configured(lake.spark, JOIN_BY_SPANS):
+        changes = _changes(lake, records)
     entry = {
         "landed_before": str(landed_before),
         "loaded": loaded,
@@ -159,6 +172,6 @@ def incremental_zone_refresh(
         for end in run_ends(delivery_ends, *map(landing.lines, FEEDS)):
             for name, gained_and_lost in apply_delivery(lake, lines, end).items():
                 zone = lake.zone(name)
-                rows.append((zone.notes()["delivery"], name, *gained_and_lost, zone.read().count()))
+                rows.append((zone.notes()["delivery"], name, *gained_and_lost, zone.count()))
     schema = "delivery int, zone_name string, rows_added bigint, rows_removed bigint, row_count bigint"
     return literal_rows(spark, rows, schema)

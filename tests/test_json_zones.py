@@ -13,8 +13,9 @@ from stridelake.feeds import FEEDS
 from stridelake.plans import zone_deltas
 from stridelake.plans.refresh import ZONES, refresh
 from stridelake.plans.undeclared import zone_undeclared_fields
+from stridelake.session import configured
 from stridelake.sources.lake import Lake
-from stridelake.sources.landing import LandingTables, landed_between
+from stridelake.sources.landing import Deliveries, LandingTables, landed_between
 from tests import plain_json
 from tests.compare import assert_rows, run_sql
 from tests.tables import DAY, MIDNIGHT, at, landed, write_tables
@@ -97,3 +98,12 @@ def test_readings_follow_their_device_to_a_new_owner_even_if_the_run_stops_midwa
     refresh(landing, reopened, only=["customer_trusted"])
     with pytest.raises(ValueError, match="rebuilt by another job"):
         zone_deltas.apply_delivery(reopened, lines, last)
+
+
+def test_a_delivery_that_one_task_wrote_is_parsed_by_many(spark):
+    columns = "sha2(string(id), 256) AS raw_line", "timestamp_ntz'2024-03-09 00:00:00' AS landed_at"
+    deliveries = Deliveries(spark.range(80_000, numPartitions=1).selectExpr(*columns), [at(MIDNIGHT)])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        tasks = deliveries.between(None, at(MIDNIGHT)).selectExpr("spark_partition_id() AS task")
+        sizes = [size for _, size in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == 80_000 and max(sizes) < 40_000
