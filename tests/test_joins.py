@@ -125,3 +125,15 @@ def test_the_survivor_of_a_key_does_not_depend_on_row_order(spark, seed):
     rows = random.Random(seed).sample(winners * 2 + losers, 13)
     shuffled = frame(spark, "key string, time bigint, name string, other int", rows)
     assert_rows(best_per_key(shuffled, ["key"], [greatest("time"), smallest("name")]), winners)
+
+
+def test_spans_change_no_pair_and_still_split_a_crowded_key(spark):
+    keys = [7] * 60 + [*range(-30, 30), None, SMALLEST, GREATEST]
+    left, right = (frame(spark, f"{name} bigint, key bigint", list(enumerate(keys))) for name in ("a", "b"))
+    crowded = [(left.where("key = 7").select(F.xxhash64("key")).first()[0], 4, 4)]
+    with configured(spark, SHUFFLED | joins.JOIN_BY_SPANS):
+        pairs = joins.tiled_join(left, right, "key", crowded, span=20)
+        expected = [(k, a, b) for a, k in enumerate(keys) for b, other in enumerate(keys) if k == other is not None]
+        assert_rows(pairs, expected)
+        sizes = pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert max(size for _, size in sizes) < len(expected) / 3

@@ -5,11 +5,13 @@ import pytest
 from stridelake.feeds import FEEDS
 from stridelake.plans import zones
 from stridelake.plans.refresh import ZONES, ZoneRejected, refresh, zone_status
+from stridelake.session import configured
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingTables
 from tests import small_study
+from tests.cluster import NO_BROADCASTS
 from tests.compare import assert_rows
-from tests.tables import MOTION, STEPS, frame
+from tests.tables import MIDNIGHT, MOTION, STEPS, customer, frame, landed, write_tables
 
 
 def assert_zones(lake):
@@ -100,3 +102,19 @@ def test_unknown_columns_pass_through_the_fusion(spark):
     fused = zones.pair_by_time(steps, motion)
     assert fused.columns == ["sensorreadingtime", "battery", "join_email", "timestamp", "accel_battery"]
     assert_rows(fused, [("7", 80, "u", "7", 15)])
+
+
+def test_the_pairs_of_neighbouring_instants_are_made_in_one_task(spark, tmp_path, lake):
+    times = range(MIDNIGHT, MIDNIGHT + 200_000, 400)
+    data_dir = write_tables(
+        tmp_path,
+        customer_landing=landed([customer("u", "s", 1)]),
+        accelerometer_landing=landed([("u", ms, 0.0, 0.0, 1.0) for ms in times]),
+        step_trainer_landing=landed([(str(ms), "s", 250.0) for ms in times]),
+    )
+    with configured(spark, NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        refresh(LandingTables(spark, data_dir), lake)
+    pairs = lake.zone("machine_learning_curated").read()
+    assert_rows(pairs.select("timestamp"), [(str(ms),) for ms in times])
+    placed = pairs.selectExpr("bigint(timestamp) div 20000", "input_file_name()").distinct().collect()
+    assert len(placed) == 10 and len({file for _, file in placed}) > 1
