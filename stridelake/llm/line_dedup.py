@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from stridelake.llm.frames import keeps_only_its_result, keyed_rows, store
 from stridelake.operators.columns import with_computed_once
 from stridelake.operators.joins import keep_matching, lookup_join, sample_of
+from stridelake.operators.screening import screened
 
 WILDCARD = "<*>"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
@@ -102,6 +103,13 @@ def _generalised(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
     return supported.where("size(ranked) >= needed").select("variant", F.xxhash64(constants).alias("template"))
 
 
+def _with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the `text` of each `document` that is `wanted`. Hardly any other text is shuffled."""
+    wanted = store(wanted, "wanted")
+    texts = keyed_rows(docs).select("document", "row.text")
+    return lookup_join(screened(texts, wanted, "document"), wanted, "document")
+
+
 def _long_variants(docs: DataFrame, lines: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Each `variant` that was cut into runs and isn't alone in its leaf, with `n_lines` and a token in each field."""
     long_lines = lines.where(F.col("n_tokens") > settings.depth + settings.max_fields).drop("fields")
@@ -110,8 +118,7 @@ def _long_variants(docs: DataFrame, lines: DataFrame, settings: TemplateSettings
     variants = by_variant.agg(F.count("*").alias("n_lines"), F.min(F.struct("document", "line_no")).alias("example"))
     wanted = F.collect_list(F.struct("leaf", "variant", "n_lines", "example.line_no")).alias("wanted")
     # Reading these few lines again is far cheaper than carrying the tokens of all lines this far.
-    texts = keyed_rows(docs).select("document", "row.text")
-    texts = lookup_join(texts, store(variants.groupBy("example.document").agg(wanted), "wanted-lines"), "document")
+    texts = _with_texts(variants.groupBy("example.document").agg(wanted), docs)
     found = texts.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
     found = found.select("leaf", "variant", "n_lines", F.get("lines", F.col("line_no")).alias("line")).distinct()
     later = F.slice(_tokens(F.col("line")), settings.depth + 1, F.length("line"))
@@ -164,7 +171,7 @@ def _sparing_near_copies(repeats: DataFrame, docs: DataFrame) -> DataFrame:
     """The `repeats` that are common, or whose document shares under about two thirds of its words with the `first`."""
     passages = repeats.where(~F.col("is_common"))
     involved = passages.select(F.explode(F.array("document", "first")).alias("document"))
-    texts = keep_matching(keyed_rows(docs).select("document", "row.text"), involved, "document")
+    texts = _with_texts(involved.distinct(), docs)
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     sketch = F.slice(F.sort_array(F.transform(words, lambda word: F.hash(word))), 1, _SKETCH_WORDS)
     sketches = store(texts.select("document", sketch.alias("own")), "vocabularies")
