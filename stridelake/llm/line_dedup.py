@@ -7,7 +7,8 @@ many of its different lines have each value in each field. A line's best-support
 the others are variable: "Posted by ann in the forum" has the template "Posted by <*> in the forum".
 
 The fields of a long line are runs of tokens, and one variable token spoils its whole run. Long lines are therefore
-also compared token by token, as in Drain, with the lines that stand for their tokens in the leaf.
+also compared token by token, as in Drain, with the lines that stand for their tokens in the leaf. A leaf with few
+lines does that within one row. Only a crowded one takes a row per token, once unrelated lines have been ruled out.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ from pyspark.sql import functions as F
 from stridelake.llm.frames import keeps_only_its_result, keyed_rows, store
 from stridelake.operators.columns import with_computed_once
 from stridelake.operators.joins import keep_matching, lookup_join, sample_of
-from stridelake.operators.screening import screened
+from stridelake.operators.screening import screened, screened_join
 
 WILDCARD = "<*>"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
 _SKETCH_WORDS = 128
+# A leaf with more different long lines than this, or more tokens in them, is crowded.
+VARIANTS_PER_ROW, TOKENS_PER_ROW = 16, 100_000
 
 
 @dataclass(frozen=True)
@@ -61,14 +64,17 @@ def _tokens(line: Column) -> Column:
     return F.array_remove(F.split(F.when(is_plain, line).otherwise(masked), " "), "")
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    return keyed_rows(docs).select("document", F.posexplode(F.split("row.text", "\n")).alias("line_no", "line"))
+
+
 def _parsed_lines(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
     """For each line that isn't blank, `n_tokens` and hashes of its `leaf`, its tokens (`variant`) and `fields`."""
 
     def field(width: Column, number: Column) -> Column:
         return F.hash(F.slice("tokens", settings.depth + 1 + number * width, width))
 
-    lines = keyed_rows(docs).select("document", F.posexplode(F.split("row.text", "\n")).alias("line_no", "line"))
-    parsed = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
+    parsed = _lines(docs).where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
     n_later = F.greatest(F.size("tokens") - settings.depth, F.lit(0))
     width = F.greatest(F.ceil(n_later / settings.max_fields), F.lit(1)).cast("int")
     return parsed.select(
@@ -111,47 +117,93 @@ def _with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _long_variants(docs: DataFrame, lines: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Each `variant` that was cut into runs and isn't alone in its leaf, with `n_lines` and a token in each field."""
-    long_lines = lines.where(F.col("n_tokens") > settings.depth + settings.max_fields).drop("fields")
-    mixed = long_lines.groupBy("leaf").agg((F.min("variant") != F.max("variant")).alias("mixed")).where("mixed")
-    by_variant = keep_matching(long_lines, mixed, "leaf").groupBy("leaf", "variant")
-    variants = by_variant.agg(F.count("*").alias("n_lines"), F.min(F.struct("document", "line_no")).alias("example"))
-    wanted = F.collect_list(F.struct("leaf", "variant", "n_lines", "example.line_no")).alias("wanted")
+    """Each `variant` that was cut into runs and isn't alone in its `leaf`, with `n_lines`, a `line` and `crowded`."""
+    long_lines = lines.where(F.col("n_tokens") > settings.depth + settings.max_fields)
+    place = F.struct("document", "line_no")
+    by_variant = long_lines.groupBy("leaf", "variant", "n_tokens")
+    variants = by_variant.agg(F.count("*").alias("n_lines"), F.min(place).alias("example"))
+    crowded = (F.count("*") > VARIANTS_PER_ROW) | (F.sum("n_tokens") > TOKENS_PER_ROW)
+    mixed = variants.groupBy("leaf").agg(F.count("*").alias("n"), crowded.alias("crowded")).where("n > 1").drop("n")
+    wanted = store(lookup_join(variants.drop("n_tokens"), mixed, "leaf", sample=sample_of(long_lines)), "wanted")
     # Reading these few lines again is far cheaper than carrying the tokens of all lines this far.
-    texts = _with_texts(variants.groupBy("example.document").agg(wanted), docs)
-    found = texts.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
-    found = found.select("leaf", "variant", "n_lines", F.get("lines", F.col("line_no")).alias("line")).distinct()
-    later = F.slice(_tokens(F.col("line")), settings.depth + 1, F.length("line"))
-    fields = F.transform(later, lambda token, place: F.xxhash64("leaf", place, token))
-    return found.select("variant", "n_lines", fields.alias("fields"))
+    found = screened_join(_lines(docs).select(place.alias("example"), "line"), wanted, "example")
+    return found.distinct().drop("example")
 
 
-def _matched_by_token(variants: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Each `variant` with every `template` that it matches: a variant that has enough of its tokens in their places.
+def _token_fields(line: Column, settings: TemplateSettings) -> Column:
+    """A field for each token that follows the leading ones: a hash of the token, its place and the `leaf`."""
+    later = F.slice(_tokens(line), settings.depth + 1, F.length(line))
+    return F.transform(later, lambda token, place: F.xxhash64("leaf", place, token))
 
-    The most frequent variant with a token stands for it. A variant meets all that stand for one of its tokens,
-    so a crowded leaf is never compared pair by pair.
+
+def _matched_in_small_leaves(variants: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The matches of `_matched_by_token`, found in one row per leaf."""
+    ranked = F.sort_array(F.collect_list(F.struct("n_lines", "variant", "line")), asc=False).alias("ranked")
+    parsed = F.transform("ranked.line", lambda line: _token_fields(line, settings))
+    leaves = with_computed_once(variants.groupBy("leaf").agg(ranked), parsed=parsed, names=F.col("ranked.variant"))
+    lines = leaves.select("parsed", "names", F.posexplode("parsed").alias("own", "fields")).where("own > 0")
+    pairs = lines.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("own") - 1)))
+    common = F.array_intersect("fields", F.get("parsed", "other"))
+    stands_for_one = F.size(F.array_except(common, F.flatten(F.slice("parsed", 1, "other")))) > 0
+    matches = pairs.where((F.size(common) >= _needed_fields(settings)) & stands_for_one)
+    return matches.select(F.get("names", "own").alias("variant"), F.get("names", "other").alias("template"))
+
+
+@keeps_only_its_result
+def _possible_matches(variants: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """`leaf` and `variant` of all `variants` that have enough `fields` in common with another, and of few others.
+
+    A line is cut into one piece more than it may have variable fields, so two lines that match have an equal piece.
     """
-    needed = _needed_fields(settings)
-    values = variants.select("variant", "n_lines", needed.alias("needed"), "fields")
-    values = values.select("variant", "n_lines", "needed", F.explode("fields").alias("value"))
+    n_fields = F.size("fields").cast("bigint")
+    counted = variants.withColumn("n_pieces", F.greatest(n_fields - _needed_fields(settings) + 1, F.lit(1)))
+
+    def piece(number: Column) -> Column:
+        start, end = (F.call_function("div", n * n_fields, F.col("n_pieces")).cast("int") for n in (number, number + 1))
+        return F.xxhash64(F.slice("fields", start + 1, end - start))
+
+    cut = F.transform(F.sequence(F.lit(0), F.col("n_pieces") - 1), piece)
+    pieces = store(counted.select("leaf", "variant", F.explode(cut).alias("piece")), "pieces")
+    shared = pieces.groupBy("piece").count().where("count > 1")
+    return keep_matching(pieces.select("variant", "leaf", "piece"), shared, "piece").drop("piece").distinct()
+
+
+def _matched_in_crowded_leaves(variants: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The matches of `_matched_by_token`, found without gathering a leaf in one place."""
+    needed, fields = _needed_fields(settings), _token_fields(F.col("line"), settings)
+    possible = _possible_matches(with_computed_once(variants, fields=fields), settings)
+    values = keep_matching(variants, possible, "leaf").select("variant", "n_lines", F.explode(fields).alias("value"))
     most_frequent = F.max_by("variant", F.col("n_lines") + F.col("variant") / 2.0**64).alias("template")
     shared = values.groupBy("value").agg(most_frequent, F.count("*").alias("support")).where("support > 1")
-    offers = lookup_join(values.drop("n_lines"), store(shared.drop("support"), "shared-tokens"), "value")
+    shared = store(shared.drop("support"), "shared-tokens")
+    close = store(keep_matching(variants, possible, "variant").select("variant", fields.alias("fields")), "close")
+    asked = close.withColumn("needed", needed).select("variant", "needed", F.explode("fields").alias("value"))
+    offers = lookup_join(asked, shared, "value")
     offered = offers.groupBy("variant", "needed").agg(F.count("*").alias("n"), F.collect_set("template").alias("all"))
     pairs = store(offered.where("n >= needed").select("variant", F.explode("all").alias("template")), "candidates")
-    templates = variants.select(F.col("variant").alias("template"), F.col("fields").alias("constants"))
-    compared = lookup_join(pairs.where("variant != template"), variants, "variant")
-    compared = lookup_join(compared, templates, "template", sample=sample_of(pairs))
-    matches = compared.where(F.size(F.array_intersect("fields", "constants")) >= needed)
+    compared = lookup_join(pairs.where("variant != template"), close, "variant")
+    compared = lookup_join(compared, close.toDF("template", "constants"), "template", sample=sample_of(pairs))
+    return compared.where(F.size(F.array_intersect("fields", "constants")) >= needed).select("variant", "template")
+
+
+@keeps_only_its_result
+def _matched_by_token(docs: DataFrame, lines: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Each long `variant` with every `template` that it matches: a variant with enough of its tokens in their places.
+
+    The most frequent variant with a token stands for it. A variant meets all that stand for one of its tokens,
+    so a crowded leaf is never compared pair by pair.
+    """
+    variants = store(_long_variants(docs, lines, settings), "long-variants")
+    matches = _matched_in_small_leaves(variants.where("NOT crowded"), settings)
+    if not (crowded := variants.where("crowded")).isEmpty():
+        matches = matches.union(_matched_in_crowded_leaves(crowded, settings))
     return matches.select(F.explode(F.array("variant", "template")).alias("variant"), "template").distinct()
 
 
 def _uses(docs: DataFrame, lines: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Each line once for every `template` that it is an instance of."""
     places = lines.drop("leaf", "fields")
-    variants = store(_long_variants(docs, lines, settings), "long-variants")
-    by_token = lookup_join(places, store(_matched_by_token(variants, settings), "matches"), "variant")
+    by_token = lookup_join(places, _matched_by_token(docs, lines, settings), "variant")
     by_field = lookup_join(places, _generalised(lines, settings), "variant", "left")
     return by_field.unionByName(by_token).withColumn("template", F.coalesce("template", "variant")).drop("variant")
 
@@ -185,7 +237,8 @@ def _sparing_near_copies(repeats: DataFrame, docs: DataFrame) -> DataFrame:
 def _busy_lines(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The parsed lines of leaves that recur. No template can recur more often than its leaf does."""
     lines = store(_parsed_lines(docs, settings), "lines")
-    return keep_matching(lines, store(_recurring(lines, "leaf", settings).select("leaf"), "busy-leaves"), "leaf")
+    busy = store(_recurring(lines, "leaf", settings).select("leaf"), "busy-leaves")
+    return screened_join(lines, busy, "leaf", "left_semi")
 
 
 @keeps_only_its_result
@@ -203,7 +256,7 @@ def _lines_to_drop(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
 
 def _cleaned(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Each `row` with its text cleaned, and `n_lines_dropped`."""
-    rows = lookup_join(keyed_rows(docs), _lines_to_drop(docs, settings), "document", "left")
+    rows = screened_join(keyed_rows(docs), _lines_to_drop(docs, settings), "document", "left")
     untouched = F.col("dropped").isNull()
     rows = with_computed_once(rows, lines=F.when(~untouched, F.split("row.text", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "dropped")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.operators.joins import lookup_join
 from stridelake.operators.sizes import fits_broadcast
 
 BITS_PER_KEY = 32
@@ -12,13 +13,28 @@ BITS_PER_KEY = 32
 MAX_WORDS = 2**20
 
 
-def screened(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """All rows whose key is in the stored `lookup`, and a few others, found without a shuffle. A join must follow."""
-    if fits_broadcast(lookup):
-        return rows
+def _by_bitmap(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in `lookup`, and those whose key surely isn't."""
     n_words, hashed = min(lookup.count() * BITS_PER_KEY // 64 + 1, MAX_WORDS), F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(n_words))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    bitmap = F.broadcast(lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def screened(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is in the stored `lookup`, and a few others, found without a shuffle."""
+    return lookup_join(rows, lookup, key, "left_semi") if fits_broadcast(lookup) else _by_bitmap(rows, lookup, key)[0]
+
+
+def screened_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """`lookup_join` with a stored `lookup`, in which hardly any row is shuffled that has no match."""
+    if fits_broadcast(lookup):
+        return lookup_join(rows, lookup, key, how)
+    near, strangers = _by_bitmap(rows, lookup, key)
+    joined = lookup_join(near, lookup, key, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    missing = joined.schema.fields[len(rows.columns) :]
+    return joined.union(strangers.select("*", *(F.lit(None).cast(field.dataType) for field in missing)))

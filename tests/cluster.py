@@ -9,3 +9,10 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 def few_rows_make_a_key_hot():
     return patch.multiple(joins, SAMPLE_FRACTION=0.5, LOOKUP_ROWS_PER_SHARE=8, PAIRED_ROWS_PER_SHARE=4)
+
+
+def shuffled_bytes(spark) -> int:
+    """What the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

@@ -1,6 +1,10 @@
 """Recurring lines go, with their variable fields, and prose stays. All names and addresses are made up."""
 
+from stridelake.llm import line_dedup
+from stridelake.llm.frames import store
 from stridelake.llm.line_dedup import TemplateSettings, drop_boilerplate, drop_recurring_lines
+from stridelake.session import configured
+from tests.cluster import NO_BROADCASTS, shuffled_bytes
 from tests.compare import assert_rows, physical_plan, rows_of
 from tests.llm.corpus import Prose, documents, odd_rows
 
@@ -75,3 +79,32 @@ def test_scattered_variable_words_count_one_by_one(spark):
     rows += [(" ".join(passage[:2] + prose.words(98)), 0) for _ in range(100)]
     cleaned = drop_recurring_lines(documents(spark, [text for text, _ in rows]))
     assert_rows(cleaned.select("doc_id", "n_lines_dropped"), [(n, dropped) for n, (_, dropped) in enumerate(rows)])
+
+
+def test_texts_that_lose_nothing_are_not_shuffled(spark):
+    prose, footer = Prose(), "\nAll rights reserved."
+    openings = [prose.text(2) for _ in range(100)] * 3
+    own = [f"{opening} {prose.text(40)}\n{prose.text(3_000 + n)}" for n, opening in enumerate(openings)]
+    docs = store(documents(spark, [text + footer * (n < 10) for n, text in enumerate(own)]), "documents")
+    before = shuffled_bytes(spark)
+    with configured(spark, NO_BROADCASTS):
+        cleaned = drop_recurring_lines(docs).select("doc_id", "text")
+        assert_rows(cleaned, [(n, text + footer * (n == 0)) for n, text in enumerate(own)])
+    assert 0 < shuffled_bytes(spark) - before < sum(map(len, own)) / 5
+
+
+def test_small_and_crowded_leaves_find_the_same_matches(spark, monkeypatch):
+    prose, texts = Prose(), []
+    for n_words in range(52, 92):
+        family = [prose.words(n_words)]
+        for _ in range(7):
+            changed = prose.random.sample(range(2, n_words), prose.random.randint(10, 35))
+            parent = prose.random.choice(family)
+            family.append([prose.text(1) if place in changed else word for place, word in enumerate(parent)])
+        texts += map(" ".join, family + prose.random.choices(family, k=3))
+    docs, settings = documents(spark, texts), TemplateSettings()
+    lines = store(line_dedup._parsed_lines(docs, settings), "lines")
+    in_one_row = rows_of(line_dedup._matched_by_token(docs, lines, settings))
+    assert len(in_one_row) > 100
+    monkeypatch.setattr(line_dedup, "VARIANTS_PER_ROW", 1)
+    assert_rows(line_dedup._matched_by_token(docs, lines, settings), in_one_row)
