@@ -6,42 +6,90 @@ texts are cut there, and each worker asks the tokenizer only for the fragments t
 
 from __future__ import annotations
 
-import re
-import struct
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.models import Model
 
-from stridelake.llm.arrays import bounds_of, from_blobs
+from stridelake.llm.arrays import bounds_of, byte_lengths, from_blobs, scrambled, to_blobs
 
 ID_TYPE = np.dtype("<u4")
 ENCODING_CHUNK_BYTES = 4 * 2**20
 MAX_REMEMBERED_FRAGMENTS = 1_000_000
 MAX_REMEMBERED_LENGTH = 40
 
-_SPACE, _FULL_STOP, _COMMA = b" .,"
-_IS_ASCII_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_SLOT_BITS = 22
+# Few enough for their tokens to stay in the processor's cache.
+_WORDS_AT_ONCE = 256
+_SPACE, _LINE_FEED = b" \n"
+_MARKS = set(punctuation + "\n") - set("'_")
 # The bytes with which a white space character can begin in UTF-8.
 _SPACE_LEADS = [*range(_SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3]
 _PLAIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
+# By two consecutive bytes, whether they end in a plain letter.
+_ENDS_IN_LETTER = np.zeros((256, 256), bool)
+_ENDS_IN_LETTER[:, list(ascii_letters.encode())] = True
+_ENDS_IN_LETTER[0xC3, [letter.encode()[-1] for letter in _PLAIN_LETTERS]] = True
+_PLAIN_WORD = f"^ ?[{_PLAIN_LETTERS}]+$"
 _PROBE = "Of the words, it's e.g. one.Two  of the 12 345 ,ends.\n\n In  the ÉTÉ (  x... 中文 done, "
 
 
+def _slots_of(fragments: pa.Array) -> np.ndarray:
+    """A short hash of each fragment's first and last eight bytes."""
+    content, bounds = from_blobs(fragments, np.uint8)
+    eight_from = np.ndarray(len(content) + 1, "<u8", np.pad(content, (0, 8)), strides=1)
+    starts, spare_bits = bounds[:-1], 8 * np.maximum(8 - np.diff(bounds), 0).astype(np.uint64)
+    first, last = eight_from[starts] << spare_bits, eight_from[np.maximum(bounds[1:] - 8, starts)] << spare_bits
+    return (scrambled(scrambled(first) + last) >> 64 - _SLOT_BITS).view(np.int64)
+
+
+class _Memory:
+    """Fragments with their ids, in arrays that are searched for a whole chunk of texts at once.
+
+    A slot points to the latest fragment with its hash. Fragments are compared whole, so a collision only costs time.
+    """
+
+    def __init__(self):
+        self._slots = np.zeros(2**_SLOT_BITS, np.int32)
+        self.fragments, self.ids = pa.array([""], pa.large_string()), pa.array([b""], pa.binary())
+
+    def find(self, fragments: pa.Array) -> np.ndarray:
+        """The place of each fragment; 0 for an unknown one."""
+        places = self._slots[_slots_of(fragments)]
+        return places * pc.equal(self.fragments.take(places), fragments).to_numpy(zero_copy_only=False)
+
+    def add(self, fragments: pa.Array, ids: pa.Array) -> None:
+        self._slots[_slots_of(fragments)] = len(self.ids) + np.arange(len(ids))
+        self.fragments, self.ids = pa.concat_arrays([self.fragments, fragments]), pa.concat_arrays([self.ids, ids])
+        # Arrow would keep the outgrown arrays' memory, in every worker.
+        pa.default_memory_pool().release_unused()
+
+
+def _merged(is_first: np.ndarray, first: pa.Array, others: pa.Array) -> pa.Array:
+    """The values of `first` in the places that `is_first` marks, and the `others` in the rest."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, others]).take(places)
+
+
 class TextEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated or padded."""
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._remembered: dict[str, bytes] = {}
+
+    @cached_property
+    def _memory(self) -> _Memory:
+        return _Memory()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -60,23 +108,42 @@ class TextEncoder:
         return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
     @cached_property
-    def _plain_spelling(self) -> dict[int, str] | None:
+    def _plain_spelling(self) -> np.ndarray | None:
         """How the tokenizer respells a plain word for its model, provided that it does so letter by letter.
 
         Two thirds of the tokenizer's time go into that step, for the sake of offsets that aren't needed here.
+        The result holds UTF-8 for each Latin-1 character, padded with zeros.
         """
         spelling = {ord(letter): "".join(self._model_inputs(letter)) for letter in _PLAIN_LETTERS}
         spelling[_SPACE] = "".join(self._model_inputs(" a")).removesuffix("a")
         words = [f"{space}{_PLAIN_LETTERS}{_PLAIN_LETTERS[::-1]}" for space in ("", " ")]
         by_letter = all(self._model_inputs(word) == [word.translate(spelling)] for word in words)
         added = self._tokenizer.get_added_tokens_decoder().values()
-        return spelling if by_letter and not any(token.content.isalpha() for token in added) else None
+        table = np.array([chr(code).translate(spelling).encode() for code in range(256)])
+        return table if by_letter and not any(token.content.isalpha() for token in added) else None
 
     @cached_property
-    def _opens_word(self) -> np.ndarray:
-        """By byte, whether it surely begins neither white space nor one of the tokenizer's added tokens."""
+    def _opens_word(self) -> bytes:
+        """By byte, 1 if it surely begins neither white space nor one of the tokenizer's added tokens."""
         added = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
-        return ~np.isin(np.arange(256), _SPACE_LEADS + added)
+        return bytes(byte not in _SPACE_LEADS + added for byte in range(256))
+
+    @cached_property
+    def _closes_word(self) -> bytes:
+        """By byte, 1 for a mark that the tokenizer parts from a letter before it and that no added token holds."""
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        marks = {ord(mark) for mark in _MARKS - set(added) if self._parts("aé", f"{mark}b")}
+        return bytes(byte in marks for byte in range(256))
+
+    @cached_property
+    def _cuts_lines(self) -> bool:
+        """Whether a lone line feed can be parted from the word that follows it."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probes = (self._parts(f"{end}\n", start) for end in "a.1" for start in "b(2")
+        return all(probes) and not any("\n" in token.content for token in added)
+
+    def _parts(self, left: str, right: str) -> bool:
+        return self._model_inputs(left + right) == self._model_inputs(left) + self._model_inputs(right)
 
     @cached_property
     def _can_cut(self) -> bool:
@@ -93,17 +160,26 @@ class TextEncoder:
         ids, bounds = self._encode(texts, self._can_cut)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def _cuts_in(self, raw: bytes) -> np.ndarray:
+        """For each place up to the end, whether a cut there leaves the ids as they are."""
+        content, is_cut = np.frombuffer(raw, np.uint8), np.zeros(len(raw) + 1, bool)
+        opens, closes = (np.frombuffer(raw.translate(table), bool) for table in (self._opens_word, self._closes_word))
+        is_cut[:-2] = (content[:-1] == _SPACE) & opens[1:]
+        marks = np.flatnonzero(closes[2:]) + 2
+        is_cut[marks[_ENDS_IN_LETTER[content[marks - 2], content[marks - 1]]]] = True
+        if self._cuts_lines:
+            # Only a lone line feed: a run of white space is divided differently at the end of a text.
+            feeds = np.flatnonzero(content[1:-1] == _LINE_FEED) + 1
+            after_ascii = (content[feeds - 1] > _SPACE) & (content[feeds - 1] < 0x7F)
+            is_cut[feeds[(after_ascii | is_cut[feeds]) & opens[feeds + 1]] + 1] = True
+        return is_cut
+
     def _encode(self, texts: Sequence[str], cut: bool) -> tuple[np.ndarray, np.ndarray]:
         raw = [text.encode() for text in texts]
-        content = np.frombuffer(b"".join(raw), np.uint8)
+        content = np.frombuffer(joined := b"".join(raw), np.uint8)
         text_bounds = bounds_of([len(text) for text in raw])
-        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut = self._cuts_in(joined) if cut else np.zeros(len(content) + 1, bool)
         is_cut[text_bounds] = True
-        if cut:
-            spaces = np.flatnonzero(content[:-1] == _SPACE)
-            is_cut[spaces[self._opens_word[content[spaces + 1]]]] = True
-            before_marks = np.flatnonzero((content[1:] == _FULL_STOP) | (content[1:] == _COMMA))
-            is_cut[before_marks[_IS_ASCII_LETTER[content[before_marks]]] + 1] = True
         cuts = np.flatnonzero(is_cut)
         fragments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
         coded = fragments.dictionary_encode()
@@ -111,20 +187,31 @@ class TextEncoder:
         return ids, bounds[np.searchsorted(cuts, text_bounds)]
 
     def _look_up(self, different: pa.Array) -> pa.Array:
-        if len(self._remembered) > MAX_REMEMBERED_FRAGMENTS:
-            self._remembered.clear()
-        recall, fragments = self._remembered.get, different.to_numpy(zero_copy_only=False).tolist()
-        return pa.array([recall(fragment) or self._tokenize(fragment) for fragment in fragments], pa.large_binary())
-
-    def _tokenize(self, fragment: str) -> bytes:
-        if self._plain_spelling and _PLAIN_WORD.fullmatch(fragment):
-            ids = [token.id for token in self._model.tokenize(fragment.translate(self._plain_spelling))]
-        else:
-            ids = self._tokenizer.encode(fragment, add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(fragment) <= MAX_REMEMBERED_LENGTH:
-            self._remembered[fragment] = packed
-        return packed
+        if len(self._memory.ids) > MAX_REMEMBERED_FRAGMENTS:
+            self._memory = _Memory()
+        places = self._memory.find(different)
+        is_new = places == 0
+        new = different.filter(is_new)
+        ids, is_short = self._tokenize(new), byte_lengths(new) <= MAX_REMEMBERED_LENGTH
+        self._memory.add(new.filter(is_short), ids.filter(is_short))
+        return _merged(is_new, ids, self._memory.ids.take(places[~is_new]))
+
+    def _tokenize(self, fragments: pa.Array) -> pa.Array:
+        is_word = pc.match_substring_regex(fragments, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain, texts = is_word & (self._plain_spelling is not None), fragments.to_numpy(zero_copy_only=False)
+        others = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts[~is_plain]]
+        packed = to_blobs(np.fromiter(chain.from_iterable(others), ID_TYPE), bounds_of(list(map(len, others))))
+        return _merged(is_plain, self._tokenize_plain(texts[is_plain].tolist()), packed)
+
+    def _tokenize_plain(self, words: list[str]) -> pa.Array:
+        ids, sizes = [], []
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            letters = np.frombuffer("\n".join(words[start : start + _WORDS_AT_ONCE]).encode("latin-1"), np.uint8)
+            respelled = self._plain_spelling.take(letters).tobytes().translate(None, b"\0").decode()
+            tokens = list(map(self._model.tokenize, respelled.split("\n")))
+            ids += map(attrgetter("id"), chain.from_iterable(tokens))
+            sizes += map(len, tokens)
+        return to_blobs(np.array(ids, ID_TYPE), bounds_of(sizes))
 
 
 def broadcast_encoder(spark: SparkSession, tokenizer_file: str) -> Broadcast:

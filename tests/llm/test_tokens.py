@@ -5,6 +5,8 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
+from string import punctuation
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -56,6 +58,26 @@ def test_a_full_memory_changes_no_id(encoders, monkeypatch):
         assert_same_ids(*encoders, [Prose(seed).text(200).title()])
 
 
+def test_known_words_are_not_tokenized_again_beside_marks_or_at_the_start_of_a_line(encoders):
+    tokenizer, words = encoders[1], [word + end for word in sorted(set(Prose().words(2_000))) for end in ("", "é")]
+    encoder = TextEncoder(tokenizer.to_str())
+    assert_same_ids(encoder, tokenizer, [f"{word} {word}" for word in words])
+    encoder._model = Mock(wraps=tokenizer.model)
+    encoder._tokenizer = Mock(wraps=tokenizer)
+    assert_same_ids(encoder, tokenizer, [f"{word}! {word}; {word}.\n{word}\n{word}?" for word in words])
+    assert encoder._tokenizer.encode.call_count + encoder._model.tokenize.call_count < 10
+
+
+def test_marks_and_line_feeds_change_no_id_even_if_all_fragments_collide(encoders, monkeypatch):
+    draw, parts = random.Random(0), [*FRAGMENTS, *punctuation, *"\n\n\n\r×÷ÿßaZ", "<|startoftext|>"]
+    texts = ["".join(draw.choices(parts, k=12)) for _ in range(5_000)]
+    assert_same_ids(*encoders, texts)
+    monkeypatch.setattr(tokenizing, "_SLOT_BITS", 1)
+    encoder = TextEncoder(encoders[1].to_str())
+    for _ in range(2):
+        assert_same_ids(encoder, encoders[1], texts)
+
+
 def test_a_tokenizer_that_merges_across_words_is_given_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTES))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True, use_regex=False)
