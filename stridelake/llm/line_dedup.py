@@ -102,22 +102,18 @@ def _generalised(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
     values = store(fields.select("variant", "needed", F.xxhash64("leaf", "place", "value").alias("value")), "fields")
     support = values.groupBy("value").agg(F.count("*").alias("support")).where("support > 1")
     ranked = F.sort_array(F.collect_list(F.struct("support", "value")), asc=False).alias("ranked")
-    supported = lookup_join(values, support, "value").groupBy("variant", "needed").agg(ranked)
+    supported = screened_join(values, store(support, "support"), "value").groupBy("variant", "needed").agg(ranked)
     # Constants are the needed fields and all with a similar support; a value that is merely popular has far less.
     bar = F.try_element_at("ranked", "needed")["support"] / 2
     constants = F.sort_array(F.filter("ranked", lambda field: field["support"] > bar)["value"])
     return supported.where("size(ranked) >= needed").select("variant", F.xxhash64(constants).alias("template"))
 
 
-def _with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the `text` of each `document` that is `wanted`. Hardly any other text is shuffled."""
-    wanted = store(wanted, "wanted")
-    texts = keyed_rows(docs).select("document", "row.text")
-    return lookup_join(screened(texts, wanted, "document"), wanted, "document")
-
-
 def _long_variants(docs: DataFrame, lines: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Each `variant` that was cut into runs and isn't alone in its `leaf`, with `n_lines`, a `line` and `crowded`."""
+    """Each `variant` that was cut into runs and isn't alone in its `leaf`, with `n_lines`, a `line` and `crowded`.
+
+    A variant is repeated as often as the row that its line is taken from.
+    """
     long_lines = lines.where(F.col("n_tokens") > settings.depth + settings.max_fields)
     place = F.struct("document", "line_no")
     by_variant = long_lines.groupBy("leaf", "variant", "n_tokens")
@@ -127,7 +123,7 @@ def _long_variants(docs: DataFrame, lines: DataFrame, settings: TemplateSettings
     wanted = store(lookup_join(variants.drop("n_tokens"), mixed, "leaf", sample=sample_of(long_lines)), "wanted")
     # Reading these few lines again is far cheaper than carrying the tokens of all lines this far.
     found = screened_join(_lines(docs).select(place.alias("example"), "line"), wanted, "example")
-    return found.distinct().drop("example")
+    return found.drop("example")
 
 
 def _token_fields(line: Column, settings: TemplateSettings) -> Column:
@@ -138,7 +134,7 @@ def _token_fields(line: Column, settings: TemplateSettings) -> Column:
 
 def _matched_in_small_leaves(variants: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The matches of `_matched_by_token`, found in one row per leaf."""
-    ranked = F.sort_array(F.collect_list(F.struct("n_lines", "variant", "line")), asc=False).alias("ranked")
+    ranked = F.sort_array(F.collect_set(F.struct("n_lines", "variant", "line")), asc=False).alias("ranked")
     parsed = F.transform("ranked.line", lambda line: _token_fields(line, settings))
     leaves = with_computed_once(variants.groupBy("leaf").agg(ranked), parsed=parsed, names=F.col("ranked.variant"))
     lines = leaves.select("parsed", "names", F.posexplode("parsed").alias("own", "fields")).where("own > 0")
@@ -196,14 +192,14 @@ def _matched_by_token(docs: DataFrame, lines: DataFrame, settings: TemplateSetti
     variants = store(_long_variants(docs, lines, settings), "long-variants")
     matches = _matched_in_small_leaves(variants.where("NOT crowded"), settings)
     if not (crowded := variants.where("crowded")).isEmpty():
-        matches = matches.union(_matched_in_crowded_leaves(crowded, settings))
+        matches = matches.union(_matched_in_crowded_leaves(store(crowded.distinct(), "crowded"), settings))
     return matches.select(F.explode(F.array("variant", "template")).alias("variant"), "template").distinct()
 
 
 def _uses(docs: DataFrame, lines: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Each line once for every `template` that it is an instance of."""
     places = lines.drop("leaf", "fields")
-    by_token = lookup_join(places, _matched_by_token(docs, lines, settings), "variant")
+    by_token = screened_join(places, _matched_by_token(docs, lines, settings), "variant")
     by_field = lookup_join(places, _generalised(lines, settings), "variant", "left")
     return by_field.unionByName(by_token).withColumn("template", F.coalesce("template", "variant")).drop("variant")
 
@@ -223,7 +219,7 @@ def _sparing_near_copies(repeats: DataFrame, docs: DataFrame) -> DataFrame:
     """The `repeats` that are common, or whose document shares under about two thirds of its words with the `first`."""
     passages = repeats.where(~F.col("is_common"))
     involved = passages.select(F.explode(F.array("document", "first")).alias("document"))
-    texts = _with_texts(involved.distinct(), docs)
+    texts = screened(keyed_rows(docs).select("document", "row.text"), store(involved.distinct(), "wanted"), "document")
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     sketch = F.slice(F.sort_array(F.transform(words, lambda word: F.hash(word))), 1, _SKETCH_WORDS)
     sketches = store(texts.select("document", sketch.alias("own")), "vocabularies")

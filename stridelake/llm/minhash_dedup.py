@@ -34,7 +34,8 @@ from stridelake.llm.frames import document_key, keeps_only_its_result, keyed_row
 from stridelake.llm.groups import TILE, components_of, tiled, with_component, with_group_summary
 from stridelake.llm.shingle_weights import SHINGLE_TYPE, WEIGHT_TYPE, weigh_shingles
 from stridelake.llm.tasks import batch_function, map_groups
-from stridelake.operators.joins import lookup_join
+from stridelake.operators.joins import lookup_join, sample_of
+from stridelake.operators.screening import divided_by
 
 # A node costs its shingles and a fixed part, which bounds a block in memory and in the number of its pairs.
 BLOCK_COST, NODE_COST = 1_000_000, 10_000
@@ -204,7 +205,9 @@ def near_duplicate_classes(docs: DataFrame, /, settings: MinHashSettings = MinHa
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """Exactly one row of each class of `near_duplicate_classes`, with all its columns."""
-    dropped = near_duplicate_classes(docs, settings).where(~F.col("kept"))
-    keys = dropped.select(document_key(F.col("doc_id"), F.col("text_hash")).alias("document")).distinct()
-    # Repeated rows are merged before the one shuffle that the join needs too, so no key is hot.
-    return keyed_rows(docs).dropDuplicates(["document"]).join(keys, "document", "left_anti").select("row.*")
+    copies = near_duplicate_classes(docs, settings).where("class_size > 1")
+    key = document_key(F.col("doc_id"), F.col("text_hash")).alias("document")
+    verdicts = store(copies.groupBy(key, "kept").count().where("count > 1 OR NOT kept").drop("count"), "copies")
+    doubtful, certain = divided_by(keyed_rows(docs), verdicts, "document")
+    kept = lookup_join(doubtful, verdicts.where("NOT kept"), "document", "left_anti", sample_of(copies.select(key)))
+    return certain.union(kept.dropDuplicates(["document"])).select("row.*")

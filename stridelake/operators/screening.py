@@ -25,7 +25,14 @@ def _by_bitmap(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame,
 
 def screened(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """All rows whose key is in the stored `lookup`, and a few others, found without a shuffle."""
-    return lookup_join(rows, lookup, key, "left_semi") if fits_broadcast(lookup) else _by_bitmap(rows, lookup, key)[0]
+    return divided_by(rows, lookup, key)[0]
+
+
+def divided_by(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The `screened` rows, and all the others. Rows with the same key stay together."""
+    if fits_broadcast(lookup):
+        return lookup_join(rows, lookup, key, "left_semi"), lookup_join(rows, lookup, key, "left_anti")
+    return _by_bitmap(rows, lookup, key)
 
 
 def screened_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 
 from stridelake.llm import minhash_dedup
+from stridelake.llm.frames import store
 from stridelake.llm.minhash_dedup import MinHashSettings, drop_near_duplicates, near_duplicate_classes, weighted_samples
 from stridelake.llm.shingle_weights import weigh_shingles
 from stridelake.session import configured
+from tests.cluster import NO_BROADCASTS, shuffled_bytes
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import Prose, documents
 
@@ -113,3 +115,15 @@ def test_odd_rows(spark):
     expected = [(row[0], members[0][0], len(members), row == members[0]) for members in classes for row in members]
     assert_rows(near_duplicate_classes(docs).drop("text_hash"), expected)
     assert_rows(drop_near_duplicates(docs), rows_of(documents(spark, [members[0] for members in classes])))
+
+
+def test_texts_without_copies_are_kept_without_a_shuffle(spark):
+    prose = Prose()
+    rows = [(n, prose.text(1_000)) for n in range(300)]
+    copies = [rows[0], (None, rows[1][1]), (300, prose.edited(rows[2][1], 1))]
+    docs = store(documents(spark, rows + copies), "documents")
+    with configured(spark, NO_BROADCASTS):
+        kept = drop_near_duplicates(docs).select("doc_id", "text")
+        before = shuffled_bytes(spark)
+        assert_rows(kept, rows)
+    assert 0 < shuffled_bytes(spark) - before < sum(len(text) for _, text in rows) / 5
